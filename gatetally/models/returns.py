@@ -11,12 +11,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.measures import total
+from gatetally.functions.measures import or_zero, total
 from gatetally.functions.times import DAY, floor_div, instant, instant_micros
 from gatetally.operators.logins import with_user, without_copies
 from gatetally.sources.scratch import materialize
 
-_LOOKBACK_DAYS = 28
+_LOOKBACK_DAYS = 91
 
 
 def predict_returns(logins: DataFrame, cutoff: str, horizon_days: int = 14) -> DataFrame:
@@ -51,22 +51,17 @@ def predict_returns(logins: DataFrame, cutoff: str, horizon_days: int = 14) -> D
 
 
 def _features(as_of: int) -> list[Column]:
-    """Aggregates over a user's days before ``as_of``, bounded so that any two cutoffs compare."""
-    age = F.when(F.col("day") < as_of, as_of - F.col("day"))
-    days_away = F.least(F.min(age), F.lit(_LOOKBACK_DAYS))
-    days_known = F.least(F.max(age), F.lit(_LOOKBACK_DAYS))
-    active_days = F.count_if(age <= _LOOKBACK_DAYS)
+    """Aggregates over a user's days before ``as_of``.
+
+    They are rates and recent counts, not totals, which would grow between training and scoring.
+    """
+    age = F.when(F.col("day").between(as_of - _LOOKBACK_DAYS, as_of - 1), as_of - F.col("day"))
+    days_away = F.coalesce(F.min(age), F.lit(_LOOKBACK_DAYS))
+    days_spanned = or_zero(F.max(age) - F.min(age))
+    days_per_week = 7 * F.greatest(F.count(age), F.lit(1)) / (days_spanned + 7)
     # How many active days the absence has cost, at the pace that the user kept before it.
-    days_missed = (days_away - 1) * active_days / (days_known - days_away + 7)
-    counts = (
-        days_away,
-        days_known,
-        days_missed,
-        active_days,
-        F.count_if(age <= 7),
-        total("count", where=age <= _LOOKBACK_DAYS),
-    )
-    return [F.log1p(count) for count in counts]
+    days_missed = (days_away - 1) * days_per_week / 7
+    return [F.log1p(x) for x in (days_away, days_per_week, days_missed, F.count_if(age <= 14))]
 
 
 def _fit(examples: DataFrame) -> tuple[float, list[float]]:

@@ -41,14 +41,15 @@ def segment_users(logins: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
 
 
 def _centres(profiles: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    users = profiles.count()
-    if not users:
+    profile = F.array(*_SHARES)
+    users, profiles_differ = profiles.agg(F.count("*"), F.min(profile) != F.max(profile)).first()
+    if not profiles_differ:
         return [[0.0] * len(_SHARES)]
     # The random start depends on which task holds which rows, so the data alone decides that.
     points = (
         profiles.repartition(math.ceil(users / _PROFILES_PER_TASK), "user_id")
         .sortWithinPartitions("user_id")
-        .select(array_to_vector(F.array(*_SHARES)).alias("features"))
+        .select(array_to_vector(profile).alias("features"))
     )
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-4).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())

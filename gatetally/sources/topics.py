@@ -25,6 +25,8 @@ ENVELOPE = ("topic", "partition_no", "msg_offset", "broker_time", "msg_key", "ms
 POSITION = ("partition_no", "msg_offset")
 ARRIVAL_ORDER = ("broker_time", *POSITION)
 
+KAFKA_FORMAT = "kafka"
+
 # ``monotonically_increasing_id`` numbers a task's rows in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -105,7 +107,7 @@ class KafkaTopic(Topic):
 
     def read(self, spark: SparkSession) -> DataFrame:
         options = self._options(subscribe=self.name, startingOffsets="earliest")
-        return self._as_envelopes(spark.read.format("kafka").options(**options).load())
+        return self._as_envelopes(spark.read.format(KAFKA_FORMAT).options(**options).load())
 
     def follow(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         options = self._options(
@@ -113,14 +115,14 @@ class KafkaTopic(Topic):
             startingOffsets=subscription.starting_offsets,
             maxOffsetsPerTrigger=subscription.max_per_batch,
         )
-        return self._as_envelopes(spark.readStream.format("kafka").options(**options).load())
+        return self._as_envelopes(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        writer = self._as_records(messages).write.format("kafka").mode("append")
+        writer = self._as_records(messages).write.format(KAFKA_FORMAT).mode("append")
         writer.options(**self._options(topic=self.name)).save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = self._as_records(messages).writeStream.format("kafka")
+        writer = self._as_records(messages).writeStream.format(KAFKA_FORMAT)
         return writer.options(**self._options(topic=self.name))
 
     def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int]:
