@@ -59,7 +59,7 @@ def instant(micros: int) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, also below zero, without passing through doubles."""
+    """The floor of an integer division, also below zero, without passing through doubles."""
     step = F.lit(divisor)
     return F.call_function("div", value - F.pmod(value, step), step)
 

@@ -9,7 +9,8 @@ from gatetally.functions.times import instant, instant_micros, utc_date
 from gatetally.jobs.job import BatchJob, CheckFailed, DatedArchiveJob
 from gatetally.operators import devices, sketches
 from gatetally.operators.logins import archive_at, logins_from_archive
-from gatetally.operators.windows import Counting, Windowing, flatten_window, window_stats
+from gatetally.operators.window_ranges import count_exactly, with_window_range
+from gatetally.operators.windows import Windowing
 from gatetally.sources.scratch import materialize
 from gatetally.sources.tables import VersionedTable, read_folder, write_partitioned
 from gatetally.sources.topics import POSITION
@@ -32,7 +33,7 @@ class RebuildWindowStats(DatedArchiveJob):
     def run(self, spark: SparkSession) -> DataFrame:
         windowing = Windowing(self.window_duration, self.slide_duration)
         logins = logins_from_archive(self.archive(spark, windowing.duration_micros))
-        stats = flatten_window(window_stats(logins, windowing, Counting(exact=True)))
+        stats = count_exactly(with_window_range(logins, windowing), windowing)
         dated = stats.select(utc_date(F.col("window_start")).alias("window_date"), "*")
         table = VersionedTable(spark, self.table_location, partition_by="window_date")
         table.replace_partitions(dated.where(self.in_range(F.col("window_date"))), self.covers)
@@ -64,7 +65,7 @@ class CompactArchive(BatchJob):
         arrival = F.col("broker_time")
         read = archive_at(spark, self.archive_location)
         read = read.withColumn("arrival_date", utc_date(arrival))
-        write_partitioned(read.distinct(), self.output_location, "arrival_date")
+        write_partitioned(read.distinct(), self.output_location, "arrival_date", POSITION)
         written = read_folder(spark, self.output_location, read.schema)
 
         report = materialize(reconcile(read, written))
@@ -98,9 +99,9 @@ def reconcile(read: DataFrame, written: DataFrame) -> DataFrame:
 class TrackDeviceVersions(BatchJob):
     """Maintain the history of which app version each device ran, and from when to when.
 
-    The first run builds the table. Later runs merge in the logins that arrived from
-    ``arrived_from`` on, by default from where the last run left off. ``arrived_before`` holds back
-    the newest arrivals, for an archive that is still being written.
+    The first run builds the table. Later runs merge in the logins that have arrived since the last
+    run, or since ``arrived_from`` if that is earlier. ``arrived_before`` holds back the newest
+    arrivals, for an archive that is still being written.
     """
 
     archive_location: str
@@ -127,7 +128,8 @@ class TrackDeviceVersions(BatchJob):
         if left_off is None:
             table.replace(devices.version_runs(logins), read_until=read_until)
         elif read_until is not None and read_until >= left_off:
-            since = min(instant_micros(self.arrived_from), left_off) if self.arrived_from else left_off
-            new = logins.where(arrival >= instant(since))
-            table.replace(devices.merge_version_runs(table.read(), new, logins), read_until=read_until)
+            since = instant_micros(self.arrived_from) if self.arrived_from else left_off
+            new = logins.where(arrival >= instant(min(since, left_off)))
+            merged = devices.merge_version_runs(table.read(), new, logins)
+            table.replace(merged, read_until=read_until)
         return table.read().drop("opened_by")

@@ -5,20 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatetally.functions.times import duration_micros, micros_between, utc_date
+from gatetally.functions.times import duration_micros, shifted, utc_date
 from gatetally.jobs.job import BatchJob
 from gatetally.operators.joins import join_null_safe
 from gatetally.operators.lateness import late_logins
 from gatetally.operators.logins import logins_from_clean
-from gatetally.operators.windows import (
-    DEVICES,
-    USERS,
-    Counting,
-    Windowing,
-    assign_windows,
-    count_groups,
-    flatten_window,
-)
+from gatetally.operators.window_ranges import count_exactly, last_window_ended_by, with_window_range
+from gatetally.operators.windows import DEVICES, USERS, Windowing
 from gatetally.settings import require_positive
 from gatetally.sources.scratch import materialize
 from gatetally.sources.tables import VersionedTable
@@ -81,13 +74,13 @@ class RepairLateWindows(LateDataJob):
 
     def run(self, spark: SparkSession) -> DataFrame:
         logins = logins_from_clean(self.messages(spark), ["locale", "user_id", "device_id"])
-        assigned = flatten_window(assign_windows(logins, self.windowing()))
+        windowing = self.windowing()
+        ranges = with_window_range(logins, windowing)
         table = self.table(spark)
         if not table.exists():
-            waited = micros_between(F.col("window_end"), F.col("broker_time"))
-            table.replace(_counts(assigned.where(waited < self.windowing().delay_micros)))
+            table.replace(_counts(_while_open(ranges, windowing), windowing))
 
-        changes = materialize(_changes(table.read(), _counts(assigned)))
+        changes = materialize(_changes(table.read(), _counts(ranges, windowing)))
         corrected = changes.withColumnsRenamed({"new_users": USERS, "new_devices": DEVICES})
         table.upsert(_dated(corrected.select(*_GROUP, USERS, DEVICES)), _highest_counts)
         return changes
@@ -97,8 +90,15 @@ class RepairLateWindows(LateDataJob):
         return VersionedTable(spark, self.table_location, partition_by="window_date")
 
 
-def _counts(assigned: DataFrame) -> DataFrame:
-    return _dated(count_groups(assigned, _GROUP, Counting(exact=True)))
+def _while_open(ranges: DataFrame, windowing: Windowing) -> DataFrame:
+    """Cut each login's range down to the windows that were still open when it arrived."""
+    watermark = shifted(F.col("broker_time"), -windowing.delay_micros)
+    first_open = last_window_ended_by(watermark, windowing) + 1
+    return ranges.withColumn("first_window", F.greatest("first_window", first_open))
+
+
+def _counts(ranges: DataFrame, windowing: Windowing) -> DataFrame:
+    return _dated(count_exactly(ranges, windowing).drop("window_end"))
 
 
 def _dated(counts: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _dated(counts: DataFrame) -> DataFrame:
 
 def _changes(stored: DataFrame, recounted: DataFrame) -> DataFrame:
     """Late logins only add, so a lower recount means that the topic has expired some messages."""
-    old = stored.select(*_GROUP, F.col(USERS).alias("old_users"), F.col(DEVICES).alias("old_devices"))
+    old = stored.withColumnsRenamed({USERS: "old_users", DEVICES: "old_devices"})
     is_new = F.col("old_users").isNull()
     has_grown = (F.col(USERS) > F.col("old_users")) | (F.col(DEVICES) > F.col("old_devices"))
     return (

@@ -74,9 +74,8 @@ def score_logins(logins: DataFrame, habits: Habits, alert_bits: float = ALERT_BI
     rows = scored = logins.withColumns({f"{t}_value": v for t, v in _trait_values().items()})
     lookups = [(habits.accounts, ["user_id"])]
     for trait in TRAITS:
-        seen = habits.values.where(F.col("trait") == trait).select(
-            "user_id", F.col("value").alias(f"{trait}_value"), F.col("logins").alias(f"{trait}_seen")
-        )
+        names = {"value": f"{trait}_value", "logins": f"{trait}_seen"}
+        seen = habits.values.where(F.col("trait") == trait).drop("trait").withColumnsRenamed(names)
         lookups.append((seen, ["user_id", f"{trait}_value"]))
     for lookup, key in lookups:
         hot = HotKeys.of(rows, *key)

@@ -30,8 +30,10 @@ def predict_locales(logins: DataFrame, states: DataFrame, train_before: str) ->
 
     ``known_locale`` is the true state where there is one, for measuring the accuracy.
     """
-    rows = with_on_map(logins, states).withColumns(
-        {"network": network_of(F.col("ip")), "known_locale": F.when(F.col("on_map"), F.col("locale"))}
+    rows = (
+        with_on_map(logins, states)
+        .withColumn("network", network_of(F.col("ip")))
+        .withColumn("known_locale", F.when(F.col("on_map"), F.col("locale")))
     )
     is_example = F.col("on_map") & (F.col("login_time") < instant(instant_micros(train_before)))
     verdicts = materialize(_learn(without_copies(rows.where(is_example), "known_locale", *_CLUES)))

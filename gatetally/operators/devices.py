@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.measures import or_zero
-from gatetally.functions.times import MINUTE, date_of_day, day_no, period_no
+from gatetally.functions.times import date_of_day, day_no
 from gatetally.operators.joins import HotKeys, lookup_join
 from gatetally.operators.logins import LOGIN_ORDER, without_copies
-from gatetally.operators.ordered import with_previous, with_sums_before
+from gatetally.operators.ordered import Ordering, along_each_key, with_previous, with_sums_before
 from gatetally.sources.scratch import materialize
 
 
@@ -65,30 +65,9 @@ def version_runs(logins: DataFrame) -> DataFrame:
 
     ``opened_by`` is the place of the run's first login in the device's order.
     """
-    device = ["device_id"]
-    rows = without_copies(_versioned(logins), "device_id", "app_version", "login_time")
-    minute = period_no(F.col("login_time"), MINUTE)
-    changed = ~F.col("app_version").eqNullSafe(F.col("previous.app_version"))
-    flagged = with_previous(rows, device, LOGIN_ORDER, minute, ["app_version"]).select(
-        *rows.columns, changed.cast("bigint").alias("opens")
-    )
-    opens = F.col("opens")
-    numbered = with_sums_before(flagged, device, LOGIN_ORDER, [minute], {"runs_before": opens})
-    # A login that opens a run is also sent to the run before it, whose end it marks.
-    own_run = F.col("runs_before") + opens
-    runs = F.explode(F.sequence(F.greatest("runs_before", F.lit(1)), own_run))
-    member = F.col("run_no") == own_run
-    return (
-        numbered.withColumn("run_no", runs)
-        .groupBy("device_id", "run_no")
-        .agg(
-            F.min(F.when(member, F.col("app_version"))).alias("app_version"),
-            F.min("login_time").alias("valid_from"),
-            F.min(F.when(~member, F.col("login_time"))).alias("valid_to"),
-            F.count_if(member).alias("logins"),
-            F.min(F.struct(*LOGIN_ORDER)).alias("opened_by"),
-        )
-    )
+    versioned = _versioned(logins)
+    from_the_start = versioned.withColumn("runs_kept", F.lit(0))
+    return _runs_after_kept(from_the_start, HotKeys.of(versioned, "device_id"))
 
 
 def merge_version_runs(history: DataFrame, new: DataFrame, all_logins: DataFrame) -> DataFrame:
@@ -118,11 +97,37 @@ def merge_version_runs(history: DataFrame, new: DataFrame, all_logins: DataFrame
         F.col("runs_kept").isNull() | (F.col("run_no") <= F.col("runs_kept"))
     )
     affected = lookup_join(_versioned(all_logins), cuts, ["device_id"], hot=hot)
-    redone = version_runs(affected.where(place >= F.col("redo_from")))
-    renumbered = lookup_join(redone, cuts, ["device_id"], hot=hot).withColumn(
-        "run_no", F.col("run_no") + F.col("runs_kept")
+    redone = _runs_after_kept(affected.where(place >= F.col("redo_from")), hot)
+    return kept.select(*history.columns).unionByName(redone)
+
+
+def _runs_after_kept(logins: DataFrame, hot: HotKeys) -> DataFrame:
+    rows = without_copies(logins, "device_id", "app_version", "login_time", "runs_kept")
+    runs = along_each_key(rows, "device_id", LOGIN_ORDER, hot, _runs)
+    return runs.withColumn("run_no", F.col("run_no") + F.col("runs_kept")).drop("runs_kept")
+
+
+def _runs(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    changed = ~F.col("app_version").eqNullSafe(F.col("previous.app_version"))
+    flagged = with_previous(rows, ordering, "app_version").select(
+        *rows.columns, changed.cast("bigint").alias("opens")
+    )
+    numbered = with_sums_before(flagged, ordering, runs_before=F.col("opens"))
+    # A login that opens a run is also sent to the run before it, whose end it marks.
+    own_run = F.col("runs_before") + F.col("opens")
+    runs = F.explode(F.sequence(F.greatest("runs_before", F.lit(1)), own_run))
+    member = F.col("run_no") == own_run
+    return (
+        numbered.withColumn("run_no", runs)
+        .groupBy("device_id", "run_no", "runs_kept")
+        .agg(
+            F.min(F.when(member, F.col("app_version"))).alias("app_version"),
+            F.min("login_time").alias("valid_from"),
+            F.min(F.when(~member, F.col("login_time"))).alias("valid_to"),
+            F.count_if(member).alias("logins"),
+            F.min(F.struct(*LOGIN_ORDER)).alias("opened_by"),
+        )
     )
-    return kept.select(*history.columns).unionByName(renumbered.select(*history.columns))
 
 
 def _versioned(logins: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ more rows than the calendar has days, however many logins a shared account has.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,23 +149,26 @@ def cube(
 
     A column ``by_NAME`` tells a dimension that is not grouped by from one whose value is null.
     """
-    rows = without_copies(logins, *dimensions, "user_id", "device_id")
-    ids = F.posexplode(F.array("user_id", "device_id")).alias("kind", "id")
-    # Each id has few combinations, so reducing before the cube spares most of its fan-out.
-    reduced = rows.select(*dimensions, ids).groupBy(*dimensions, "kind", "id").count()
-    subsets = [s for size in range(len(dimensions) + 1) for s in combinations(dimensions, size)]
     flags = [f"by_{name}" for name in dimensions]
-    members = reduced.groupingSets(
-        [[*subset, "kind", "id"] for subset in subsets], *dimensions, "kind", "id"
-    ).agg(
-        F.sum("count").alias("count"),
-        *((F.grouping(name) == 0).alias(flag) for name, flag in zip(dimensions, flags)),
-    )
-    is_user = F.col("kind") == 0
-    return members.groupBy(*flags, *dimensions).agg(
-        total("count", where=is_user).alias("logins"),
-        F.count(F.when(is_user, F.col("id"))).alias("users"),
-        F.count(F.when(~is_user, F.col("id"))).alias("devices"),
+    cell = [*flags, *dimensions]
+
+    def in_every_subset(rows: DataFrame) -> DataFrame:
+        choices = product([True, False], repeat=len(dimensions))
+        subsets = F.array(*(F.struct(*map(F.lit, choice)) for choice in choices))
+        kept = {name: F.when(F.col(flag), F.col(name)) for name, flag in zip(dimensions, flags)}
+        return rows.select("*", F.inline(subsets).alias(*flags)).withColumns(kept)
+
+    finest = without_copies(logins, *dimensions).groupBy(*dimensions).count()
+    # An id has at most one row per finest cell. Once those rows are together, its cells in all
+    # subsets are made distinct in place, so the cube's fan-out is never shuffled.
+    ids = F.posexplode(F.array("user_id", "device_id")).alias("kind", "id")
+    reduced = logins.select(*dimensions, ids).where(F.col("id").isNotNull()).distinct()
+    members = in_every_subset(reduced.repartition("kind", "id")).distinct()
+    both = members.unionByName(in_every_subset(finest), allowMissingColumns=True)
+    return both.groupBy(*cell).agg(
+        F.sum("count").alias("logins"),
+        F.count_if(F.col("kind") == 0).alias("users"),
+        F.count_if(F.col("kind") == 1).alias("devices"),
     )
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.measures import or_zero
 from gatetally.functions.times import MINUTE, period_no
-from gatetally.operators.joins import HotKeys, lookup_join
+from gatetally.operators.joins import HotKeys, lookup_join, repeated_lookups
 from gatetally.sources.scratch import materialize, scratch_folder
 
-_STEPS_BETWEEN_SAVES = 6
+_STEPS_BETWEEN_SAVES = 5
 
 
 def user_device_links(rows: DataFrame) -> DataFrame:
@@ -118,24 +118,23 @@ def hops_from(links: DataFrame, flagged: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     links = materialize(links)
-    hot = {side: HotKeys.of(links, side) for side in ("user_id", "device_id")}
-
-    def spread(frontier: DataFrame, source: str, target: str) -> DataFrame:
-        offers = lookup_join(links, frontier, [source], hot=hot[source])
-        return offers.groupBy(target).agg(F.min("nearest_device").alias("nearest_device"))
-
     folder = scratch_folder(spark)
-    devices = flagged.withColumn("nearest_device", F.col("device_id"))
-    rings = []
-    for hops in count(1):
-        users = spread(devices, "device_id", "user_id")
-        # Links run both ways, so a step from one ring can only fall back as far as the one before.
-        for ring in rings[-2:]:
-            users = users.join(ring, "user_id", "left_anti")
-        rings.append(materialize(users, f"{folder}/hops={hops}"))
-        if rings[-1].isEmpty():
-            break
-        devices = spread(rings[-1], "user_id", "device_id")
+    nearest = F.min("nearest_device").alias("nearest_device")
+    with (
+        repeated_lookups(links, "user_id") as links_of_users,
+        repeated_lookups(links, "device_id") as links_of_devices,
+    ):
+        devices = flagged.withColumn("nearest_device", F.col("device_id"))
+        rings = []
+        for hops in count(1):
+            users = links_of_devices(devices).groupBy("user_id").agg(nearest)
+            # Links run both ways, so a step from one ring falls back no further than the last.
+            for ring in rings[-2:]:
+                users = users.join(ring, "user_id", "left_anti")
+            rings.append(materialize(users, f"{folder}/hops={hops}"))
+            if rings[-1].isEmpty():
+                break
+            devices = links_of_users(rings[-1]).groupBy("device_id").agg(nearest)
     reached = spark.read.schema("user_id string, nearest_device string, hops int").parquet(folder)
     return reached.select("user_id", "hops", "nearest_device")
 
@@ -153,7 +152,6 @@ def spread_risk(
     if steps < 1:
         raise ValueError("risk needs at least one step to reach a user")
     links = materialize(links)
-    hot = {side: HotKeys.of(links, side) for side in ("user_id", "device_id")}
     users = links.groupBy("user_id").agg(F.count("*").alias("user_links"))
     devices = materialize(
         links.groupBy("device_id")
@@ -161,28 +159,29 @@ def spread_risk(
         .join(flagged.withColumn("base", F.lit(1.0)), "device_id", "left")
         .fillna(0.0, ["base"])
     )
-    described = lookup_join(links, users, ["user_id"], hot=hot["user_id"])
-    edges = materialize(lookup_join(described, devices, ["device_id"], hot=hot["device_id"]))
-
-    def to_users(shares: DataFrame) -> DataFrame:
-        received = lookup_join(edges, shares, ["device_id"], hot=hot["device_id"])
-        share = damping * F.sum("share") / F.max("user_links")
-        return received.groupBy("user_id").agg(share.alias("share"))
-
-    def to_devices(shares: DataFrame) -> DataFrame:
-        received = lookup_join(edges, shares, ["user_id"], hot=hot["user_id"])
-        score = (1 - damping) * F.max("base") + damping * F.sum("share")
-        return received.groupBy("device_id").agg((score / F.max("device_links")).alias("share"))
+    # A share is a score divided by its node's links. Each link carries what its far end needs to
+    # turn the shares it receives into the share it passes on.
+    user_share = damping * F.sum("share") / F.max("user_links")
+    device_score = (1 - damping) * F.max("base") + damping * F.sum("share")
+    device_share = device_score / F.max("device_links")
 
     # With an even number of steps the chain begins at the users, who have nothing to give yet.
     opening_score = 1.0 if steps % 2 else 1 - damping
     shares = devices.where(F.col("base") > 0).select(
         "device_id", (opening_score / F.col("device_links")).alias("share")
     )
-    for step in range(steps - 1 + steps % 2):
-        if step and step % _STEPS_BETWEEN_SAVES == 0:
-            shares = materialize(shares)
-        shares = to_devices(shares) if step % 2 else to_users(shares)
+    with (
+        repeated_lookups(lookup_join(links, users, ["user_id"]), "device_id") as to_users,
+        repeated_lookups(lookup_join(links, devices, ["device_id"]), "user_id") as to_devices,
+    ):
+        for step in range(steps - 1 + steps % 2):
+            if step % 2:
+                shares = to_devices(shares).groupBy("device_id").agg(device_share.alias("share"))
+            else:
+                shares = to_users(shares).groupBy("user_id").agg(user_share.alias("share"))
+            if (step + 1) % _STEPS_BETWEEN_SAVES == 0:
+                shares = materialize(shares)
+        shares = materialize(shares)
     return users.join(shares, "user_id", "left").select(
         "user_id",
         F.col("user_links").alias("devices"),

@@ -1,14 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.sources.scratch import cached
+
 MAX_BROADCAST_ROWS = 500_000
-ROWS_PER_SHARD = 50_000
+ROWS_PER_SHARD = 25_000
 MAX_HOT_KEYS = 1_000
 MAX_SHARDS = 4_096
 
@@ -38,11 +41,11 @@ def needed_by(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFram
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the join keys that are too frequent for one task, and into how many to split.
+    """Hashes of the keys that are too frequent for one task, and into how many to split them.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle,
-    which an aggregated lookup table does not. Which keys are listed here affects the balance of
-    a join, never its result: all others are joined in the ordinary way.
+    Adaptive execution splits no window, and a skewed join only when both sides come straight from
+    a shuffle, which an aggregated lookup table does not. Which keys are listed here affects the
+    balance of the work, never its result: all other keys are handled in the ordinary way.
     """
 
     hashes: tuple[int, ...] = ()
@@ -59,6 +62,15 @@ class HotKeys:
         shards = min(math.ceil(hottest[0]["count"] / ROWS_PER_SHARD), MAX_SHARDS)
         return cls(tuple(row["hash"] for row in hottest), shards)
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether every key that is not listed is known to be small."""
+        return len(self.hashes) < MAX_HOT_KEYS
+
+    def include(self, *key: str) -> Column:
+        """Whether a row's key is listed."""
+        return F.xxhash64(*key).isin(*self.hashes)
+
 
 def lookup_join(
     rows: DataFrame,
@@ -74,9 +86,38 @@ def lookup_join(
     a pass over ``rows``; pass ``hot`` to reuse the finding.
     """
     hot = hot or HotKeys.of(rows, *on)
+    return _join_dealt(_deal(rows, on, hot), lookup, on, how, hot)
+
+
+@contextmanager
+def repeated_lookups(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup_join` for loops: ``rows`` are shuffled and sorted only once.
+
+    They are cached, not cut off from their source, so a lost executor's share is computed again.
+    """
+    hot = HotKeys.of(rows, key)
+    keys = _shard_keys([key], hot)
+    with cached(_deal(rows, [key], hot).repartition(*keys).sortWithinPartitions(*keys)) as dealt:
+        yield lambda lookup: _join_dealt(dealt, lookup, [key], "inner", hot)
+
+
+def _shard_keys(on: Sequence[str], hot: HotKeys) -> list[str]:
+    return [*on, "_shard"] if hot.hashes else list(on)
+
+
+def _shards(on: Sequence[str], hot: HotKeys) -> Column:
+    return F.when(hot.include(*on), hot.shards).otherwise(1)
+
+
+def _deal(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
     if not hot.hashes:
-        return rows.join(lookup, list(on), how)
-    shards = F.when(F.xxhash64(*on).isin(*hot.hashes), hot.shards).otherwise(1)
-    dealt = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), shards))
-    repeated = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return dealt.join(repeated, [*on, "_shard"], how).drop("_shard")
+        return rows
+    return rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), _shards(on, hot)))
+
+
+def _join_dealt(
+    dealt: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys
+) -> DataFrame:
+    if hot.hashes:
+        lookup = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), _shards(on, hot) - 1)))
+    return dealt.join(lookup, _shard_keys(on, hot), how).drop("_shard")

@@ -21,8 +21,9 @@ from gatetally.functions.times import (
 from gatetally.operators.codec import with_payload
 from gatetally.operators.joins import broadcast_if_small
 from gatetally.operators.logins import is_future_dated, with_on_map
-from gatetally.operators.ordered import with_greatest_before
+from gatetally.operators.ordered import STRETCH, Ordering, with_greatest_before
 from gatetally.operators.reshape import as_rows
+from gatetally.operators.window_ranges import last_window_ended_by, with_window_range
 from gatetally.operators.windows import Windowing
 from gatetally.sources.scratch import materialize
 
@@ -128,9 +129,8 @@ def message_outcomes(
 
 
 def _placed(logins: DataFrame, batch_interval: str, windowing: Windowing) -> DataFrame:
-    first, last = windowing.first_and_last_no(F.col("login_time"))
     batch = period_no(F.col("broker_time"), duration_micros(batch_interval))
-    return logins.withColumns({"batch": batch, "first_window": first, "last_window": last})
+    return with_window_range(logins, windowing).withColumn("batch", batch)
 
 
 def _alike(placed: DataFrame, *also_by: str) -> DataFrame:
@@ -143,11 +143,12 @@ def _alike(placed: DataFrame, *also_by: str) -> DataFrame:
 
 def _with_newest_before(placed: DataFrame) -> DataFrame:
     batches = placed.groupBy("batch").agg(F.max("login_time").alias("newest"))
-    stretch = F.shiftright("batch", _BATCHES_PER_STRETCH_BITS)
     marks = with_greatest_before(
-        batches, [], ["batch"], [stretch], {"newest_before": F.col("newest")}
+        batches.withColumn(STRETCH, F.shiftright("batch", _BATCHES_PER_STRETCH_BITS)),
+        Ordering([], ["batch"], in_stretches=True),
+        newest_before=F.col("newest"),
     )
-    return placed.join(broadcast_if_small(materialize(marks.drop("newest"))), "batch")
+    return placed.join(broadcast_if_small(materialize(marks.drop("newest", STRETCH))), "batch")
 
 
 def _window_count() -> Column:
@@ -156,5 +157,5 @@ def _window_count() -> Column:
 
 def _windows_ended_by(watermark: Column, windowing: Windowing) -> Column:
     """How many of a login's windows have ended; none while there is no watermark."""
-    ended = or_zero(windowing.last_no_ended_by(watermark) - F.col("first_window") + 1)
+    ended = or_zero(last_window_ended_by(watermark, windowing) - F.col("first_window") + 1)
     return F.greatest(F.least(ended, _window_count()), F.lit(0))

@@ -1,106 +1,122 @@
 """Looking back along an order without sending a whole key to one task.
 
 ``lag`` or a running sum over ``partitionBy(key)`` sorts all rows of the key in a single task,
-and a shared account or a busy partition can hold a third of the table. These operators cut the
-order into *stretches*, work inside each stretch in parallel, and pass only one or two rows per
-stretch on to the step that connects them. A stretch is any expression that never falls as the
-order rises, such as the minute of a time. Keys and stretches must not be null.
+and a shared account or a busy partition can hold a third of the table. These operators can cut
+the order into *stretches*, work inside each stretch in parallel, and pass only one or two rows per
+stretch on to the step that connects them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.measures import or_zero
+from gatetally.operators.joins import HotKeys
+from gatetally.sources.scratch import materialize
 
+STRETCH = "stretch"
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    stretch: Column,
-    columns: Sequence[str],
-) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first.
 
-    ``order`` must tell all rows of a key apart.
+@dataclass(frozen=True)
+class Ordering:
+    """Rows in the order ``by`` within each value of ``keys``, which must not be null.
+
+    If ``in_stretches``, the rows have a column ``stretch`` that never falls as the order rises.
     """
-    remembered = F.struct(*columns)
-    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy(*order)
-    local = rows.withColumn("_stretch", stretch).withColumns(
-        {
-            **{f"_previous_{name}": F.lag(name).over(in_stretch) for name in columns},
-            "_opens": F.lag(F.lit(False), default=True).over(in_stretch),
-            "_closes": F.lead(F.lit(False), default=True).over(in_stretch),
-        }
-    )
-    inner = local.where(~F.col("_opens")).select(
-        *rows.columns,
-        F.struct(*(F.col(f"_previous_{name}").alias(name) for name in columns)).alias("previous"),
-    )
-    openers = (
-        local.where(F.col("_opens") | F.col("_closes"))
-        .withColumn("previous", F.lag(remembered).over(Window.partitionBy(*keys).orderBy(*order)))
-        .where("_opens")
-        .select(*rows.columns, "previous")
-    )
-    return inner.unionByName(openers)
+
+    keys: Sequence[str]
+    by: Sequence[str]
+    in_stretches: bool = False
+
+    @property
+    def groups(self) -> list[str]:
+        """The columns that tell which rows are sorted together."""
+        return [*self.keys, STRETCH] if self.in_stretches else list(self.keys)
+
+
+def cut_into_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``stretch``, so that n rows in ``order`` form about √n stretches of about √n rows.
+
+    A distributed sort balances any distribution, also one in which most rows share a time. Its
+    numbering could come out differently a second time, so the result is stored.
+    """
+    stored = materialize(rows.orderBy(*order).withColumn(STRETCH, F.monotonically_increasing_id()))
+    return stored.withColumn(STRETCH, F.shiftright(STRETCH, stored.count().bit_length() // 2))
 
 
-def with_sums_before(
+def along_each_key(
     rows: DataFrame,
-    keys: Sequence[str],
+    key: str,
     order: Sequence[str],
-    stretches: Sequence[Column],
-    values: Mapping[str, Column],
+    hot: HotKeys,
+    work: Callable[[DataFrame, Ordering], DataFrame],
 ) -> DataFrame:
-    """Add, under each name in ``values``, its sum over the key's earlier rows; 0 if none.
+    """Apply ``work`` to the small keys as they are, and to the ``hot`` keys in stretches."""
+    whole, split = Ordering([key], order), Ordering([key], order, in_stretches=True)
+    if not hot.hashes:
+        return work(rows, whole)
+    if not hot.is_complete:
+        return work(cut_into_stretches(rows, [key, *order]), split).drop(STRETCH)
+    large = work(cut_into_stretches(rows.where(hot.include(key)), [key, *order]), split)
+    return work(rows.where(~hot.include(key)), whole).unionByName(large.drop(STRETCH))
+
+
+def with_previous(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
+    """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first.
 
-    ``stretches`` run from coarse to fine, for example days and then seconds.
+    The order must tell all rows of a key apart.
     """
-    summed = _fold_before(
-        rows, keys, order, stretches, values, F.sum, lambda a, b: or_zero(a) + or_zero(b)
+    previous = F.lag(F.struct(*columns))
+    group = Window.partitionBy(*ordering.groups).orderBy(*ordering.by)
+    if not ordering.in_stretches:
+        return rows.withColumn("previous", previous.over(group))
+
+    local = rows.withColumns(
+        {"previous": previous.over(group), "_last": F.lead(F.lit(False), default=True).over(group)}
+    )
+    is_first = F.col("previous").isNull()
+    firsts = (
+        local.where(is_first | F.col("_last"))
+        .withColumn("_first", is_first)
+        .withColumn("previous", previous.over(group.partitionBy(*ordering.keys)))
+        .where("_first")
     )
+    return local.where(~is_first).unionByName(firsts.drop("_first")).drop("_last")
+
+
+def with_sums_before(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:
+    """Add, under each name in ``values``, its sum over the key's earlier rows; 0 if none."""
+    summed = _fold_before(rows, ordering, values, F.sum, lambda a, b: or_zero(a) + or_zero(b))
     return summed.fillna(0, list(values))
 
 
-def with_greatest_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    stretches: Sequence[Column],
-    values: Mapping[str, Column],
-) -> DataFrame:
+def with_greatest_before(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:
     """Add, under each name in ``values``, its maximum over the key's earlier rows; null if none."""
-    return _fold_before(rows, keys, order, stretches, values, F.max, F.greatest)
+    return _fold_before(rows, ordering, values, F.max, F.greatest)
 
 
 def _fold_before(
     rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    stretches: Sequence[Column],
+    ordering: Ordering,
     values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    levels = [f"_stretch_{level}" for level in range(len(stretches))]
-    group = [*keys, *levels]
-    cut = rows.withColumns(dict(zip(levels, stretches)))
-    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = cut.withColumns({name: aggregate(v).over(earlier) for name, v in values.items()})
-    if not levels:
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = before.partitionBy(*ordering.groups).orderBy(*ordering.by)
+    local = rows.withColumns({name: aggregate(v).over(earlier_rows) for name, v in values.items()})
+    if not ordering.in_stretches:
         return local
 
-    # What precedes each stretch is the same question, asked of one row per stretch.
-    summaries = cut.groupBy(*group).agg(
-        *(aggregate(value).alias(f"_in_{name}") for name, value in values.items())
+    carried = {name: f"_carried_{name}" for name in values}
+    earlier_stretches = before.partitionBy(*ordering.keys).orderBy(STRETCH)
+    carries = (
+        rows.groupBy(*ordering.groups)
+        .agg(*(aggregate(value).alias(carried[name]) for name, value in values.items()))
+        .withColumns({c: aggregate(F.col(c)).over(earlier_stretches) for c in carried.values()})
     )
-    carried = {f"_carried_{name}": F.col(f"_in_{name}") for name in values}
-    coarser = [F.col(level) for level in levels[:-1]]
-    carries = _fold_before(summaries, keys, levels[-1:], coarser, carried, aggregate, combine)
-    return local.join(carries.select(*group, *carried), group).select(
-        *rows.columns,
-        *(combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name in values),
+    return local.join(carries, ordering.groups).select(
+        *rows.columns, *(combine(F.col(name), F.col(carried[name])).alias(name) for name in values)
     )

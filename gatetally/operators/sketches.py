@@ -50,13 +50,15 @@ def compare_precisions(
 
 def daily_summaries(logins: DataFrame) -> DataFrame:
     """Per date and locale: the logins, and mergeable sketches of their users and devices."""
-    login_date = utc_date(F.col("login_time")).alias("login_date")
-    rows = without_copies(logins, login_date, "locale", "user_id", "device_id")
-    return rows.groupBy("login_date", "locale").agg(
-        F.count("*").alias("logins"),
+    cell = ["login_date", "locale"]
+    dated = logins.withColumn("login_date", utc_date(F.col("login_time")))
+    counts = without_copies(dated, *cell).groupBy(*cell).agg(F.count("*").alias("logins"))
+    # Sketches are blind to copies, so the ids themselves are never shuffled.
+    sketches = dated.groupBy(*cell).agg(
         distinct_sketch(F.col("user_id"), _DAILY_PRECISION_BITS).alias("user_sketch"),
         distinct_sketch(F.col("device_id"), _DAILY_PRECISION_BITS).alias("device_sketch"),
     )
+    return counts.join(sketches, cell)
 
 
 def weekly_from_summaries(summaries: DataFrame) -> DataFrame:

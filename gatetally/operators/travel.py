@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.fields import UNKNOWN_LOCALE, locale_or_unknown
-from gatetally.functions.times import (
-    MINUTE,
-    SECOND,
-    duration_micros,
-    floor_div,
-    micros_between,
-    period_no,
-)
+from gatetally.functions.times import SECOND, duration_micros, floor_div, micros_between
+from gatetally.operators.joins import HotKeys
 from gatetally.operators.logins import (
     LOGIN_ORDER,
     in_states,
@@ -19,30 +13,38 @@ from gatetally.operators.logins import (
     with_user,
     without_copies,
 )
-from gatetally.operators.ordered import with_greatest_before, with_previous
+from gatetally.operators.ordered import (
+    Ordering,
+    along_each_key,
+    with_greatest_before,
+    with_previous,
+)
 from gatetally.sources.topics import POSITION
 
 
-def moves(logins: DataFrame, stretch_micros: int = MINUTE) -> DataFrame:
+def moves(logins: DataFrame, hot_users: HotKeys) -> DataFrame:
     """The logins whose account's preceding login had another locale."""
-    stretch = period_no(F.col("login_time"), stretch_micros)
-    paired = with_previous(logins, ["user_id"], LOGIN_ORDER, stretch, ["locale", "login_time"])
-    return paired.where(F.col("previous.locale") != F.col("locale")).select(
-        *POSITION,
-        "user_id",
-        "login_time",
-        F.col("previous.locale").alias("from_state"),
-        F.col("locale").alias("to_state"),
-        micros_between(F.col("previous.login_time"), F.col("login_time")).alias("gap_micros"),
-    )
+
+    def changes(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        paired = with_previous(rows, ordering, "locale", "login_time")
+        return paired.where(F.col("previous.locale") != F.col("locale")).select(
+            *POSITION,
+            "user_id",
+            "login_time",
+            F.col("previous.locale").alias("from_state"),
+            F.col("locale").alias("to_state"),
+            micros_between(F.col("previous.login_time"), F.col("login_time")).alias("gap_micros"),
+        )
+
+    return along_each_key(logins, "user_id", LOGIN_ORDER, hot_users, changes)
 
 
 def move_matrix(logins: DataFrame, states: DataFrame) -> DataFrame:
     """Moves, movers and the mean time a move takes, for each pair of states."""
-    located = in_states(with_user(logins), states)
-    rows = without_copies(located, "user_id", "locale", "login_time")
+    named = with_user(logins)
+    rows = without_copies(in_states(named, states), "user_id", "locale", "login_time")
     return (
-        moves(rows)
+        moves(rows, HotKeys.of(named, "user_id"))
         .groupBy("from_state", "to_state")
         .agg(
             F.count("*").alias("moves"),
@@ -57,26 +59,24 @@ def fill_unknown_locales(
 ) -> DataFrame:
     """For each login of unknown locale, the state in which its user was last seen, if recently."""
     unknown = F.col("locale") == UNKNOWN_LOCALE
-    relevant = with_on_map(with_user(logins), states).where(unknown | F.col("on_map"))
-    rows = without_copies(relevant, "user_id", "locale", "login_time")
+
+    def with_donor(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        donor = F.when(~unknown, F.struct(*LOGIN_ORDER, "locale"))
+        return with_greatest_before(rows, ordering, donor=donor).where(unknown)
+
+    named = with_user(logins)
+    relevant = with_on_map(named, states).where(unknown | F.col("on_map"))
+    rows = without_copies(relevant, "user_id", "locale", "login_time", unknown.alias("unknown"))
     # At equal times donors sort first, so that they count as earlier.
-    searched = with_greatest_before(
-        rows.withColumn("unknown", unknown),
-        keys=["user_id"],
-        order=["login_time", "unknown"],
-        stretches=[period_no(F.col("login_time"), MINUTE)],
-        values={"donor": F.when(~F.col("unknown"), F.struct(*LOGIN_ORDER, "locale"))},
-    )
+    order = ["login_time", "unknown", *POSITION]
+    searched = along_each_key(rows, "user_id", order, HotKeys.of(named, "user_id"), with_donor)
     nameless = without_copies(logins.where(unknown & F.col("user_id").isNull()))
+
     age = micros_between(F.col("donor.login_time"), F.col("login_time"))
     recent = age <= duration_micros(max_age)
-    return (
-        searched.where("unknown")
-        .unionByName(nameless, allowMissingColumns=True)
-        .select(
-            *POSITION,
-            "user_id",
-            locale_or_unknown(F.when(recent, F.col("donor.locale"))).alias("filled_locale"),
-            F.when(recent, floor_div(age, SECOND)).alias("age_seconds"),
-        )
+    return searched.unionByName(nameless, allowMissingColumns=True).select(
+        *POSITION,
+        "user_id",
+        locale_or_unknown(F.when(recent, F.col("donor.locale"))).alias("filled_locale"),
+        F.when(recent, floor_div(age, SECOND)).alias("age_seconds"),
     )

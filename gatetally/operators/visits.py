@@ -9,22 +9,14 @@ from pyspark.sql import functions as F
 
 from gatetally import schemas
 from gatetally.functions.measures import or_zero, total
-from gatetally.functions.times import (
-    HOUR,
-    MILLISECOND,
-    duration_micros,
-    floor_div,
-    micros_between,
-    period_no,
-    period_start,
-)
+from gatetally.functions.times import HOUR, duration_micros, floor_div, period_start
 from gatetally.operators.codec import with_payload
 from gatetally.operators.joins import broadcast_if_small
 from gatetally.operators.logins import in_states, with_user
-from gatetally.operators.ordered import with_sums_before
+from gatetally.operators.ordered import Ordering, cut_into_stretches, with_sums_before
 from gatetally.operators.stats_feed import COUNTS, has_duration, last_arrived
-from gatetally.operators.windows import DEVICES, USERS, Windowing, assign_windows
-from gatetally.sources.scratch import materialize
+from gatetally.operators.window_ranges import in_window_blocks, window_block, with_window_range
+from gatetally.operators.windows import DEVICES, USERS, Windowing
 from gatetally.sources.topics import ARRIVAL_ORDER, POSITION
 
 
@@ -79,12 +71,15 @@ def state_map(counters: DataFrame, states: DataFrame) -> DataFrame:
 
 def running_totals(records: DataFrame) -> DataFrame:
     """The counters after each record in arrival order: its locale's, and those of the feed."""
-    arrival, users, devices = F.col("broker_time"), F.col(USERS), F.col(DEVICES)
-    stretches = [period_no(arrival, HOUR), period_no(arrival, 100 * MILLISECOND)]
-    rows = materialize(records.select(*ARRIVAL_ORDER, "locale", *COUNTS))
-    rows = with_sums_before(rows, ["locale"], ARRIVAL_ORDER, stretches, {"locale_before": users})
-    overall = {"records_before": F.lit(1), "visits_before": users, "devices_before": devices}
-    return with_sums_before(rows, [], ARRIVAL_ORDER, stretches, overall).select(
+    users, devices = F.col(USERS), F.col(DEVICES)
+    rows = cut_into_stretches(records.select(*ARRIVAL_ORDER, "locale", *COUNTS), ARRIVAL_ORDER)
+    in_locale = Ordering(["locale"], ARRIVAL_ORDER, in_stretches=True)
+    in_feed = Ordering([], ARRIVAL_ORDER, in_stretches=True)
+    rows = with_sums_before(rows, in_locale, locale_before=users)
+    rows = with_sums_before(
+        rows, in_feed, records_before=F.lit(1), visits_before=users, devices_before=devices
+    )
+    return rows.select(
         *POSITION,
         (F.col("records_before") + 1).alias("seq_no"),
         "locale",
@@ -106,17 +101,16 @@ def resend_safe_totals(current: DataFrame) -> DataFrame:
 
 def overcount(logins: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """Per locale, the visits that its logins give beside the logins and the people behind them."""
-    start = F.col("window.start")
-    in_its_last_window = micros_between(start, F.col("login_time")) < windowing.slide_micros
+    is_home_block = F.col("block") == window_block(F.col("first_window"))
     visits = (
-        assign_windows(with_user(logins), windowing)
-        .groupBy("locale", "user_id", start)
-        .agg(F.count_if(in_its_last_window).alias("logins"))
+        in_window_blocks(with_window_range(with_user(logins), windowing))
+        .groupBy("locale", "user_id", "block")
+        .agg(F.bit_or("windows").alias("windows"), F.count_if(is_home_block).alias("logins"))
     )
     per_locale = visits.groupBy("locale").agg(
         F.sum("logins").alias("logins"),
         F.count_distinct("user_id").alias("users"),
-        F.count("*").alias("visits"),
+        F.sum(F.bit_count("windows")).alias("visits"),
     )
     return per_locale.withColumn("visits_per_login", F.col("visits") / F.col("logins"))
 
@@ -152,9 +146,9 @@ def rollup(current: DataFrame, states: DataFrame) -> DataFrame:
     """Visits and devices by date, area and locale; ``depth`` says how many of them are set."""
     levels = ("window_date", "area", "locale")
     finest = current.groupBy("window_date", "locale").agg(*(F.sum(c).alias(c) for c in COUNTS))
-    located = finest.join(broadcast_if_small(states), F.col("locale") == F.col("state_code"), "left")
     totals = (
-        located.fillna("unmapped", ["area"])
+        finest.join(broadcast_if_small(states), F.col("locale") == F.col("state_code"), "left")
+        .fillna("unmapped", ["area"])
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.measures import DEFAULT_RELATIVE_ERROR, distinct_estimate, total
-from gatetally.functions.times import DAY, duration_micros, floor_div, period_no, shifted
+from gatetally.functions.times import DAY, duration_micros, shifted
 
 LOGINS = "logins"
 USERS = "unique_users"
@@ -55,14 +55,6 @@ class Windowing:
         spans = (self.duration_micros, self.slide_micros, clock_lead % self.slide_micros)
         return F.window(time, *(f"{micros} microseconds" for micros in spans))
 
-    def first_and_last_no(self, time: Column) -> tuple[Column, Column]:
-        """The range of windows that hold ``time``; window n starts n slides after the epoch."""
-        return self.last_no_ended_by(time) + 1, period_no(time, self.slide_micros)
-
-    def last_no_ended_by(self, time: Column) -> Column:
-        """Number of the newest window that ends at or before ``time``."""
-        return floor_div(F.unix_micros(time) - self.duration_micros, self.slide_micros)
-
 
 @dataclass(frozen=True)
 class Counting:

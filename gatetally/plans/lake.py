@@ -38,7 +38,9 @@ FROM login_messages GROUP BY ALL
 def archive_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the exact window statistics of all history from the archive."""
     run = StoredRun(spark, data_dir)
-    job = RebuildWindowStats(archive_location=run.input(ARCHIVE), table_location=run.output("stats"))
+    job = RebuildWindowStats(
+        archive_location=run.input(ARCHIVE), table_location=run.output("stats")
+    )
     return job.run(spark)
 
 
@@ -129,7 +131,9 @@ def device_version_history(
 ) -> DataFrame:
     """Build the history of app versions per device in two loads, and return it."""
     run = StoredRun(spark, data_dir)
-    job = TrackDeviceVersions(archive_location=run.input(ARCHIVE), table_location=run.output("runs"))
+    job = TrackDeviceVersions(
+        archive_location=run.input(ARCHIVE), table_location=run.output("runs")
+    )
     replace(job, arrived_before=first_load_before).run(spark)
     return job.run(spark)
 

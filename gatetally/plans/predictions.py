@@ -1,4 +1,4 @@
-"""Models trained on the earlier part of the archive, with the later part to judge them by."""
+"""Models trained on the earlier part of the archive, with the later part to measure them by."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -72,7 +73,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> "OwnPath":
     """Create a small UTF-8 file that readers see either whole or not at all."""
     draft = f"{posixpath.dirname(path)}/_draft-{unique_name()}"
     system, location = _locate(spark, draft)
@@ -82,22 +83,27 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     publish(spark, draft, path)
+    return OwnPath(spark, path)
 
 
-class OwnFolder:
-    """A folder under a fresh name that this process chose: the only kind it may remove."""
+def fresh_folder(spark: SparkSession, prefix: str) -> "OwnPath":
+    """A place for a new folder, named by ``prefix`` and something that no other run will choose."""
+    return OwnPath(spark, prefix + unique_name())
 
-    def __init__(self, spark: SparkSession, prefix: str):
-        self._spark = spark
-        self.path = prefix + unique_name()
+
+@dataclass(frozen=True)
+class OwnPath:
+    """A file or folder that this process has made: the only kind that the library removes."""
+
+    spark: SparkSession
+    path: str
 
     def remove(self) -> None:
-        """Remove the folder now."""
-        system, location = _locate(self._spark, self.path)
+        """Remove it now."""
+        system, location = _locate(self.spark, self.path)
         system.delete(location, True)
 
     def remove_on_exit(self) -> None:
-        """Create the folder and have it removed when the application ends."""
-        system, location = _locate(self._spark, self.path)
-        system.mkdirs(location)
+        """Have it removed when the application ends."""
+        system, location = _locate(self.spark, self.path)
         system.deleteOnExit(location)

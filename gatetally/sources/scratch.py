@@ -25,7 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """URI of a new, empty folder that lasts until the application ends."""
-    folder = files.OwnFolder(spark, f"{shared_folder(spark)}/gatetally-")
+    folder = files.fresh_folder(spark, f"{shared_folder(spark)}/gatetally-")
+    files.make_folder(spark, folder.path)
     folder.remove_on_exit()
     return files.qualified(spark, folder.path)
 

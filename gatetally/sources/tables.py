@@ -7,7 +7,7 @@ checkpoints they need a file system with atomic renames, and one writer per tabl
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from gatetally.sources import files
 from gatetally.sources.scratch import cached
 
+_VERSION_FILES_KEPT = 10
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -25,6 +27,10 @@ class Batch:
     stream_id: str
     number: int
 
+    def follows(self, other: "Batch | None") -> bool:
+        """Whether this is a later batch of the same stream."""
+        return bool(other) and other.stream_id == self.stream_id and other.number < self.number
+
 
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows of a Parquet folder; none if no job has written to it yet."""
@@ -37,26 +43,35 @@ def _pass_over(rows: DataFrame) -> None:
 
 
 class AppendTable:
-    """A plain Parquet folder that grows by one numbered subfolder per write."""
+    """A plain Parquet folder that grows by one numbered subfolder per write.
+
+    A writer lists the folder for its first write only, so a batch does not slow down with age.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._writes: int | None = None
+        self._last_batch: Batch | None = None
 
     def writes(self) -> int:
         """How many writes there have been, which is also the number of the next."""
+        if self._writes is not None:
+            return self._writes
         last = files.last_matching_name(self.spark, f"{self.path}/write=*")
         return int(last.removeprefix("write=").split("_")[0]) + 1 if last else 0
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless they are a ``batch`` that the table holds already."""
         origin = f"{batch.stream_id}_{batch.number}" if batch else files.unique_name()
-        if files.last_matching_name(self.spark, f"{self.path}/write=*_{origin}"):
+        may_be_repeated = batch and not batch.follows(self._last_batch)
+        if may_be_repeated and files.matching_names(self.spark, f"{self.path}/write=*_{origin}"):
             _pass_over(rows)
             return
-        draft = f"{self.path}/_draft-{files.unique_name()}"
+        number, draft = self.writes(), f"{self.path}/_draft-{files.unique_name()}"
         rows.write.parquet(draft)
-        files.publish(self.spark, draft, f"{self.path}/write={self.writes():010d}_{origin}")
+        files.publish(self.spark, draft, f"{self.path}/write={number:010d}_{origin}")
+        self._writes, self._last_batch = number + 1, batch
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All rows; none if nothing has been written yet."""
@@ -89,7 +104,8 @@ class VersionedTable:
         self.path = path
         self.partition_by = partition_by
         self._data = f"{path}/data"
-        self._own_writes: dict[str, files.OwnFolder] = {}
+        self._own_writes: dict[str, files.OwnPath] = {}
+        self._own_versions: list[files.OwnPath] = []
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -182,7 +198,9 @@ class VersionedTable:
 
     def _commit(self, version: _Version) -> None:
         path = f"{self.path}/versions/{version.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(version)))
+        self._own_versions.append(files.create_text(self.spark, path, json.dumps(asdict(version))))
+        if len(self._own_versions) > _VERSION_FILES_KEPT:
+            self._own_versions.pop(0).remove()
 
     def _write(
         self, rows: DataFrame, batch: Batch | None, notes: dict, outdated: Callable[[str], bool]
@@ -205,7 +223,7 @@ class VersionedTable:
             self._own_writes.pop(name).remove()
 
     def _write_folders(self, rows: DataFrame, number: int) -> list[str]:
-        target = files.OwnFolder(self.spark, f"{self._data}/write={number:010d}_")
+        target = files.fresh_folder(self.spark, f"{self._data}/write={number:010d}_")
         name = target.path.rpartition("/")[2]
         self._own_writes[name] = target
         if self.partition_by is None:
@@ -216,9 +234,10 @@ class VersionedTable:
         return [f"{name}/{partition}" for partition in partitions]
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+def write_partitioned(rows: DataFrame, path: str, column: str, order: Sequence[str] = ()) -> None:
     """Write a new folder with a subfolder per value of ``column``, in few large files.
 
     Rebalancing gathers each value's rows, and splits a value too large for one task.
     """
-    rows.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(path)
+    arranged = rows.hint("rebalance", F.col(column)).sortWithinPartitions(column, *order)
+    arranged.write.partitionBy(column).parquet(path)

@@ -30,6 +30,8 @@ KAFKA_FORMAT = "kafka"
 # ``monotonically_increasing_id`` numbers a task's rows in its lower 33 bits.
 _ROW_BITS = 33
 
+Publisher = Callable[[DataFrame, Batch | None], None]
+
 
 def no_messages(spark: SparkSession) -> DataFrame:
     """An empty table of envelopes."""
@@ -82,19 +84,20 @@ class Topic(ABC):
         """The topic as a stream."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        """Append a bounded set of messages."""
-
-    @abstractmethod
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of messages, in any output mode."""
+    def publisher(self, spark: SparkSession) -> Publisher:
+        """A function that appends a bounded set of messages, which may be a micro-batch."""
 
     @abstractmethod
     def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int]:
         """How many messages lie beyond each of ``points``."""
 
-    def create(self, spark: SparkSession) -> None:
-        """Let consumers subscribe before the first message. A broker needs nothing for that."""
+    def publish(self, messages: DataFrame) -> None:
+        """Append a bounded set of messages."""
+        self.publisher(messages.sparkSession)(messages, None)
+
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream of messages, in any output mode."""
+        return for_each_batch(messages, self.publisher(messages.sparkSession))
 
 
 @dataclass(frozen=True)
@@ -117,9 +120,12 @@ class KafkaTopic(Topic):
         )
         return self._as_envelopes(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
-    def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        writer = self._as_records(messages).write.format(KAFKA_FORMAT).mode("append")
-        writer.options(**self._options(topic=self.name)).save()
+    def publisher(self, spark: SparkSession) -> Publisher:
+        def publish(messages: DataFrame, batch: Batch | None) -> None:
+            writer = self._as_records(messages).write.format(KAFKA_FORMAT).mode("append")
+            writer.options(**self._options(topic=self.name)).save()
+
+        return publish
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         writer = self._as_records(messages).writeStream.format(KAFKA_FORMAT)
@@ -169,29 +175,30 @@ class FolderTopic(Topic):
             return messages.where(self._arrived_since_joining(spark, subscription))
         return messages
 
-    def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        """Append messages. Each task is a partition; offsets rise, with holes between writes."""
+    def publisher(self, spark: SparkSession) -> Publisher:
+        """Each writing task is a partition, and offsets rise with holes between writes."""
+        files.make_folder(spark, self.path)
+        table = AppendTable(spark, self.path)
         row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        arrival = {
-            "partition_no": F.spark_partition_id().cast("bigint"),
-            "msg_offset": row_in_task + (self.writes(messages.sparkSession) << _ROW_BITS),
-            "broker_time": F.current_timestamp(),
-        }
-        self.restore(messages.withColumns(arrival), batch)
-
-    def restore(self, messages: DataFrame, batch: Batch | None = None) -> None:
+
+        def publish(messages: DataFrame, batch: Batch | None) -> None:
+            arrival = {
+                "partition_no": F.spark_partition_id().cast("bigint"),
+                "msg_offset": row_in_task + (table.writes() << _ROW_BITS),
+                "broker_time": F.current_timestamp(),
+            }
+            table.append(self._envelopes(messages.withColumns(arrival)), batch)
+
+        return publish
+
+    def restore(self, messages: DataFrame) -> None:
         """Append messages that bring their own position and arrival time."""
-        named = messages.withColumn("topic", F.lit(self.path.rpartition("/")[2]))
-        AppendTable(messages.sparkSession, self.path).append(named.select(*ENVELOPE), batch)
+        AppendTable(messages.sparkSession, self.path).append(self._envelopes(messages))
 
     def writes(self, spark: SparkSession) -> int:
         """How often messages have been appended."""
         return AppendTable(spark, self.path).writes()
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        self.create(messages.sparkSession)
-        return for_each_batch(messages, self.publish)
-
     def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int]:
         def beyond(point: ReadPoint) -> Column:
             newest = point.newest_arrival
@@ -200,14 +207,14 @@ class FolderTopic(Topic):
         unread = self.read(spark).where(beyond(points[0]))
         return list(unread.agg(*(F.count_if(beyond(point)) for point in points)).first())
 
-    def create(self, spark: SparkSession) -> None:
-        files.make_folder(spark, self.path)
-
     @staticmethod
     def write_no(msg_offset: Column) -> Column:
         """Which call of :meth:`publish`, counted from 0, gave a message its offset."""
         return F.shiftright(msg_offset, _ROW_BITS).cast("int")
 
+    def _envelopes(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumn("topic", F.lit(self.path.rpartition("/")[2])).select(*ENVELOPE)
+
     def _arrived_since_joining(self, spark: SparkSession, subscription: Subscription) -> Column:
         """The topic's end is noted once, so a restarted consumer skips nothing further."""
         note = f"{subscription.checkpoint_location}/joined_after.json"

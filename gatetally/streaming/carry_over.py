@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gatetally.functions.times import EARLIEST_SECOND, SECOND, duration_micros, floor_div, instant
 from gatetally.operators import sessions, travel
+from gatetally.operators.joins import HotKeys
 from gatetally.operators.logins import LOGIN_ORDER, in_states, logins_from_clean, with_user
 from gatetally.settings import require_positive
 from gatetally.sources.datasets import states_at
@@ -163,7 +164,7 @@ class StateHopAlerts(CarryOverJob):
 
     def finished(self, combined: DataFrame, step: Step) -> DataFrame:
         settled = combined.where(F.col("login_time") <= instant(step.watermark))
-        hops = travel.moves(settled, stretch_micros=SECOND).where(
+        hops = travel.moves(settled, HotKeys.of(settled, "user_id")).where(
             (F.col("login_time") > instant(step.old_watermark))
             & (F.col("gap_micros") <= duration_micros(self.max_gap))
         )

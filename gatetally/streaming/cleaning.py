@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,17 +11,13 @@ from gatetally.operators.codec import decode, encode
 from gatetally.operators.logins import clean, is_future_dated
 from gatetally.operators.quality import with_rejection_reason
 from gatetally.schemas import load_schema
+from gatetally.sources.quarantine import Quarantine
 from gatetally.sources.scratch import cached
-from gatetally.sources.tables import AppendTable, Batch
-from gatetally.sources.topics import ENVELOPE, ENVELOPE_SCHEMA, for_each_batch
+from gatetally.sources.tables import Batch
+from gatetally.sources.topics import ENVELOPE, for_each_batch
 from gatetally.streaming.job import StreamJob
 
 
-def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    """The messages that a job set aside, with their original bytes and a ``reason``."""
-    return AppendTable(spark, location).read(f"{ENVELOPE_SCHEMA}, reason string")
-
-
 @dataclass(frozen=True, kw_only=True)
 class CleanLogins(StreamJob):
     """Clean every raw message and publish it to ``topic_out`` under the same key.
@@ -49,16 +45,15 @@ class CleanLogins(StreamJob):
         if self.max_clock_lead is None:
             return output.stream_writer(encode(clean(decode(messages, schema))))
 
-        quarantine = AppendTable(messages.sparkSession, self.quarantine_location)
+        publish = output.publisher(messages.sparkSession)
+        quarantine = Quarantine(messages.sparkSession, self.quarantine_location)
         future = is_future_dated(F.col("timestamp"), self.max_clock_lead)
 
         def route(logins: DataFrame, batch: Batch) -> None:
             with cached(logins):
-                output.publish(encode(logins.where(~future).drop(*ENVELOPE)), batch)
-                set_aside = logins.where(future).select(*ENVELOPE, F.lit("future").alias("reason"))
-                quarantine.append(set_aside, batch)
+                publish(encode(logins.where(~future).drop(*ENVELOPE)), batch)
+                quarantine.add(logins.where(future).withColumn("reason", F.lit("future")), batch)
 
-        output.create(messages.sparkSession)
         return for_each_batch(clean(decode(messages, schema, keep=ENVELOPE)), route)
 
 
@@ -70,13 +65,12 @@ class ValidateLogins(StreamJob):
     quarantine_location: str
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        output = self.topic(self.topic_out)
-        quarantine = AppendTable(messages.sparkSession, self.quarantine_location)
+        publish = self.topic(self.topic_out).publisher(messages.sparkSession)
+        quarantine = Quarantine(messages.sparkSession, self.quarantine_location)
 
         def route(judged: DataFrame, batch: Batch) -> None:
             with cached(judged):
-                output.publish(judged.where(F.col("reason").isNull()), batch)
-                quarantine.append(judged.where(F.col("reason").isNotNull()), batch)
+                publish(judged.where(F.col("reason").isNull()), batch)
+                quarantine.add(judged.where(F.col("reason").isNotNull()), batch)
 
-        output.create(messages.sparkSession)
         return for_each_batch(with_rejection_reason(messages), route)

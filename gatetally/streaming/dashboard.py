@@ -12,8 +12,9 @@ from gatetally.operators.codec import with_payload
 from gatetally.operators.logins import with_on_map
 from gatetally.operators.stats_feed import current_records, merge_current_records, stats_records
 from gatetally.sources.datasets import states_at
+from gatetally.sources.quarantine import Quarantine
 from gatetally.sources.scratch import cached
-from gatetally.sources.tables import AppendTable, Batch, VersionedTable, read_folder
+from gatetally.sources.tables import Batch, VersionedTable, read_folder
 from gatetally.sources.topics import ENVELOPE, for_each_batch, no_messages
 from gatetally.streaming.job import StreamJob
 
@@ -101,7 +102,7 @@ class UpsertStats(StreamJob):
         spark = messages.sparkSession
         table = self.table(spark)
         table.create(current_records(messages).schema)
-        quarantine = AppendTable(spark, self.quarantine_location)
+        quarantine = Quarantine(spark, self.quarantine_location)
         totals = VersionedTable(spark, self.totals_location) if self.totals_location else None
         if totals:
             totals.create(visits.resend_safe_totals(table.read()).schema)
@@ -109,7 +110,7 @@ class UpsertStats(StreamJob):
         def apply(arrived: DataFrame, batch: Batch) -> None:
             with cached(arrived):
                 table.upsert(current_records(arrived), merge_current_records, batch)
-                quarantine.append(_without_window(arrived), batch)
+                quarantine.add(_without_window(arrived), batch)
             if totals and not totals.has_taken(batch):
                 totals.replace(_refreshed_totals(totals, table), batch)
 

@@ -15,11 +15,13 @@ from tests.support import START, archived, iso, message, write_rows
 
 STATES = {"CA": "west", "NV": "west", "NY": "east", "TX": "south", "WY": "west"}
 
-USERS = ["guest"] * 20 + [f"u{n}" for n in range(30)] + ["", "é", "\U0001f600", "\uff21", "d1", None]
+ODD_USERS = ["", "é", "\U0001f600", "\uff21", "d1", None]
+USERS = ["guest"] * 20 + [f"u{n}" for n in range(30)] + ODD_USERS
 DEVICES = ["000"] * 5 + [f"d{n}" for n in range(25)] + ["", "u1", None, None]
 LOCALES = ["CA"] * 8 + ["NY", "NY", "TX", "NV", "DC", "ca", "", " TX", "UNK", "Québec", None, None]
 VERSIONS = ["1.0.0"] * 6 + ["1.1.0"] * 3 + ["1.0.0\n", "1.1", "١.٢.٣", "", None]
-DEVICE_TYPES = ["android"] * 4 + [" iOS ", "WEB", "Smart TV", "\tiOS\n", 'a"\\\x01', "  ", "É", None]
+ODD_DEVICE_TYPES = ["\tiOS\n", 'a"\\\x01', "  ", "É", None]
+DEVICE_TYPES = ["android"] * 4 + [" iOS ", "WEB", "Smart TV"] + ODD_DEVICE_TYPES
 ADDRESSES = ["192.0.2.1"] * 5 + ["198.51.100.7", "2001:DB8::1", "", "unknown", None]
 
 BROKEN = [None, b"", b" ", b"null", b"42", b"[{}]", b"\xff\x01", b"ping", b'{"user_id":"u1","lo']

@@ -45,8 +45,9 @@ def test_a_rebuilt_date_that_has_no_windows_any_more_is_cleared(spark, work):
 
 @pytest.mark.parametrize("dates", [("2024-01-02", "2024-01-01"), ("20240101", None), (None, "x")])
 def test_impossible_date_ranges_are_refused(dates):
+    first, last = dates
     with pytest.raises(ValueError):
-        SummariseDays(archive_location="a", table_location="t", first_date=dates[0], last_date=dates[1])
+        SummariseDays(archive_location="a", table_location="t", first_date=first, last_date=last)
 
 
 def test_loading_a_date_again_replaces_its_summaries(spark, work):
@@ -103,7 +104,9 @@ def test_merged_version_history_equals_one_built_at_once(spark, work, tiny_shard
 def test_a_second_repair_changes_nothing(spark, work):
     work.send(clean_login("a", 5, locale=None), clean_login("b", 5, arrival=80, locale=None))
     work.send(clean_login("c", DAY + 100))
-    job = RepairLateWindows(bootstrap_server=work.broker, topic_in="in", table_location=work.path("t"))
+    job = RepairLateWindows(
+        bootstrap_server=work.broker, topic_in="in", table_location=work.path("counts")
+    )
     changes = tuples(job.run(spark), "window_start", "change_type", "old_users", "new_users")
     assert changes == [(-20, "update", 1, 2), (-10, "update", 1, 2)]
     assert job.run(spark).isEmpty()
@@ -136,7 +139,8 @@ def test_an_export_replaces_the_last_and_shows_neither_address_nor_salt(spark, w
 
 def test_failed_expectations_are_raised_after_the_report_is_stored(spark, work):
     def rows(count, **fields):
-        return [archived("a", 0, device_type="web", app_version="1.2.3") | fields for _ in range(count)]
+        sound = {"device_type": "web", "app_version": "1.2.3"}
+        return [archived("a", 0, **sound, **fields) for _ in range(count)]
 
     archive = work.archive(*rows(19), *rows(1, locale="DC"))
     job = CheckLoginExpectations(archive_location=archive, table_location=work.path("report"))

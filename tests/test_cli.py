@@ -111,7 +111,8 @@ def test_a_plan_can_be_listed_and_written_out(spark, work, capsys):
 
 
 def cleaning(work, **settings):
-    return work.job(CleanLogins, **{"topic_out": "out"} | settings, schema_location=schemas.RAW_LOGIN)
+    usual = {"topic_out": "out", "schema_location": schemas.RAW_LOGIN}
+    return work.job(CleanLogins, **usual | settings)
 
 
 def test_a_job_that_is_slow_or_falls_behind_raises_an_alert(spark, work, caplog):

@@ -112,8 +112,8 @@ def test_a_snapshot_starts_at_the_earliest_offset_without_a_consumer_group(sessi
     messages = KafkaTopic(SERVER, "raw").read(session)
     assert tuple(messages.columns) == ENVELOPE
     assert tuples(messages, "partition_no", "msg_offset", "msg_key") == [(2, 7, b"k")]
-    expected = {"kafka.bootstrap.servers": SERVER, "subscribe": "raw", "startingoffsets": "earliest"}
-    assert options(tmp_path, "source") == expected
+    expected = {"subscribe": "raw", "startingoffsets": "earliest"}
+    assert options(tmp_path, "source") == {"kafka.bootstrap.servers": SERVER} | expected
 
     KafkaTopic(SERVER, "copy").publish(messages)
     assert (tmp_path / "written").read_text() == 'k {"device_type":" WEB "}'

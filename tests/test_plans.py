@@ -125,7 +125,8 @@ def test_message_keys_are_chained_murmur3(case):
 
 @on_both_folders("window_locale_key")
 def test_every_group_has_a_key_and_collisions_are_counted(case):
-    groups = case.history(f", {sql_inputs.windows('history')} SELECT DISTINCT ws, locale FROM windowed")
+    windows = sql_inputs.windows("history")
+    groups = case.history(f", {windows} SELECT DISTINCT ws, locale FROM windowed")
     found = Counter((row["window_start"], row["locale"]) for row in case.rows)
     assert found == Counter((group["ws"], group["locale"]) for group in groups)
     uses = Counter(row["stats_key"] for row in case.rows)
@@ -166,7 +167,8 @@ def test_field_profile_is_exact_but_for_cardinality(case):
 
 @on_both_folders("arrival_delay_quantiles")
 def test_delay_percentiles_have_the_right_rank(case):
-    delays = {r["arrival_date"]: r["delays_ms"] for r in case.ask(estimates.SORTED_ARRIVAL_DELAYS_SQL)}
+    exact = case.ask(estimates.SORTED_ARRIVAL_DELAYS_SQL)
+    delays = {row["arrival_date"]: row["delays_ms"] for row in exact}
     assert sorted(row["arrival_date"] for row in case.rows) == sorted(delays)
     for row in case.rows:
         values = delays[row["arrival_date"]]
@@ -242,9 +244,10 @@ def test_forecast_covers_every_state_and_hour(case):
 def test_forecast_beats_repeating_last_week(case):
     logins = case.history("SELECT locale, t FROM history")
     counts = Counter((row["locale"], row["t"] - row["t"] % HOUR + WEEK) for row in logins)
-    own = sum((r["forecast_logins"] - r["actual_logins"]) ** 2 for r in case.rows)
-    naive = sum((counts[r["state_code"], r["hour_start"]] - r["actual_logins"]) ** 2 for r in case.rows)
-    assert math.sqrt(own / naive) < 0.85
+    actual = [row["actual_logins"] for row in case.rows]
+    forecast = [row["forecast_logins"] for row in case.rows]
+    last_week = [counts[row["state_code"], row["hour_start"]] for row in case.rows]
+    assert math.dist(forecast, actual) < 0.85 * math.dist(last_week, actual)
 
 
 @on_the_sample("user_habit_segments")

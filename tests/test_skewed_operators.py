@@ -7,9 +7,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.times import floor_div
-from gatetally.operators import graph
+from gatetally.operators import graph, joins
 from gatetally.operators.joins import HotKeys, broadcast_if_small, lookup_join
-from gatetally.operators.ordered import with_greatest_before, with_previous, with_sums_before
+from gatetally.operators.ordered import (
+    STRETCH,
+    Ordering,
+    along_each_key,
+    cut_into_stretches,
+    with_greatest_before,
+    with_previous,
+    with_sums_before,
+)
 from gatetally.sources.datasets import small_table
 from tests import brute_force
 from tests.support import bag, records
@@ -27,30 +35,50 @@ def skewed(spark):
     return small_table(spark, rows, "key string, place bigint, value bigint")
 
 
-def stretches(*lengths):
-    return [floor_div(F.col(PLACE), length) for length in lengths]
-
-
 def same(left, right):
     return bag(records(left)) == bag(records(right))
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_previous_rows_cross_stretches(skewed, keys):
-    plain = F.lag(F.struct(VALUE)).over(Window.partitionBy(*keys).orderBy(PLACE))
-    split = with_previous(skewed, keys, [PLACE], *stretches(16), [VALUE])
-    assert same(split, skewed.withColumn("previous", plain))
+def looking_back(rows, ordering):
+    rows = with_previous(rows, ordering, VALUE)
+    rows = with_sums_before(rows, ordering, total=F.col(VALUE))
+    return with_greatest_before(rows, ordering, greatest=F.col(VALUE))
+
+
+def plainly_looking_back(rows, keys):
+    order = Window.partitionBy(*keys).orderBy(PLACE)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {
+            "previous": F.lag(F.struct(VALUE)).over(order),
+            "total": F.coalesce(F.sum(VALUE).over(earlier), F.lit(0)),
+            "greatest": F.max(VALUE).over(earlier),
+        }
+    )
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize("lengths", [(16,), (64, 4)])
-def test_running_aggregates_cross_stretches(skewed, keys, lengths):
-    earlier = Window.partitionBy(*keys).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
-    arguments = (skewed, keys, [PLACE], stretches(*lengths), {"before": F.col(VALUE)})
-    sums = F.coalesce(F.sum(VALUE).over(earlier), F.lit(0))
-    assert same(with_sums_before(*arguments), skewed.withColumn("before", sums))
-    maxima = F.max(VALUE).over(earlier)
-    assert same(with_greatest_before(*arguments), skewed.withColumn("before", maxima))
+def test_looking_back_crosses_stretches(skewed, keys):
+    cut = skewed.withColumn(STRETCH, floor_div(F.col(PLACE), 16))
+    split = looking_back(cut, Ordering(keys, [PLACE], in_stretches=True))
+    assert same(split, plainly_looking_back(cut, keys))
+
+
+@pytest.mark.parametrize(("rows_per_shard", "listed"), [(50, 1), (3, 2)], ids=["one", "too many"])
+def test_hot_keys_are_looked_along_in_stretches(skewed, monkeypatch, rows_per_shard, listed):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", rows_per_shard)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    hot = HotKeys.of(skewed, "key")
+    assert len(hot.hashes) == listed
+    split = along_each_key(skewed, "key", [PLACE], hot, looking_back)
+    assert same(split, plainly_looking_back(skewed, ["key"]))
+
+
+def test_stretches_stay_small_when_all_rows_share_a_time(spark):
+    cut = cut_into_stretches(spark.range(10_000).withColumn("time", F.lit(0)), ["time", "id"])
+    sizes = [row["count"] for row in cut.groupBy(STRETCH).count().collect()]
+    assert sum(sizes) == 10_000
+    assert max(sizes) <= 200 and len(sizes) <= 200
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -66,7 +94,7 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, tiny_shards):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    rows = session.range(3000).withColumn("key", F.when(F.col("id") < 1500, 0).otherwise(F.col("id")))
+    rows = session.range(3000).withColumn("key", F.greatest("id", F.lit(1500)))
     joined = lookup_join(rows, session.range(3000).toDF("key"), ["key"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000
@@ -99,7 +127,8 @@ def test_a_long_chain_becomes_one_cluster_in_few_steps(spark, tiny_shards, monke
     saves, materialize = [], graph.materialize
     monkeypatch.setattr(graph, "materialize", lambda rows: saves.append(1) or materialize(rows))
     links = chain(500) + HUBS
-    assert bag(records(graph.clusters(link_table(spark, links)))) == bag(brute_force.clusters(links))
+    found = graph.clusters(link_table(spark, links))
+    assert bag(records(found)) == bag(brute_force.clusters(links))
     assert len(saves) < 25
 
 

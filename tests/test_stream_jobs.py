@@ -6,10 +6,11 @@ import pytest
 
 from gatetally import schemas
 from gatetally.operators.logins import archive_at, logins_from_clean
+from gatetally.sources.quarantine import Quarantine
 from gatetally.sources.topics import ARRIVAL_ORDER, POSITION, FolderTopic
 from gatetally.streaming.alerts import AddressBurstAlerts, NewDeviceAlerts, ScoreLogins
 from gatetally.streaming.carry_over import StateHopAlerts, UserSessions
-from gatetally.streaming.cleaning import CleanLogins, ValidateLogins, read_quarantine
+from gatetally.streaming.cleaning import CleanLogins, ValidateLogins
 from gatetally.streaming.dashboard import DashboardTotals, DecodeStatsFeed, UpsertStats
 from gatetally.streaming.lake import (
     ArchiveTopic,
@@ -56,7 +57,8 @@ def test_future_dated_logins_are_quarantined_with_their_bytes(spark, work):
     published = job.topic("out").read(spark)
     assert published.count() == 2
     assert tuples(logins_from_clean(published), "user_id") == [("ahead",)]
-    assert records(read_quarantine(spark, job.quarantine_location)) == [future | {"reason": "future"}]
+    set_aside = Quarantine(spark, job.quarantine_location).read()
+    assert records(set_aside) == [future | {"reason": "future"}]
 
 
 def test_validation_puts_each_message_in_one_output(spark, work):
@@ -67,7 +69,7 @@ def test_validation_puts_each_message_in_one_output(spark, work):
     work.feed(job, good[1], message("ping"))
 
     assert tuples(job.topic("out").read(spark), "msg_value") == [(m["msg_value"],) for m in good]
-    reasons = tuples(read_quarantine(spark, job.quarantine_location), "reason")
+    reasons = tuples(Quarantine(spark, job.quarantine_location).read(), "reason")
     assert reasons == [("no_user",), ("not_object",)]
 
 
@@ -113,7 +115,7 @@ def test_upserts_give_the_same_table_in_any_batch_order(spark, work, step):
     assert records(job.totals(spark)) == [
         {"locale": "CA", "visits": 9, "windows": 2, "plain_visits": 18, "replaced_records": 1}
     ]
-    reasons = tuples(read_quarantine(spark, job.quarantine_location), "reason")
+    reasons = tuples(Quarantine(spark, job.quarantine_location).read(), "reason")
     assert reasons == [("no_window",), ("not_object",)]
 
 

@@ -47,7 +47,8 @@ def test_update_mode_sends_only_changed_groups(spark, work):
             work.send(*batch)
             query.processAllAvailable()
     superseded = [(0, 2)]
-    assert users(job.published(spark)) == sorted(CLOSED_EARLY + superseded + CLOSED_LATER + STILL_OPEN)
+    sent = CLOSED_EARLY + superseded + CLOSED_LATER + STILL_OPEN
+    assert users(job.published(spark)) == sorted(sent)
 
 
 def test_upserted_counts_take_no_batch_twice(spark, work):
