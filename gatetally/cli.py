@@ -1,4 +1,4 @@
-"""The command line: run jobs from a settings file, inspect a topic, or compute a plan."""
+"""The command line: run jobs from a settings file, look at topics and tables, or compute a plan."""
 
 import argparse
 import logging
@@ -14,6 +14,7 @@ from gatetally.plans import all_plans
 from gatetally.session import build_session
 from gatetally.settings import SettingsError, load_job, read_sections
 from gatetally.sources.scratch import scratch_folder
+from gatetally.sources.tables import VersionedTable
 from gatetally.sources.topics import POSITION, Subscription, open_topic
 from gatetally.streaming import alerts, carry_over, cleaning, dashboard, lake, window_counts
 from gatetally.streaming.health import HealthLog, Supervisor
@@ -118,6 +119,15 @@ def _plan(options: argparse.Namespace) -> None:
     _deliver(all_plans()[options.name](spark, options.data_dir), options)
 
 
+def _table(options: argparse.Namespace) -> None:
+    spark = build_session("gatetally table")
+    table = VersionedTable(spark, options.location)
+    if options.unused:
+        print(*table.unused_folders(), sep="\n")
+    else:
+        _deliver(table.read() if table.exists() else spark.read.parquet(options.location), options)
+
+
 def _list(options: argparse.Namespace) -> None:
     for title, entries in (("Jobs", JOBS), ("Plans", all_plans())):
         print(f"{title}:")
@@ -157,5 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("--data-dir", required=True)
     plan.set_defaults(command=_plan)
 
+    table = commands.add_parser("table", parents=[delivery], help="show a table that a job keeps")
+    table.add_argument("location")
+    table.add_argument("--unused", action="store_true", help="list its superseded folders instead")
+    table.set_defaults(command=_table)
+
     commands.add_parser("list", help="list all jobs and plans").set_defaults(command=_list)
     return parser

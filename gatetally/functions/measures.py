@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 DEFAULT_RELATIVE_ERROR = 0.05
 
 _FINEST_FIXED_SIZE_ERROR = 0.03
+_MERGE_GROUPS = 512
 
 
 def or_zero(value: Column | str) -> Column:
@@ -29,6 +30,19 @@ def distinct_sketch(value: Column, precision_bits: int) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), precision_bits)
 
 
+def merge_group() -> Column:
+    """An extra grouping key for sketches over very few groups, to be merged away afterwards.
+
+    Without it, one task would merge a sketch from every task of the scan.
+    """
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
+def merged_estimate(sketch: Column | str) -> Column:
+    """The estimated distinct values in the union of a group's :func:`distinct_sketch` rows."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
 def distinct_estimate(value: Column, relative_error: float = DEFAULT_RELATIVE_ERROR) -> Column:
     """Estimated number of distinct non-null values, at a given relative standard error.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.measures import or_zero
 from gatetally.functions.times import MINUTE, period_no
-from gatetally.operators.joins import HotKeys, lookup_join, repeated_lookups
+from gatetally.operators.joins import HotKeys, lookup_join, repeated_lookups, with_frequent_key
 from gatetally.sources.scratch import materialize, scratch_folder
 
 _STEPS_BETWEEN_SAVES = 5
@@ -28,9 +28,11 @@ def user_device_links(rows: DataFrame) -> DataFrame:
 def burst_devices(rows: DataFrame, min_users: int = 10) -> DataFrame:
     """The devices that tried ``min_users`` accounts from one address in one minute of arrival."""
     minute = period_no(F.col("broker_time"), MINUTE).alias("minute")
-    tries = rows.select("device_id", "ip", minute, "user_id").dropna().distinct()
-    bursts = tries.groupBy("device_id", "ip", "minute").count().where(F.col("count") >= min_users)
-    return bursts.select("device_id").distinct()
+    burst = ["device_id", "ip", "minute"]
+    tries = rows.select("device_id", "ip", minute, "user_id").dropna()
+    # Few minutes have that many rows at all, and only their rows need to be made distinct.
+    users = with_frequent_key(tries, burst, min_users).distinct().groupBy(*burst).count()
+    return users.where(F.col("count") >= min_users).select("device_id").distinct()
 
 
 def clusters(links: DataFrame) -> DataFrame:
@@ -170,9 +172,11 @@ def spread_risk(
     shares = devices.where(F.col("base") > 0).select(
         "device_id", (opening_score / F.col("device_links")).alias("share")
     )
+    links_to_users = lookup_join(links, users, ["user_id"])
+    links_to_devices = lookup_join(links, devices, ["device_id"])
     with (
-        repeated_lookups(lookup_join(links, users, ["user_id"]), "device_id") as to_users,
-        repeated_lookups(lookup_join(links, devices, ["device_id"]), "user_id") as to_devices,
+        repeated_lookups(links_to_users, "device_id", counted_in=links) as to_users,
+        repeated_lookups(links_to_devices, "user_id", counted_in=links) as to_devices,
     ):
         for step in range(steps - 1 + steps % 2):
             if step % 2:

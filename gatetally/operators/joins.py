@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.sources.scratch import cached
+from gatetally.session import partitions_for
+from gatetally.sources.scratch import cached, materialize
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SHARD = 25_000
@@ -39,6 +40,14 @@ def needed_by(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFram
     return lookup.join(rows.select(*on).distinct(), list(on), "left_semi")
 
 
+def with_frequent_key(rows: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
+    """All rows whose key occurs ``min_rows`` times or more, and rarely one whose hash collides."""
+    hashed = rows.withColumn("_key", F.xxhash64(*key))
+    frequent = materialize(hashed.groupBy("_key").count().where(F.col("count") >= min_rows))
+    hot = HotKeys.among(frequent.withColumn("hash", F.xxhash64("_key")))
+    return lookup_join(hashed, frequent, ["_key"], "left_semi", hot).drop("_key")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of the keys that are too frequent for one task, and into how many to split them.
@@ -54,7 +63,11 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> "HotKeys":
         """Count ``rows`` by ``key``. A key that is not listed is small or holds under 0.1%."""
-        sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
+        return cls.among(rows.groupBy(F.xxhash64(*key).alias("hash")).count())
+
+    @classmethod
+    def among(cls, sizes: DataFrame) -> "HotKeys":
+        """The same from a table that has the ``count`` of each key's ``hash`` already."""
         large = sizes.where(F.col("count") > ROWS_PER_SHARD)
         hottest = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         if not hottest:
@@ -90,15 +103,21 @@ def lookup_join(
 
 
 @contextmanager
-def repeated_lookups(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookups(
+    rows: DataFrame, key: str, counted_in: DataFrame | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner :func:`lookup_join` for loops: ``rows`` are shuffled and sorted only once.
 
     They are cached, not cut off from their source, so a lost executor's share is computed again.
+    ``counted_in`` is a table with the same keys that is cheaper to read.
     """
-    hot = HotKeys.of(rows, key)
+    counted_in = rows if counted_in is None else counted_in
+    hot = HotKeys.of(counted_in, key)
     keys = _shard_keys([key], hot)
-    with cached(_deal(rows, [key], hot).repartition(*keys).sortWithinPartitions(*keys)) as dealt:
-        yield lambda lookup: _join_dealt(dealt, lookup, [key], "inner", hot)
+    partitions = partitions_for(rows.sparkSession, counted_in.count() / ROWS_PER_SHARD)
+    arranged = _deal(rows, [key], hot).repartition(partitions, *keys).sortWithinPartitions(*keys)
+    with cached(arranged):
+        yield lambda lookup: _join_dealt(arranged, lookup, [key], "inner", hot)
 
 
 def _shard_keys(on: Sequence[str], hot: HotKeys) -> list[str]:

@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.fields import DEVICE_TYPES
-from gatetally.functions.measures import distinct_estimate, distinct_sketch
+from gatetally.functions.measures import (
+    distinct_estimate,
+    distinct_sketch,
+    merge_group,
+    merged_estimate,
+)
 from gatetally.functions.times import (
     MILLISECOND,
     MINUTE,
@@ -67,8 +72,8 @@ def weekly_from_summaries(summaries: DataFrame) -> DataFrame:
     sets = [["week_start", "locale"], ["week_start"]]
     return weekly.groupingSets(sets, "week_start", "locale").agg(
         F.sum("logins").alias("logins"),
-        _merged_estimate(F.col("user_sketch")).alias("users"),
-        _merged_estimate(F.col("device_sketch")).alias("devices"),
+        merged_estimate(F.col("user_sketch")).alias("users"),
+        merged_estimate(F.col("device_sketch")).alias("devices"),
     )
 
 
@@ -76,12 +81,12 @@ def audience_overlap(rows: DataFrame, types: Sequence[str] = DEVICE_TYPES) -> Da
     """For every two device types, the estimated users of either and of both."""
     sketches = (
         rows.where(F.col("device_type").isin(*types))
-        .groupBy("device_type")
+        .groupBy("device_type", merge_group())
         .agg(distinct_sketch(F.col("user_id"), _OVERLAP_PRECISION_BITS).alias("sketch"))
     )
 
     def users_of(*some: str) -> Column:
-        return _merged_estimate(F.when(F.col("device_type").isin(*some), F.col("sketch")))
+        return merged_estimate(F.when(F.col("device_type").isin(*some), F.col("sketch")))
 
     def overlap(a: str, b: str) -> dict[str, Column]:
         either = users_of(a, b)
@@ -111,18 +116,14 @@ def dominant_values(
 
 
 def delay_percentiles(logins: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Per arrival date, percentiles of the time from login to arrival, within 0.01% in rank."""
+    """Per arrival date, percentiles of the time from login to arrival, within 0.05% in rank."""
     delay = floor_div(micros_between(F.col("login_time"), F.col("broker_time")), MILLISECOND)
     rows = without_copies(
         logins, utc_date(F.col("broker_time")).alias("arrival_date"), delay.alias("delay_ms")
     )
-    found = F.percentile_approx("delay_ms", [percent / 100 for percent in percents], 10_000)
+    found = F.percentile_approx("delay_ms", [percent / 100 for percent in percents], 2_000)
     return rows.groupBy("arrival_date").agg(
         F.count("*").alias("logins"),
         F.count_if(F.col("delay_ms") > MINUTE // MILLISECOND).alias("over_minute"),
         *(found[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)),
     )
-
-
-def _merged_estimate(sketch: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))

@@ -32,6 +32,12 @@ def stats_records(messages: DataFrame, fields: Sequence[str] | None = None) -> D
 
     A missing locale is ``UNK``, a missing or mistyped count is 0, and an unreadable bound is null.
     """
+    rows = with_record_fields(messages.select(*ARRIVAL_ORDER, "msg_value"), fields)
+    return rows.where("is_record").drop("msg_value", "is_record")
+
+
+def with_record_fields(messages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """All ``messages`` with ``is_record`` and the columns of :func:`stats_records`."""
     columns = {
         "window": [F.col(f"payload.window.{b}").alias(f"window_{b}") for b in ("start", "end")],
         "locale": [locale_or_unknown(F.col("payload.locale")).alias("locale")],
@@ -40,8 +46,11 @@ def stats_records(messages: DataFrame, fields: Sequence[str] | None = None) -> D
         "key": [F.col("payload.key").alias("stats_key")],
     }
     schema = schemas.load_schema(schemas.STATS_RECORD, fields)
-    objects = with_payload(messages, schema).where(F.col("payload").isNotNull())
-    return objects.select(*ARRIVAL_ORDER, *(c for name in schema.names for c in columns[name]))
+    return with_payload(messages, schema).select(
+        *messages.columns,
+        F.col("payload").isNotNull().alias("is_record"),
+        *(column for name in schema.names for column in columns[name]),
+    )
 
 
 def has_window() -> Column:
@@ -65,14 +74,13 @@ def last_arrived(*columns: str) -> Column:
     return F.max(F.struct(*ARRIVAL_ORDER, *columns))
 
 
-def current_records(messages: DataFrame) -> DataFrame:
+def current_records(records: DataFrame) -> DataFrame:
     """The last record of each window and locale, with its ``window_date``.
 
     ``deliveries`` counts the group's records and ``delivered_users`` adds up their user counts.
     """
-    records = stats_records(messages, ["window", "locale", *COUNTS]).where(has_window())
     tallies = {"deliveries": F.lit(1), "delivered_users": F.col(USERS)}
-    return _keep_last(records.withColumns(tallies))
+    return _keep_last(records.where(has_window()).withColumns(tallies))
 
 
 def merge_current_records(some: DataFrame, others: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from gatetally.plans import (
     lake,
     predictions,
     security,
+    sizing,
     steps,
     windowing,
 )
@@ -28,6 +29,7 @@ _MODULES = (
     flow,
     steps,
     windowing,
+    sizing,
     dashboard,
     lake,
     audits,

@@ -152,4 +152,4 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_records(read_messages(spark, data_dir, STATS_TOPIC))
+    return current_records(stats_records(read_messages(spark, data_dir, STATS_TOPIC)))

@@ -10,7 +10,6 @@ from gatetally.operators.stats_feed import COUNTS, GROUP
 from gatetally.plans import sql_inputs as sql
 from gatetally.plans.stored_run import StoredRun
 from gatetally.sources.datasets import CLEAN_TOPIC, RAW_TOPIC, STATES, STATS_TOPIC, read_states
-from gatetally.streaming.cleaning import CleanLogins
 from gatetally.streaming.dashboard import DashboardTotals, DecodeStatsFeed, UpsertStats
 from gatetally.streaming.health import HealthLog, Supervisor
 from gatetally.streaming.job import stopping
@@ -19,7 +18,7 @@ from gatetally.streaming.job import stopping
 def login_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic through cleaning and return the clean topic, decoded."""
     run = StoredRun(spark, data_dir)
-    job = _cleaning(run, run.backlog(RAW_TOPIC))
+    job = run.cleaning_job(run.backlog(RAW_TOPIC))
     job.run_once(spark)
     logins = decode(job.topic(job.topic_out).read(spark), schemas.load_schema(schemas.CLEAN_LOGIN))
     return logins.withColumnsRenamed({"key": "msg_key", "timestamp": "login_time"})
@@ -82,7 +81,7 @@ FROM ranked QUALIFY age = min(age) OVER (PARTITION BY locale)
 def login_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain all three stages through their topics, from raw messages to visits per locale."""
     run = StoredRun(spark, data_dir)
-    cleaning = _cleaning(run, run.backlog(RAW_TOPIC))
+    cleaning = run.cleaning_job(run.backlog(RAW_TOPIC))
     counting = run.window_job(cleaning.topic_out, topic_out="stats")
     dashboard = _dashboard(run, counting.topic_out)
     Supervisor(spark).run({"clean": cleaning, "stats": counting, "dashboard": dashboard}, once=True)
@@ -111,7 +110,7 @@ FROM counted GROUP BY locale
 def stats_feed_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the stats topic halfway through and return the records that arrive afterwards."""
     run = StoredRun(spark, data_dir)
-    halves = run.replay(STATS_TOPIC, interval=None)
+    halves = run.in_halves(STATS_TOPIC)
     job = run.job(DecodeStatsFeed, halves.path, table_location=run.output("records"))
     halves.release(1)
     with stopping(job.start(spark)) as query:
@@ -165,10 +164,10 @@ def stream_health_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StoredRun(spark, data_dir)
     health = HealthLog(table_location=run.output("health"))
     supervisor = Supervisor(spark, health)
-    raw, clean = (run.replay(topic, interval=None) for topic in (RAW_TOPIC, CLEAN_TOPIC))
+    raw, clean = (run.in_halves(topic) for topic in (RAW_TOPIC, CLEAN_TOPIC))
     counting = run.window_job(clean.path, topic_out="stats")
     with (
-        stopping(supervisor.start("clean", _cleaning(run, raw.path))) as cleaning_query,
+        stopping(supervisor.start("clean", run.cleaning_job(raw.path))) as cleaning_query,
         stopping(supervisor.start("stats", counting)) as counting_query,
     ):
         for half in (1, 2):
@@ -180,10 +179,6 @@ def stream_health_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.read(spark)
 
 
-def _cleaning(run: StoredRun, topic_in: str) -> CleanLogins:
-    return run.job(CleanLogins, topic_in, topic_out="clean", schema_location=schemas.RAW_LOGIN)
-
-
 def _dashboard(run: StoredRun, topic_in: str) -> DashboardTotals:
     return run.job(
         DashboardTotals,

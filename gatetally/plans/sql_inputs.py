@@ -70,10 +70,10 @@ cleaned AS (
     FROM raw),
 logins AS (FROM cleaned WHERE t IS NOT NULL)"""
 
-# Defines ``logins``.
+# Defines ``sent`` (every message) and ``logins``.
 CLEAN_LOGINS = f"""{messages("clean_messages")},
-logins AS (FROM (SELECT *, {_TEXTS}, {_instant("timestamp")} AS t FROM messages)
-    WHERE t IS NOT NULL)"""
+sent AS (SELECT *, {_TEXTS}, {_instant("timestamp")} AS t FROM messages),
+logins AS (FROM sent WHERE t IS NOT NULL)"""
 
 # Defines ``sent`` (as sent), ``records`` (with defaults) and ``kept`` (each group's last).
 STATS_RECORDS = f"""{messages("stats_messages")},

@@ -67,6 +67,87 @@ FROM raw
 """
 
 
+def topic_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw topic through cleaning and return what is published, as it is on the wire."""
+    run = StoredRun(spark, data_dir)
+    job = run.cleaning_job(run.backlog(RAW_TOPIC))
+    job.run_once(spark)
+    return codec.as_text(job.topic(job.topic_out).read(spark)).select("key_text", "value_text")
+
+
+def _clean_message_sql(key: str) -> str:
+    return f"""{key} AS key_text,
+    json_merge_patch('{{}}', json_object(
+        'key', {key}, 'user_id', user_id, 'app_version', app_version,
+        'device_type', device_type, 'ip', ip, 'locale', locale, 'device_id', device_id,
+        'timestamp', strftime(make_timestamp(t), '%Y-%m-%dT%H:%M:%S.000Z')))::VARCHAR AS value_text
+    """
+
+
+TOPIC_STREAM_SINK_SQL = f"""
+WITH {sql.RAW_LOGINS}
+SELECT {_clean_message_sql("decode(msg_key)")} FROM cleaned
+"""
+
+
+def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and values of the stats topic as text, without the transport's columns."""
+    messages = read_messages(spark, data_dir, STATS_TOPIC)
+    return codec.as_text(messages).select("key_text", "value_text")
+
+
+ENVELOPE_DECODE_SQL = """
+SELECT try(decode(msg_key)) AS key_text, try(decode(msg_value)) AS value_text FROM stats_messages
+"""
+
+
+def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each raw message, whether it is a JSON object and which declared fields can be read."""
+    messages = read_messages(spark, data_dir, RAW_TOPIC)
+    parsed = codec.with_payload(messages, schemas.load_schema(schemas.RAW_LOGIN))
+    return parsed.select(*POSITION, F.col("payload").isNotNull().alias("is_object"), "payload.*")
+
+
+JSON_PARSE_SQL = f"""
+WITH {sql.RAW_LOGINS}
+SELECT partition_no, msg_offset, doc IS NOT NULL AS is_object, user_id, app_version, device_type,
+    ip, locale, device_id, seconds AS timestamp
+FROM raw
+"""
+
+
+def schema_file_scan(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = CLEAN_TOPIC,
+    schema_location: str = schemas.CLEAN_LOGIN,
+) -> DataFrame:
+    """Every message of a stored topic, by default the clean one, under the schema in a file."""
+    messages = read_messages(spark, data_dir, topic)
+    return codec.decode(messages, schemas.load_schema(schema_location), keep=POSITION)
+
+
+SCHEMA_FILE_SCAN_SQL = f"""
+WITH {sql.CLEAN_LOGINS}
+SELECT partition_no, msg_offset, decode(msg_key) AS key, user_id, app_version, device_type, ip,
+    locale, device_id, make_timestamp(t) AS timestamp
+FROM sent
+"""
+
+
+def payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stats topic with every member as a column, as it was sent and without defaults."""
+    return flatten_window(schema_file_scan(spark, data_dir, STATS_TOPIC, schemas.STATS_RECORD))
+
+
+PAYLOAD_FLATTEN_SQL = f"""
+WITH {sql.STATS_RECORDS}
+SELECT {sql.BOUNDS}, partition_no, msg_offset, locale, unique_users, distinct_devices,
+    try_cast(stats_key AS INT) AS key
+FROM messages LEFT JOIN sent USING (partition_no, msg_offset)
+"""
+
+
 def stats_feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the stats topic at its start and return all its records."""
     run = StoredRun(spark, data_dir)
@@ -175,12 +256,7 @@ def login_envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOGIN_ENVELOPE_ENCODE_SQL = f"""
 WITH {sql.ARCHIVED_LOGINS}
-SELECT partition_no, msg_offset, user_id AS key_text,
-    json_merge_patch('{{}}', json_object(
-        'key', user_id, 'user_id', user_id, 'app_version', app_version,
-        'device_type', device_type, 'ip', ip, 'locale', locale, 'device_id', device_id,
-        'timestamp', strftime(make_timestamp(t), '%Y-%m-%dT%H:%M:%S.000Z')))::VARCHAR AS value_text
-FROM archive
+SELECT partition_no, msg_offset, {_clean_message_sql("user_id")} FROM archive
 """
 
 
@@ -212,6 +288,16 @@ def _estimates(spark: SparkSession, data_dir: str, counting: Counting) -> DataFr
     return flatten_window(window_stats(logins, counting=counting))
 
 
+def json_envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact counts of all windows of the clean topic, as messages for the stats topic."""
+    logins = logins_from_clean(read_messages(spark, data_dir, CLEAN_TOPIC))
+    messages = codec.encode(with_message_key(window_stats(logins, counting=Counting(exact=True))))
+    return messages.select(
+        F.col("msg_key").cast("string").alias("key_text"),
+        F.col("msg_value").cast("string").alias("value_text"),
+    )
+
+
 def window_locale_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message key of every window and locale in the archive, and how many groups share it."""
     groups = assign_windows(archived_logins(spark, data_dir)).select("window", "locale").distinct()

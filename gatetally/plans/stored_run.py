@@ -1,6 +1,5 @@
 """Running a job once over a data folder, with all that it writes kept in scratch space."""
 
-import math
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gatetally import schemas
 from gatetally.operators.logins import logins_from_archive
 from gatetally.operators.windows import Windowing
+from gatetally.session import LOCAL_CHECKPOINT_SETTINGS, partitions_for
 from gatetally.sources import files
-from gatetally.sources.datasets import read_archive, read_messages, table_path
+from gatetally.sources.datasets import read_archive, table_path
 from gatetally.sources.replay import Replay
 from gatetally.sources.scratch import scratch_folder
+from gatetally.sources.topics import FolderTopic
+from gatetally.streaming.cleaning import CleanLogins
 from gatetally.streaming.job import StreamJob
 from gatetally.streaming.window_counts import PublishWindowCounts
 
@@ -54,29 +56,35 @@ class StoredRun:
         self._streamed_bytes = files.size_in_bytes(self.spark, self.input(name))
         return self.input(name)
 
-    def replay(self, name: str, interval: str | None = BATCH_INTERVAL) -> Replay:
-        """A stored topic cut into intervals of arrival time, or without ``interval`` in halves."""
-        self.backlog(name)
-        messages = read_messages(self.spark, self.data_dir, name)
-        return Replay.by_interval(messages, interval) if interval else Replay.in_halves(messages)
+    def by_interval(self, name: str) -> Replay:
+        """A stored topic whose messages come one ``BATCH_INTERVAL`` of arrival time at a time."""
+        return Replay.by_interval(FolderTopic(self.backlog(name)).read(self.spark), BATCH_INTERVAL)
+
+    def in_halves(self, name: str) -> Replay:
+        """A stored topic whose messages come in two halves of its span of arrival time."""
+        return Replay.in_halves(FolderTopic(self.backlog(name)).read(self.spark))
 
     def job(self, job_type: type[Job], topic_in: str, **settings) -> Job:
         """A streaming job with a checkpoint of its own.
 
-        State partitions are never merged at run time and each writes files in every batch, so a
-        small input gets fewer of them than the session would give it.
+        Each state partition writes files in every batch, so a small input gets few of them.
         """
         self._jobs += 1
-        wanted = math.ceil(self._streamed_bytes / _INPUT_BYTES_PER_STATE_PARTITION)
-        allowed = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = self._streamed_bytes / _INPUT_BYTES_PER_STATE_PARTITION
         return job_type(
             bootstrap_server=self.output("topics"),
             topic_in=topic_in,
             checkpoint_location=self.output(f"checkpoints/{self._jobs}"),
-            state_partitions=max(1, min(wanted, allowed)),
+            state_partitions=partitions_for(self.spark, wanted),
+            spark_settings=LOCAL_CHECKPOINT_SETTINGS if self.folder.startswith("file:") else {},
             **settings,
         )
 
+    def cleaning_job(self, topic_in: str, **settings) -> CleanLogins:
+        """A job that cleans raw logins into the topic ``clean``."""
+        usual = {"topic_out": "clean", "schema_location": schemas.RAW_LOGIN}
+        return self.job(CleanLogins, topic_in, **usual, **settings)
+
     def window_job(
         self,
         topic_in: str,

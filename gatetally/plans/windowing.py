@@ -6,18 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatetally import schemas
 from gatetally.functions.times import SECOND
 from gatetally.jobs.late_data import RepairLateWindows, ReportLateLogins
 from gatetally.operators import lateness
-from gatetally.operators.logins import logins_from_clean
 from gatetally.operators.stats_feed import GROUP
 from gatetally.operators.windows import DEVICES, LOGINS, USERS, Windowing
 from gatetally.plans import sql_inputs as sql
 from gatetally.plans.stored_run import ALLOWED_CLOCK_LEAD, BATCH_INTERVAL, StoredRun
 from gatetally.sources.datasets import CLEAN_TOPIC, RAW_TOPIC, read_messages, read_states
 from gatetally.sources.topics import POSITION, FolderTopic
-from gatetally.streaming.cleaning import CleanLogins
 from gatetally.streaming.job import stopping
 from gatetally.streaming.window_counts import PublishWindowCounts, StoreWindowCounts
 
@@ -25,8 +22,6 @@ TUMBLING = Windowing("1 minute", "1 minute", delay="1 minute")
 LONG_SLIDING = Windowing("5 minutes", "1 minute", delay="2 minutes")
 UNEVENLY_SLIDING = Windowing("25 seconds", "10 seconds", delay="30 seconds")
 
-CANDIDATE_DELAY_SECONDS = (0, 10, 30, 60, 120, 300, 600, 1800)
-
 _EXACT_USERS = {"measures": (LOGINS, USERS), "exact": True}
 _ALL_MEASURES = (LOGINS, USERS, DEVICES)
 
@@ -85,10 +80,11 @@ EXACT_CONFIGURED_WINDOWS_SQL = " UNION ALL ".join(
 def stats_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the window job halfway through the clean topic, resume it, and return its output."""
     run = StoredRun(spark, data_dir)
-    halves = run.replay(CLEAN_TOPIC, interval=None)
+    halves = run.in_halves(CLEAN_TOPIC)
     job = run.window_job(halves.path, topic_out="stats", **_EXACT_USERS)
     runs = _Steps(spark, job)
-    for run_no in halves:
+    for run_no in (1, 2):
+        halves.release(run_no)
         job.run_once(spark)
         runs.finished(run_no)
     run_no = runs.of_message().cast("int").alias("run_no")
@@ -115,7 +111,7 @@ GROUP BY ALL
 def watermark_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the clean topic batch by batch; return the finished windows and when they came out."""
     run = StoredRun(spark, data_dir)
-    replay = run.replay(CLEAN_TOPIC)
+    replay = run.by_interval(CLEAN_TOPIC)
     job = run.window_job(replay.path, topic_out="stats", **_EXACT_USERS)
     intervals = _Steps(spark, job)
     with stopping(job.start(spark)) as query:
@@ -141,7 +137,7 @@ GROUP BY ws, we, locale
 def window_stats_update_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the clean topic, upserting the groups that each batch changes; return the table."""
     run = StoredRun(spark, data_dir)
-    replay = run.replay(CLEAN_TOPIC)
+    replay = run.by_interval(CLEAN_TOPIC)
     job = run.window_job(
         replay.path, StoreWindowCounts, table_location=run.output("counts"), **_EXACT_USERS
     )
@@ -185,14 +181,9 @@ FROM windowed GROUP BY ALL
 def future_clock_guard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw topic with future-dated logins quarantined; return the finished windows."""
     run = StoredRun(spark, data_dir)
-    replay = run.replay(RAW_TOPIC)
-    cleaning = run.job(
-        CleanLogins,
-        replay.path,
-        topic_out="clean",
-        schema_location=schemas.RAW_LOGIN,
-        max_clock_lead=ALLOWED_CLOCK_LEAD,
-        quarantine_location=run.output("quarantine"),
+    replay = run.by_interval(RAW_TOPIC)
+    cleaning = run.cleaning_job(
+        replay.path, max_clock_lead=ALLOWED_CLOCK_LEAD, quarantine_location=run.output("quarantine")
     )
     counting = run.window_job(cleaning.topic_out, topic_out="stats", **_EXACT_USERS)
     with stopping(cleaning.start(spark)) as first, stopping(counting.start(spark)) as second:
@@ -261,26 +252,6 @@ WHERE o.ws IS NULL OR o.users <> w.users OR o.devices <> w.devices
 """
 
 
-def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many logins each candidate watermark delay would lose with ten-second batches."""
-    logins = logins_from_clean(read_messages(spark, data_dir, CLEAN_TOPIC), fields=())
-    return lateness.losses_by_delay(logins, CANDIDATE_DELAY_SECONDS, batch_interval="10 seconds")
-
-
-WATERMARK_DELAY_TUNING_SQL = f"""
-WITH {sql.CLEAN_LOGINS}, {sql.batches(seconds=10)}, {sql.windows("batched")},
-tried AS (SELECT *, unnest({list(CANDIDATE_DELAY_SECONDS)}) AS delay_seconds FROM windowed),
-per_login AS (
-    SELECT delay_seconds, count(*) FILTER (we <= newest_before - delay_seconds * 1000000) AS missed
-    FROM tried GROUP BY delay_seconds, partition_no, msg_offset)
-SELECT delay_seconds, count(missed) AS logins, count(*) FILTER (missed IN (1, 2)) AS partly_lost,
-    count(*) FILTER (missed = 3) AS fully_lost, sum(missed) / (3 * count(missed)) AS lost_share
-FROM (SELECT unnest({list(CANDIDATE_DELAY_SECONDS)}) AS delay_seconds)
-    LEFT JOIN per_login USING (delay_seconds)
-GROUP BY delay_seconds
-"""
-
-
 def stage_loss_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw message: whether it reaches the map, or where it is lost."""
     return lateness.message_outcomes(

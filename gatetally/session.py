@@ -1,5 +1,6 @@
-"""The Spark session of the command line."""
+"""Building a Spark session, and sizing work by its settings."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,17 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Noting the Python call site of every column slows down the plans built in each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# For checkpoints on a local disk. Without Hadoop's native library, the default way of renaming
+# starts several processes per checkpoint file, which is a quarter of a small batch's time.
+LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -17,3 +29,11 @@ def build_session(
     """Get or create a session that shows times in UTC, with any further Spark ``settings``."""
     builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def partitions_for(spark: SparkSession, wanted: float) -> int:
+    """``wanted`` partitions, but at least one and no more than the session's shuffles have.
+
+    For streaming state and cached tables, whose partitions Spark does not merge at run time.
+    """
+    return max(1, min(math.ceil(wanted), int(spark.conf.get("spark.sql.shuffle.partitions"))))

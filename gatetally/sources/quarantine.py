@@ -1,11 +1,20 @@
 """Where jobs keep the messages that they cannot use."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatetally.sources.tables import AppendTable, Batch
 from gatetally.sources.topics import ENVELOPE, ENVELOPE_SCHEMA
 
 
+def rejected_for(reason: Column) -> Column:
+    """The envelope and ``reason`` as one struct, null where there is no reason.
+
+    A batch that is cached for two outputs then holds the bytes of rejected messages only.
+    """
+    return F.when(reason.isNotNull(), F.struct(*ENVELOPE, reason.alias("reason")))
+
+
 class Quarantine:
     """Messages with their original bytes and the ``reason`` for which they were set aside."""
 
@@ -13,9 +22,10 @@ class Quarantine:
         self._table = AppendTable(spark, location)
 
     def add(self, messages: DataFrame, batch: Batch) -> None:
-        """Keep a batch's messages once. Most batches have none, and those leave no files."""
-        if not messages.isEmpty():
-            self._table.append(messages.select(*ENVELOPE, "reason"), batch)
+        """Keep those of a batch's messages that have a reason. If none has, no file is written."""
+        rejected = messages.where(F.col("reason").isNotNull()).select(*ENVELOPE, "reason")
+        if not rejected.isEmpty():
+            self._table.append(rejected, batch)
 
     def read(self) -> DataFrame:
         """All messages set aside so far."""

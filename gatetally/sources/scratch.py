@@ -2,12 +2,15 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatetally.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -24,13 +27,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """URI of a new, empty folder that lasts until the application ends."""
+    """URI of a new, empty folder that lasts as long as the application or its ``scratch_scope``."""
     folder = files.fresh_folder(spark, f"{shared_folder(spark)}/gatetally-")
     files.make_folder(spark, folder.path)
-    folder.remove_on_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_on_exit()
     return files.qualified(spark, folder.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the ``with`` block at its end, for work that repeats."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table, by default in scratch space, and read it back.
 

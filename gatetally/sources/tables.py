@@ -115,9 +115,9 @@ class VersionedTable:
         """What the last write stored beside its rows, such as how far the input was read."""
         return self._current().notes
 
-    def folder_count(self) -> int:
-        """How many folders make up the table."""
-        return len(self._current().folders)
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the table now."""
+        return [f"{self._data}/{folder}" for folder in self._current().folders]
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether ``batch`` is part of the table already."""
@@ -169,7 +169,7 @@ class VersionedTable:
 
         Other partitions are neither read nor written. The first changes become the table.
         """
-        if not self.folder_count():
+        if not self.folders():
             self.replace(changes, batch)
             return
         with cached(changes):

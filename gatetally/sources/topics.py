@@ -15,6 +15,7 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from gatetally.functions.times import instant
 from gatetally.sources import files
+from gatetally.sources.scratch import scratch_scope
 from gatetally.sources.tables import AppendTable, Batch
 
 ENVELOPE_SCHEMA = (
@@ -45,7 +46,8 @@ def for_each_batch(
 
     def identify(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(rows, Batch(stream_id, number))
+        with scratch_scope():
+            apply(rows, Batch(stream_id, number))
 
     return stream.writeStream.foreachBatch(identify)
 

@@ -11,7 +11,7 @@ from gatetally.operators.codec import decode, encode
 from gatetally.operators.logins import clean, is_future_dated
 from gatetally.operators.quality import with_rejection_reason
 from gatetally.schemas import load_schema
-from gatetally.sources.quarantine import Quarantine
+from gatetally.sources.quarantine import Quarantine, rejected_for
 from gatetally.sources.scratch import cached
 from gatetally.sources.tables import Batch
 from gatetally.sources.topics import ENVELOPE, for_each_batch
@@ -47,14 +47,16 @@ class CleanLogins(StreamJob):
 
         publish = output.publisher(messages.sparkSession)
         quarantine = Quarantine(messages.sparkSession, self.quarantine_location)
-        future = is_future_dated(F.col("timestamp"), self.max_clock_lead)
 
-        def route(logins: DataFrame, batch: Batch) -> None:
-            with cached(logins):
-                publish(encode(logins.where(~future).drop(*ENVELOPE)), batch)
-                quarantine.add(logins.where(future).withColumn("reason", F.lit("future")), batch)
+        def route(rows: DataFrame, batch: Batch) -> None:
+            with cached(rows):
+                publish(rows.where(F.col("rejected").isNull()), batch)
+                quarantine.add(rows.select("rejected.*"), batch)
 
-        return for_each_batch(clean(decode(messages, schema, keep=ENVELOPE)), route)
+        reason = F.when(is_future_dated(F.col("timestamp"), self.max_clock_lead), "future")
+        logins = clean(decode(messages, schema, keep=ENVELOPE))
+        guarded = logins.withColumn("rejected", rejected_for(reason)).drop(*ENVELOPE)
+        return for_each_batch(encode(guarded, keep=["rejected"]), route)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -71,6 +73,6 @@ class ValidateLogins(StreamJob):
         def route(judged: DataFrame, batch: Batch) -> None:
             with cached(judged):
                 publish(judged.where(F.col("reason").isNull()), batch)
-                quarantine.add(judged.where(F.col("reason").isNotNull()), batch)
+                quarantine.add(judged, batch)
 
         return for_each_batch(with_rejection_reason(messages), route)

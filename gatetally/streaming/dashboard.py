@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gatetally import schemas
 from gatetally.operators import visits
-from gatetally.operators.codec import with_payload
 from gatetally.operators.logins import with_on_map
-from gatetally.operators.stats_feed import current_records, merge_current_records, stats_records
+from gatetally.operators.stats_feed import (
+    current_records,
+    has_window,
+    merge_current_records,
+    stats_records,
+    with_record_fields,
+)
 from gatetally.sources.datasets import states_at
-from gatetally.sources.quarantine import Quarantine
+from gatetally.sources.quarantine import Quarantine, rejected_for
 from gatetally.sources.scratch import cached
 from gatetally.sources.tables import Batch, VersionedTable, read_folder
-from gatetally.sources.topics import ENVELOPE, for_each_batch, no_messages
+from gatetally.sources.topics import for_each_batch, no_messages
 from gatetally.streaming.job import StreamJob
 
 
@@ -100,8 +104,10 @@ class UpsertStats(StreamJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         spark = messages.sparkSession
+        reason = F.when(~F.col("is_record"), "not_object").when(~has_window(), "no_window")
+        records = with_record_fields(messages).withColumn("rejected", rejected_for(reason))
         table = self.table(spark)
-        table.create(current_records(messages).schema)
+        table.create(current_records(records).schema)
         quarantine = Quarantine(spark, self.quarantine_location)
         totals = VersionedTable(spark, self.totals_location) if self.totals_location else None
         if totals:
@@ -110,23 +116,16 @@ class UpsertStats(StreamJob):
         def apply(arrived: DataFrame, batch: Batch) -> None:
             with cached(arrived):
                 table.upsert(current_records(arrived), merge_current_records, batch)
-                quarantine.add(_without_window(arrived), batch)
+                quarantine.add(arrived.select("rejected.*"), batch)
             if totals and not totals.has_taken(batch):
                 totals.replace(_refreshed_totals(totals, table), batch)
 
-        return for_each_batch(messages, apply)
-
-
-def _without_window(messages: DataFrame) -> DataFrame:
-    unreadable = F.col("payload.window.start").isNull() | F.col("payload.window.end").isNull()
-    reason = F.when(F.col("payload").isNull(), "not_object").otherwise("no_window")
-    parsed = with_payload(messages, schemas.load_schema(schemas.STATS_RECORD, ["window"]))
-    return parsed.where(unreadable).select(*ENVELOPE, reason.alias("reason"))
+        return for_each_batch(records.drop("topic", "msg_key", "msg_value"), apply)
 
 
 def _refreshed_totals(totals: VersionedTable, table: VersionedTable) -> DataFrame:
     """Totals are kept per date, so only the dates of the last upsert are added up again."""
-    if not totals.folder_count():
+    if not totals.folders():
         return visits.resend_safe_totals(table.read())
     dates = table.last_written_partitions()
     unchanged = totals.read().where(~F.col("window_date").cast("string").isin(*dates))

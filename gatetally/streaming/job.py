@@ -1,5 +1,6 @@
 """What all streaming jobs share: their source settings, and ways to start them."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from gatetally.sources.topics import Subscription, Topic, open_topic
 
 ARRIVAL_METRIC = "arrivals"
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
@@ -27,6 +30,7 @@ class StreamJob(ABC):
         trigger_interval: Least time between batches; by default they run back to back.
         state_partitions: Parallelism of shuffles and state. The first run fixes it for good.
         kafka_options: Further options for Spark's Kafka connector, such as ``minPartitions``.
+        spark_settings: Spark SQL settings for this job alone, such as its state store.
     """
 
     bootstrap_server: str
@@ -37,6 +41,7 @@ class StreamJob(ABC):
     trigger_interval: str | None = None
     state_partitions: int | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         require_one_of("starting_offsets", self.starting_offsets, None, "earliest", "latest")
@@ -72,7 +77,10 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         elif self.trigger_interval:
             writer = writer.trigger(processingTime=self.trigger_interval)
-        with _shuffle_partitions(spark, self.state_partitions):
+        settings = dict(self.spark_settings)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _STARTING, _overriding(spark, settings):
             return writer.start()
 
     def run_once(self, spark: SparkSession) -> StreamingQuery:
@@ -93,15 +101,16 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the change need not outlast that."""
-    if partitions is None:
-        yield
-        return
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name)
-    spark.conf.set(name, partitions)
+def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so a change need not outlast that."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -150,7 +150,7 @@ class MergeUserProfiles(StreamJob):
 
         def upsert(logins: DataFrame, batch: Batch) -> None:
             changes = profiles_of(logins, origin="topic")
-            if table.folder_count() < self.max_parts:
+            if len(table.folders()) < self.max_parts:
                 table.append(changes, batch)
             else:
                 table.replace(combine_profiles(table.read().unionByName(changes)), batch)

@@ -3,7 +3,7 @@
 import pytest
 
 from gatetally.operators import joins
-from gatetally.session import build_session
+from gatetally.session import LOCAL_CHECKPOINT_SETTINGS, build_session
 from tests.support import Workspace
 
 
@@ -13,10 +13,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("gatetally tests", "local[*]", settings)
+    session = build_session("gatetally tests", "local[*]", settings | LOCAL_CHECKPOINT_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -110,6 +110,16 @@ def test_a_plan_can_be_listed_and_written_out(spark, work, capsys):
     assert spark.read.parquet(work.path("map")).count() == 50
 
 
+def test_a_stored_table_and_its_leftovers_can_be_shown(spark, work, capsys):
+    for number in (1001, 1002):
+        VersionedTable(spark, work.path("table")).replace(spark.range(number, number + 1))
+    assert cli.main(["table", work.path("table")]) == 0
+    shown = capsys.readouterr().out
+    assert "1002" in shown and "1001" not in shown
+    assert cli.main(["table", work.path("table"), "--unused"]) == 0
+    assert spark.read.parquet(capsys.readouterr().out.strip()).first()["id"] == 1001
+
+
 def cleaning(work, **settings):
     usual = {"topic_out": "out", "schema_location": schemas.RAW_LOGIN}
     return work.job(CleanLogins, **usual | settings)

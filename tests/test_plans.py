@@ -3,6 +3,7 @@
 Plans run on the sample tables, and on a hostile folder in a session far from UTC.
 """
 
+import json
 import math
 import sys
 from bisect import bisect_left, bisect_right
@@ -123,6 +124,18 @@ def test_message_keys_are_chained_murmur3(case):
     )
 
 
+@on_both_folders("json_envelope_encode")
+def test_stats_messages_decode_to_the_exact_counts(case):
+    decoded = []
+    for row in case.rows:
+        value = json.loads(row["value_text"])
+        bounds = {f"window_{name}": instant_micros(text) for name, text in value["window"].items()}
+        key = brute_force.stats_key(bounds["window_start"], value.get("locale"))
+        assert (row["key_text"], value["key"]) == (str(key), key)
+        decoded.append({"locale": None} | bounds | value)
+    paired(decoded, case.ask(windowing.EXACT_ALL_WINDOWS_SQL), [])
+
+
 @on_both_folders("window_locale_key")
 def test_every_group_has_a_key_and_collisions_are_counted(case):
     windows = sql_inputs.windows("history")

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gatetally.sources.scratch import materialize, shared_folder
+from gatetally.sources.scratch import materialize, scratch_scope, shared_folder
 from gatetally.sources.tables import AppendTable, Batch, VersionedTable
 
 
@@ -82,6 +82,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     assert all(file.startswith(tmp_path.as_uri()) for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    with scratch_scope():
+        inside = materialize(spark.range(1))
+        assert exists(inside)
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        assert not exists(inside)
+    assert exists(outside)
+
+
 def session_without_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)

@@ -13,6 +13,13 @@ CLOSED_EARLY = [(-20, 1), (-10, 2)]
 CLOSED_LATER = [(0, 3), (10, 1), (60, 1), (70, 1), (80, 1)]
 STILL_OPEN = [(180, 1), (190, 1), (200, 1)]
 
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def batches():
     return [[clean_login(user, time) for user, time in batch] for batch in TRACE]
@@ -22,9 +29,11 @@ def users(stats):
     return tuples(stats, "window_start", "unique_users")
 
 
-@pytest.mark.parametrize("exact", [False, True])
-def test_each_window_is_published_once_across_restarts(spark, work, exact):
-    job = work.job(PublishWindowCounts, topic_out="stats", exact=exact, **WINDOW_SETTINGS)
+@pytest.mark.parametrize(("exact", "store"), [(False, {}), (True, {}), (True, ROCKSDB)])
+def test_each_window_is_published_once_across_restarts(spark, work, exact, store):
+    settings = {"exact": exact, "spark_settings": store, **WINDOW_SETTINGS}
+    job = work.job(PublishWindowCounts, topic_out="stats", **settings)
+    session_before = spark.conf.getAll
     seen = []
     for batch in batches():
         query = work.feed(job, *batch)
@@ -37,6 +46,7 @@ def test_each_window_is_published_once_across_restarts(spark, work, exact):
     work.crash_and_resume(job)
     job.run_once(spark)
     assert users(job.published(spark)) == seen[-1]
+    assert spark.conf.getAll == session_before
 
 
 def test_update_mode_sends_only_changed_groups(spark, work):
