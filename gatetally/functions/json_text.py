@@ -16,6 +16,8 @@ _WIRE_FORMAT = {
 }
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_VALID_STRING_CONTENT = rf'{_PLAIN_TEXT}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN_TEXT})*+'
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -39,6 +41,16 @@ def to_wire_json(record: Column) -> Column:
     return F.to_json(record, _WIRE_FORMAT)
 
 
+def shape_of(text: Column) -> Column:
+    """``text`` with its string values emptied and its numbers shortened.
+
+    Names, types and any syntax error stay as they are, and a whole topic has few shapes.
+    """
+    name = rf'("{_VALID_STRING_CONTENT}"\s*+:)'
+    value = rf'("){_VALID_STRING_CONTENT}(")'
+    return F.regexp_replace(text, rf"{name}|{value}|([1-9])\d++", "$1$2$3$4")
+
+
 def member_types(text: Column) -> Column:
     """The top-level members of a JSON object, as an array of ``(name, json_type)``.
 

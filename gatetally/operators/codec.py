@@ -38,9 +38,10 @@ def with_payload(messages: DataFrame, schema: StructType) -> DataFrame:
     parsed = F.col("_parsed")
     # Only values that had a problem are read again, to tell mistyped from broken ones.
     is_object = parsed.isNotNull() & (parsed[PARSE_PROBLEM].isNull() | is_json_object(text))
-    rows = with_column_once(messages, "_parsed", parse_object(text, _as_sent(schema)))
-    rows = with_column_once(rows, "payload", F.when(is_object, _as_declared(parsed, schema)))
-    return rows.drop("_parsed")
+    # A step that parses JSON is interpreted, so the conversion gets a step of its own.
+    rows = messages.withColumn("_parsed", parse_object(text, _as_sent(schema)))
+    rows = rows.withColumn("_parsed", F.when(is_object, parsed))
+    return with_column_once(rows, "payload", _as_declared(parsed, schema)).drop("_parsed")
 
 
 def decode(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:

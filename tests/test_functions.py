@@ -1,5 +1,7 @@
 """Column functions at their edges."""
 
+import json
+import random
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -120,6 +122,40 @@ def test_member_types_follow_the_notation(spark):
     }
 
 
+def test_damaged_json_is_read_as_a_strict_parser_reads_it(spark):
+    # Made up for the test: a valid object with one or two characters changed at random.
+    valid = r'{"a": "x\"yé\\", "b" :-105.250e+12,"c":[100,"",{"d":null}],"e":true,"f":2048}'
+    chance = random.Random(11)
+    texts = set()
+    for _ in range(10_000):
+        text = valid
+        for place in chance.sample(range(len(valid) - 2), chance.choice([1, 2])):
+            text = text[:place] + chance.choice([*'"\\:,0 e.\t[]', ""]) + text[place + 1 :]
+        texts.add(text)
+
+    kinds = {str: "string", int: "integer", float: "number", bool: "boolean", list: "array"}
+    kinds |= {dict: "object", type(None): "null"}
+
+    def strictly(text):
+        try:
+            value, _ = json.JSONDecoder().raw_decode(text.lstrip())
+        except ValueError:
+            return None
+        if not isinstance(value, dict):
+            return None
+        return {name: kinds[type(member)] for name, member in value.items()}
+
+    def of_shape(text):
+        shape = json_text.shape_of(text)
+        return F.when(json_text.is_json_object(shape), json_text.member_types(shape))
+
+    expected = {text: strictly(text) for text in texts}
+    assert 200 < sum(map(bool, expected.values())) < len(texts) - 200
+    check(spark, json_text.is_json_object, "string", {t: bool(e) for t, e in expected.items()})
+    for text, members in zip(expected, evaluate(spark, of_shape, "string", list(expected))):
+        assert (members and {m["name"]: m["json_type"] for m in members}) == expected[text], text
+
+
 @pytest.mark.parametrize("relative_error", [0.05, 0.01])
 def test_estimates_count_the_empty_string_and_skip_null(spark, relative_error):
     def estimate(value):
