@@ -4,14 +4,16 @@ One state's count in one hour is mostly noise, so repeating last week's is a poo
 starts from the national rhythm scaled to the state's level, and corrects it step by step for the
 state's area, for the state, and for the single hour of the week. Each correction is trusted as
 far as there are logins behind it (a gamma-Poisson update), so small states borrow from large ones.
+The national total is hardly noisy at all, so it follows last week and the recent trend.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.measures import or_zero, total
 from gatetally.functions.times import HOUR, WEEK, floor_div, hour_of_week, instant, instant_micros
 from gatetally.operators.logins import in_states, without_copies
+from gatetally.sources.scratch import materialize
 
 # The cells of each correction, and at how many expected logins it counts for half.
 _CORRECTIONS = (
@@ -21,6 +23,9 @@ _CORRECTIONS = (
     (("state_code", "slot"), 100),
 )
 
+_TREND_WEEKS = 3
+_MAX_WEEKLY_CHANGE = 0.1
+
 
 def forecast_week(
     logins: DataFrame, states: DataFrame, start: str, history_weeks: int = 7
@@ -41,8 +46,13 @@ def forecast_week(
     )
     # Weights rise evenly from the oldest week to the newest, and their mean is 1.
     weighted = total(week + history_weeks + 1, where=week < 0) * 2 / (history_weeks + 1)
-    counts = rows.groupBy("state_code", "slot").agg(
-        weighted.alias("observed"), F.count_if(week == 0).alias("actual_logins")
+    counts = materialize(
+        rows.groupBy("state_code", "slot").agg(
+            weighted.alias("observed"),
+            F.count_if(week == 0).alias("actual_logins"),
+            F.count_if(week == -1).alias("last_week"),
+            F.count_if(week == -1 - _TREND_WEEKS).alias("before_trend"),
+        )
     )
 
     hour_start = F.timestamp_micros(F.col("slot").cast("bigint") * HOUR + origin)
@@ -66,5 +76,13 @@ def forecast_week(
         "state_code",
         hour_start.alias("hour_start"),
         "actual_logins",
-        F.round(or_zero("expected") / history_weeks, 6).alias("forecast_logins"),
+        F.round(F.col("expected") * _next_week_per_login(counts), 6).alias("forecast_logins"),
     )
+
+
+def _next_week_per_login(counts: DataFrame) -> Column:
+    """Next week's national total, as a fraction of the weighted logins of the whole history."""
+    last = F.sum("last_week")
+    change = (last - F.sum("before_trend")) / _TREND_WEEKS
+    bounded = F.least(F.greatest(change, -_MAX_WEEKLY_CHANGE * last), _MAX_WEEKLY_CHANGE * last)
+    return counts.agg(or_zero(F.try_divide(last + bounded, F.sum("observed")))).scalar()

@@ -94,9 +94,10 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a table with one row per key.
 
-    The rows of a hot key are dealt over shards by their content, so a retried task deals them
-    alike, and only that key's lookup row is repeated for each shard. Finding the hot keys takes
-    a pass over ``rows``; pass ``hot`` to reuse the finding.
+    The rows of a hot key are dealt over shards, and only that key's lookup row is repeated for
+    each shard. Dealing goes by a row's content and partition, which also parts identical rows and
+    comes out the same in a retried task. Finding the hot keys takes a pass over ``rows``; pass
+    ``hot`` to reuse the finding.
     """
     hot = hot or HotKeys.of(rows, *on)
     return _join_dealt(_deal(rows, on, hot), lookup, on, how, hot)
@@ -131,7 +132,8 @@ def _shards(on: Sequence[str], hot: HotKeys) -> Column:
 def _deal(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
     if not hot.hashes:
         return rows
-    return rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), _shards(on, hot)))
+    spread = F.hash(F.spark_partition_id(), *rows.columns)
+    return rows.withColumn("_shard", F.pmod(spread, _shards(on, hot)))
 
 
 def _join_dealt(

@@ -35,11 +35,16 @@ FROM login_messages GROUP BY ALL
 """
 
 
-def archive_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the exact window statistics of all history from the archive."""
+def archive_reprocess(
+    spark: SparkSession, data_dir: str, first_date: str | None = None, last_date: str | None = None
+) -> DataFrame:
+    """Rebuild the exact window statistics from the archive, by default for all history."""
     run = StoredRun(spark, data_dir)
     job = RebuildWindowStats(
-        archive_location=run.input(ARCHIVE), table_location=run.output("stats")
+        archive_location=run.input(ARCHIVE),
+        table_location=run.output("stats"),
+        first_date=first_date,
+        last_date=last_date,
     )
     return job.run(spark)
 

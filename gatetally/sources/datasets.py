@@ -4,13 +4,9 @@ A data folder holds them as ``NAME.parquet``, each a file or a folder. Schemas a
 opening a table starts no Spark job.
 """
 
-from collections.abc import Mapping, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from gatetally.sources.tables import small_table
 from gatetally.sources.topics import FolderTopic
 
 RAW_TOPIC = "login_messages"
@@ -59,9 +55,3 @@ def states_at(spark: SparkSession, location: str | None) -> DataFrame:
         rows = [{"state_code": code, "area": "all"} for code in US_STATES]
         return small_table(spark, rows, STATES_SCHEMA)
     return spark.read.schema(STATES_SCHEMA).parquet(location)
-
-
-def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
-    """A few rows as a table whose size Spark knows and that needs no Python worker to read."""
-    columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns)

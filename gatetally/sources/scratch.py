@@ -60,6 +60,9 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the ``with`` block."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

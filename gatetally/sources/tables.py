@@ -10,8 +10,10 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gatetally.sources import files
@@ -32,9 +34,21 @@ class Batch:
         return bool(other) and other.stream_id == self.stream_id and other.number < self.number
 
 
+def small_table(spark: SparkSession, rows: Sequence[dict], schema: StructType | str) -> DataFrame:
+    """A few rows as a table whose size Spark knows and that needs no Python worker to read."""
+    columns = _as_struct(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns)
+
+
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows of a Parquet folder; none if no job has written to it yet."""
-    return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
+    if not files.exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def _pass_over(rows: DataFrame) -> None:
@@ -136,16 +150,15 @@ class VersionedTable:
             for folder in version.folders
             if partitions is None or _partition_of(folder) in partitions
         ]
-        reader = self.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", self._data)
+        if not paths:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*paths).select(*schema.names)
 
     def create(self, schema: StructType | str) -> None:
         """Make the table readable, and empty, unless it exists."""
         if not self.exists():
-            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(_Version(number=1, schema=schema.jsonValue()))
+            self._commit(_Version(number=1, schema=_as_struct(schema).jsonValue()))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **notes) -> None:
         """Make ``rows`` the whole table."""

@@ -16,7 +16,7 @@ from pyspark.sql.streaming.listener import SourceProgress
 from gatetally.functions.times import instant
 from gatetally.sources import files
 from gatetally.sources.scratch import scratch_scope
-from gatetally.sources.tables import AppendTable, Batch
+from gatetally.sources.tables import AppendTable, Batch, small_table
 
 ENVELOPE_SCHEMA = (
     "topic string, partition_no bigint, msg_offset bigint, broker_time timestamp, "
@@ -36,7 +36,7 @@ Publisher = Callable[[DataFrame, Batch | None], None]
 
 def no_messages(spark: SparkSession) -> DataFrame:
     """An empty table of envelopes."""
-    return spark.createDataFrame([], ENVELOPE_SCHEMA)
+    return small_table(spark, [], ENVELOPE_SCHEMA)
 
 
 def for_each_batch(
@@ -90,8 +90,8 @@ class Topic(ABC):
         """A function that appends a bounded set of messages, which may be a micro-batch."""
 
     @abstractmethod
-    def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int]:
-        """How many messages lie beyond each of ``points``."""
+    def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int | None]:
+        """How many messages lie beyond each of ``points``; None where that cannot be told."""
 
     def publish(self, messages: DataFrame) -> None:
         """Append a bounded set of messages."""
@@ -133,7 +133,7 @@ class KafkaTopic(Topic):
         writer = self._as_records(messages).writeStream.format(KAFKA_FORMAT)
         return writer.options(**self._options(topic=self.name))
 
-    def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int]:
+    def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int | None]:
         def offsets(report: str) -> int:
             return sum(json.loads(report)[self.name].values())
 
@@ -201,13 +201,12 @@ class FolderTopic(Topic):
         """How often messages have been appended."""
         return AppendTable(spark, self.path).writes()
 
-    def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int]:
-        def beyond(point: ReadPoint) -> Column:
-            newest = point.newest_arrival
-            return F.lit(True) if newest is None else F.col("broker_time") > instant(newest)
-
-        unread = self.read(spark).where(beyond(points[0]))
-        return list(unread.agg(*(F.count_if(beyond(point)) for point in points)).first())
+    def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int | None]:
+        arrivals = sorted({point.newest_arrival for point in points} - {None})
+        beyond = [F.col("broker_time") > instant(arrival) for arrival in arrivals]
+        counts = beyond and self.read(spark).where(beyond[0]).agg(*map(F.count_if, beyond)).first()
+        by_arrival = dict(zip(arrivals, counts))
+        return [by_arrival.get(point.newest_arrival) for point in points]
 
     @staticmethod
     def write_no(msg_offset: Column) -> Column:

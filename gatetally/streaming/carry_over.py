@@ -78,12 +78,12 @@ class CarryOverJob(StreamJob):
         """The results so far."""
         return AppendTable(spark, self.table_location).read(self.RESULT_SCHEMA)
 
-    def state(self, spark: SparkSession) -> VersionedTable:
+    def stored_state(self, spark: SparkSession) -> VersionedTable:
         """The rows carried to the next batch."""
         return VersionedTable(spark, f"{self.checkpoint_location}/carried")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        state = self.state(messages.sparkSession)
+        state = self.stored_state(messages.sparkSession)
         output = AppendTable(messages.sparkSession, self.table_location)
 
         def advance(arrived: DataFrame, batch: Batch) -> None:

@@ -13,8 +13,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from gatetally.functions.times import MILLISECOND, SECOND, duration_micros
 from gatetally.settings import require_positive
-from gatetally.sources.datasets import small_table
-from gatetally.sources.tables import AppendTable
+from gatetally.sources import files
+from gatetally.sources.tables import AppendTable, small_table
 from gatetally.sources.topics import ReadPoint
 from gatetally.streaming.job import ARRIVAL_METRIC, StreamJob, stopping
 
@@ -51,7 +51,11 @@ class HealthLog:
 
 
 @dataclass
-class _Running:
+class _Monitor:
+    """Turns one running job's progress reports into log entries, each once."""
+
+    spark: SparkSession
+    health: HealthLog
     name: str
     job: StreamJob
     query: StreamingQuery
@@ -59,6 +63,64 @@ class _Running:
     newest_arrival: int | None = None
     failure_logged: bool = False
 
+    def news(self) -> list[dict]:
+        entries = [*self._batch_entries(), *self._failure_entries()]
+        return [{"job": self.name, "run_id": self.query.runId, **entry} for entry in entries]
+
+    def _batch_entries(self) -> list[dict]:
+        reports = [
+            report
+            for report in self.query.recentProgress
+            if report.batchId > self.last_batch_logged and "addBatch" in report.durationMs
+        ]
+        if not reports:
+            return []
+        self.last_batch_logged = reports[-1].batchId
+        points = [self._read_point(report) for report in reports]
+        backlogs = self.job.topic(self.job.topic_in).backlogs(self.spark, points)
+        entries = [self._entry(report, backlog) for report, backlog in zip(reports, backlogs)]
+
+        # What is measured only now describes the newest batch alone.
+        entries[-1] |= self._size_of_stored_state()
+        if (backlogs[-1] or 0) > self.health.max_backlog:
+            entries[-1] |= {"alert": "behind", "detail": f"{backlogs[-1]} messages are waiting"}
+        return entries
+
+    def _failure_entries(self) -> list[dict]:
+        if self.failure_logged or not (failure := self.query.exception()):
+            return []
+        self.failure_logged = True
+        detail = str(failure).partition("\n")[0]
+        return [{"started_at": datetime.now(UTC), "alert": "failed", "detail": detail}]
+
+    def _read_point(self, report: StreamingQueryProgress) -> ReadPoint:
+        observed = report.observedMetrics.get(ARRIVAL_METRIC)
+        if observed and (newest := observed["newest"]) is not None:
+            self.newest_arrival = max(newest, self.newest_arrival or newest)
+        return ReadPoint(report.sources[0], self.newest_arrival)
+
+    def _entry(self, report: StreamingQueryProgress, backlog: int | None) -> dict:
+        entry = {
+            "batch_no": report.batchId,
+            "started_at": datetime.fromisoformat(report.timestamp),
+            "input_rows": report.numInputRows,
+            "duration_ms": report.batchDuration,
+            "backlog": backlog,
+            "state_rows": sum(state.numRowsTotal for state in report.stateOperators),
+            "state_bytes": sum(state.memoryUsedBytes for state in report.stateOperators),
+            "late_rows": sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
+        }
+        if report.batchDuration * MILLISECOND > duration_micros(self.health.max_batch_duration):
+            entry |= {"alert": "slow", "detail": f"the batch took {report.batchDuration} ms"}
+        return entry
+
+    def _size_of_stored_state(self) -> dict:
+        state = self.job.stored_state(self.spark)
+        if state is None or not state.exists():
+            return {}
+        size = sum(files.size_in_bytes(self.spark, folder) for folder in state.folders())
+        return {"state_rows": state.read().count(), "state_bytes": size}
+
 
 @dataclass
 class Supervisor:
@@ -66,7 +128,7 @@ class Supervisor:
 
     spark: SparkSession
     health: HealthLog | None = None
-    _running: list[_Running] = field(default_factory=list)
+    _monitors: list[_Monitor] = field(default_factory=list)
 
     def run(self, jobs: Mapping[str, StreamJob], once: bool = False) -> None:
         """Run ``jobs`` side by side until one ends, raising its error if it failed.
@@ -85,14 +147,13 @@ class Supervisor:
     def start(self, name: str, job: StreamJob, once: bool = False) -> StreamingQuery:
         """Start a job and include it in the log."""
         query = job.start(self.spark, once=once, monitored=self.health is not None)
-        self._running.append(_Running(name, job, query))
+        if self.health:
+            self._monitors.append(_Monitor(self.spark, self.health, name, job, query))
         return query
 
     def record(self) -> None:
         """Log the batches and failures since the last call."""
-        if self.health is None:
-            return
-        entries = [entry for running in self._running for entry in self._news(running)]
+        entries = [entry for monitor in self._monitors for entry in monitor.news()]
         for entry in entries:
             if entry.get("alert"):
                 _log.warning("%(job)s: %(alert)s: %(detail)s", entry)
@@ -110,45 +171,3 @@ class Supervisor:
             self.record()
             raise
         self.record()
-
-    def _news(self, running: _Running) -> list[dict]:
-        reports = [
-            report
-            for report in running.query.recentProgress
-            if report.batchId > running.last_batch_logged and "addBatch" in report.durationMs
-        ]
-        points = []
-        for report in reports:
-            observed = report.observedMetrics.get(ARRIVAL_METRIC)
-            if observed and (newest := observed["newest"]) is not None:
-                running.newest_arrival = max(newest, running.newest_arrival or newest)
-            points.append(ReadPoint(report.sources[0], running.newest_arrival))
-            running.last_batch_logged = report.batchId
-        topic = running.job.topic(running.job.topic_in)
-        backlogs = topic.backlogs(self.spark, points) if points else []
-        entries = [
-            self._batch_entry(report, backlog, is_newest=report is reports[-1])
-            for report, backlog in zip(reports, backlogs)
-        ]
-        if not running.failure_logged and (failure := running.query.exception()):
-            running.failure_logged = True
-            detail = str(failure).partition("\n")[0]
-            entries.append({"started_at": datetime.now(UTC), "alert": "failed", "detail": detail})
-        return [{"job": running.name, "run_id": running.query.runId, **entry} for entry in entries]
-
-    def _batch_entry(self, report: StreamingQueryProgress, backlog: int, is_newest: bool) -> dict:
-        entry = {
-            "batch_no": report.batchId,
-            "started_at": datetime.fromisoformat(report.timestamp),
-            "input_rows": report.numInputRows,
-            "duration_ms": report.batchDuration,
-            "backlog": backlog,
-            "state_rows": sum(state.numRowsTotal for state in report.stateOperators),
-            "state_bytes": sum(state.memoryUsedBytes for state in report.stateOperators),
-            "late_rows": sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
-        }
-        if is_newest and backlog > self.health.max_backlog:
-            entry |= {"alert": "behind", "detail": f"{backlog} messages are waiting"}
-        elif report.batchDuration * MILLISECOND > duration_micros(self.health.max_batch_duration):
-            entry |= {"alert": "slow", "detail": f"the batch took {report.batchDuration} ms"}
-        return entry

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gatetally.functions.times import duration_micros
 from gatetally.settings import require_one_of, require_positive
+from gatetally.sources.tables import VersionedTable
 from gatetally.sources.topics import Subscription, Topic, open_topic
 
 ARRIVAL_METRIC = "arrivals"
@@ -54,6 +55,10 @@ class StreamJob(ABC):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """The job's work: from the stream of envelopes to a writer that is ready to start."""
 
+    def stored_state(self, spark: SparkSession) -> VersionedTable | None:
+        """The table in which the job keeps state itself, if it does not leave that to Spark."""
+        return None
+
     def topic(self, name: str) -> Topic:
         """A topic of the job's broker or folder."""
         return open_topic(self.bootstrap_server, name, self.kafka_options)

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 
 from gatetally import schemas
 from gatetally.sources import datasets
+from gatetally.sources.tables import small_table
 from gatetally.sources.topics import ENVELOPE_SCHEMA
 
 # 2024-01-01T00:00:00Z, a Monday. Tests give times as seconds after it.
@@ -111,11 +112,11 @@ def write_rows(path: Path, rows: list[dict], schema: str) -> str:
 
 
 def envelopes(spark, *messages: dict):
-    return datasets.small_table(spark, list(messages), ENVELOPE_SCHEMA)
+    return small_table(spark, list(messages), ENVELOPE_SCHEMA)
 
 
 def archive_of(spark, rows: list[dict]):
-    return datasets.small_table(spark, rows, datasets.ARCHIVE_SCHEMA)
+    return small_table(spark, rows, datasets.ARCHIVE_SCHEMA)
 
 
 def records(result) -> list[dict]:

@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from gatetally import cli, schemas
 from gatetally.settings import SettingsError, load_job, read_sections
 from gatetally.sources.tables import VersionedTable
+from gatetally.streaming.carry_over import UserSessions
 from gatetally.streaming.cleaning import CleanLogins
 from gatetally.streaming.health import HealthLog, Supervisor
 from gatetally.streaming.job import stopping
-from tests.support import WINDOW_SETTINGS, message, raw_login, sample_folder, tuples
+from tests.support import WINDOW_SETTINGS, clean_login, message, raw_login, sample_folder, tuples
 
 EXAMPLE_SETTINGS = str(Path(__file__).parents[1] / "conf" / "settings.json")
 
@@ -142,6 +143,18 @@ def test_a_job_that_is_slow_or_falls_behind_raises_an_alert(spark, work, caplog)
     assert "clean: behind: 2 messages are waiting" in caplog.text
 
 
+def test_the_log_has_carried_state_and_no_backlog_from_before_joining(spark, work):
+    health = HealthLog(table_location=work.path("health"), max_backlog=0)
+    work.send(clean_login("a", 0), clean_login("b", 1))
+    jobs = {
+        "sessions": work.job(UserSessions, table_location=work.path("sessions")),
+        "newcomer": cleaning(work, starting_offsets="latest"),
+    }
+    Supervisor(spark, health).run(jobs, once=True)
+    logged = tuples(health.read(spark), "job", "state_rows", "alert")
+    assert logged == [("newcomer", 0, None), ("sessions", 2, None)]
+
+
 def test_a_failing_job_is_logged_and_stops_the_others(spark, work):
     health = HealthLog(table_location=work.path("health"), poll_interval="1 second")
     work.send(raw_login("a", 0))

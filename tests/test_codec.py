@@ -10,7 +10,7 @@ from gatetally.operators import codec, quality
 from gatetally.operators.logins import clean, logins_from_clean
 from gatetally.operators.stats_feed import with_message_key
 from gatetally.operators.windows import window_stats
-from gatetally.sources.datasets import small_table
+from gatetally.sources.tables import small_table
 from tests.odd_data import BROKEN
 from tests.support import START, clean_login, envelopes, iso, message, micros, records, tuples
 

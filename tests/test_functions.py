@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatetally.functions import fields, json_text, measures, times
-from gatetally.sources.datasets import small_table
+from gatetally.sources.tables import small_table
 from tests import brute_force
 from tests.support import START, micros, records
 

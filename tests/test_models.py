@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gatetally.functions.times import instant, instant_micros
+from gatetally.functions.times import floor_div, instant, instant_micros
 from gatetally.models import anomaly
 from gatetally.models.forecast import forecast_week
 from gatetally.models.locale import network_of, predict_locales
@@ -14,7 +14,7 @@ from gatetally.plans.stored_run import archived_logins
 from gatetally.sources.datasets import read_states, states_at
 from gatetally.sources.scratch import materialize
 from tests import brute_force
-from tests.support import archive_of, archived, bag, records, sample_folder, tuples
+from tests.support import START, archive_of, archived, bag, records, sample_folder, tuples
 
 CUTOFF = "2025-10-27"
 
@@ -43,6 +43,23 @@ def test_forecasts_ignore_later_logins(logins, states):
     assert same_but_for("actual_logins", *forecasts)
 
 
+def test_forecasts_follow_growth_where_there_is_no_noise_to_average_out(spark):
+    # Every hour of week n has 40 + 2n logins.
+    hour, number = F.col("id"), F.col("number")
+    growing = spark.range(8 * 168).withColumn(
+        "number", F.explode(F.sequence(F.lit(1), 40 + 2 * floor_div(hour, 168)))
+    )
+    logins = growing.select(
+        hour.alias("partition_no"),
+        number.alias("msg_offset"),
+        F.lit("CA").alias("locale"),
+        F.timestamp_seconds(START + 3600 * hour).alias("login_time"),
+    )
+    week = forecast_week(logins, states_at(spark, None), start="2024-02-19")
+    found = set(tuples(week, "actual_logins", "forecast_logins"))
+    assert found == {(0, 0.0), (54, 54.0)}
+
+
 def test_return_probabilities_ignore_later_logins(logins):
     past = logins.where(in_the_past()).repartition(3)
     assert same_but_for("returned", *(predict_returns(rows, CUTOFF) for rows in (logins, past)))

@@ -18,7 +18,7 @@ from gatetally.operators.ordered import (
     with_previous,
     with_sums_before,
 )
-from gatetally.sources.datasets import small_table
+from gatetally.sources.tables import small_table
 from tests import brute_force
 from tests.support import bag, records
 

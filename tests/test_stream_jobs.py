@@ -190,7 +190,7 @@ def test_sessions_stay_open_across_restarts_and_are_released_when_finished(spark
     work.crash_and_resume(job)
 
     assert tuples(job.results(spark), *job.results(spark).columns) == [("a", 0, 600, 3, 2)]
-    assert tuples(job.state(spark).read(), "user_id", "logins") == [("a", 1), ("b", 2)]
+    assert tuples(job.stored_state(spark).read(), "user_id", "logins") == [("a", 1), ("b", 2)]
 
 
 def test_hops_follow_login_time_across_restarts_and_forget_idle_users(spark, work):
@@ -203,7 +203,7 @@ def test_hops_follow_login_time_across_restarts_and_forget_idle_users(spark, wor
 
     hops = tuples(job.results(spark), "login_time", "from_state", "to_state", "gap_seconds")
     assert hops == [(50, "CA", "NY", 50), (100, "NY", "TX", 50), (400, "TX", "CA", 300)]
-    assert tuples(job.state(spark).read(), "user_id") == [("b",)]
+    assert tuples(job.stored_state(spark).read(), "user_id") == [("b",)]
 
 
 def test_a_burst_is_counted_across_a_restart(spark, work):
