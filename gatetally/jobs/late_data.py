@@ -1,6 +1,7 @@
 """Jobs for the logins that arrive after their windows have closed."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ class LateDataJob(BatchJob):
     window_duration: str = Windowing.duration
     slide_duration: str = Windowing.slide
     watermark_duration: str = Windowing.delay
+    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         self.windowing()
@@ -40,7 +42,7 @@ class LateDataJob(BatchJob):
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """Everything in the topic."""
-        return open_topic(self.bootstrap_server, self.topic_in).read(spark)
+        return open_topic(self.bootstrap_server, self.topic_in, self.kafka_options).read(spark)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -71,15 +71,16 @@ def summarise_accounts(values: DataFrame) -> DataFrame:
 
 def score_logins(logins: DataFrame, habits: Habits, alert_bits: float = ALERT_BITS) -> DataFrame:
     """Each login with its bits per trait and their sum. An account without history scores 0."""
-    rows = scored = logins.withColumns({f"{t}_value": v for t, v in _trait_values().items()})
-    lookups = [(habits.accounts, ["user_id"])]
+    rows = logins.withColumns({f"{trait}_value": v for trait, v in _trait_values().items()})
+    user = ["user_id"]
+    hot_users = HotKeys.of(rows, *user)
+    scored = lookup_join(rows, needed_by(habits.accounts, rows, user), user, "left", hot_users)
     for trait in TRAITS:
+        key = [*user, f"{trait}_value"]
         names = {"value": f"{trait}_value", "logins": f"{trait}_seen"}
         seen = habits.values.where(F.col("trait") == trait).drop("trait").withColumnsRenamed(names)
-        lookups.append((seen, ["user_id", f"{trait}_value"]))
-    for lookup, key in lookups:
-        hot = HotKeys.of(rows, *key)
-        scored = lookup_join(scored, needed_by(lookup, rows, key), key, "left", hot)
+        hot = HotKeys.of(rows.where(hot_users.include(*user)), *key)
+        scored = lookup_join(scored, needed_by(seen, rows, key), key, "left", hot)
 
     def bits(trait: str) -> Column:
         chance = (or_zero(f"{trait}_seen") + 0.5) / (F.col(f"{trait}_logins") + 1)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Unlike the default INT96, this type has statistics, so filters on time can skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting the Python call site of every column slows down the plans built in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

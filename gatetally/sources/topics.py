@@ -173,8 +173,10 @@ class FolderTopic(Topic):
         if subscription.max_per_batch:
             reader = reader.option("maxFilesPerTrigger", subscription.max_per_batch)
         messages = reader.parquet(self.path)
-        if subscription.starting_offsets == "latest":
-            return messages.where(self._arrived_since_joining(spark, subscription))
+        if end := self._end_at_joining(spark, subscription):
+            # The plain comparison reaches the scan, which skips old files by their statistics.
+            recent = messages.where(F.col("broker_time") >= instant(end[0]))
+            return recent.where(_place_in_arrival_order() > F.lit(end))
         return messages
 
     def publisher(self, spark: SparkSession) -> Publisher:
@@ -210,24 +212,28 @@ class FolderTopic(Topic):
 
     @staticmethod
     def write_no(msg_offset: Column) -> Column:
-        """Which call of :meth:`publish`, counted from 0, gave a message its offset."""
+        """Which write, counted from 0, gave a published message its offset."""
         return F.shiftright(msg_offset, _ROW_BITS).cast("int")
 
     def _envelopes(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("topic", F.lit(self.path.rpartition("/")[2])).select(*ENVELOPE)
 
-    def _arrived_since_joining(self, spark: SparkSession, subscription: Subscription) -> Column:
-        """The topic's end is noted once, so a restarted consumer skips nothing further."""
-        note = f"{subscription.checkpoint_location}/joined_after.json"
-        arrival = F.array(F.unix_micros("broker_time"), *POSITION)
-        if not files.exists(spark, note):
-            end = self.read(spark).agg(F.max(arrival)).first()[0]
-            files.create_text(spark, note, json.dumps(end))
-        end = json.loads(files.read_text(spark, note))
-        if end is None:
-            return F.lit(True)
-        # The plain comparison reaches the scan, which then skips old files by their statistics.
-        return (F.col("broker_time") >= instant(end[0])) & (arrival > F.lit(end))
+    def _end_at_joining(self, spark: SparkSession, subscription: Subscription) -> list[int] | None:
+        """Where a consumer that joined at the end began. Noted once, so restarts skip no more."""
+        checkpoint = subscription.checkpoint_location
+        note = f"{checkpoint}/joined_after.json"
+        if files.exists(spark, note):
+            return json.loads(files.read_text(spark, note))
+        has_run = files.exists(spark, f"{checkpoint}/offsets")
+        if has_run or subscription.starting_offsets != "latest":
+            return None
+        end = self.read(spark).agg(F.max(_place_in_arrival_order())).first()[0]
+        files.create_text(spark, note, json.dumps(end))
+        return end
+
+
+def _place_in_arrival_order() -> Column:
+    return F.array(F.unix_micros("broker_time"), *POSITION)
 
 
 def open_topic(

@@ -16,6 +16,7 @@ import pytest
 
 from gatetally.functions.fields import DEVICE_TYPES
 from gatetally.functions.times import HOUR, WEEK, instant_micros
+from gatetally.operators import joins
 from gatetally.plans import all_plans, audits, estimates, flow, sql_inputs, windowing
 from tests import brute_force
 from tests.odd_data import write_odd_folder
@@ -64,7 +65,9 @@ def cases(request, spark, tmp_path_factory):
 
     selected = [item for item in request.session.items if "case" in item.fixturenames]
     wanted = dict.fromkeys(item.callspec.params["case"] for item in selected)
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+        # Small enough that the guest account of either folder is split like a hot key at scale.
+        patch.setattr(joins, "ROWS_PER_SHARD", 150)
         yield {key: pool.submit(compute, *key) for key in wanted}
         pool.shutdown(cancel_futures=True)
 

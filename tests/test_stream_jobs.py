@@ -1,5 +1,6 @@
 """The other streaming jobs over several batches, with restarts and crashes between them."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -97,6 +98,13 @@ def test_a_new_consumer_starts_at_the_end_and_a_restarted_one_where_it_was(spark
     assert tuples(job.records(spark), "unique_users") == [(2,), (3,)]
 
 
+def test_the_starting_position_means_nothing_to_a_consumer_that_has_run(spark, work):
+    job = work.job(DecodeStatsFeed, table_location=work.path("records"), starting_offsets="latest")
+    work.feed(replace(job, starting_offsets="earliest"), stats_record(0, 1))
+    work.feed(job, stats_record(10, 2))
+    assert tuples(job.records(spark), "unique_users") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("step", [1, -1], ids=["in order", "reversed"])
 def test_upserts_give_the_same_table_in_any_batch_order(spark, work, step):
     locations = {f"{name}_location": work.path(name) for name in ("table", "quarantine", "totals")}
