@@ -112,6 +112,8 @@ def _runs(rows: DataFrame, ordering: Ordering) -> DataFrame:
     flagged = with_previous(rows, ordering, "app_version").select(
         *rows.columns, changed.cast("bigint").alias("opens")
     )
+    if ordering.in_stretches:
+        flagged = materialize(flagged)
     numbered = with_sums_before(flagged, ordering, runs_before=F.col("opens"))
     # A login that opens a run is also sent to the run before it, whose end it marks.
     own_run = F.col("runs_before") + F.col("opens")

@@ -9,6 +9,8 @@ import types
 import typing
 from pathlib import Path
 
+Job = typing.TypeVar("Job")
+
 
 class SettingsError(ValueError):
     """The settings do not describe a job that can start."""
@@ -25,7 +27,7 @@ def read_sections(path: str) -> dict[str, dict]:
     return sections
 
 
-def load_job(job_type: type, path: str, section: str):
+def load_job(job_type: type[Job], path: str, section: str) -> Job:
     """The job that a section describes. Missing, unknown and unusable settings are refused."""
     sections = read_sections(path)
     if section not in sections:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gatetally.sources import files
-from gatetally.sources.scratch import cached
+from gatetally.sources.scratch import cached, materialize
 
 _VERSION_FILES_KEPT = 10
 
@@ -57,7 +57,7 @@ def _pass_over(rows: DataFrame) -> None:
 
 
 class AppendTable:
-    """A plain Parquet folder that grows by one numbered subfolder per write.
+    """A plain Parquet folder that grows by one numbered subfolder per write that has rows.
 
     A writer lists the folder for its first write only, so a batch does not slow down with age.
     """
@@ -82,9 +82,12 @@ class AppendTable:
         if may_be_repeated and files.matching_names(self.spark, f"{self.path}/write=*_{origin}"):
             _pass_over(rows)
             return
-        number, draft = self.writes(), f"{self.path}/_draft-{files.unique_name()}"
-        rows.write.parquet(draft)
-        files.publish(self.spark, draft, f"{self.path}/write={number:010d}_{origin}")
+        draft = files.fresh_folder(self.spark, f"{self.path}/_draft-")
+        if materialize(rows, draft.path).isEmpty():
+            draft.remove()
+            return
+        number = self.writes()
+        files.publish(self.spark, draft.path, f"{self.path}/write={number:010d}_{origin}")
         self._writes, self._last_batch = number + 1, batch
 
     def read(self, schema: StructType | str) -> DataFrame:

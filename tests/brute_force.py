@@ -15,7 +15,7 @@ def _neighbours(links) -> dict:
 def _distances(nodes: dict, start) -> dict:
     found, queue = {start: 0}, [start]
     for node in queue:
-        for other in nodes[node] - found.keys():
+        for other in nodes[node].difference(found):
             found[other] = found[node] + 1
             queue.append(other)
     return found

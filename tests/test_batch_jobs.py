@@ -21,6 +21,8 @@ from gatetally.jobs.late_data import RepairLateWindows, ReportLateLogins
 from gatetally.sources.tables import VersionedTable
 from tests.support import archive_of, archived, bag, clean_login, iso, message, records, tuples
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 DAY = 86_400
 
 

@@ -1,6 +1,9 @@
 """Settings files, the command line and supervision."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -95,6 +98,48 @@ def test_one_command_runs_the_flow_and_any_stage_can_restart(spark, work):
     assert tuples(logged, "job") == [("clean",), ("dashboard",), ("stats",)]
 
 
+@contextmanager
+def running(spark, *arguments):
+    """A command that does not end by itself, left running for the ``with`` block."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        status = pool.submit(cli.main, arguments)
+        try:
+            yield
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert status.result(timeout=60) == 0
+
+
+def wait_for(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.3)
+
+
+def test_the_stages_run_side_by_side_on_live_messages(spark, work):
+    counters = VersionedTable(spark, work.path("dashboard/counters"))
+    work.send(raw_login("a", 5))
+    with running(spark, "run", "--settings", saved(work, flow_sections(work))):
+        wait_for(lambda: len(spark.streams.active) == 3)
+        work.send(raw_login("z", 200))
+        wait_for(counters.folders)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+    assert tuples(counters.read(), "locale", "visits") == [("CA", 3)]
+
+
+def test_a_followed_topic_shows_old_and_new_messages(spark, work):
+    work.send(raw_login("old", 0))
+    topic = ["--topic", "in", "--bootstrap-server", work.broker]
+    with running(spark, "inspect", *topic, "--follow", "--output", work.path("seen")):
+        wait_for(lambda: spark.streams.active)
+        work.send(raw_login("new", 1))
+        spark.streams.active[0].processAllAvailable()
+    assert tuples(spark.read.parquet(work.path("seen")), "key_text") == [("new",), ("old",)]
+
+
 def test_inspecting_a_topic_leaves_no_trace(spark, work, capsys):
     work.send(raw_login("a", 0), message(b"\xff"))
     before = set(work.folder.rglob("*"))

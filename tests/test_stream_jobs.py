@@ -30,6 +30,8 @@ from tests.support import (
     tuples,
 )
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 DAY = 86_400
 CLEANING = {"topic_out": "out", "schema_location": schemas.RAW_LOGIN}
 

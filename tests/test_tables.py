@@ -26,6 +26,11 @@ def test_a_batch_is_appended_once_per_stream(spark, tmp_path):
     assert ids(table.read("id bigint")) == [0, 2]
 
 
+def test_an_empty_batch_leaves_nothing_behind(spark, tmp_path):
+    AppendTable(spark, str(tmp_path)).append(spark.range(0), Batch("stream", 0))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_failed_append_shows_nothing_and_can_be_repeated(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     with pytest.raises(Exception, match="is not true"):

@@ -7,6 +7,8 @@ from gatetally.streaming.job import stopping
 from gatetally.streaming.window_counts import PublishWindowCounts, StoreWindowCounts
 from tests.support import START, WINDOW_SETTINGS, clean_login, tuples
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 # User d comes after the watermark has closed two of their three windows.
 TRACE = [[("a", 5), ("a", 7), ("b", 12)], [("c", 80)], [("d", 6)], [("e", 200)]]
 CLOSED_EARLY = [(-20, 1), (-10, 2)]
