@@ -95,8 +95,8 @@ def count_groups(rows: DataFrame, keys: Sequence[str], counting: Counting) -> Da
     held in one place, and a busy group's ids spread over all tasks and state partitions.
     """
     if counting.exact:
-        ids = _ids(rows, keys, counting).groupBy(*keys, "field_no", "id").count()
-        return _count_ids(ids, keys, counting)
+        ids = rows.select(*keys, F.posexplode(F.array(*counting.fields)).alias("field_no", "id"))
+        return count_ids(ids.groupBy(*ids.columns).count(), keys, counting)
     estimates = {
         measure: distinct_estimate(F.col(field), counting.relative_error)
         for measure, field in COUNTED_FIELDS.items()
@@ -110,44 +110,56 @@ def window_stats(
     windowing: Windowing = Windowing(),
     counting: Counting = Counting(),
     by: str = "locale",
-    output_mode: str = "append",
 ) -> DataFrame:
     """The measures per ``window`` and value of ``by``.
 
-    A table counts every login. A stream needs the ``output_mode`` it will be written in:
-    ``append`` gives each window once, when the watermark has passed its end; ``update`` gives the
-    groups that a batch changed; ``complete`` gives all groups and drops nothing as late.
+    A table counts every login. A stream written in ``append`` mode gives each window once, when
+    the watermark has passed its end. Estimates also work in ``update`` mode (the groups that a
+    batch changed) and ``complete`` mode (all groups, nothing late). Exact counts take two
+    aggregations, which Spark chains in append mode only; see :func:`changed_ids`.
     """
-    keys = ["window", by]
     if not logins.isStreaming:
-        return count_groups(assign_windows(logins, windowing), keys, counting)
-    if counting.exact and output_mode == "complete":
-        raise ValueError("exact counts in complete mode would keep every id for ever")
+        return count_groups(assign_windows(logins, windowing), ["window", by], counting)
+    counts = count_groups(_assign_on_event_clock(logins, windowing), ["window", by], counting)
+    return _in_real_time(counts)
 
-    window = windowing.of("event_clock", EVENT_CLOCK_LEAD)
-    assigned = with_event_clock(logins, windowing.delay).select(window, by, *counting.fields)
-    if counting.exact and output_mode == "update":
-        counts = _count_ids_on_first_sight(assigned, keys, counting)
-    else:
-        counts = count_groups(assigned, keys, counting)
-    bounds = [shifted(F.col(f"window.{b}"), -EVENT_CLOCK_LEAD).alias(b) for b in ("start", "end")]
-    return counts.withColumn("window", F.struct(*bounds))
 
+def changed_ids(logins: DataFrame, windowing: Windowing, counting: Counting) -> DataFrame:
+    """The first half of exact counts per window and locale, for a stream in update mode.
 
-def flatten_window(rows: DataFrame) -> DataFrame:
-    """Replace ``window`` by leading ``window_start`` and ``window_end`` columns."""
-    return rows.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *(name for name in rows.columns if name != "window"),
+    Applied to one batch of it, :func:`count_ids` gives each changed group with all its logins so
+    far, and with the users and devices that it has *gained*.
+    """
+    # Beside its ids, each login counts toward one row without an id that holds the group's total.
+    entries = [(number, F.col(field), False) for number, field in enumerate(counting.fields)]
+    entries.append((0, None, True))
+    stacked = F.stack(F.lit(len(entries)), *(F.lit(part) for entry in entries for part in entry))
+    ids = _assign_on_event_clock(logins, windowing).select(
+        "window", "locale", stacked.alias("field_no", "id", "is_total")
     )
+    news = sightings(ids).where(F.col("is_total") | F.col("is_new"))
+    return _in_real_time(news.withColumn("count", F.when(F.col("is_total"), F.col("count"))))
 
 
-def _ids(rows: DataFrame, keys: Sequence[str], counting: Counting) -> DataFrame:
-    return rows.select(*keys, F.posexplode(F.array(*counting.fields)).alias("field_no", "id"))
+def sightings(stream: DataFrame) -> DataFrame:
+    """In update mode: a batch's distinct rows, each with its ``count`` so far and ``is_new``.
 
+    ``dropDuplicates`` would find the new rows too, but sends all copies of a row to one task. An
+    aggregation merges them before the shuffle, and a row is new while only one batch has held it.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(
+            F.count("*").alias("count"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+    )
+
+
+def count_ids(ids: DataFrame, keys: Sequence[str], counting: Counting) -> DataFrame:
+    """The measures from one row per group, ``field_no`` and ``id`` with its ``count`` of logins."""
 
-def _count_ids(ids: DataFrame, keys: Sequence[str], counting: Counting) -> DataFrame:
     def measure(name: str) -> Column:
         if name == LOGINS:
             return total("count", where=F.col("field_no") == 0)
@@ -157,11 +169,20 @@ def _count_ids(ids: DataFrame, keys: Sequence[str], counting: Counting) -> DataF
     return ids.groupBy(*keys).agg(*(measure(name).alias(name) for name in counting.measures))
 
 
-def _count_ids_on_first_sight(
-    assigned: DataFrame, keys: Sequence[str], counting: Counting
-) -> DataFrame:
-    """Update mode allows a single aggregation, so ids are made distinct by deduplication."""
-    ids = _ids(assigned, keys, counting)
-    first_sights = ids.dropDuplicates().withColumn("count", F.lit(0))
-    every_login = ids.withColumns({"id": F.lit(None).cast("string"), "count": F.lit(1)})
-    return _count_ids(first_sights.unionByName(every_login), keys, counting)
+def flatten_window(rows: DataFrame) -> DataFrame:
+    """Replace ``window`` by leading ``window_start`` and ``window_end`` columns."""
+    return rows.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        *(name for name in rows.columns if name != "window"),
+    )
+
+
+def _assign_on_event_clock(logins: DataFrame, windowing: Windowing) -> DataFrame:
+    window = windowing.of("event_clock", EVENT_CLOCK_LEAD)
+    return with_event_clock(logins, windowing.delay).select(window, *logins.columns)
+
+
+def _in_real_time(rows: DataFrame) -> DataFrame:
+    bounds = [shifted(F.col(f"window.{b}"), -EVENT_CLOCK_LEAD).alias(b) for b in ("start", "end")]
+    return rows.withColumn("window", F.struct(*bounds))

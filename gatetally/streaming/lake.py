@@ -18,7 +18,7 @@ from gatetally.operators.logins import (
     without_copies,
 )
 from gatetally.operators.profiles import combine_profiles, profiles_of
-from gatetally.operators.windows import with_event_clock
+from gatetally.operators.windows import sightings, with_event_clock
 from gatetally.settings import require_positive
 from gatetally.sources.tables import AppendTable, Batch, VersionedTable, read_folder
 from gatetally.sources.topics import (
@@ -105,15 +105,9 @@ class DeduplicateLogins(StreamJob):
         duration_micros(self.horizon)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        # ``dropDuplicates`` would send every copy in a retry storm to one task. An aggregation
-        # merges them before the shuffle, and a login is new while only one batch has held it.
         logins = with_event_clock(logins_from_clean(messages), self.horizon)
-        sightings = (
-            logins.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*TEXT_FIELDS, "login_time", "event_clock")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
-        new = sightings.where("is_new").select(*TEXT_FIELDS, "login_time")
+        seen = sightings(logins.select(*TEXT_FIELDS, "login_time", "event_clock"))
+        new = seen.where("is_new").select(*TEXT_FIELDS, "login_time")
         table = AppendTable(messages.sparkSession, self.table_location)
         return for_each_batch(new, table.append).outputMode("update")
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
@@ -16,9 +16,12 @@ from gatetally.operators.logins import logins_from_clean
 from gatetally.operators.stats_feed import GROUP, with_message_key
 from gatetally.operators.windows import (
     DEVICES,
+    LOGINS,
     USERS,
     Counting,
     Windowing,
+    changed_ids,
+    count_ids,
     flatten_window,
     window_stats,
 )
@@ -45,34 +48,48 @@ class WindowJob(StreamJob):
     window_duration: str
     slide_duration: str
     watermark_duration: str
-    output_mode: str = "append"
     measures: Sequence[str] = (USERS, DEVICES)
     exact: bool = False
     relative_error: float = DEFAULT_RELATIVE_ERROR
 
     def __post_init__(self):
         super().__post_init__()
-        require_one_of("output_mode", self.output_mode, "append", "update", "complete")
-        self._method()
+        self.windowing()
+        self.counting()
+
+    def windowing(self) -> Windowing:
+        """The job's windows and watermark delay."""
+        return Windowing(self.window_duration, self.slide_duration, self.watermark_duration)
+
+    def counting(self) -> Counting:
+        """What the job counts, and how."""
+        return Counting(self.measures, self.exact, self.relative_error)
+
+    def logins(self, messages: DataFrame) -> DataFrame:
+        """The stream of logins, with the fields that are counted."""
+        fields = ["locale", *self.counting().fields]
+        return logins_from_clean(messages, fields, self.schema_location)
 
     def counts(self, messages: DataFrame) -> DataFrame:
         """The stream of counts per ``window`` and ``locale``."""
-        windowing, counting = self._method()
-        logins = logins_from_clean(messages, ["locale", *counting.fields], self.schema_location)
-        return window_stats(logins, windowing, counting, output_mode=self.output_mode)
-
-    def _method(self) -> tuple[Windowing, Counting]:
-        return (
-            Windowing(self.window_duration, self.slide_duration, self.watermark_duration),
-            Counting(self.measures, self.exact, self.relative_error),
-        )
+        return window_stats(self.logins(messages), self.windowing(), self.counting())
 
 
 @dataclass(frozen=True, kw_only=True)
 class PublishWindowCounts(WindowJob):
-    """Publish the counts per window and locale to ``topic_out``, by default once, when final."""
+    """Publish the counts per window and locale to ``topic_out``, by default once, when final.
+
+    Estimates can also be published in ``update`` or ``complete`` mode.
+    """
 
     topic_out: str
+    output_mode: str = "append"
+
+    def __post_init__(self):
+        super().__post_init__()
+        require_one_of("output_mode", self.output_mode, "append", "update", "complete")
+        if self.exact:
+            require_one_of("output_mode of exact counts", self.output_mode, "append")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         records = encode(with_message_key(self.counts(messages)))
@@ -101,6 +118,8 @@ class StoreWindowCounts(WindowJob):
     def __post_init__(self):
         super().__post_init__()
         require_one_of("output_mode", self.output_mode, "update", "complete")
+        if self.exact:
+            require_one_of("output_mode of exact counts", self.output_mode, "update")
 
     def table(self, spark: SparkSession) -> VersionedTable:
         """The table of counts."""
@@ -109,23 +128,35 @@ class StoreWindowCounts(WindowJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         table = self.table(messages.sparkSession)
-        counts = flatten_window(self.counts(messages))
         if self.output_mode == "complete":
-            table.create(counts.schema)
-            return for_each_batch(counts, table.replace).outputMode("complete")
+            snapshots = flatten_window(self.counts(messages))
+            table.create(snapshots.schema)
+            return for_each_batch(snapshots, table.replace).outputMode("complete")
 
         def upsert(changed: DataFrame, batch: Batch) -> None:
-            table.upsert(changed, self._newest_values, batch)
-
-        sent = counts.withColumns(
+            table.upsert(self._changed_groups(changed), self._merge, batch)
+
+        if self.exact:
+            changes = changed_ids(self.logins(messages), self.windowing(), self.counting())
+        else:
+            changes = self.counts(messages)
+        table.create(self._changed_groups(changes).schema)
+        return for_each_batch(changes, upsert).outputMode("update")
+
+    def _changed_groups(self, changed: DataFrame) -> DataFrame:
+        if self.exact:
+            changed = count_ids(changed, ["window", "locale"], self.counting())
+        return flatten_window(changed).withColumns(
             {"times_sent": F.lit(1).cast("bigint"), "window_date": utc_date(F.col("window_start"))}
         )
-        table.create(sent.schema)
-        return for_each_batch(sent, upsert).outputMode("update")
 
-    def _newest_values(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+    def _merge(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        def merged(measure: str) -> Column:
+            is_gain = self.exact and measure != LOGINS
+            return F.sum(measure) if is_gain else F.min_by(measure, "age")
+
         both = stored.withColumn("age", F.lit(1)).unionByName(changed.withColumn("age", F.lit(0)))
         return both.groupBy("window_date", *GROUP).agg(
-            *(F.min_by(name, "age").alias(name) for name in self.measures),
+            *(merged(measure).alias(measure) for measure in self.measures),
             F.sum("times_sent").alias("times_sent"),
         )

@@ -65,6 +65,7 @@ def test_a_stage_refuses_to_start_without_any_one_setting(work, stage, capsys):
         ({"measures": "logins"}, "wrong type"),
         ({"kafka_options": {"minPartitions": 8}}, "wrong type"),
         ({"output_mode": "upsert"}, "append, update, complete"),
+        ({"output_mode": "complete", "exact": True}, "of exact counts"),
     ],
 )
 def test_unusable_settings_are_refused(work, change, complaint):

@@ -63,15 +63,16 @@ def test_update_mode_sends_only_changed_groups(spark, work):
     assert users(job.published(spark)) == sorted(sent)
 
 
-def test_upserted_counts_take_no_batch_twice(spark, work):
-    settings = {"measures": ["logins", "unique_users"], "exact": True, **WINDOW_SETTINGS}
+@pytest.mark.parametrize("exact", [False, True])
+def test_upserted_counts_take_no_batch_twice(spark, work, exact):
+    measures = ["logins", "unique_users", "distinct_devices"]
+    settings = {"measures": measures, "exact": exact, **WINDOW_SETTINGS}
     job = work.job(StoreWindowCounts, table_location=work.path("counts"), **settings)
     work.feed(job, clean_login("a", 7))
     work.feed(job, clean_login("a", 5), clean_login("b", 5))
     work.crash_and_resume(job)
-    work.feed(job, clean_login("b", 6))
-    stored = tuples(job.table(spark).read(), "logins", "unique_users", "times_sent")
-    assert stored == [(4, 2, 3)] * 3
+    work.feed(job, clean_login("b", 6), clean_login(None, 6, device_id=None))
+    assert tuples(job.table(spark).read(), *measures, "times_sent") == [(5, 2, 1, 3)] * 3
 
 
 def test_complete_mode_drops_nothing_as_late(spark, work):
