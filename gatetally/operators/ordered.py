@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.measures import or_zero
 from gatetally.operators.joins import HotKeys
+from gatetally.session import shuffle_partitions
 from gatetally.sources.scratch import materialize
 
 STRETCH = "stretch"
@@ -35,6 +36,16 @@ class Ordering:
         """The columns that tell which rows are sorted together."""
         return [*self.keys, STRETCH] if self.in_stretches else list(self.keys)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their stretches spread over a fixed number of tasks.
+
+        Sorted rows of one key compress so well that adaptive execution, which goes by bytes,
+        would merge the stretches back into a few tasks.
+        """
+        if not self.in_stretches:
+            return rows
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.groups)
+
 
 def cut_into_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``stretch``, so that n rows in ``order`` form about √n stretches of about √n rows.
@@ -73,7 +84,7 @@ def with_previous(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFra
     if not ordering.in_stretches:
         return rows.withColumn("previous", previous.over(group))
 
-    local = rows.withColumns(
+    local = ordering.spread(rows).withColumns(
         {"previous": previous.over(group), "_last": F.lead(F.lit(False), default=True).over(group)}
     )
     is_first = F.col("previous").isNull()
@@ -106,7 +117,9 @@ def _fold_before(
 ) -> DataFrame:
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = before.partitionBy(*ordering.groups).orderBy(*ordering.by)
-    local = rows.withColumns({name: aggregate(v).over(earlier_rows) for name, v in values.items()})
+    local = ordering.spread(rows).withColumns(
+        {name: aggregate(value).over(earlier_rows) for name, value in values.items()}
+    )
     if not ordering.in_stretches:
         return local
 

@@ -33,9 +33,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles have before any are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partitions_for(spark: SparkSession, wanted: float) -> int:
     """``wanted`` partitions, but at least one and no more than the session's shuffles have.
 
     For streaming state and cached tables, whose partitions Spark does not merge at run time.
     """
-    return max(1, min(math.ceil(wanted), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return max(1, min(math.ceil(wanted), shuffle_partitions(spark)))
