@@ -51,7 +51,10 @@ GROUP BY ALL
 
 def dashboard_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stats topic into the dashboard's tables and return its counters per locale."""
-    return _dashboard_counters(spark, data_dir).drop("latest")
+    run = StoredRun(spark, data_dir)
+    job = _dashboard(run, run.backlog(STATS_TOPIC), states_location=run.input(STATES))
+    job.run_once(spark)
+    return job.table(spark, "counters").read().drop("latest")
 
 
 DASHBOARD_TOTALS_STREAM_SQL = f"""
@@ -64,7 +67,10 @@ FROM records GROUP BY locale
 
 def latest_stats_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stats topic and return the record that arrived last for each locale."""
-    return visits.latest_records(_dashboard_counters(spark, data_dir))
+    run = StoredRun(spark, data_dir)
+    job = _dashboard(run, run.backlog(STATS_TOPIC))
+    job.run_once(spark)
+    return visits.latest_records(job.table(spark, "counters").read())
 
 
 LATEST_STATS_RECORD_SQL = f"""
@@ -83,7 +89,7 @@ def login_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StoredRun(spark, data_dir)
     cleaning = run.cleaning_job(run.backlog(RAW_TOPIC))
     counting = run.window_job(cleaning.topic_out, topic_out="stats")
-    dashboard = _dashboard(run, counting.topic_out)
+    dashboard = _dashboard(run, counting.topic_out, states_location=run.input(STATES))
     Supervisor(spark).run({"clean": cleaning, "stats": counting, "dashboard": dashboard}, once=True)
 
     counters = dashboard.table(spark, "counters").read().withColumnRenamed("records", "windows")
@@ -179,20 +185,8 @@ def stream_health_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.read(spark)
 
 
-def _dashboard(run: StoredRun, topic_in: str) -> DashboardTotals:
-    return run.job(
-        DashboardTotals,
-        topic_in,
-        output_location=run.output("dashboard"),
-        states_location=run.input(STATES),
-    )
-
-
-def _dashboard_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = StoredRun(spark, data_dir)
-    job = _dashboard(run, run.backlog(STATS_TOPIC))
-    job.run_once(spark)
-    return job.table(spark, "counters").read()
+def _dashboard(run: StoredRun, topic_in: str, **settings) -> DashboardTotals:
+    return run.job(DashboardTotals, topic_in, output_location=run.output("dashboard"), **settings)
 
 
 def _upserting(run: StoredRun, **settings) -> UpsertStats:

@@ -78,12 +78,15 @@ EXACT_CONFIGURED_WINDOWS_SQL = " UNION ALL ".join(
 
 
 def stats_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the window job halfway through the clean topic, resume it, and return its output."""
+    """Stop the window job halfway through the clean topic, resume it, and return its output.
+
+    A third run finds no new input, so no row has a ``run_no`` of 3.
+    """
     run = StoredRun(spark, data_dir)
     halves = run.in_halves(CLEAN_TOPIC)
     job = run.window_job(halves.path, topic_out="stats", **_EXACT_USERS)
     runs = _Steps(spark, job)
-    for run_no in (1, 2):
+    for run_no in (1, 2, 3):
         halves.release(run_no)
         job.run_once(spark)
         runs.finished(run_no)

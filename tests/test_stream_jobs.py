@@ -1,5 +1,6 @@
 """The other streaming jobs over several batches, with restarts and crashes between them."""
 
+import random
 from dataclasses import replace
 from pathlib import Path
 
@@ -216,6 +217,30 @@ def test_hops_follow_login_time_across_restarts_and_forget_idle_users(spark, wor
     assert tuples(job.stored_state(spark).read(), "user_id") == [("b",)]
 
 
+@pytest.mark.parametrize("job_type", [UserSessions, StateHopAlerts])
+def test_batch_boundaries_change_nothing_while_no_login_is_late(spark, work, job_type):
+    chance = random.Random(9)
+    batches = [[] for _ in range(4)]
+    for _ in range(150):
+        time = 20 * chance.randrange(150)
+        arrival = time + chance.choice([0, 20, 59])
+        user, locale, device = map(chance.choice, ["ggggabcdefhi", ["CA", "NY"], ["d", "e", None]])
+        login = clean_login(user, time, arrival, locale=locale, device_id=device)
+        batches[arrival // 800].append(login)
+
+    def job(name):
+        return work.job(
+            job_type, table_location=work.path(name), checkpoint_location=work.path(f"at/{name}")
+        )
+
+    for batch in batches:
+        work.feed(job("in steps"), *batch)
+    job("at once").run_once(spark)
+    at_once = records(job("at once").results(spark))
+    assert len(at_once) > 15
+    assert bag(records(job("in steps").results(spark))) == bag(at_once)
+
+
 def test_a_burst_is_counted_across_a_restart(spark, work):
     job = work.job(AddressBurstAlerts, table_location=work.path("alerts"), min_users=3)
 
