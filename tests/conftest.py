@@ -1,16 +1,12 @@
 """Fixtures: one local Spark session, and a fresh workspace for each test of a job."""
 
-import inspect
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from gatetally.operators import joins
 from gatetally.session import LOCAL_CHECKPOINT_SETTINGS, build_session
+from tests.parallel import STARTED, started_together
 from tests.support import Workspace
 
-_STARTED = pytest.StashKey[Future]()
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -38,24 +34,15 @@ def tiny_shards(monkeypatch):
 
 @pytest.fixture(scope="module")
 def side_by_side(request, spark, tmp_path_factory):
-    """Start all of a module's tests that need just ``spark`` and ``work``, each with its own.
-
-    A job over a few rows mostly waits, so one after another they would leave most cores idle.
-    """
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        for test in (item for item in request.session.items if item.module is request.module):
-            given = test.callspec.params if hasattr(test, "callspec") else {}
-            if inspect.signature(test.function).parameters.keys() - given == {"spark", "work"}:
-                work = Workspace(spark.newSession(), tmp_path_factory.mktemp("work"))
-                started = pool.submit(test.function, spark=work.spark, work=work, **given)
-                test.stash[_STARTED] = started
+    """Start all of a module's tests at once."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    with started_together(tests, spark, tmp_path_factory):
         yield
-        pool.shutdown(cancel_futures=True)
 
 
 def pytest_pyfunc_call(pyfuncitem):
     """A test that ``side_by_side`` has started is waited for instead of being run again."""
-    if _STARTED not in pyfuncitem.stash:
+    if STARTED not in pyfuncitem.stash:
         return None
-    pyfuncitem.stash[_STARTED].result()
+    pyfuncitem.stash[STARTED].result()
     return True
