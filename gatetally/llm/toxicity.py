@@ -105,8 +105,8 @@ def train_chain(
     sample: DataFrame,
     categories: Sequence[str],
     folds: int = 3,
-    words_per_model: int = 128,
-    penalty: float = 0.1,
+    words_per_model: int = 192,
+    penalty: float = 0.02,
 ) -> ClassifierChain:
     """Fit a model for each of the ``categories``, in their order, to a :func:`labelled_sample`.
 
