@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatetally.functions.measures import or_zero
 from gatetally.functions.times import MINUTE, period_no
 from gatetally.operators.joins import HotKeys, lookup_join, repeated_lookups, with_frequent_key
-from gatetally.sources.scratch import materialize, scratch_folder
+from gatetally.sources.scratch import materialize
 
 _STEPS_BETWEEN_SAVES = 5
 
@@ -116,29 +116,93 @@ def _relabel_and_turn(edges: DataFrame, labels: DataFrame, hot: HotKeys) -> Data
 def hops_from(links: DataFrame, flagged: DataFrame) -> DataFrame:
     """For each user connected to a ``flagged`` device: the fewest devices on the way, and to which.
 
-    A breadth-first search from all flagged devices at once; ties go to the least device id.
+    Ties go to the least device id.
     """
-    spark = links.sparkSession
-    links = materialize(links)
-    folder = scratch_folder(spark)
-    nearest = F.min("nearest_device").alias("nearest_device")
-    with (
-        repeated_lookups(links, "user_id") as links_of_users,
-        repeated_lookups(links, "device_id") as links_of_devices,
-    ):
-        devices = flagged.withColumn("nearest_device", F.col("device_id"))
-        rings = []
-        for hops in count(1):
-            users = links_of_devices(devices).groupBy("user_id").agg(nearest)
-            # Links run both ways, so a step from one ring falls back no further than the last.
-            for ring in rings[-2:]:
-                users = users.join(ring, "user_id", "left_anti")
-            rings.append(materialize(users, f"{folder}/hops={hops}"))
-            if rings[-1].isEmpty():
-                break
-            devices = links_of_users(rings[-1]).groupBy("device_id").agg(nearest)
-    reached = spark.read.schema("user_id string, nearest_device string, hops int").parquet(folder)
-    return reached.select("user_id", "hops", "nearest_device")
+    user, device = F.concat(F.lit("u"), "user_id"), F.concat(F.lit("d"), "device_id")
+    edges = _both_ways(links.select(user.alias("node"), device.alias("neighbour")))
+    start = F.struct(F.lit(0).alias("distance"), F.col("device_id").alias("origin"))
+    starts = flagged.select(device.alias("node"), start.alias("route"))
+    routes = shortest_routes(edges.withColumn("length", F.lit(1)), starts)
+    return routes.where(F.col("node").startswith("u")).selectExpr(
+        "substr(node, 2) as user_id",
+        "int((route.distance + 1) div 2) as hops",
+        "route.origin as nearest_device",
+    )
+
+
+def shortest_routes(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each reachable ``node``'s least ``route``: its ``distance`` from an ``origin``.
+
+    ``edges`` run both ways and have a positive ``length``. In each step, routes grow by one edge,
+    and the edges of nodes whose route is final are dropped. At the same time, nodes with one or two
+    edges are bypassed by an edge between their neighbours and get their routes afterwards. That
+    shortens every chain by a third, so it takes a logarithmic number of steps, and never pairs up
+    the neighbours of a hub.
+    """
+    edges, routes, final_up_to, bypasses = materialize(edges), materialize(starts), 0, []
+    hot = HotKeys.of(edges, "node")
+    while True:
+        reached = lookup_join(edges, routes, ["node"], hot=hot)
+        extended = materialize(_extended(routes, reached))
+        routes = extended.drop("improved")
+        least_improved = extended.where("improved").agg(F.min("route.distance")).first()[0]
+        if least_improved is None:
+            break
+        bypasses.append(materialize(_to_bypass(edges, seed=len(bypasses))))
+        spent = reached.where(F.col("route.distance") <= final_up_to)
+        edges, final_up_to = materialize(_remaining(edges, bypasses[-1], spent)), least_improved
+
+    for bypassed in reversed(bypasses):
+        inward = bypassed.select("node", F.inline("ends")).toDF("neighbour", "node", "length")
+        reached = lookup_join(inward, routes, ["node"], hot=hot)
+        routes = materialize(_extended(routes, reached).drop("improved"))
+    return routes
+
+
+def _extended(routes: DataFrame, reached: DataFrame) -> DataFrame:
+    """The best of the known routes and of those along ``reached`` edges, and if it ``improved``."""
+    longer = F.col("route").withField("distance", F.col("route.distance") + F.col("length"))
+    offers = reached.select(F.col("neighbour").alias("node"), longer.alias("route"))
+    both = routes.withColumn("improved", F.lit(False)).unionByName(
+        offers.withColumn("improved", F.lit(True))
+    )
+    best = F.min(F.struct("route", "improved")).alias("best")
+    return both.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _to_bypass(edges: DataFrame, seed: int) -> DataFrame:
+    """Nodes with at most two edges, no two of them neighbours, with the far ``ends`` of these."""
+
+    def rank(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("name"))
+
+    end = F.struct("neighbour", "length")
+    ends = F.array_distinct(F.array(F.min(end), F.max(end))).alias("ends")
+    thin = edges.groupBy("node").agg(F.count("*").alias("edges"), ends).where("edges <= 2")
+    yielding = thin.select("node", F.inline("ends")).where(rank("node") < rank("neighbour"))
+    return thin.drop("edges").join(yielding.selectExpr("neighbour as node"), "node", "left_anti")
+
+
+def _remaining(edges: DataFrame, bypassed: DataFrame, spent: DataFrame) -> DataFrame:
+    """``edges`` with the bypasses, and without those that are bypassed or ``spent``."""
+    shortcuts = bypassed.where(F.size("ends") == 2).selectExpr(
+        "ends[0].neighbour as node",
+        "ends[1].neighbour as neighbour",
+        "ends[0].length + ends[1].length as length",
+    )
+    dropped = bypassed.select("node", F.inline("ends")).unionByName(spent.drop("route"))
+    changes = shortcuts.withColumn("stays", F.lit(True)).unionByName(
+        dropped.withColumn("stays", F.lit(False))
+    )
+    both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node")
+    return (
+        changes.select(both_ways.alias("node", "neighbour"), "length", "stays")
+        .unionByName(edges.withColumn("stays", F.lit(True)))
+        .groupBy("node", "neighbour")
+        .agg(F.min(F.struct("length", "stays")).alias("shortest"))
+        .where("shortest.stays")
+        .select("node", "neighbour", "shortest.length")
+    )
 
 
 def spread_risk(

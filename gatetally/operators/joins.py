@@ -1,15 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.session import partitions_for
+from gatetally.session import partitions_for, shuffle_partitions
 from gatetally.sources.scratch import cached, materialize
+from gatetally.sources.tables import small_table
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SHARD = 25_000
@@ -25,7 +25,7 @@ def broadcast_if_small(narrow: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on equally named columns, in which null matches null."""
+    """An inner, left, semi or anti join on equally named columns, in which null matches null."""
     renamed = {name: f"_other_{name}" for name in on}
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
@@ -40,6 +40,26 @@ def needed_by(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFram
     return lookup.join(rows.select(*on).distinct(), list(on), "left_semi")
 
 
+class ResidentTable:
+    """A large table that every micro-batch looks things up in, read and shuffled only once.
+
+    It stays cached on the executors, partitioned and sorted by ``key``, so a join on that key
+    moves only the batch. A lost executor's share is read again from the table's files.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], partitions: int | None = None):
+        partitions = partitions or shuffle_partitions(rows.sparkSession)
+        self._rows = rows.repartition(partitions, *key).sortWithinPartitions(*key)
+
+    def rows(self) -> DataFrame:
+        """The table, which is cached by the first action on it."""
+        return self._rows if self._rows.storageLevel.useMemory else self._rows.persist()
+
+    def release(self) -> None:
+        """Give the cache back."""
+        self._rows.unpersist()
+
+
 def with_frequent_key(rows: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
     """All rows whose key occurs ``min_rows`` times or more, and rarely one whose hash collides."""
     hashed = rows.withColumn("_key", F.xxhash64(*key))
@@ -55,33 +75,51 @@ class HotKeys:
     Adaptive execution splits no window, and a skewed join only when both sides come straight from
     a shuffle, which an aggregated lookup table does not. Which keys are listed here affects the
     balance of the work, never its result: all other keys are handled in the ordinary way.
+
+    Attributes:
+        hashes: Those of the ``MAX_HOT_KEYS`` hottest keys.
+        shards: How many the hottest key needs.
+        table: The ``_shards`` for the ``_hash`` of every hot key. It ends at a size that can be
+            broadcast, after which a key holds under two millionths of the rows.
     """
 
     hashes: tuple[int, ...] = ()
     shards: int = 1
+    table: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> "HotKeys":
-        """Count ``rows`` by ``key``. A key that is not listed is small or holds under 0.1%."""
-        return cls.among(rows.groupBy(F.xxhash64(*key).alias("hash")).count())
+        """Count ``rows`` by ``key``."""
+        return cls.of_each(rows, [key])
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> "HotKeys":
+        """Count ``rows`` by several keys in one pass, for joins on any of them."""
+        hashes = F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("hash")
+        return cls.among(rows.select(hashes).groupBy("hash").count())
 
     @classmethod
     def among(cls, sizes: DataFrame) -> "HotKeys":
         """The same from a table that has the ``count`` of each key's ``hash`` already."""
-        large = sizes.where(F.col("count") > ROWS_PER_SHARD)
-        hottest = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        shards = F.least(F.ceil(F.col("count") / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).cast("int")
+        large = sizes.where(F.col("count") > ROWS_PER_SHARD).orderBy(F.desc("count"))
+        large = large.select(F.col("hash").alias("_hash"), shards.alias("_shards"))
+        hottest = large.take(MAX_HOT_KEYS)
         if not hottest:
             return cls()
-        shards = min(math.ceil(hottest[0]["count"] / ROWS_PER_SHARD), MAX_SHARDS)
-        return cls(tuple(row["hash"] for row in hottest), shards)
+        if len(hottest) < MAX_HOT_KEYS:
+            table = small_table(sizes.sparkSession, [row.asDict() for row in hottest], large.schema)
+        else:
+            table = materialize(large.limit(MAX_BROADCAST_ROWS))
+        return cls(tuple(row["_hash"] for row in hottest), hottest[0]["_shards"], table)
 
     @property
     def is_complete(self) -> bool:
-        """Whether every key that is not listed is known to be small."""
+        """Whether every key that is not among ``hashes`` is known to be small."""
         return len(self.hashes) < MAX_HOT_KEYS
 
     def include(self, *key: str) -> Column:
-        """Whether a row's key is listed."""
+        """Whether a row's key is among ``hashes``."""
         return F.xxhash64(*key).isin(*self.hashes)
 
 
@@ -125,20 +163,22 @@ def _shard_keys(on: Sequence[str], hot: HotKeys) -> list[str]:
     return [*on, "_shard"] if hot.hashes else list(on)
 
 
-def _shards(on: Sequence[str], hot: HotKeys) -> Column:
-    return F.when(hot.include(*on), hot.shards).otherwise(1)
+def _with_shards(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
+    joined = rows.join(F.broadcast(hot.table), F.xxhash64(*on) == F.col("_hash"), "left")
+    return joined.drop("_hash").fillna(1, ["_shards"])
 
 
 def _deal(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
     if not hot.hashes:
         return rows
-    spread = F.hash(F.spark_partition_id(), *rows.columns)
-    return rows.withColumn("_shard", F.pmod(spread, _shards(on, hot)))
+    shard = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_shards")
+    return _with_shards(rows, on, hot).withColumn("_shard", shard).drop("_shards")
 
 
 def _join_dealt(
     dealt: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys
 ) -> DataFrame:
     if hot.hashes:
-        lookup = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), _shards(on, hot) - 1)))
+        each_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+        lookup = _with_shards(lookup, on, hot).withColumn("_shard", each_shard).drop("_shards")
     return dealt.join(lookup, _shard_keys(on, hot), how).drop("_shard")

@@ -101,6 +101,21 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, tiny_shards):
     assert max(sizes) < 1.5 * 3000 / 8
 
 
+def test_more_hot_keys_than_are_listed_are_all_split_by_their_own_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 10)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(1, 4096).withColumn("key", F.length(F.bin("id")).cast("bigint"))
+    hot = HotKeys.of(rows, "key")
+    assert sorted(row["_shards"] for row in hot.table.collect()) == [2, 4, 7, 13, 26, 52, 103, 205]
+    joined = lookup_join(rows, session.range(20).toDF("key"), ["key"], hot=hot)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4095
+    assert max(sizes) < 1.5 * 4095 / 8
+
+
 def test_only_a_table_within_the_bound_is_broadcast(spark):
     rows = spark.range(3)
     assert broadcast_if_small(rows, max_rows=2) is rows
@@ -138,6 +153,26 @@ def test_hops_take_the_least_device_on_ties(spark, tiny_shards):
     assert bag(records(found)) == bag(brute_force.hops(links, flagged))
 
 
+def test_a_long_chain_with_hubs_is_searched_in_few_steps(spark, monkeypatch):
+    steps, extended = [], graph._extended
+    monkeypatch.setattr(graph, "_extended", lambda *given: steps.append(1) or extended(*given))
+    kiosks = [(f"visitor{n}", f"d{n % 5 * 100}") for n in range(200)]
+    second_devices = [(user, f"spare {device}") for user, device in chain(500)[300:500]]
+    links, flagged = chain(500) + HUBS + kiosks + second_devices + [("guest", "d500")], ["d0"]
+    links.append(("u500", "d500"))
+    found = records(graph.hops_from(link_table(spark, links), flag_table(spark, flagged)))
+    assert bag(found) == bag(brute_force.hops(links, flagged))
+    assert max(row["hops"] for row in found) > 500 and len(steps) < 48
+
+
+def test_hops_in_a_tangle_equal_a_plain_search(spark):
+    chance = random.Random(8)
+    links = {(f"u{chance.randrange(400)}", f"d{chance.randrange(400)}") for _ in range(800)}
+    flagged = sorted({device for _, device in links})[::40]
+    found = graph.hops_from(link_table(spark, links), flag_table(spark, flagged))
+    assert bag(records(found)) == bag(brute_force.hops(links, flagged))
+
+
 @pytest.mark.parametrize("steps", [1, 2, 5])
 def test_risk_is_right_after_odd_and_even_steps(spark, tiny_shards, steps):
     links, flagged = chain(4) + HUBS, ["d0", "k3"]
