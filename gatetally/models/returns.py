@@ -11,12 +11,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.measures import or_zero, total
+from gatetally.functions.measures import total
 from gatetally.functions.times import DAY, floor_div, instant, instant_micros
 from gatetally.operators.logins import with_user, without_copies
 from gatetally.sources.scratch import materialize
 
-_LOOKBACK_DAYS = 91
+# A day that lies this far back weighs a quarter of today in a user's pace.
+_FADING_DAYS = 180
 
 
 def predict_returns(logins: DataFrame, cutoff: str, horizon_days: int = 14) -> DataFrame:
@@ -54,11 +55,17 @@ def _features(as_of: int) -> list[Column]:
     """Aggregates over a user's days before ``as_of``.
 
     They are rates and recent counts, not totals, which would grow between training and scoring.
+    All history counts, old days less than recent ones.
     """
-    age = F.when(F.col("day").between(as_of - _LOOKBACK_DAYS, as_of - 1), as_of - F.col("day"))
-    days_away = F.coalesce(F.min(age), F.lit(_LOOKBACK_DAYS))
-    days_spanned = or_zero(F.max(age) - F.min(age))
-    days_per_week = 7 * F.greatest(F.count(age), F.lit(1)) / (days_spanned + 7)
+
+    def fading(age: Column) -> Column:
+        return _FADING_DAYS / (_FADING_DAYS + age)
+
+    age = F.when(F.col("day") < as_of, as_of - F.col("day"))
+    days_away = F.min(age)
+    # The weights of the active days, over those of all days from the first to a week after the last.
+    days_spanned = _FADING_DAYS * (fading(days_away - 7) - fading(F.max(age)))
+    days_per_week = 7 * F.round(F.sum(fading(age) ** 2) / days_spanned, 9)
     # How many active days the absence has cost, at the pace that the user kept before it.
     days_missed = (days_away - 1) * days_per_week / 7
     return [F.log1p(x) for x in (days_away, days_per_week, days_missed, F.count_if(age <= 14))]

@@ -65,6 +65,15 @@ def test_return_probabilities_ignore_later_logins(logins):
     assert same_but_for("returned", *(predict_returns(rows, CUTOFF) for rows in (logins, past)))
 
 
+def test_return_probabilities_use_logins_of_any_age(spark, logins):
+    ages = {"once": [3], "long ago too": [3, 200], "gone": [100], "long gone": [400]}
+    cutoff = instant_micros(CUTOFF) // 1_000_000 - START
+    rows = [archived(user, cutoff - age * 86_400) for user, some in ages.items() for age in some]
+    extended = logins.unionByName(logins_from_archive(archive_of(spark, rows)))
+    chances = dict(tuples(predict_returns(extended, CUTOFF), "user_id", "return_probability"))
+    assert chances["once"] != chances["long ago too"] and chances["gone"] > chances["long gone"]
+
+
 def test_predicted_locales_ignore_the_locales_they_predict(logins, states):
     moved = logins.withColumn("locale", F.when(in_the_past(), F.col("locale")).otherwise("WY"))
     predictions = (predict_locales(rows, states, CUTOFF) for rows in (logins, moved.repartition(3)))
