@@ -7,16 +7,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gatetally.jobs import archive, checks, exports, late_data
+from gatetally.functions.measures import or_zero, total
+from gatetally.jobs import archive, checks, erasure, exports, late_data, redrive, upgrade, warehouse
 from gatetally.jobs.job import BatchJob, CheckFailed
 from gatetally.operators.codec import as_text
 from gatetally.plans import all_plans
 from gatetally.session import build_session
 from gatetally.settings import SettingsError, load_job, read_sections
-from gatetally.sources.scratch import scratch_folder
+from gatetally.sources.scratch import materialize, scratch_folder, scratch_scope
 from gatetally.sources.tables import VersionedTable
-from gatetally.sources.topics import POSITION, Subscription, open_topic
-from gatetally.streaming import alerts, carry_over, cleaning, dashboard, lake, window_counts
+from gatetally.sources.topics import POSITION, Subscription, for_each_batch, open_topic
+from gatetally.streaming import (
+    alerts,
+    carry_over,
+    cleaning,
+    dashboard,
+    lake,
+    latency,
+    window_counts,
+)
 from gatetally.streaming.health import HealthLog, Supervisor
 from gatetally.streaming.job import StreamJob, stopping
 
@@ -29,28 +38,40 @@ JOBS: dict[str, type[StreamJob | BatchJob]] = {
     "stats_feed": dashboard.DecodeStatsFeed,
     "stats_table": dashboard.UpsertStats,
     "archive": lake.ArchiveTopic,
+    "login_archive": lake.ArchiveLogins,
+    "raw_table": upgrade.LoadRawTable,
     "clean_table": lake.LoadCleanTable,
-    "deduplicate": lake.DeduplicateLogins,
+    "deduplicate": carry_over.DeduplicateLogins,
     "profiles": lake.MergeUserProfiles,
     "sessions": carry_over.UserSessions,
     "state_hops": carry_over.StateHopAlerts,
     "address_bursts": alerts.AddressBurstAlerts,
     "new_devices": alerts.NewDeviceAlerts,
     "anomaly_scores": alerts.ScoreLogins,
+    "stage_latency": latency.StageLatency,
     "rebuild_stats": archive.RebuildWindowStats,
     "daily_summaries": archive.SummariseDays,
     "compact_archive": archive.CompactArchive,
     "device_versions": archive.TrackDeviceVersions,
     "late_logins": late_data.ReportLateLogins,
     "repair_windows": late_data.RepairLateWindows,
+    "redrive": redrive.RedriveQuarantine,
+    "backfill": upgrade.BackfillRawTable,
+    "warehouse": warehouse.LoadWarehouse,
+    "erase": erasure.EraseAccounts,
     "pseudonym_export": exports.ExportPseudonymised,
     "crowd_counts": exports.ReleaseCrowdCounts,
     "expectations": checks.CheckLoginExpectations,
     "freshness": checks.CheckFreshness,
+    "reconcile": checks.ReconcileStages,
 }
 
 FLOW = ("clean", "stats", "dashboard")
 
+PAGE_BYTES = 1 << 20
+_ENVELOPE_BYTES = 100
+_ESCAPED_CONTROLS = {code: f"\\x{code:02x}" for code in range(32)}
+
 _CHECK_FAILED = 1
 _BAD_SETTINGS = 2
 _INTERRUPTED = 130
@@ -100,20 +121,33 @@ def _inspect(options: argparse.Namespace) -> None:
     topic = open_topic(options.bootstrap_server, options.topic)
     if not options.follow:
         messages = as_text(topic.read(spark))
-        _deliver(messages if options.output else messages.orderBy(*POSITION), options)
+        if options.output:
+            messages.write.parquet(options.output)
+        else:
+            _print_all(messages)
         return
     # The position lives in scratch space, so it is gone with this process.
     subscription = Subscription(scratch_folder(spark), starting_offsets="earliest")
-    writer = as_text(topic.follow(spark, subscription)).writeStream
-    writer = writer.option("checkpointLocation", subscription.checkpoint_location)
+    messages = as_text(topic.follow(spark, subscription))
     if options.output:
-        writer = writer.format("parquet").option("path", options.output)
+        writer = messages.writeStream.format("parquet").option("path", options.output)
     else:
-        writer = writer.format("console").options(truncate=False, numRows=options.rows)
-    with stopping(writer.start()) as query:
+        writer = for_each_batch(messages, lambda arrived, batch: _print_all(arrived))
+    with stopping(writer.start(checkpointLocation=subscription.checkpoint_location)) as query:
         query.awaitTermination()
 
 
+def _print_all(messages: DataFrame) -> None:
+    """Print a line for every message, by position. This process holds one page at a time."""
+    with scratch_scope():
+        messages = materialize(messages)
+        size = messages.agg(total(or_zero("value_bytes") + _ENVELOPE_BYTES)).first()[0]
+        pages = messages.repartitionByRange(size // PAGE_BYTES + 1, *POSITION)
+        for row in pages.sortWithinPartitions(*POSITION).toLocalIterator():
+            print(*(str(cell).translate(_ESCAPED_CONTROLS) for cell in row), sep="\t")
+    sys.stdout.flush()
+
+
 def _plan(options: argparse.Namespace) -> None:
     spark = build_session(f"gatetally {options.name}")
     _deliver(all_plans()[options.name](spark, options.data_dir), options)
@@ -146,8 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gatetally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    delivery = argparse.ArgumentParser(add_help=False)
-    delivery.add_argument("--output", help="write all rows to this new Parquet folder")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="write all rows to this new Parquet folder")
+    delivery = argparse.ArgumentParser(add_help=False, parents=[output])
     delivery.add_argument("--rows", type=int, default=50, help="rows to print without --output")
 
     run = commands.add_parser("run", help="run jobs from a settings file")
@@ -156,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--once", action="store_true", help="end after what has arrived so far")
     run.set_defaults(command=_run)
 
-    inspect = commands.add_parser("inspect", parents=[delivery], help="show a topic from its start")
+    inspect = commands.add_parser("inspect", parents=[output], help="show a topic from its start")
     inspect.add_argument("--topic", required=True)
     inspect.add_argument("--bootstrap-server", required=True, help="Kafka address or folder")
     inspect.add_argument("--follow", action="store_true", help="keep showing new messages")

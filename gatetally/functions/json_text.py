@@ -68,6 +68,11 @@ def member_types(text: Column) -> Column:
     )
 
 
+def member_texts(text: Column) -> Column:
+    """The values of the same members in the same order, each as a string field would read it."""
+    return F.map_values(F.from_json(text, "map<string,string>", _STRICT))
+
+
 def _type_of_marked(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")

@@ -1,6 +1,7 @@
 """Jobs that maintain the raw archive and the tables built from it."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from gatetally.functions.times import instant, instant_micros, utc_date
 from gatetally.jobs.job import BatchJob, CheckFailed, DatedArchiveJob
 from gatetally.operators import devices, sketches
-from gatetally.operators.logins import archive_at, logins_from_archive
+from gatetally.operators.logins import archive_at, dated_between, logins_from_archive
 from gatetally.operators.window_ranges import count_exactly, with_window_range
 from gatetally.operators.windows import Windowing
 from gatetally.sources.scratch import materialize
-from gatetally.sources.tables import VersionedTable, read_folder, write_partitioned
+from gatetally.sources.tables import VersionedTable, partitions_in, read_folder, write_partitioned
 from gatetally.sources.topics import POSITION
 
 
@@ -55,32 +56,56 @@ class SummariseDays(DatedArchiveJob):
 class CompactArchive(BatchJob):
     """Write the archive anew by arrival date, each message once, and verify the result.
 
-    ``output_location`` must not exist yet, and the input is left as it is.
+    The input may be a copy of a topic or typed rows; its columns are kept as they are, and it is
+    left untouched. A later run adds the messages that the output lacks, so one run a day gives
+    each date few large files, and the input's older dates can be let expire.
+
+    Attributes:
+        arrived_from: Look only at the arrivals from this date on.
     """
 
     archive_location: str
     output_location: str
+    arrived_from: str | None = None
 
-    def run(self, spark: SparkSession) -> DataFrame:
-        arrival = F.col("broker_time")
-        read = archive_at(spark, self.archive_location)
-        read = read.withColumn("arrival_date", utc_date(arrival))
-        write_partitioned(read.distinct(), self.output_location, "arrival_date", POSITION)
-        written = read_folder(spark, self.output_location, read.schema)
+    def __post_init__(self):
+        if f"{self.output_location}/".startswith(f"{self.archive_location.rstrip('/')}/"):
+            raise ValueError("output_location must lie outside archive_location")
+        if self.arrived_from:
+            date.fromisoformat(self.arrived_from)
 
-        report = materialize(reconcile(read, written))
+    def run(self, spark: SparkSession) -> DataFrame:
+        read, day = spark.read.parquet(self.archive_location), F.col("arrival_date")
+        if "arrival_date" not in read.columns:
+            read = read.withColumn("arrival_date", utc_date(F.col("broker_time")))
+        if self.arrived_from:
+            read = read.where(day >= date.fromisoformat(self.arrived_from))
+        in_the_input = day.cast("string").isin(*partitions_in(read, day))
+
+        def output() -> DataFrame:
+            stored = read_folder(spark, self.output_location, read.schema)
+            return stored.where(in_the_input).select(*read.columns)
+
+        missing = read.distinct().join(output(), list(POSITION), "left_anti").select(*read.columns)
+        write_partitioned(missing, self.output_location, "arrival_date", POSITION, append=True)
+        report = materialize(reconcile(read, output()))
         if not report.where(F.col("not_once") > 0).isEmpty():
             raise CheckFailed(f"{self.output_location} does not hold every message exactly once")
         return report.drop("not_once")
 
 
 def reconcile(read: DataFrame, written: DataFrame) -> DataFrame:
-    """Per arrival date, the rows of both; ``not_once`` counts messages lost, doubled or added."""
+    """Per arrival date, the rows of both; ``not_once`` counts the messages that went wrong.
+
+    These are the lost, doubled and added ones, and those in which any column has changed.
+    """
     is_written = F.col("is_written")
     both = read.withColumn("is_written", F.lit(False)).unionByName(
         written.withColumn("is_written", F.lit(True))
     )
+    content = F.xxhash64(*read.columns, *(F.isnull(name) for name in read.columns))
     messages = both.groupBy(*POSITION).agg(
+        (F.min(content) != F.max(content)).alias("changed"),
         F.count_if(~is_written).alias("read"),
         F.count_if(is_written).alias("written"),
         F.min("broker_time").alias("arrival"),
@@ -91,7 +116,7 @@ def reconcile(read: DataFrame, written: DataFrame) -> DataFrame:
         (F.sum("read") - F.sum("written")).alias("rows_removed"),
         F.min("arrival").alias("first_arrival"),
         F.max("arrival").alias("last_arrival"),
-        F.count_if((F.col("written") != 1) | (F.col("read") == 0)).alias("not_once"),
+        F.count_if(F.expr("written != 1 or read = 0 or changed")).alias("not_once"),
     )
 
 
@@ -101,7 +126,8 @@ class TrackDeviceVersions(BatchJob):
 
     The first run builds the table. Later runs merge in the logins that have arrived since the last
     run, or since ``arrived_from`` if that is earlier. ``arrived_before`` holds back the newest
-    arrivals, for an archive that is still being written.
+    arrivals, for an archive that is still being written. The table is laid out by the date on
+    which a run began, and a merge rewrites only the dates on which it changes a run.
     """
 
     archive_location: str
@@ -114,22 +140,34 @@ class TrackDeviceVersions(BatchJob):
             instant_micros(text)
 
     def run(self, spark: SparkSession) -> DataFrame:
-        arrival = F.col("broker_time")
+        table = VersionedTable(spark, self.table_location, partition_by="opened_on")
+        left_off, arrival = table.notes(), F.col("broker_time")
         archive = archive_at(spark, self.archive_location)
         if self.arrived_before:
-            read_until = instant_micros(self.arrived_before)
-            archive = archive.where(arrival < instant(read_until))
-        else:
-            read_until = archive.agg(F.max(F.unix_micros(arrival))).first()[0]
-        logins = logins_from_archive(archive)
-
-        table = VersionedTable(spark, self.table_location)
-        left_off = table.notes().get("read_until")
-        if left_off is None:
-            table.replace(devices.version_runs(logins), read_until=read_until)
-        elif read_until is not None and read_until >= left_off:
-            since = instant_micros(self.arrived_from) if self.arrived_from else left_off
-            new = logins.where(arrival >= instant(min(since, left_off)))
-            merged = devices.merge_version_runs(table.read(), new, logins)
-            table.replace(merged, read_until=read_until)
-        return table.read().drop("opened_by")
+            archive = archive.where(arrival < instant(instant_micros(self.arrived_before)))
+        logins = new = logins_from_archive(archive)
+        if left_off:
+            new = logins.where(arrival >= instant(self._first_unread(logins, left_off)))
+        newest = new.groupBy(F.unix_micros(arrival).alias("at")).count().orderBy(F.desc("at")).first()
+
+        if not left_off:
+            table.replace(_dated(devices.version_runs(logins)), **newest.asDict() if newest else {})
+        elif newest and newest["at"] >= left_off["at"]:
+            outdated, redone = devices.merge_version_runs(
+                table.read(), new, lambda oldest: logins_from_archive(dated_between(archive, oldest))
+            )
+            dates = partitions_in(outdated.unionByName(_dated(redone)), "opened_on")
+            kept = table.read(dates).join(outdated, ["device_id", "run_no"], "left_anti")
+            merged = kept.unionByName(_dated(redone))
+            table.replace_partitions(merged, lambda day: day in dates, **newest.asDict())
+        return table.read().drop("opened_by", "closed_by", "opened_on")
+
+    def _first_unread(self, logins: DataFrame, left_off: dict) -> int:
+        """The last arrival time that was merged is read again only if it has gained logins."""
+        tied = logins.where(F.col("broker_time") == instant(left_off["at"])).count()
+        first = left_off["at"] + (tied == left_off["count"])
+        return min(first, instant_micros(self.arrived_from)) if self.arrived_from else first
+
+
+def _dated(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("opened_on", utc_date(F.col("valid_from")))

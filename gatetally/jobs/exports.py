@@ -1,8 +1,13 @@
-"""Jobs that release login data to others."""
+"""Jobs that release login data to others.
+
+A release is a plain Parquet folder. A new one takes the earlier one's place, which is moved out of
+the recipients' reach; see ``FolderTable``.
+"""
 
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatetally.jobs.job import BatchJob
 from gatetally.operators import privacy
@@ -14,7 +19,7 @@ from gatetally.operators.logins import (
     without_copies,
 )
 from gatetally.settings import require_positive
-from gatetally.sources.tables import VersionedTable
+from gatetally.sources.folders import FolderTable
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -32,9 +37,7 @@ class ExportPseudonymised(BatchJob):
     def run(self, spark: SparkSession) -> DataFrame:
         cleaned = clean_archive(archive_at(spark, self.archive_location))
         rows = without_copies(cleaned, *TEXT_FIELDS, cleaned["timestamp"].alias("login_time"))
-        table = VersionedTable(spark, self.table_location)
-        table.replace(privacy.with_ip_pseudonym(rows, self.salt))
-        return table.read()
+        return _release(privacy.with_ip_pseudonym(rows, self.salt), self.table_location)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -50,6 +53,10 @@ class ReleaseCrowdCounts(BatchJob):
 
     def run(self, spark: SparkSession) -> DataFrame:
         logins = logins_from_archive(archive_at(spark, self.archive_location))
-        table = VersionedTable(spark, self.table_location)
-        table.replace(privacy.crowd_counts(logins, self.min_users))
-        return table.read()
+        return _release(privacy.crowd_counts(logins, self.min_users), self.table_location)
+
+
+def _release(rows: DataFrame, location: str) -> DataFrame:
+    folder = FolderTable(rows.sparkSession, location, "release", rows.schema)
+    folder.replace_whole(rows, "current")
+    return folder.read().drop("release")

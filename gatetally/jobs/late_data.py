@@ -1,37 +1,41 @@
 """Jobs for the logins that arrive after their windows have closed."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from gatetally.functions.times import duration_micros, shifted, utc_date
-from gatetally.jobs.job import BatchJob
-from gatetally.operators.joins import join_null_safe
-from gatetally.operators.lateness import late_logins
+from gatetally.functions.times import duration_micros, period_no, shifted, utc_date
+from gatetally.jobs.job import CatchUpJob
+from gatetally.operators.joins import broadcast_if_small, join_null_safe
+from gatetally.operators.lateness import batch_leaders, late_logins
 from gatetally.operators.logins import logins_from_clean
 from gatetally.operators.window_ranges import count_exactly, last_window_ended_by, with_window_range
 from gatetally.operators.windows import DEVICES, USERS, Windowing
 from gatetally.settings import require_positive
 from gatetally.sources.scratch import materialize
-from gatetally.sources.tables import VersionedTable
-from gatetally.sources.topics import ENVELOPE, open_topic
+from gatetally.sources.tables import AppendTable, Batch, VersionedTable, partitions_in
+from gatetally.sources.topics import ARRIVAL_ORDER, ENVELOPE_SCHEMA, for_each_batch
 
 _GROUP = ["window_start", "locale"]
+_LATE_SCHEMA = (
+    f"{ENVELOPE_SCHEMA}, locale string, login_time timestamp, watermark_time timestamp, "
+    "windows_missed int"
+)
+_CHANGES_SCHEMA = (
+    "window_start timestamp, locale string, change_type string, old_users bigint, "
+    "new_users bigint, old_devices bigint, new_devices bigint"
+)
 
 
 @dataclass(frozen=True, kw_only=True)
-class LateDataJob(BatchJob):
-    """A job that reads the whole clean topic and knows the window job's durations."""
+class LateDataJob(CatchUpJob):
+    """A job on the clean topic that knows the window job's durations."""
 
-    bootstrap_server: str
-    topic_in: str
-    table_location: str
     window_duration: str = Windowing.duration
     slide_duration: str = Windowing.slide
     watermark_duration: str = Windowing.delay
-    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         self.windowing()
@@ -40,14 +44,10 @@ class LateDataJob(BatchJob):
         """The windows and the delay of the window job."""
         return Windowing(self.window_duration, self.slide_duration, self.watermark_duration)
 
-    def messages(self, spark: SparkSession) -> DataFrame:
-        """Everything in the topic."""
-        return open_topic(self.bootstrap_server, self.topic_in, self.kafka_options).read(spark)
-
 
 @dataclass(frozen=True, kw_only=True)
 class ReportLateLogins(LateDataJob):
-    """Store the messages that a watermark drops from any window, with their bytes.
+    """Add to a table the messages that a watermark drops from any window, with their bytes.
 
     Attributes:
         batch_interval: The stretch of arrival time that the window job takes in one batch.
@@ -60,37 +60,89 @@ class ReportLateLogins(LateDataJob):
         require_positive("batch_interval", duration_micros(self.batch_interval))
 
     def run(self, spark: SparkSession) -> DataFrame:
-        logins = logins_from_clean(self.messages(spark), ["locale"], keep=ENVELOPE)
-        table = VersionedTable(spark, self.table_location)
-        table.replace(late_logins(logins, self.batch_interval, self.windowing()))
-        return table.read()
+        self.catch_up(spark)
+        return VersionedTable(spark, self.table_location).read()
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        table = VersionedTable(messages.sparkSession, self.table_location)
+        leaders = VersionedTable(messages.sparkSession, f"{self.table_location}/batch_leaders")
+        table.create(_LATE_SCHEMA)
+        leaders.create("broker_time timestamp, login_time timestamp")
+
+        def report(arrived: DataFrame, batch: Batch) -> None:
+            # Each earlier batch takes part as its newest login, which matches no message.
+            logins = materialize(logins_from_clean(arrived, ["locale"]))
+            logins = logins.unionByName(leaders.read(), allowMissingColumns=True)
+            late = materialize(late_logins(logins, self.batch_interval, self.windowing()))
+            with_bytes = arrived.join(broadcast_if_small(late), list(ARRIVAL_ORDER))
+            table.append(with_bytes.select(*table.read().columns), batch)
+            leaders.replace(batch_leaders(logins, self.batch_interval), batch)
+
+        return for_each_batch(messages, report)
 
 
 @dataclass(frozen=True, kw_only=True)
 class RepairLateWindows(LateDataJob):
-    """Correct a table of window counts with the late logins, and return what changed.
+    """Correct a table of window counts with the late logins, and return what this run changed.
 
-    A table that does not exist yet first gets the counts of the logins that were on time.
-    Distinct counts cannot be added to, so groups are counted again from all their logins.
+    The windows of new logins first get the counts of those that were on time. Distinct counts
+    cannot be added to, so the job keeps the logins' ids by date, and counts again from them just
+    the groups that new logins fall in.
     """
 
     def run(self, spark: SparkSession) -> DataFrame:
-        logins = logins_from_clean(self.messages(spark), ["locale", "user_id", "device_id"])
-        windowing = self.windowing()
-        ranges = with_window_range(logins, windowing)
-        table = self.table(spark)
-        if not table.exists():
-            table.replace(_counts(_while_open(ranges, windowing), windowing))
-
-        changes = materialize(_changes(table.read(), _counts(ranges, windowing)))
-        corrected = changes.withColumnsRenamed({"new_users": USERS, "new_devices": DEVICES})
-        table.upsert(_dated(corrected.select(*_GROUP, USERS, DEVICES)), _highest_counts)
-        return changes
+        earlier = self._changes(spark).writes()
+        self.catch_up(spark)
+        return self._changes(spark).read(_CHANGES_SCHEMA, first_write=earlier)
 
     def table(self, spark: SparkSession) -> VersionedTable:
         """The table of counts."""
         return VersionedTable(spark, self.table_location, partition_by="window_date")
 
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        spark, windowing = messages.sparkSession, self.windowing()
+        table, log = self.table(spark), self._changes(spark)
+        seen = VersionedTable(spark, f"{self.table_location}/logins", partition_by="login_date")
+
+        def repair(logins: DataFrame, batch: Batch) -> None:
+            logins = materialize(logins.withColumn("login_date", utc_date(F.col("login_time"))))
+            seen.append(logins, batch)
+            groups = materialize(_groups_of(logins, windowing))
+            ranges = materialize(_logins_in(groups, seen, windowing))
+
+            def counted(ranges: DataFrame) -> DataFrame:
+                return join_null_safe(_counts(ranges, windowing), groups, _GROUP, "left_semi")
+
+            table.upsert(counted(_while_open(ranges, windowing)), _highest_counts)
+            stored = table.read(partitions_in(_dated(groups), "window_date"))
+            changes = materialize(_changes(stored, counted(ranges)))
+            log.append(changes, batch)
+            corrected = changes.withColumnsRenamed({"new_users": USERS, "new_devices": DEVICES})
+            table.upsert(_dated(corrected.select(*_GROUP, USERS, DEVICES)), _highest_counts)
+
+        fields = ["locale", "user_id", "device_id"]
+        return for_each_batch(logins_from_clean(messages, fields, keep=["broker_time"]), repair)
+
+    def _changes(self, spark: SparkSession) -> AppendTable:
+        return AppendTable(spark, f"{self.table_location}/changes")
+
+
+def _groups_of(logins: DataFrame, windowing: Windowing) -> DataFrame:
+    ranges = with_window_range(logins, windowing).select("locale", "first_window", "last_window")
+    windows = ranges.distinct().select("locale", F.explode(F.sequence("first_window", "last_window")))
+    start = F.timestamp_micros(F.col("col") * windowing.slide_micros)
+    return windows.select(start.alias("window_start"), "locale").distinct()
+
+
+def _logins_in(groups: DataFrame, seen: VersionedTable, windowing: Windowing) -> DataFrame:
+    """The stored logins of the slides that ``groups`` reach into, with their ranges of windows."""
+    ends = [F.col("window_start"), shifted(F.col("window_start"), windowing.duration_micros - 1)]
+    days = groups.select(F.explode(F.sequence(*map(utc_date, ends))).alias("day"))
+    slides = F.explode(F.sequence(*(period_no(end, windowing.slide_micros) for end in ends)))
+    wanted = materialize(groups.select("locale", slides.alias("last_window")).distinct())
+    ranges = with_window_range(seen.read(partitions_in(days, "day")), windowing)
+    return join_null_safe(ranges, broadcast_if_small(wanted), wanted.columns, "left_semi")
+
 
 def _while_open(ranges: DataFrame, windowing: Windowing) -> DataFrame:
     """Cut each login's range down to the windows that were still open when it arrived."""

@@ -16,9 +16,11 @@ from gatetally.functions.measures import or_zero
 from gatetally.functions.times import floor_div, hour_of_day
 from gatetally.operators.joins import HotKeys, lookup_join, needed_by
 from gatetally.operators.logins import with_user, without_copies
+from gatetally.sources.scratch import materialize
 from gatetally.sources.topics import POSITION
 
 TRAITS = ("hour", "locale", "device")
+VALUE_KEY = ("user_id", "trait", "value")
 
 # Reached when two traits are new at once for a steady account with about eight logins.
 ALERT_BITS = 8.0
@@ -54,7 +56,7 @@ def count_values(logins: DataFrame) -> DataFrame:
     return (
         rows.unpivot("user_id", list(TRAITS), "trait", "value")
         .where(F.col("value").isNotNull())
-        .groupBy("user_id", "trait", "value")
+        .groupBy(*VALUE_KEY)
         .agg(F.count("*").alias("logins"))
     )
 
@@ -71,21 +73,21 @@ def summarise_accounts(values: DataFrame) -> DataFrame:
 
 def score_logins(logins: DataFrame, habits: Habits, alert_bits: float = ALERT_BITS) -> DataFrame:
     """Each login with its bits per trait and their sum. An account without history scores 0."""
-    rows = logins.withColumns({f"{trait}_value": v for trait, v in _trait_values().items()})
-    user = ["user_id"]
-    hot_users = HotKeys.of(rows, *user)
-    scored = lookup_join(rows, needed_by(habits.accounts, rows, user), user, "left", hot_users)
+    traits = [value.alias(trait) for trait, value in _trait_values().items()]
+    rows, user = logins.select(*POSITION, "user_id", "login_time", *traits), ["user_id"]
+    hot = HotKeys.of_each(rows, [user, *([*user, trait] for trait in TRAITS)])
+    asked = rows.unpivot("user_id", list(TRAITS), "trait", "value")
+    values = materialize(needed_by(habits.values, asked, VALUE_KEY))
+    scored = lookup_join(rows, needed_by(habits.accounts, rows, user), user, "left", hot)
     for trait in TRAITS:
-        key = [*user, f"{trait}_value"]
-        names = {"value": f"{trait}_value", "logins": f"{trait}_seen"}
-        seen = habits.values.where(F.col("trait") == trait).drop("trait").withColumnsRenamed(names)
-        hot = HotKeys.of(rows.where(hot_users.include(*user)), *key)
-        scored = lookup_join(scored, needed_by(seen, rows, key), key, "left", hot)
+        names = {"value": trait, "logins": f"{trait}_seen"}
+        seen = values.where(F.col("trait") == trait).drop("trait").withColumnsRenamed(names)
+        scored = lookup_join(scored, seen, [*user, trait], "left", hot)
 
     def bits(trait: str) -> Column:
         chance = (or_zero(f"{trait}_seen") + 0.5) / (F.col(f"{trait}_logins") + 1)
         excess = -F.log2(chance) - F.col(f"{trait}_entropy")
-        known = F.when(F.col(f"{trait}_value").isNotNull(), excess)
+        known = F.when(F.col(trait).isNotNull(), excess)
         return F.round(F.greatest(known, F.lit(0.0)), 4)
 
     score = F.round(sum(F.col(f"{trait}_bits") for trait in TRAITS), 4)

@@ -1,11 +1,13 @@
 """Devices: which accounts share them and which app versions they run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.measures import or_zero
 from gatetally.functions.times import date_of_day, day_no
-from gatetally.operators.joins import HotKeys, lookup_join
+from gatetally.operators.joins import HotKeys, broadcast_if_small, lookup_join
 from gatetally.operators.logins import LOGIN_ORDER, without_copies
 from gatetally.operators.ordered import Ordering, along_each_key, with_previous, with_sums_before
 from gatetally.sources.scratch import materialize
@@ -63,47 +65,60 @@ def version_adoption(logins: DataFrame, active_days: int = 14) -> DataFrame:
 def version_runs(logins: DataFrame) -> DataFrame:
     """One row per run of a device's consecutive logins with the same app version.
 
-    ``opened_by`` is the place of the run's first login in the device's order.
+    ``opened_by`` and ``closed_by`` are the places of its first and last login in the device's order.
     """
-    versioned = _versioned(logins)
-    from_the_start = versioned.withColumn("runs_kept", F.lit(0))
-    return _runs_after_kept(from_the_start, HotKeys.of(versioned, "device_id"))
+    return _runs_after_kept(_single(_versioned(logins).withColumn("runs_kept", F.lit(0))))
 
 
-def merge_version_runs(history: DataFrame, new: DataFrame, all_logins: DataFrame) -> DataFrame:
-    """``history`` after the ``new`` logins, which ``all_logins`` must include.
+def merge_version_runs(
+    history: DataFrame, new: DataFrame, logins_since: Callable[[int], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The runs of ``history`` that the ``new`` logins make outdated, and those that replace them.
 
-    The run that a device's earliest new login falls in is reopened. Earlier runs stay, and the
-    rest is derived again from the logins, so a late login can split a run and a repeated merge
-    changes nothing.
+    The run that a device's earliest new login falls in or follows is reopened. If all its new
+    logins come after its stored ones, that run stands in for its logins, and nothing old is read.
+    Otherwise the runs from there on are derived again, so a late login can split a run and a
+    repeated merge changes nothing. ``logins_since`` gives all logins from an epoch microsecond on.
     """
-    place = F.struct(*LOGIN_ORDER)
-    earliest = _versioned(new).groupBy("device_id").agg(F.min(place).alias("earliest"))
-    hot = HotKeys.of(_versioned(all_logins), "device_id")
-    reopened = (
-        lookup_join(history, earliest, ["device_id"], hot=hot)
-        .where(F.col("opened_by") <= F.col("earliest"))
-        .groupBy("device_id")
-        .agg(F.max("opened_by").alias("redo_from"), (F.max("run_no") - 1).alias("runs_kept"))
+    place, device = F.struct(*LOGIN_ORDER), ["device_id"]
+    new = materialize(_versioned(new))
+    earliest = materialize(new.groupBy("device_id").agg(F.min(place).alias("earliest")))
+    affected = materialize(history.join(broadcast_if_small(earliest), device))
+    run = F.struct("run_no", "opened_by", "closed_by", "app_version", "logins")
+    reopened = affected.groupBy("device_id").agg(
+        F.max(F.when(F.col("opened_by") <= F.col("earliest"), run)).alias("run"),
+        F.bool_or(F.col("closed_by") >= F.col("earliest")).alias("is_late"),
     )
+    cuts = earliest.join(reopened, device, "left").fillna(False, ["is_late"])
     cuts = materialize(
-        earliest.join(reopened, "device_id", "left").select(
-            "device_id",
-            F.coalesce("redo_from", "earliest").alias("redo_from"),
-            or_zero("runs_kept").alias("runs_kept"),
-        )
+        cuts.withColumn("redo_from", F.coalesce("run.opened_by", "earliest"))
+        .withColumn("runs_kept", or_zero(F.col("run.run_no") - 1))
+        .drop("earliest")
     )
-    kept = lookup_join(history, cuts, ["device_id"], "left", hot).where(
-        F.col("runs_kept").isNull() | (F.col("run_no") <= F.col("runs_kept"))
+    in_order, late = cuts.where("not is_late"), cuts.where("is_late")
+
+    logins = lookup_join(new, in_order, device)
+    if (oldest := late.agg(F.min(F.unix_micros("redo_from.login_time"))).first()[0]) is not None:
+        recent = _versioned(logins_since(oldest))
+        again = recent.join(broadcast_if_small(late), device).where(place >= F.col("redo_from"))
+        logins = logins.unionByName(again)
+    stand_ins = in_order.where("run is not null").select(
+        "device_id", "runs_kept", "run.opened_by.*", "run.closed_by", "run.app_version", "run.logins"
     )
-    affected = lookup_join(_versioned(all_logins), cuts, ["device_id"], hot=hot)
-    redone = _runs_after_kept(affected.where(place >= F.col("redo_from")), hot)
-    return kept.select(*history.columns).unionByName(redone)
+    redone = _runs_after_kept(_single(logins).unionByName(stand_ins))
+    outdated = lookup_join(affected, cuts, device).where("run_no > runs_kept")
+    return materialize(outdated.select(*history.columns)), materialize(redone)
 
 
-def _runs_after_kept(logins: DataFrame, hot: HotKeys) -> DataFrame:
+def _single(logins: DataFrame) -> DataFrame:
+    """Each login once, as a stretch of one login."""
     rows = without_copies(logins, "device_id", "app_version", "login_time", "runs_kept")
-    runs = along_each_key(rows, "device_id", LOGIN_ORDER, hot, _runs)
+    return rows.withColumns({"closed_by": F.struct(*LOGIN_ORDER), "logins": F.lit(1)})
+
+
+def _runs_after_kept(rows: DataFrame) -> DataFrame:
+    rows = materialize(rows)
+    runs = along_each_key(rows, "device_id", LOGIN_ORDER, HotKeys.of(rows, "device_id"), _runs)
     return runs.withColumn("run_no", F.col("run_no") + F.col("runs_kept")).drop("runs_kept")
 
 
@@ -126,8 +141,9 @@ def _runs(rows: DataFrame, ordering: Ordering) -> DataFrame:
             F.min(F.when(member, F.col("app_version"))).alias("app_version"),
             F.min("login_time").alias("valid_from"),
             F.min(F.when(~member, F.col("login_time"))).alias("valid_to"),
-            F.count_if(member).alias("logins"),
+            F.sum(F.when(member, F.col("logins"))).alias("logins"),
             F.min(F.struct(*LOGIN_ORDER)).alias("opened_by"),
+            F.max(F.when(member, F.col("closed_by"))).alias("closed_by"),
         )
     )
 

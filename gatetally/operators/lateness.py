@@ -45,7 +45,7 @@ def late_logins(
     logins: DataFrame, batch_interval: str, windowing: Windowing = Windowing()
 ) -> DataFrame:
     """The logins that miss a window, with their ``watermark_time`` and ``windows_missed``."""
-    placed = _with_newest_before(_placed(logins, batch_interval, windowing))
+    placed = with_newest_before(_placed(logins, batch_interval, windowing))
     watermark = shifted(F.col("newest_before"), -windowing.delay_micros)
     return placed.select(
         *logins.columns,
@@ -54,6 +54,13 @@ def late_logins(
     ).where(F.col("windows_missed") > 0)
 
 
+def batch_leaders(logins: DataFrame, batch_interval: str) -> DataFrame:
+    """One ``broker_time`` and the newest ``login_time`` per batch: all that watermarks depend on."""
+    batch = period_no(F.col("broker_time"), duration_micros(batch_interval))
+    times = (F.max(name).alias(name) for name in ("broker_time", "login_time"))
+    return logins.groupBy(batch.alias("batch")).agg(*times).drop("batch")
+
+
 def losses_by_delay(
     logins: DataFrame,
     delay_seconds: Sequence[int],
@@ -61,7 +68,7 @@ def losses_by_delay(
     windowing: Windowing = Windowing(),
 ) -> DataFrame:
     """For each candidate delay, the logins that would miss some or all of their windows."""
-    alike = _with_newest_before(_alike(_placed(logins, batch_interval, windowing)))
+    alike = with_newest_before(_alike(_placed(logins, batch_interval, windowing)))
     count, windows = F.col("count"), _window_count()
 
     def losses(seconds: int) -> dict[str, Column]:
@@ -115,7 +122,7 @@ def message_outcomes(
         .otherwise(F.col("outcome"))
     )
     final = (
-        _with_newest_before(alike)
+        with_newest_before(alike)
         .withColumn("newest_of_all", alike.agg(F.max("login_time")).scalar())
         .withColumn("outcome", outcome)
     )
@@ -141,7 +148,8 @@ def _alike(placed: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def _with_newest_before(placed: DataFrame) -> DataFrame:
+def with_newest_before(placed: DataFrame) -> DataFrame:
+    """Add ``newest_before``: the newest ``login_time`` of all rows with a lower ``batch``."""
     batches = placed.groupBy("batch").agg(F.max("login_time").alias("newest"))
     marks = with_greatest_before(
         batches.withColumn(STRETCH, F.shiftright("batch", _BATCHES_PER_STRETCH_BITS)),

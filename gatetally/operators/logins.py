@@ -4,7 +4,8 @@ A *login* is a cleaned row with a usable ``login_time``. It keeps its message's
 ``broker_time``, which break ties and tell copies from retries.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import ge, le
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from gatetally import schemas
 from gatetally.functions.fields import locale_or_unknown, normal_device_type
 from gatetally.functions.times import (
+    SECOND,
     duration_micros,
     from_epoch_seconds,
+    instant,
     is_calendar_second,
     micros_between,
+    utc_date,
 )
 from gatetally.operators.codec import with_payload
 from gatetally.operators.joins import broadcast_if_small
@@ -48,9 +52,11 @@ def logins_from_archive(archive: DataFrame) -> DataFrame:
     return clean_archive(usable).withColumnRenamed("timestamp", "login_time")
 
 
-def logins_from_raw(messages: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+def logins_from_raw(
+    messages: DataFrame, fields: Sequence[str] = TEXT_FIELDS, keep: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
     """The logins in messages of the raw topic, with the given text fields."""
-    return _timed(clean(_payload_fields(messages, schemas.RAW_LOGIN, fields, ARRIVAL_ORDER)))
+    return _timed(clean(_payload_fields(messages, schemas.RAW_LOGIN, fields, keep)))
 
 
 def logins_from_clean(
@@ -66,9 +72,25 @@ def logins_from_clean(
 def archive_at(spark: SparkSession, location: str) -> DataFrame:
     """The login archive, whether it was stored as typed rows or as a copy of the raw topic."""
     stored = spark.read.parquet(location)
-    if "msg_value" not in stored.columns:
-        return stored.drop("arrival_date")
-    raw = _payload_fields(stored, schemas.RAW_LOGIN, TEXT_FIELDS, ARRIVAL_ORDER)
+    return as_archived(stored) if "msg_value" in stored.columns else stored.drop("arrival_date")
+
+
+def dated_between(archive: DataFrame, first: int | None, last: int | None = None) -> DataFrame:
+    """The archive rows whose login is dated between two epoch microseconds, either optional.
+
+    The bounds reach the scan of a typed archive, and skip whole folders of one by login date.
+    """
+    for holds, bound in ((ge, first), (le, last)):
+        if bound is not None:
+            archive = archive.where(holds(F.col("login_epoch"), bound // SECOND))
+            if "login_date" in archive.columns:
+                archive = archive.where(holds(F.col("login_date"), utc_date(instant(bound))))
+    return archive.drop("login_date")
+
+
+def as_archived(raw_messages: DataFrame) -> DataFrame:
+    """Raw messages as typed rows under the declared schema, not cleaned."""
+    raw = _payload_fields(raw_messages, schemas.RAW_LOGIN, TEXT_FIELDS, ARRIVAL_ORDER)
     return raw.withColumnRenamed("timestamp", "login_epoch")
 
 
@@ -94,9 +116,18 @@ def in_states(rows: DataFrame, states: DataFrame) -> DataFrame:
 
 def with_on_map(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``on_map``: whether ``locale`` is exactly a state on the map."""
+    return on_map_marker(states)(rows)
+
+
+def on_map_marker(states: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`with_on_map` for many batches, with the states counted only once."""
     codes = broadcast_if_small(states.select("state_code"))
-    joined = rows.join(codes, F.col("locale") == F.col("state_code"), "left")
-    return joined.withColumn("on_map", F.col("state_code").isNotNull()).drop("state_code")
+
+    def mark(rows: DataFrame) -> DataFrame:
+        joined = rows.join(codes, F.col("locale") == F.col("state_code"), "left")
+        return joined.withColumn("on_map", F.col("state_code").isNotNull()).drop("state_code")
+
+    return mark
 
 
 def is_future_dated(time: Column, allowed_lead: str) -> Column:

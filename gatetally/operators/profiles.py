@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.logins import with_user
+from gatetally.operators.logins import logins_from_archive, with_user, without_copies
 
 
 def profiles_of(logins: DataFrame, origin: str) -> DataFrame:
@@ -20,6 +20,12 @@ def profiles_of(logins: DataFrame, origin: str) -> DataFrame:
     )
 
 
+def archived_profiles(archive: DataFrame) -> DataFrame:
+    """One profile per user with a login in the archive."""
+    logins = without_copies(logins_from_archive(archive), "user_id", "locale", "login_time")
+    return profiles_of(logins, origin="archive")
+
+
 def combine_profiles(parts: DataFrame) -> DataFrame:
     """One profile per user from several partial ones. The newest login decides the locale."""
     one_origin = F.min("origin") == F.max("origin")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.measures import total
 from gatetally.functions.times import SECOND, duration_micros, micros_between, period_no
-from gatetally.operators.logins import TEXT_FIELDS
+from gatetally.operators.lateness import with_newest_before
+from gatetally.operators.logins import TEXT_FIELDS, is_future_dated
 from gatetally.operators.ordered import STRETCH, Ordering, with_greatest_before, with_sums_before
 from gatetally.operators.reshape import as_rows
 from gatetally.sources.scratch import materialize
@@ -55,16 +56,23 @@ def backlog_by_batch_limit(
     return peaks.withColumn("peak_wait_seconds", wait)
 
 
-def deliveries_by_horizon(logins: DataFrame, horizon_seconds: Sequence[int]) -> DataFrame:
-    """For each candidate horizon of deduplication, what arrives more than that after its login.
+def deliveries_by_horizon(
+    logins: DataFrame, horizon_seconds: Sequence[int], batch_interval: str, allowed_lead: str
+) -> DataFrame:
+    """For each candidate horizon, what deduplication would quarantine as beyond it.
 
-    A first delivery beyond the horizon is a login that deduplication may ignore as late. A repeat
-    beyond it may no longer be recognised, and is ignored for the same reason.
+    This is the job's own rule, with each ``batch_interval`` of arrival time as one batch: a
+    delivery is beyond the horizon if it is that much older than the newest login of the earlier
+    batches, and one dated more than ``allowed_lead`` ahead takes no part. ``logins_beyond`` would
+    never be written, and ``repeats_beyond`` not be recognised as repeats.
     """
-    age = micros_between(F.col("login_time"), F.col("broker_time"))
-    distinct = logins.groupBy(*TEXT_FIELDS, "login_time").agg(
+    trusted = logins.where(~is_future_dated(F.col("login_time"), allowed_lead))
+    batch = period_no(F.col("broker_time"), duration_micros(batch_interval)).alias("batch")
+    batched = with_newest_before(materialize(trusted.select(*TEXT_FIELDS, "login_time", batch)))
+    age = micros_between(F.col("login_time"), F.col("newest_before"))
+    distinct = batched.groupBy(*TEXT_FIELDS, "login_time").agg(
         F.count("*").alias("deliveries"),
-        *(F.count_if(age > s * SECOND).alias(f"beyond_{s}") for s in horizon_seconds),
+        *(F.count_if(age >= s * SECOND).alias(f"beyond_{s}") for s in horizon_seconds),
     )
 
     def line(seconds: int) -> dict[str, Column]:

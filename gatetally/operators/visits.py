@@ -17,6 +17,7 @@ from gatetally.operators.ordered import Ordering, cut_into_stretches, with_sums_
 from gatetally.operators.stats_feed import COUNTS, has_duration, last_arrived
 from gatetally.operators.window_ranges import in_window_blocks, window_block, with_window_range
 from gatetally.operators.windows import DEVICES, USERS, Windowing
+from gatetally.sources.scratch import materialize
 from gatetally.sources.topics import ARRIVAL_ORDER, POSITION
 
 
@@ -72,7 +73,9 @@ def state_map(counters: DataFrame, states: DataFrame) -> DataFrame:
 def running_totals(records: DataFrame) -> DataFrame:
     """The counters after each record in arrival order: its locale's, and those of the feed."""
     users, devices = F.col(USERS), F.col(DEVICES)
-    rows = cut_into_stretches(records.select(*ARRIVAL_ORDER, "locale", *COUNTS), ARRIVAL_ORDER)
+    # The sort reads its input twice, once for a sample, and should not parse it twice.
+    narrow = materialize(records.select(*ARRIVAL_ORDER, "locale", *COUNTS))
+    rows = cut_into_stretches(narrow, ARRIVAL_ORDER)
     in_locale = Ordering(["locale"], ARRIVAL_ORDER, in_stretches=True)
     in_feed = Ordering([], ARRIVAL_ORDER, in_stretches=True)
     rows = with_sums_before(rows, in_locale, locale_before=users)

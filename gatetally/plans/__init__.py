@@ -20,6 +20,8 @@ from gatetally.plans import (
     security,
     sizing,
     steps,
+    tracing,
+    upkeep,
     windowing,
 )
 
@@ -32,7 +34,9 @@ _MODULES = (
     sizing,
     dashboard,
     lake,
+    upkeep,
     audits,
+    tracing,
     audience,
     estimates,
     security,

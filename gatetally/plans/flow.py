@@ -18,7 +18,7 @@ from gatetally.streaming.job import stopping
 def login_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic through cleaning and return the clean topic, decoded."""
     run = StoredRun(spark, data_dir)
-    job = run.cleaning_job(run.backlog(RAW_TOPIC))
+    job = run.cleaning_job(run.input(RAW_TOPIC))
     job.run_once(spark)
     logins = decode(job.topic(job.topic_out).read(spark), schemas.load_schema(schemas.CLEAN_LOGIN))
     return logins.withColumnsRenamed({"key": "msg_key", "timestamp": "login_time"})
@@ -35,7 +35,7 @@ FROM cleaned
 def login_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean topic into estimated users and devices per finished window and locale."""
     run = StoredRun(spark, data_dir)
-    job = run.window_job(run.backlog(CLEAN_TOPIC), topic_out="stats")
+    job = run.window_job(run.input(CLEAN_TOPIC), topic_out="stats")
     job.run_once(spark)
     return job.published(spark).withColumnRenamed("key", "stats_key")
 
@@ -52,7 +52,7 @@ GROUP BY ALL
 def dashboard_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stats topic into the dashboard's tables and return its counters per locale."""
     run = StoredRun(spark, data_dir)
-    job = _dashboard(run, run.backlog(STATS_TOPIC), states_location=run.input(STATES))
+    job = _dashboard(run, run.input(STATS_TOPIC), states_location=run.input(STATES))
     job.run_once(spark)
     return job.table(spark, "counters").read().drop("latest")
 
@@ -68,7 +68,7 @@ FROM records GROUP BY locale
 def latest_stats_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stats topic and return the record that arrived last for each locale."""
     run = StoredRun(spark, data_dir)
-    job = _dashboard(run, run.backlog(STATS_TOPIC))
+    job = _dashboard(run, run.input(STATS_TOPIC))
     job.run_once(spark)
     return visits.latest_records(job.table(spark, "counters").read())
 
@@ -87,7 +87,7 @@ FROM ranked QUALIFY age = min(age) OVER (PARTITION BY locale)
 def login_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain all three stages through their topics, from raw messages to visits per locale."""
     run = StoredRun(spark, data_dir)
-    cleaning = run.cleaning_job(run.backlog(RAW_TOPIC))
+    cleaning = run.cleaning_job(run.input(RAW_TOPIC))
     counting = run.window_job(cleaning.topic_out, topic_out="stats")
     dashboard = _dashboard(run, counting.topic_out, states_location=run.input(STATES))
     Supervisor(spark).run({"clean": cleaning, "stats": counting, "dashboard": dashboard}, once=True)
@@ -192,7 +192,7 @@ def _dashboard(run: StoredRun, topic_in: str, **settings) -> DashboardTotals:
 def _upserting(run: StoredRun, **settings) -> UpsertStats:
     return run.job(
         UpsertStats,
-        run.backlog(STATS_TOPIC),
+        run.input(STATS_TOPIC),
         table_location=run.output("current"),
         quarantine_location=run.output("rejected"),
         **settings,

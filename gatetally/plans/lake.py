@@ -10,18 +10,14 @@ from gatetally.operators.topic_health import manifest
 from gatetally.plans import sql_inputs as sql
 from gatetally.plans.stored_run import StoredRun
 from gatetally.sources.datasets import ARCHIVE, CLEAN_TOPIC, RAW_TOPIC
-from gatetally.streaming.lake import (
-    ArchiveTopic,
-    DeduplicateLogins,
-    LoadCleanTable,
-    MergeUserProfiles,
-)
+from gatetally.streaming.carry_over import DeduplicateLogins
+from gatetally.streaming.lake import ArchiveTopic, LoadCleanTable, MergeUserProfiles
 
 
 def raw_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into an archive and return a manifest of what was stored."""
     run = StoredRun(spark, data_dir)
-    job = run.job(ArchiveTopic, run.backlog(RAW_TOPIC), archive_location=run.output("archive"))
+    job = run.job(ArchiveTopic, run.input(RAW_TOPIC), archive_location=run.output("archive"))
     job.run_once(spark)
     return manifest(job.stored(spark))
 
@@ -77,7 +73,7 @@ GROUP BY arrival_date
 def clean_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean topic into a typed table by day and return the table."""
     run = StoredRun(spark, data_dir)
-    job = run.job(LoadCleanTable, run.backlog(CLEAN_TOPIC), table_location=run.output("logins"))
+    job = run.job(LoadCleanTable, run.input(CLEAN_TOPIC), table_location=run.output("logins"))
     job.run_once(spark)
     return job.loaded(spark)
 
@@ -93,9 +89,7 @@ FROM logins
 def login_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean topic and return each distinct login once."""
     run = StoredRun(spark, data_dir)
-    job = run.job(DeduplicateLogins, run.backlog(CLEAN_TOPIC), table_location=run.output("logins"))
-    job.run_once(spark)
-    return job.logins(spark)
+    return run.results_of(DeduplicateLogins, CLEAN_TOPIC, max_clock_lead=None)
 
 
 LOGIN_DEDUP_STREAM_SQL = f"""
@@ -111,7 +105,7 @@ def user_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StoredRun(spark, data_dir)
     job = run.job(
         MergeUserProfiles,
-        run.backlog(RAW_TOPIC),
+        run.input(RAW_TOPIC),
         archive_location=run.input(ARCHIVE),
         table_location=run.output("profiles"),
     )

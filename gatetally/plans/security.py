@@ -12,10 +12,7 @@ from gatetally.streaming.carry_over import StateHopAlerts, UserSessions
 
 def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean topic and return the sessions that five quiet minutes have ended."""
-    run = StoredRun(spark, data_dir)
-    job = run.job(UserSessions, run.backlog(CLEAN_TOPIC), table_location=run.output("sessions"))
-    job.run_once(spark)
-    return job.results(spark)
+    return StoredRun(spark, data_dir).results_of(UserSessions, CLEAN_TOPIC, max_clock_lead=None)
 
 
 USER_SESSIONS_STREAM_SQL = f"""
@@ -38,7 +35,7 @@ def new_device_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StoredRun(spark, data_dir)
     job = run.job(
         NewDeviceAlerts,
-        run.backlog(CLEAN_TOPIC),
+        run.input(CLEAN_TOPIC),
         archive_location=run.input(ARCHIVE),
         history_location=run.output("history"),
         table_location=run.output("alerts"),
@@ -63,7 +60,7 @@ WHERE device_id IS NOT NULL GROUP BY ALL
 def ip_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean topic and alert on addresses with ten or more accounts in one window."""
     run = StoredRun(spark, data_dir)
-    job = run.job(AddressBurstAlerts, run.backlog(CLEAN_TOPIC), table_location=run.output("alerts"))
+    job = run.job(AddressBurstAlerts, run.input(CLEAN_TOPIC), table_location=run.output("alerts"))
     job.run_once(spark)
     return job.alerts(spark)
 
@@ -82,14 +79,8 @@ GROUP BY ALL HAVING users >= 10
 def state_hop_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean topic and alert on accounts seen in two states within five minutes."""
     run = StoredRun(spark, data_dir)
-    job = run.job(
-        StateHopAlerts,
-        run.backlog(CLEAN_TOPIC),
-        states_location=run.input(STATES),
-        table_location=run.output("alerts"),
-    )
-    job.run_once(spark)
-    return job.results(spark)
+    states = run.input(STATES)
+    return run.results_of(StateHopAlerts, CLEAN_TOPIC, states_location=states, max_clock_lead=None)
 
 
 STATE_HOP_ALERTS_STREAM_SQL = f"""
@@ -109,7 +100,7 @@ def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StoredRun(spark, data_dir)
     job = run.job(
         ScoreLogins,
-        run.backlog(CLEAN_TOPIC),
+        run.input(CLEAN_TOPIC),
         archive_location=run.input(ARCHIVE),
         model_location=run.output("habits"),
         table_location=run.output("scores"),

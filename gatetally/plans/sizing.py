@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatetally.operators import lateness, tuning
 from gatetally.operators.logins import logins_from_clean
 from gatetally.plans import sql_inputs as sql
+from gatetally.plans.stored_run import ALLOWED_CLOCK_LEAD
 from gatetally.sources.datasets import CLEAN_TOPIC, RAW_TOPIC, read_messages
 
 CANDIDATE_DELAY_SECONDS = (0, 10, 30, 60, 120, 300, 600, 1800)
@@ -62,23 +63,26 @@ FROM queue GROUP BY percent_of_mean, max_per_batch
 
 
 def dedup_horizon_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many logins and repeats arrive beyond each candidate horizon of deduplication."""
+    """What deduplication in one-minute batches would quarantine under each candidate horizon."""
     logins = logins_from_clean(read_messages(spark, data_dir, CLEAN_TOPIC))
-    return tuning.deliveries_by_horizon(logins, CANDIDATE_HORIZON_SECONDS)
+    return tuning.deliveries_by_horizon(
+        logins, CANDIDATE_HORIZON_SECONDS, "1 minute", ALLOWED_CLOCK_LEAD
+    )
 
 
 DEDUP_HORIZON_TUNING_SQL = f"""
 WITH {sql.CLEAN_LOGINS},
+trusted AS (FROM logins WHERE t <= arrival + 60000000), {sql.batches("trusted", 60)},
 deliveries AS MATERIALIZED (
-    SELECT arrival - t AS age, 1 = row_number() OVER (
+    SELECT newest_before - t AS age, 1 = row_number() OVER (
         PARTITION BY user_id, app_version, device_type, ip, locale, device_id, t ORDER BY arrival)
         AS is_first
-    FROM logins)
+    FROM batched)
 """ + " UNION ALL ".join(
     f"""SELECT {seconds} AS horizon_seconds, count(*) FILTER (is_first) AS logins,
-        count(*) FILTER (is_first AND age > {seconds * 1_000_000}) AS logins_beyond,
+        count(*) FILTER (is_first AND age >= {seconds * 1_000_000}) AS logins_beyond,
         count(*) FILTER (NOT is_first) AS repeats,
-        count(*) FILTER (NOT is_first AND age > {seconds * 1_000_000}) AS repeats_beyond
+        count(*) FILTER (NOT is_first AND age >= {seconds * 1_000_000}) AS repeats_beyond
     FROM deliveries"""
     for seconds in CANDIDATE_HORIZON_SECONDS
 )

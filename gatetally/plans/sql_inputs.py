@@ -5,7 +5,7 @@ microseconds (``t`` for a login, ``arrival`` for its message) until the final ``
 """
 
 _TEXT_FIELDS = ("user_id", "app_version", "device_type", "ip", "locale", "device_id")
-_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
+CALENDAR = "BETWEEN -62135596800 AND 253402300799"
 _ISO = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
@@ -16,7 +16,7 @@ def floor_to(micros: str, seconds: int) -> str:
     return f"({micros} - (({micros} % {step}) + {step}) % {step})"
 
 
-def _integer(member: str) -> str:
+def integer(member: str) -> str:
     return f"""CASE WHEN json_type(doc, '$.{member}') IN ('BIGINT', 'UBIGINT')
         THEN try_cast(doc ->> '$.{member}' AS BIGINT) END"""
 
@@ -60,13 +60,13 @@ batched AS (
 
 
 _TEXTS = ", ".join(f"doc ->> '$.{name}' AS {name}" for name in _TEXT_FIELDS)
-_CLEANED = "coalesce(locale, 'UNK') AS locale, lower(trim(device_type, ' ')) AS device_type"
+CLEANED = "coalesce(locale, 'UNK') AS locale, lower(trim(device_type, ' ')) AS device_type"
 
 # Defines ``raw`` (as sent), ``cleaned`` and ``logins``.
 RAW_LOGINS = f"""{messages("login_messages")},
-raw AS (SELECT *, {_TEXTS}, {_integer("timestamp")} AS seconds FROM messages),
+raw AS (SELECT *, {_TEXTS}, {integer("timestamp")} AS seconds FROM messages),
 cleaned AS (
-    SELECT * REPLACE ({_CLEANED}), CASE WHEN seconds {_CALENDAR} THEN seconds * 1000000 END AS t
+    SELECT * REPLACE ({CLEANED}), CASE WHEN seconds {CALENDAR} THEN seconds * 1000000 END AS t
     FROM raw),
 logins AS (FROM cleaned WHERE t IS NOT NULL)"""
 
@@ -79,8 +79,8 @@ logins AS (FROM sent WHERE t IS NOT NULL)"""
 STATS_RECORDS = f"""{messages("stats_messages")},
 sent AS (
     SELECT *, {_instant("window.start")} AS ws, {_instant("window.end")} AS we,
-        doc ->> '$.locale' AS locale, {_integer("unique_users")} AS unique_users,
-        {_integer("distinct_devices")} AS distinct_devices, {_integer("key")} AS stats_key
+        doc ->> '$.locale' AS locale, {integer("unique_users")} AS unique_users,
+        {integer("distinct_devices")} AS distinct_devices, {integer("key")} AS stats_key
     FROM messages WHERE doc IS NOT NULL),
 records AS (
     SELECT * REPLACE (
@@ -99,13 +99,23 @@ kept AS (
 ARCHIVED_LOGINS = f"""
 stored_once AS (SELECT DISTINCT *, epoch_us(broker_time) AS arrival FROM login_archive),
 archive AS (
-    SELECT * REPLACE ({_CLEANED}),
-        CASE WHEN login_epoch {_CALENDAR} THEN login_epoch * 1000000 END AS t
+    SELECT * REPLACE ({CLEANED}),
+        CASE WHEN login_epoch {CALENDAR} THEN login_epoch * 1000000 END AS t
     FROM stored_once),
 history AS (
     SELECT *, make_timestamp(t)::DATE AS login_date,
         date_trunc('week', make_timestamp(t))::DATE AS week_start
     FROM archive WHERE t IS NOT NULL)"""
 
+# Defines ``due`` (the recorded raw topic, cleaned) and ``delivered`` (the recorded clean topic).
+TRACED_LOGINS = f"""
+due AS (WITH {RAW_LOGINS.replace("login_messages", "traced_raw")} FROM cleaned),
+delivered AS (WITH {CLEAN_LOGINS.replace("clean_messages", "traced_clean")} FROM sent)"""
+
+# Defines ``published``: the recorded stats topic as sent, where a window's start is readable.
+TRACED_RECORDS = f"""
+published AS (
+    WITH {STATS_RECORDS.replace("stats_messages", "traced_stats")} FROM sent WHERE ws IS NOT NULL)"""
+
 ON_MAP = "coalesce(locale IN (SELECT state_code FROM map_states), false)"
 BOUNDS = "make_timestamp(ws) AS window_start, make_timestamp(we) AS window_end"

@@ -70,7 +70,7 @@ FROM raw
 def topic_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic through cleaning and return what is published, as it is on the wire."""
     run = StoredRun(spark, data_dir)
-    job = run.cleaning_job(run.backlog(RAW_TOPIC))
+    job = run.cleaning_job(run.input(RAW_TOPIC))
     job.run_once(spark)
     return codec.as_text(job.topic(job.topic_out).read(spark)).select("key_text", "value_text")
 
@@ -153,7 +153,7 @@ def stats_feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StoredRun(spark, data_dir)
     job = run.job(
         DecodeStatsFeed,
-        run.backlog(STATS_TOPIC),
+        run.input(STATS_TOPIC),
         table_location=run.output("records"),
         starting_offsets="earliest",
     )

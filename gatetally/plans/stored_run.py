@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gatetally import schemas
 from gatetally.operators.logins import logins_from_archive
 from gatetally.operators.windows import Windowing
-from gatetally.session import LOCAL_CHECKPOINT_SETTINGS, partitions_for
+from gatetally.session import LOCAL_CHECKPOINT_SETTINGS
 from gatetally.sources import files
 from gatetally.sources.datasets import read_archive, table_path
 from gatetally.sources.replay import Replay
 from gatetally.sources.scratch import scratch_folder
 from gatetally.sources.topics import FolderTopic
+from gatetally.streaming.carry_over import CarryOverJob
 from gatetally.streaming.cleaning import CleanLogins
 from gatetally.streaming.job import StreamJob
 from gatetally.streaming.window_counts import PublishWindowCounts
@@ -23,7 +24,8 @@ BATCH_INTERVAL = "10 minutes"
 # How far a device's clock may be ahead of the broker's before its login is set aside.
 ALLOWED_CLOCK_LEAD = "1 minute"
 
-_INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
+# The session's setting for the ``state_partitions`` of these jobs; by default one per core.
+STATE_PARTITIONS = "spark.gatetally.statePartitions"
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -41,7 +43,6 @@ class StoredRun:
         self.data_dir = files.qualified(spark, data_dir)
         self.folder = scratch_folder(spark)
         self._jobs = 0
-        self._streamed_bytes = 0
 
     def input(self, name: str) -> str:
         """The location of a table in the data folder."""
@@ -51,35 +52,33 @@ class StoredRun:
         """A location for something that a job writes."""
         return f"{self.folder}/{name}"
 
-    def backlog(self, name: str) -> str:
-        """A stored topic as a ``topic_in`` whose messages all come in one batch."""
-        self._streamed_bytes = files.size_in_bytes(self.spark, self.input(name))
-        return self.input(name)
-
     def by_interval(self, name: str) -> Replay:
         """A stored topic whose messages come one ``BATCH_INTERVAL`` of arrival time at a time."""
-        return Replay.by_interval(FolderTopic(self.backlog(name)).read(self.spark), BATCH_INTERVAL)
+        return Replay.by_interval(FolderTopic(self.input(name)).read(self.spark), BATCH_INTERVAL)
 
     def in_halves(self, name: str) -> Replay:
         """A stored topic whose messages come in two halves of its span of arrival time."""
-        return Replay.in_halves(FolderTopic(self.backlog(name)).read(self.spark))
+        return Replay.in_halves(FolderTopic(self.input(name)).read(self.spark))
 
     def job(self, job_type: type[Job], topic_in: str, **settings) -> Job:
-        """A streaming job with a checkpoint of its own.
-
-        Each state partition writes files in every batch, so a small input gets few of them.
-        """
+        """A streaming job with a checkpoint of its own."""
         self._jobs += 1
-        wanted = self._streamed_bytes / _INPUT_BYTES_PER_STATE_PARTITION
+        cores = str(self.spark.sparkContext.defaultParallelism)
         return job_type(
             bootstrap_server=self.output("topics"),
             topic_in=topic_in,
             checkpoint_location=self.output(f"checkpoints/{self._jobs}"),
-            state_partitions=partitions_for(self.spark, wanted),
+            state_partitions=int(self.spark.conf.get(STATE_PARTITIONS, cores)),
             spark_settings=LOCAL_CHECKPOINT_SETTINGS if self.folder.startswith("file:") else {},
             **settings,
         )
 
+    def results_of(self, job_type: type[CarryOverJob], name: str, **settings) -> DataFrame:
+        """What a job publishes for a stored topic that comes in one batch."""
+        job = self.job(job_type, self.input(name), table_location=self.output("results"), **settings)
+        job.run_once(self.spark)
+        return job.results(self.spark)
+
     def cleaning_job(self, topic_in: str, **settings) -> CleanLogins:
         """A job that cleans raw logins into the topic ``clean``."""
         usual = {"topic_out": "clean", "schema_location": schemas.RAW_LOGIN}

@@ -48,7 +48,7 @@ def configured_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StoredRun(spark, data_dir)
     jobs = {
         windowing.duration_micros // SECOND: run.window_job(
-            run.backlog(CLEAN_TOPIC),
+            run.input(CLEAN_TOPIC),
             windowing=windowing,
             topic_out=f"stats-{number}",
             measures=_ALL_MEASURES,
@@ -163,7 +163,7 @@ def window_stats_complete_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean topic into snapshots of all window counts and return the last one."""
     run = StoredRun(spark, data_dir)
     job = run.window_job(
-        run.backlog(CLEAN_TOPIC),
+        run.input(CLEAN_TOPIC),
         StoreWindowCounts,
         table_location=run.output("snapshot"),
         output_mode="complete",

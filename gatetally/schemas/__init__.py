@@ -17,6 +17,7 @@ from gatetally.sources import files
 _BUNDLED = "bundled:"
 
 RAW_LOGIN = "bundled:raw_login.json"
+RAW_LOGIN_WIDENED = "bundled:raw_login_widened.json"
 CLEAN_LOGIN = "bundled:clean_login.json"
 STATS_RECORD = "bundled:stats_record.json"
 CLIENT_DETAILS = "bundled:client_details.json"
@@ -40,3 +41,15 @@ def load_schema(location: str, fields: Sequence[str] | None = None) -> StructTyp
     if absent := [name for name in fields if name not in schema.names]:
         raise ValueError(f"schema {location} does not declare: {', '.join(absent)}")
     return StructType([schema[name] for name in fields])
+
+
+def narrowings(old: StructType, new: StructType) -> list[str]:
+    """The fields of ``old``, nested ones too, that ``new`` drops or gives another type."""
+    found = []
+    for field in old:
+        kind = new[field.name].dataType if field.name in new.names else None
+        if isinstance(kind, StructType) and isinstance(field.dataType, StructType):
+            found += [f"{field.name}.{name}" for name in narrowings(field.dataType, kind)]
+        elif kind != field.dataType:
+            found.append(field.name)
+    return found

@@ -14,6 +14,9 @@ CLEAN_TOPIC = "clean_messages"
 STATS_TOPIC = "stats_messages"
 ARCHIVE = "login_archive"
 STATES = "map_states"
+ERASURE_REQUESTS = "erasure_requests"
+# The raw, clean and stats topics, recorded side by side over one period.
+TRACED_RAW, TRACED_CLEAN, TRACED_STATS = "traced_raw", "traced_clean", "traced_stats"
 
 ARCHIVE_SCHEMA = (
     "msg_offset bigint, partition_no bigint, broker_time timestamp, user_id string, "
@@ -21,6 +24,7 @@ ARCHIVE_SCHEMA = (
     "login_epoch bigint"
 )
 STATES_SCHEMA = "state_code string, area string"
+REQUESTS_SCHEMA = "request_id bigint, user_id string, requested_at timestamp"
 
 # Postal codes of the 50 US states, in alphabetical order.
 US_STATES = """

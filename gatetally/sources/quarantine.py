@@ -30,3 +30,7 @@ class Quarantine:
     def read(self) -> DataFrame:
         """All messages set aside so far."""
         return self._table.read(f"{ENVELOPE_SCHEMA}, reason string")
+
+    def count(self, batch: Batch) -> int:
+        """How many of a batch's messages were set aside."""
+        return self._table.read_batch("reason string", batch).count()

@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +29,9 @@ class Batch:
     stream_id: str
     number: int
 
+    def __str__(self) -> str:
+        return f"{self.stream_id}_{self.number}"
+
     def follows(self, other: "Batch | None") -> bool:
         """Whether this is a later batch of the same stream."""
         return bool(other) and other.stream_id == self.stream_id and other.number < self.number
@@ -47,6 +50,12 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
+def partitions_in(rows: DataFrame, value: Column | str) -> set[str]:
+    """The names of the partitions that ``rows`` fall in when they are laid out by ``value``."""
+    value = F.col(value) if isinstance(value, str) else value
+    return {row[0] for row in rows.select(value.cast("string")).distinct().collect()}
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -77,7 +86,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless they are a ``batch`` that the table holds already."""
-        origin = f"{batch.stream_id}_{batch.number}" if batch else files.unique_name()
+        origin = batch or files.unique_name()
         may_be_repeated = batch and not batch.follows(self._last_batch)
         if may_be_repeated and files.matching_names(self.spark, f"{self.path}/write=*_{origin}"):
             _pass_over(rows)
@@ -90,9 +99,21 @@ class AppendTable:
         files.publish(self.spark, draft.path, f"{self.path}/write={number:010d}_{origin}")
         self._writes, self._last_batch = number + 1, batch
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """All rows; none if nothing has been written yet."""
-        return read_folder(self.spark, self.path, schema).drop("write")
+    def read(self, schema: StructType | str, first_write: int = 0) -> DataFrame:
+        """All rows, or those from one write on; none if nothing has been written yet."""
+        if not first_write:
+            return read_folder(self.spark, self.path, schema).drop("write")
+        return self._read_writes(schema, "*", first_write)
+
+    def read_batch(self, schema: StructType | str, batch: Batch) -> DataFrame:
+        """The rows that one micro-batch added."""
+        return self._read_writes(schema, f"*_{batch}")
+
+    def _read_writes(self, schema: StructType | str, pattern: str, first: int = 0) -> DataFrame:
+        names = files.matching_names(self.spark, f"{self.path}/write={pattern}")
+        if paths := [f"{self.path}/{name}" for name in names if name >= f"write={first:010d}"]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        return small_table(self.spark, [], schema)
 
 
 @dataclass
@@ -167,13 +188,15 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._write(rows, batch, notes, outdated=lambda partition: True)
 
-    def replace_partitions(self, rows: DataFrame, outdated: Callable[[str], bool]) -> None:
-        """Put ``rows`` in the place of the partitions for which ``outdated`` holds."""
-        self._write(rows, None, {}, outdated)
+    def replace_partitions(
+        self, rows: DataFrame, outdated: Callable[[str], bool], batch: Batch | None = None, **notes
+    ) -> None:
+        """Add ``rows``, and drop the stored partitions for which ``outdated`` holds."""
+        self._write(rows, batch, notes, outdated)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, **notes) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, batch, {}, outdated=lambda partition: False)
+        self._write(rows, batch, notes, outdated=lambda partition: False)
 
     def upsert(
         self,
@@ -189,11 +212,14 @@ class VersionedTable:
             self.replace(changes, batch)
             return
         with cached(changes):
-            partitions = changes.select(F.col(self.partition_by).cast("string")).distinct()
-            if touched := {row[0] for row in partitions.collect()}:
+            if touched := partitions_in(changes, self.partition_by):
                 merged = merge(self.read(touched), changes)
                 self._write(merged, batch, {}, outdated=lambda partition: partition in touched)
 
+    def partitions(self) -> set[str]:
+        """The partitions that have rows."""
+        return {_partition_of(folder) for folder in self._current().folders}
+
     def last_written_partitions(self) -> set[str]:
         """The partitions that the most recent write produced."""
         version = self._current()
@@ -206,6 +232,14 @@ class VersionedTable:
         names = files.matching_names(self.spark, f"{self._data}/write=*")
         return [f"{self._data}/{name}" for name in names if name not in used]
 
+    def discard_own_leftovers(self) -> None:
+        """Remove at once the superseded folders that this object wrote, whoever may read them."""
+        self._remove_own_writes_but(self._current().folders)
+
+    def _remove_own_writes_but(self, folders: list[str]) -> None:
+        for name in self._own_writes.keys() - {folder.split("/")[0] for folder in folders}:
+            self._own_writes.pop(name).remove()
+
     def _current(self) -> _Version:
         name = files.last_matching_name(self.spark, f"{self.path}/versions/*.json")
         if name is None:
@@ -234,9 +268,7 @@ class VersionedTable:
             notes=notes,
         )
         self._commit(new)
-        still_read = {folder.split("/")[0] for folder in old.folders + new.folders}
-        for name in self._own_writes.keys() - still_read:
-            self._own_writes.pop(name).remove()
+        self._remove_own_writes_but(old.folders + new.folders)
 
     def _write_folders(self, rows: DataFrame, number: int) -> list[str]:
         target = files.fresh_folder(self.spark, f"{self._data}/write={number:010d}_")
@@ -250,10 +282,12 @@ class VersionedTable:
         return [f"{name}/{partition}" for partition in partitions]
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str, order: Sequence[str] = ()) -> None:
-    """Write a new folder with a subfolder per value of ``column``, in few large files.
+def write_partitioned(
+    rows: DataFrame, path: str, column: str, order: Sequence[str] = (), append: bool = False
+) -> None:
+    """Write a new folder, or ``append`` to one, with a subfolder per value of ``column``.
 
-    Rebalancing gathers each value's rows, and splits a value too large for one task.
+    Rebalancing gathers each value's rows in few large files, and splits a value too large for one.
     """
     arranged = rows.hint("rebalance", F.col(column)).sortWithinPartitions(column, *order)
-    arranged.write.partitionBy(column).parquet(path)
+    arranged.write.partitionBy(column).parquet(path, mode="append" if append else None)

@@ -4,16 +4,17 @@ Both kinds give the same envelope columns, so no job knows which one it reads.
 """
 
 import json
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha1
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import SourceProgress
 
-from gatetally.functions.times import instant
 from gatetally.sources import files
 from gatetally.sources.scratch import scratch_scope
 from gatetally.sources.tables import AppendTable, Batch, small_table
@@ -31,6 +32,9 @@ KAFKA_FORMAT = "kafka"
 # ``monotonically_increasing_id`` numbers a task's rows in its lower 33 bits.
 _ROW_BITS = 33
 
+# The start of a URI, which Spark does not always spell alike.
+_SCHEME = "^[^/]*/+"
+
 Publisher = Callable[[DataFrame, Batch | None], None]
 
 
@@ -58,20 +62,14 @@ class Subscription:
 
     ``starting_offsets`` is ``earliest`` or ``latest`` and matters only for a new checkpoint.
     Without it a broker is joined at its end and a folder at its start. ``max_per_batch`` counts
-    messages on a broker and files in a folder.
+    messages on a broker and files in a folder. ``source_no`` tells apart the topics of a consumer
+    that follows several, in the order in which its plan has them.
     """
 
     checkpoint_location: str
     starting_offsets: str | None = None
     max_per_batch: int | None = None
-
-
-@dataclass(frozen=True)
-class ReadPoint:
-    """How far a consumer had come after a batch: Spark's report, and the newest arrival read."""
-
-    progress: SourceProgress
-    newest_arrival: int | None
+    source_no: int = 0
 
 
 class Topic(ABC):
@@ -90,8 +88,10 @@ class Topic(ABC):
         """A function that appends a bounded set of messages, which may be a micro-batch."""
 
     @abstractmethod
-    def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int | None]:
-        """How many messages lie beyond each of ``points``; None where that cannot be told."""
+    def backlogs(
+        self, spark: SparkSession, subscription: Subscription, reports: Sequence[SourceProgress]
+    ) -> list[int]:
+        """How many messages a consumer had not read by each of its ``reports``, oldest first."""
 
     def publish(self, messages: DataFrame) -> None:
         """Append a bounded set of messages."""
@@ -133,11 +133,13 @@ class KafkaTopic(Topic):
         writer = self._as_records(messages).writeStream.format(KAFKA_FORMAT)
         return writer.options(**self._options(topic=self.name))
 
-    def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int | None]:
+    def backlogs(
+        self, spark: SparkSession, subscription: Subscription, reports: Sequence[SourceProgress]
+    ) -> list[int]:
         def offsets(report: str) -> int:
             return sum(json.loads(report)[self.name].values())
 
-        return [offsets(p.progress.latestOffset) - offsets(p.progress.endOffset) for p in points]
+        return [offsets(report.latestOffset) - offsets(report.endOffset) for report in reports]
 
     def _options(self, **own) -> dict[str, str]:
         given = {name: str(value) for name, value in own.items() if value is not None}
@@ -161,7 +163,11 @@ class KafkaTopic(Topic):
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
-    """A topic kept as Parquet files of envelopes. A micro-batch is appended exactly once."""
+    """A topic kept as Parquet files of envelopes. A micro-batch is appended exactly once.
+
+    Restored messages bring their own offsets and times, in any order. What a consumer has read is
+    therefore a set of files, as it is for Spark's file source.
+    """
 
     path: str
 
@@ -172,12 +178,7 @@ class FolderTopic(Topic):
         reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True)
         if subscription.max_per_batch:
             reader = reader.option("maxFilesPerTrigger", subscription.max_per_batch)
-        messages = reader.parquet(self.path)
-        if end := self._end_at_joining(spark, subscription):
-            # The plain comparison reaches the scan, which skips old files by their statistics.
-            recent = messages.where(F.col("broker_time") >= instant(end[0]))
-            return recent.where(_place_in_arrival_order() > F.lit(end))
-        return messages
+        return _outside(reader.parquet(self.path), self._files_at_joining(spark, subscription))
 
     def publisher(self, spark: SparkSession) -> Publisher:
         """Each writing task is a partition, and offsets rise with holes between writes."""
@@ -203,12 +204,16 @@ class FolderTopic(Topic):
         """How often messages have been appended."""
         return AppendTable(spark, self.path).writes()
 
-    def backlogs(self, spark: SparkSession, points: Sequence[ReadPoint]) -> list[int | None]:
-        arrivals = sorted({point.newest_arrival for point in points} - {None})
-        beyond = [F.col("broker_time") > instant(arrival) for arrival in arrivals]
-        counts = beyond and self.read(spark).where(beyond[0]).agg(*map(F.count_if, beyond)).first()
-        by_arrival = dict(zip(arrivals, counts))
-        return [by_arrival.get(point.newest_arrival) for point in points]
+    def backlogs(
+        self, spark: SparkSession, subscription: Subscription, reports: Sequence[SourceProgress]
+    ) -> list[int]:
+        # An offset holds the number of the last entry in the source's log, once there is one.
+        ends = [int([-1, *re.findall(r"\d+", report.endOffset or "")][-1]) for report in reports]
+        taken_at = _files_taken(spark, subscription, ends[-1])
+        passed = [file for file, entry_no in taken_at.items() if entry_no <= ends[0]]
+        waiting = _outside(self.read(spark), passed + self._files_at_joining(spark, subscription))
+        sizes = waiting.groupBy(_file_id()).count().collect()
+        return [sum(n for file, n in sizes if taken_at.get(file, end + 1) > end) for end in ends]
 
     @staticmethod
     def write_no(msg_offset: Column) -> Column:
@@ -218,22 +223,44 @@ class FolderTopic(Topic):
     def _envelopes(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("topic", F.lit(self.path.rpartition("/")[2])).select(*ENVELOPE)
 
-    def _end_at_joining(self, spark: SparkSession, subscription: Subscription) -> list[int] | None:
-        """Where a consumer that joined at the end began. Noted once, so restarts skip no more."""
+    def _files_at_joining(self, spark: SparkSession, subscription: Subscription) -> list[str]:
+        """What a consumer that joined at the end passes over. Noted once, for all its restarts."""
         checkpoint = subscription.checkpoint_location
-        note = f"{checkpoint}/joined_after.json"
+        note = f"{checkpoint}/joined_after_{subscription.source_no}.json"
         if files.exists(spark, note):
             return json.loads(files.read_text(spark, note))
         has_run = files.exists(spark, f"{checkpoint}/offsets")
         if has_run or subscription.starting_offsets != "latest":
-            return None
-        end = self.read(spark).agg(F.max(_place_in_arrival_order())).first()[0]
-        files.create_text(spark, note, json.dumps(end))
-        return end
+            return []
+        present = [row[0] for row in self.read(spark).select(_file_id()).distinct().collect()]
+        files.create_text(spark, note, json.dumps(present))
+        return present
+
 
+def _file_id() -> Column:
+    return F.sha1(F.regexp_replace("_metadata.file_path", _SCHEME, ""))
 
-def _place_in_arrival_order() -> Column:
-    return F.array(F.unix_micros("broker_time"), *POSITION)
+
+def _outside(messages: DataFrame, file_ids: Iterable[str]) -> DataFrame:
+    """The messages of all other files. Spark applies this filter before it opens any."""
+    listed = ", ".join(f"'{file_id}'" for file_id in file_ids)
+    if not listed:
+        return messages
+    return messages.withColumn("file", _file_id()).where(f"file not in ({listed})").drop("file")
+
+
+def _files_taken(spark: SparkSession, subscription: Subscription, last_entry: int) -> dict[str, int]:
+    """Each file that a consumer has read, with the number of its entry in the source's log."""
+    log = f"{subscription.checkpoint_location}/sources/{subscription.source_no}"
+    taken_at = {}
+    for entry_no in range(last_entry, -1, -1):
+        holds_all = files.exists(spark, compacted := f"{log}/{entry_no}.compact")
+        lines = files.read_text(spark, compacted if holds_all else f"{log}/{entry_no}").split("\n")
+        for file in map(json.loads, lines[1:]):
+            taken_at[sha1(re.sub(_SCHEME, "", file["path"]).encode()).hexdigest()] = file["batchId"]
+        if holds_all:
+            break
+    return taken_at
 
 
 def open_topic(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gatetally.functions.times import utc_date
 from gatetally.models import anomaly
 from gatetally.operators.graph import user_device_links
-from gatetally.operators.joins import HotKeys, lookup_join, needed_by
+from gatetally.operators.joins import HotKeys, ResidentTable, lookup_join, needed_by
 from gatetally.operators.logins import archive_at, logins_from_archive, logins_from_clean, with_user
 from gatetally.operators.windows import (
     DEVICES,
@@ -69,8 +69,9 @@ class NewDeviceAlerts(StreamJob):
     """Store one alert for each device that a user with a history is first seen on.
 
     The history is taken from the archive on the first start and kept at ``history_location``.
-    Alerts are laid out by the date on which they were raised. A late login can move an alert's
-    ``first_login`` back, but never raises it again.
+    It is read once per start, and the pairs seen since live in the checkpoint, so a batch reads
+    neither the history's files nor older alerts. Alerts are laid out by the date on which they
+    were raised. A late login can move an alert's ``first_login`` back, but never raises it again.
     """
 
     archive_location: str
@@ -90,38 +91,43 @@ class NewDeviceAlerts(StreamJob):
             "raised_on date"
         )
 
-        def raise_alerts(logins: DataFrame, batch: Batch) -> None:
-            with cached(_first_sightings(logins)) as seen:
-                unfamiliar = seen.join(needed_by(known_pairs, seen, _PAIR), _PAIR, "left_anti")
-                hot = HotKeys.of(seen, "user_id")
-                found = lookup_join(unfamiliar, known_users, ["user_id"], hot=hot)
-                raised = needed_by(alerts.read(), seen, _PAIR)
-                alerts.upsert(_new_or_earlier(found, raised), _replace_pairs, batch)
+        def raise_alerts(seen: DataFrame, batch: Batch) -> None:
+            with cached(seen):
+                pairs = needed_by(known_pairs.rows(), seen, _PAIR)
+                users = needed_by(known_users.rows(), seen, ["user_id"])
+                unfamiliar = seen.join(pairs, _PAIR, "left_anti")
+                found = lookup_join(unfamiliar, users, ["user_id"], hot=HotKeys.of(seen, "user_id"))
+                found = found.select(*_PAIR, "first_login", "known_devices", "raised_on")
+                alerts.upsert(found, _replace_pairs, batch)
 
-        return for_each_batch(logins_from_clean(messages, _PAIR).dropna(subset=_PAIR), raise_alerts)
+        logins = logins_from_clean(messages, _PAIR).dropna(subset=_PAIR)
+        return for_each_batch(_first_or_earlier(logins), raise_alerts).outputMode("update")
 
-    def _history(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    def _history(self, spark: SparkSession) -> tuple[ResidentTable, ResidentTable]:
         pairs = VersionedTable(spark, f"{self.history_location}/pairs")
         users = VersionedTable(spark, f"{self.history_location}/users")
         if not users.exists():
             pairs.replace(user_device_links(archive_at(spark, self.archive_location)))
             users.replace(pairs.read().groupBy("user_id").agg(F.count("*").alias("known_devices")))
-        return pairs.read(), users.read()
+        return self.resident(pairs.read(), _PAIR), self.resident(users.read(), ["user_id"])
 
 
-def _first_sightings(logins: DataFrame) -> DataFrame:
-    return logins.groupBy(*_PAIR).agg(
-        F.min("login_time").alias("first_login"), utc_date(F.min("broker_time")).alias("raised_on")
-    )
-
-
-def _new_or_earlier(found: DataFrame, raised: DataFrame) -> DataFrame:
-    before = raised.select(*_PAIR, F.struct("first_login", "raised_on").alias("before"))
+def _first_or_earlier(logins: DataFrame) -> DataFrame:
+    """In update mode: the pairs that a batch sees for the first time, or with an earlier login."""
     return (
-        found.join(before, _PAIR, "left")
-        .where(F.col("before").isNull() | (F.col("first_login") < F.col("before.first_login")))
-        .withColumn("raised_on", F.coalesce("before.raised_on", "raised_on"))
-        .select(*raised.columns)
+        logins.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_PAIR)
+        .agg(
+            F.min(F.struct("login_time", "batch_time")).alias("earliest"),
+            F.min(F.struct("batch_time", "broker_time")).alias("first_seen"),
+            F.max("batch_time").alias("this_batch"),
+        )
+        .where("earliest.batch_time = this_batch")
+        .select(
+            *_PAIR,
+            F.col("earliest.login_time").alias("first_login"),
+            utc_date(F.col("first_seen.broker_time")).alias("raised_on"),
+        )
     )
 
 
@@ -134,7 +140,7 @@ class ScoreLogins(StreamJob):
     """Score every live login by how unusual its hour, locale and device are for its account.
 
     The habits are learned from the archive on the first start and kept at ``model_location``;
-    point that to a new folder to learn them afresh.
+    point that to a new folder to learn them afresh. They are read once per start, not per batch.
 
     Attributes:
         alert_bits: The score from which a login is marked ``unusual``.
@@ -147,10 +153,13 @@ class ScoreLogins(StreamJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         spark = messages.sparkSession
-        habits = self._habits(spark)
+        stored = self._habits(spark)
+        values = self.resident(stored.values, anomaly.VALUE_KEY)
+        accounts = self.resident(stored.accounts, ["user_id"])
         output = AppendTable(spark, self.table_location)
 
         def score(logins: DataFrame, batch: Batch) -> None:
+            habits = anomaly.Habits(values.rows(), accounts.rows())
             with cached(logins):
                 output.append(anomaly.score_logins(logins, habits, self.alert_bits), batch)
 

@@ -1,66 +1,101 @@
-"""Jobs that need each account's logins in time order: sessions and state hops.
+"""Jobs that look at each login together with earlier ones: sessions, state hops and repeats.
 
 Keyed streaming state gives all rows of a key to one task, and a shared account can be a third of
-the traffic. These jobs keep what is unfinished in a table beside the checkpoint instead, and
-advance it with the batch operators that split such an account.
+the traffic. Its watermark also drops late rows without a trace. These jobs keep what is unfinished
+in a table beside the checkpoint instead, advance it with the batch operators that split such an
+account, and quarantine whatever they cannot use.
 """
 
 from abc import abstractmethod
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gatetally.functions.times import EARLIEST_SECOND, SECOND, duration_micros, floor_div, instant
+from gatetally.functions.times import (
+    EARLIEST_SECOND,
+    SECOND,
+    duration_micros,
+    floor_div,
+    instant,
+    micros_between,
+    period_no,
+)
 from gatetally.operators import sessions, travel
-from gatetally.operators.joins import HotKeys
-from gatetally.operators.logins import LOGIN_ORDER, in_states, logins_from_clean, with_user
+from gatetally.operators.joins import HotKeys, join_null_safe, lookup_join
+from gatetally.operators.logins import (
+    LOGIN_ORDER,
+    TEXT_FIELDS,
+    in_states,
+    is_future_dated,
+    logins_from_clean,
+    with_user,
+)
 from gatetally.settings import require_positive
 from gatetally.sources.datasets import states_at
+from gatetally.sources.quarantine import Quarantine, rejected_for
 from gatetally.sources.scratch import cached
-from gatetally.sources.tables import AppendTable, Batch, VersionedTable
-from gatetally.sources.topics import POSITION, for_each_batch
+from gatetally.sources.tables import AppendTable, Batch, VersionedTable, partitions_in
+from gatetally.sources.topics import ENVELOPE, for_each_batch
 from gatetally.streaming.job import StreamJob
 
-_BEFORE_ALL_LOGINS = EARLIEST_SECOND * SECOND - 1
+BEFORE_ALL_LOGINS = EARLIEST_SECOND * SECOND - 1
+
+_SLICES_PER_HORIZON = 8
 
 
 @dataclass(frozen=True)
 class Step:
-    """One batch's input: its logins, what was carried to it, and how it moves the watermark."""
+    """One batch's input: its logins, the state carried to it, and how it moves the watermark."""
 
     logins: DataFrame
-    carried: DataFrame | None
+    state: VersionedTable
     old_watermark: int
-    watermark: int
+    notes: dict
+
+    @property
+    def watermark(self) -> int:
+        """The watermark after this step."""
+        return self.notes["watermark"]
 
     def with_carried(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with those carried over."""
-        return rows if self.carried is None else rows.unionByName(self.carried)
+        return rows.unionByName(self.state.read()) if self.state.exists() else rows
 
 
 @dataclass(frozen=True, kw_only=True)
 class CarryOverJob(StreamJob):
-    """Appends results to ``table_location`` once the watermark has made them final.
+    """Appends results to ``table_location`` once a watermark has made them final.
 
-    The watermark trails the newest login by ``watermark_duration``. Logins that arrive at or
-    behind it are late and ignored.
+    Attributes:
+        quarantine_location: Where the messages go, with their bytes and a reason, whose logins the
+            job cannot use; by default ``table_location`` with ``-quarantine`` appended.
     """
 
     table_location: str
-    watermark_duration: str = "1 minute"
+    quarantine_location: str | None = None
 
     RESULT_SCHEMA: ClassVar[str]
+    STATE_PARTITION: ClassVar[str | None] = None
 
-    def __post_init__(self):
-        super().__post_init__()
-        duration_micros(self.watermark_duration)
+    @abstractmethod
+    def logins(self, *messages: DataFrame) -> DataFrame:
+        """The stream of logins that the job looks at, with their envelopes."""
 
     @abstractmethod
-    def logins(self, messages: DataFrame) -> DataFrame:
-        """The stream of logins that the job looks at."""
+    def objection(self, watermark: int) -> Column:
+        """Why a login cannot be used at ``watermark``; null if it can."""
+
+    @abstractmethod
+    def advanced(self, notes: dict, logins: DataFrame) -> dict:
+        """The state's notes, among them the ``watermark``, after a batch's usable logins."""
+
+    def reconsidered(self, step: Step, rejected: DataFrame) -> DataFrame:
+        """``rejected`` logins, with that column made null for any that can be used after all."""
+        return rejected
 
     @abstractmethod
     def combine(self, step: Step) -> DataFrame:
@@ -72,42 +107,104 @@ class CarryOverJob(StreamJob):
 
     @abstractmethod
     def unfinished(self, combined: DataFrame, step: Step) -> DataFrame:
-        """What later steps still need. Everything else is released."""
+        """What later steps still need."""
+
+    def is_released(self, partition: str, step: Step) -> bool:
+        """Whether a stored part of the state goes. By default ``unfinished`` replaces them all."""
+        return True
+
+    def publisher(self, spark: SparkSession) -> Callable[[DataFrame, Batch], None]:
+        """A function that stores a batch's results."""
+        return AppendTable(spark, self.table_location).append
 
     def results(self, spark: SparkSession) -> DataFrame:
         """The results so far."""
         return AppendTable(spark, self.table_location).read(self.RESULT_SCHEMA)
 
+    def quarantine(self, spark: SparkSession) -> Quarantine:
+        """The messages that the job could not use."""
+        beside_the_table = f"{self.table_location.rstrip('/')}-quarantine"
+        return Quarantine(spark, self.quarantine_location or beside_the_table)
+
+    def set_aside(self, spark: SparkSession, batch: Batch) -> int:
+        return self.quarantine(spark).count(batch)
+
     def stored_state(self, spark: SparkSession) -> VersionedTable:
         """The rows carried to the next batch."""
-        return VersionedTable(spark, f"{self.checkpoint_location}/carried")
+        return VersionedTable(spark, f"{self.checkpoint_location}/carried", self.STATE_PARTITION)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        state = self.stored_state(messages.sparkSession)
-        output = AppendTable(messages.sparkSession, self.table_location)
+    def writer(self, *messages: DataFrame) -> DataStreamWriter:
+        spark = messages[0].sparkSession
+        state, quarantine = self.stored_state(spark), self.quarantine(spark)
+        publish, usable = self.publisher(spark), F.col("rejected").isNull()
 
         def advance(arrived: DataFrame, batch: Batch) -> None:
             if state.has_taken(batch):
                 return
-            old = state.notes().get("watermark", _BEFORE_ALL_LOGINS)
-            with cached(arrived.where(F.col("login_time") > instant(old))) as logins:
-                newest = logins.agg(F.max(F.unix_micros("login_time"))).first()[0]
-                if newest is None:
-                    return
-                watermark = max(old, newest - duration_micros(self.watermark_duration))
-                step = Step(logins, state.read() if state.exists() else None, old, watermark)
+            notes = {"watermark": BEFORE_ALL_LOGINS} | state.notes()
+            old = notes["watermark"]
+            judged = arrived.withColumn("rejected", rejected_for(self.objection(old)))
+            with cached(judged.drop("topic", "msg_key", "msg_value")) as rows:
+                logins, rejected = rows.where(usable), rows.where(~usable)
+                step = Step(logins, state, old, self.advanced(notes, logins))
+                if not rejected.isEmpty():
+                    rejected = self.reconsidered(step, rejected)
+                    quarantine.add(rejected.select("rejected.*"), batch)
+                    step = replace(step, logins=logins.unionByName(rejected.where(usable)))
                 # The state goes last: until it is stored, a repeated batch finds the same input.
                 with cached(self.combine(step)) as combined:
-                    output.append(self.finished(combined, step), batch)
-                    state.replace(self.unfinished(combined, step), batch, watermark=watermark)
+                    publish(self.finished(combined, step), batch)
+                    state.replace_partitions(
+                        self.unfinished(combined, step),
+                        lambda partition: self.is_released(partition, step),
+                        batch,
+                        **step.notes,
+                    )
+
+        return for_each_batch(self.logins(*messages), advance)
+
+
+@dataclass(frozen=True, kw_only=True)
+class LoginTimeJob(CarryOverJob):
+    """A job whose watermark trails the newest login. Logins at or behind it are ``late``.
+
+    Attributes:
+        max_clock_lead: A login dated more than this after its arrival is quarantined as ``future``.
+            It would otherwise move the watermark there and make all later logins late.
+    """
+
+    max_clock_lead: str | None = "1 minute"
+
+    def __post_init__(self):
+        super().__post_init__()
+        self.delay_micros()
+        if self.max_clock_lead:
+            duration_micros(self.max_clock_lead)
+
+    @abstractmethod
+    def delay_micros(self) -> int:
+        """How far the watermark trails the newest login."""
 
-        return for_each_batch(self.logins(messages), advance)
+    def objection(self, watermark: int) -> Column:
+        time = F.col("login_time")
+        late = F.when(time <= instant(watermark), "late")
+        if self.max_clock_lead is None:
+            return late
+        return late.when(is_future_dated(time, self.max_clock_lead), "future")
+
+    def advanced(self, notes: dict, logins: DataFrame) -> dict:
+        trailing = F.max(F.unix_micros("login_time")) - self.delay_micros()
+        return {"watermark": logins.agg(F.greatest(trailing, F.lit(notes["watermark"]))).first()[0]}
 
 
 @dataclass(frozen=True, kw_only=True)
-class UserSessions(CarryOverJob):
-    """Publish each user's finished sessions; a pause of more than ``session_gap`` ends one."""
+class UserSessions(LoginTimeJob):
+    """Publish each user's finished sessions; a pause of more than ``session_gap`` ends one.
+
+    A late login still joins a session that is open. A published session is never amended.
+    """
 
+    watermark_duration: str = "1 minute"
     session_gap: str = "5 minutes"
 
     RESULT_SCHEMA: ClassVar[str] = (
@@ -118,8 +215,23 @@ class UserSessions(CarryOverJob):
         super().__post_init__()
         require_positive("session_gap", duration_micros(self.session_gap))
 
+    def delay_micros(self) -> int:
+        return duration_micros(self.watermark_duration)
+
     def logins(self, messages: DataFrame) -> DataFrame:
-        return with_user(logins_from_clean(messages, ["user_id", "device_id"], keep=()))
+        return with_user(logins_from_clean(messages, ["user_id", "device_id"], keep=ENVELOPE))
+
+    def reconsidered(self, step: Step, rejected: DataFrame) -> DataFrame:
+        # An open session ends within a gap of the watermark, so only its start can be too far off.
+        open_spells = step.with_carried(sessions.as_spells(step.logins))
+        starts = open_spells.groupBy("user_id").agg(F.min("first_login").alias("open_since"))
+        ahead = micros_between(F.col("login_time"), F.col("open_since"))
+        joins = (F.col("rejected.reason") == "late") & (ahead <= duration_micros(self.session_gap))
+        return (
+            lookup_join(rejected, starts, ["user_id"], "left")
+            .withColumn("rejected", F.when(joins, None).otherwise(F.col("rejected")))
+            .drop("open_since")
+        )
 
     def combine(self, step: Step) -> DataFrame:
         spells = step.with_carried(sessions.as_spells(step.logins))
@@ -136,13 +248,14 @@ class UserSessions(CarryOverJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class StateHopAlerts(CarryOverJob):
+class StateHopAlerts(LoginTimeJob):
     """Alert when an account logs in from another state at most ``max_gap`` after its last login.
 
     Attributes:
         states_location: A table of the states that count; by default the 50 US states.
     """
 
+    watermark_duration: str = "1 minute"
     max_gap: str = "5 minutes"
     states_location: str | None = None
 
@@ -155,12 +268,15 @@ class StateHopAlerts(CarryOverJob):
         super().__post_init__()
         duration_micros(self.max_gap)
 
+    def delay_micros(self) -> int:
+        return duration_micros(self.watermark_duration)
+
     def logins(self, messages: DataFrame) -> DataFrame:
-        logins = with_user(logins_from_clean(messages, ["user_id", "locale"], keep=POSITION))
+        logins = with_user(logins_from_clean(messages, ["user_id", "locale"], keep=ENVELOPE))
         return in_states(logins, states_at(messages.sparkSession, self.states_location))
 
     def combine(self, step: Step) -> DataFrame:
-        return step.with_carried(step.logins)
+        return step.with_carried(step.logins.select(*LOGIN_ORDER, "user_id", "locale"))
 
     def finished(self, combined: DataFrame, step: Step) -> DataFrame:
         settled = combined.where(F.col("login_time") <= instant(step.watermark))
@@ -181,3 +297,47 @@ class StateHopAlerts(CarryOverJob):
             .agg(F.max(F.struct(*LOGIN_ORDER, "locale")).alias("last"))
         )
         return combined.where(waiting).unionByName(predecessors.select("user_id", "last.*"))
+
+
+@dataclass(frozen=True, kw_only=True)
+class DeduplicateLogins(LoginTimeJob):
+    """Append each distinct login of the clean topic once, as soon as it is first seen.
+
+    Logins that are ``horizon`` or more older than the newest are forgotten. Whether such a login
+    is a repeat can no longer be told, so it is quarantined. The state is laid out in slices of
+    login time: a batch adds its new logins, reads the slices it touches, and drops expired ones.
+    """
+
+    horizon: str = "1 hour"
+
+    RESULT_SCHEMA: ClassVar[str] = " string, ".join([*TEXT_FIELDS, "login_time timestamp"])
+    STATE_PARTITION: ClassVar[str] = "slice"
+
+    def delay_micros(self) -> int:
+        return duration_micros(self.horizon)
+
+    def logins(self, messages: DataFrame) -> DataFrame:
+        return logins_from_clean(messages, keep=ENVELOPE)
+
+    def combine(self, step: Step) -> DataFrame:
+        distinct = step.logins.select(*TEXT_FIELDS, "login_time").distinct()
+        if not step.state.exists():
+            return distinct
+        known = step.state.read(partitions_in(step.logins, self._slice())).drop("slice")
+        return join_null_safe(distinct, known, distinct.columns, "left_anti")
+
+    def finished(self, combined: DataFrame, step: Step) -> DataFrame:
+        return combined
+
+    def unfinished(self, combined: DataFrame, step: Step) -> DataFrame:
+        remembered = combined.where(F.col("login_time") > instant(step.watermark))
+        return remembered.withColumn("slice", self._slice())
+
+    def is_released(self, partition: str, step: Step) -> bool:
+        return int(partition) < (step.watermark + 1) // self._slice_micros()
+
+    def _slice_micros(self) -> int:
+        return max(self.delay_micros() // _SLICES_PER_HORIZON, SECOND)
+
+    def _slice(self) -> Column:
+        return period_no(F.col("login_time"), self._slice_micros())

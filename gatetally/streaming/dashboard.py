@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatetally.operators import visits
-from gatetally.operators.logins import with_on_map
+from gatetally.operators.logins import on_map_marker
 from gatetally.operators.stats_feed import (
     current_records,
     has_window,
@@ -45,6 +45,7 @@ class DashboardTotals(StreamJob):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         spark = messages.sparkSession
         states = states_at(spark, self.states_location)
+        with_on_map = on_map_marker(states)
         views = {
             "headline": visits.headline,
             "map": lambda counters: visits.state_map(counters, states),
@@ -53,7 +54,7 @@ class DashboardTotals(StreamJob):
         tables = {name: self.table(spark, name) for name in ("counters", *views)}
 
         def store(counters: DataFrame, batch: Batch) -> None:
-            tables["counters"].replace(with_on_map(counters, states), batch)
+            tables["counters"].replace(with_on_map(counters), batch)
             stored = tables["counters"].read()
             for name, view in views.items():
                 tables[name].replace(view(stored), batch)

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property
+from queue import SimpleQueue
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from gatetally.functions.times import MILLISECOND, SECOND, duration_micros
 from gatetally.settings import require_positive
 from gatetally.sources import files
-from gatetally.sources.tables import AppendTable, small_table
-from gatetally.sources.topics import ReadPoint
-from gatetally.streaming.job import ARRIVAL_METRIC, StreamJob, stopping
+from gatetally.sources.tables import AppendTable, Batch, small_table
+from gatetally.streaming.job import QueryWatcher, StreamJob, stopping
 
 _log = logging.getLogger(__name__)
 
@@ -31,9 +32,11 @@ LOG_SCHEMA = (
 class HealthLog:
     """A table with a row per batch of every job, and one per failure.
 
-    ``backlog`` is the number of messages that lay beyond a batch when it was logged. ``alert`` is
-    ``failed``, ``behind`` (the newest batch leaves more than ``max_backlog``) or ``slow`` (a batch
-    took longer than ``max_batch_duration``). Alerts also go to this module's logger.
+    ``backlog`` is the number of messages that lay beyond a batch: on a broker when it began, in a
+    folder when it was logged. ``late_rows`` are those that a watermark dropped or that the job
+    quarantined for their time. ``alert`` is ``failed``, ``behind`` (a batch left more than
+    ``max_backlog``) or ``slow`` (it took longer than ``max_batch_duration``). Alerts also go to
+    this module's logger.
     """
 
     table_location: str
@@ -60,30 +63,39 @@ class _Monitor:
     job: StreamJob
     query: StreamingQuery
     last_batch_logged: int = -1
-    newest_arrival: int | None = None
     failure_logged: bool = False
+    heard: SimpleQueue[StreamingQueryProgress] = field(default_factory=SimpleQueue)
+
+    def __post_init__(self):
+        QueryWatcher(self.spark, self.query, on_progress=self.heard.put)
+        for report in self.query.recentProgress:
+            self.heard.put(report)
 
     def news(self) -> list[dict]:
         entries = [*self._batch_entries(), *self._failure_entries()]
         return [{"job": self.name, "run_id": self.query.runId, **entry} for entry in entries]
 
-    def _batch_entries(self) -> list[dict]:
-        reports = [
-            report
-            for report in self.query.recentProgress
+    def _new_reports(self) -> list[StreamingQueryProgress]:
+        """A query remembers only its last reports, and a listener hears of each a little later."""
+        heard = [self.heard.get() for _ in range(self.heard.qsize())]
+        by_batch = {
+            report.batchId: report
+            for report in (*heard, *self.query.recentProgress)
             if report.batchId > self.last_batch_logged and "addBatch" in report.durationMs
-        ]
-        if not reports:
+        }
+        return [by_batch[number] for number in sorted(by_batch)]
+
+    def _batch_entries(self) -> list[dict]:
+        if not (reports := self._new_reports()):
             return []
         self.last_batch_logged = reports[-1].batchId
-        points = [self._read_point(report) for report in reports]
-        backlogs = self.job.topic(self.job.topic_in).backlogs(self.spark, points)
-        entries = [self._entry(report, backlog) for report, backlog in zip(reports, backlogs)]
-
+        by_topic = [
+            topic.backlogs(self.spark, how, [report.sources[how.source_no] for report in reports])
+            for topic, how in self.job.inputs()
+        ]
+        entries = [self._entry(report, sum(left)) for report, *left in zip(reports, *by_topic)]
         # What is measured only now describes the newest batch alone.
         entries[-1] |= self._size_of_stored_state()
-        if (backlogs[-1] or 0) > self.health.max_backlog:
-            entries[-1] |= {"alert": "behind", "detail": f"{backlogs[-1]} messages are waiting"}
         return entries
 
     def _failure_entries(self) -> list[dict]:
@@ -93,13 +105,9 @@ class _Monitor:
         detail = str(failure).partition("\n")[0]
         return [{"started_at": datetime.now(UTC), "alert": "failed", "detail": detail}]
 
-    def _read_point(self, report: StreamingQueryProgress) -> ReadPoint:
-        observed = report.observedMetrics.get(ARRIVAL_METRIC)
-        if observed and (newest := observed["newest"]) is not None:
-            self.newest_arrival = max(newest, self.newest_arrival or newest)
-        return ReadPoint(report.sources[0], self.newest_arrival)
-
-    def _entry(self, report: StreamingQueryProgress, backlog: int | None) -> dict:
+    def _entry(self, report: StreamingQueryProgress, backlog: int) -> dict:
+        dropped = sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
+        set_aside = self.job.set_aside(self.spark, Batch(self.query.id, report.batchId))
         entry = {
             "batch_no": report.batchId,
             "started_at": datetime.fromisoformat(report.timestamp),
@@ -108,9 +116,11 @@ class _Monitor:
             "backlog": backlog,
             "state_rows": sum(state.numRowsTotal for state in report.stateOperators),
             "state_bytes": sum(state.memoryUsedBytes for state in report.stateOperators),
-            "late_rows": sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
+            "late_rows": dropped + set_aside,
         }
-        if report.batchDuration * MILLISECOND > duration_micros(self.health.max_batch_duration):
+        if backlog > self.health.max_backlog:
+            entry |= {"alert": "behind", "detail": f"{backlog} messages are waiting"}
+        elif report.batchDuration * MILLISECOND > duration_micros(self.health.max_batch_duration):
             entry |= {"alert": "slow", "detail": f"the batch took {report.batchDuration} ms"}
         return entry
 
@@ -146,7 +156,7 @@ class Supervisor:
 
     def start(self, name: str, job: StreamJob, once: bool = False) -> StreamingQuery:
         """Start a job and include it in the log."""
-        query = job.start(self.spark, once=once, monitored=self.health is not None)
+        query = job.start(self.spark, once=once)
         if self.health:
             self._monitors.append(_Monitor(self.spark, self.health, name, job, query))
         return query
@@ -158,8 +168,11 @@ class Supervisor:
             if entry.get("alert"):
                 _log.warning("%(job)s: %(alert)s: %(detail)s", entry)
         if entries:
-            rows = small_table(self.spark, entries, LOG_SCHEMA)
-            AppendTable(self.spark, self.health.table_location).append(rows.hint("rebalance"))
+            self._table.append(small_table(self.spark, entries, LOG_SCHEMA).hint("rebalance"))
+
+    @cached_property
+    def _table(self) -> AppendTable:
+        return AppendTable(self.spark, self.health.table_location)
 
     def _watch(self, queries: list[StreamingQuery]) -> None:
         interval = self.health.poll_interval if self.health else HealthLog.poll_interval

@@ -2,22 +2,23 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from gatetally.functions.times import duration_micros
+from gatetally.operators.joins import ResidentTable
 from gatetally.settings import require_one_of, require_positive
-from gatetally.sources.tables import VersionedTable
+from gatetally.sources.tables import Batch, VersionedTable
 from gatetally.sources.topics import Subscription, Topic, open_topic
 
-ARRIVAL_METRIC = "arrivals"
-
 _STARTING = threading.Lock()
+_residents: ContextVar[list[ResidentTable]] = ContextVar("resident_tables")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -59,25 +60,34 @@ class StreamJob(ABC):
         """The table in which the job keeps state itself, if it does not leave that to Spark."""
         return None
 
+    def set_aside(self, spark: SparkSession, batch: Batch) -> int:
+        """How many of a batch's logins the job quarantined for their time, if it does that."""
+        return 0
+
+    def topics_in(self) -> list[str]:
+        """The topics that the job follows. ``writer`` gets a stream for each."""
+        return [self.topic_in]
+
+    def inputs(self) -> list[tuple[Topic, Subscription]]:
+        """The same as topics, each with how it is followed."""
+        how = (self.checkpoint_location, self.starting_offsets, self.max_per_batch)
+        return [(self.topic(name), Subscription(*how, n)) for n, name in enumerate(self.topics_in())]
+
+    def resident(self, rows: DataFrame, key: Sequence[str]) -> ResidentTable:
+        """For ``writer``: keep a static table at hand until the job ends."""
+        table = ResidentTable(rows, key, self.state_partitions)
+        _residents.get([]).append(table)
+        return table
+
     def topic(self, name: str) -> Topic:
         """A topic of the job's broker or folder."""
         return open_topic(self.bootstrap_server, name, self.kafka_options)
 
-    def start(
-        self, spark: SparkSession, *, once: bool = False, monitored: bool = False
-    ) -> StreamingQuery:
-        """Start the job. With ``once`` it ends after the messages that are there now.
-
-        With ``monitored`` each progress report also tells the newest arrival in its batch.
-        """
-        subscription = Subscription(
-            self.checkpoint_location, self.starting_offsets, self.max_per_batch
-        )
-        messages = self.topic(self.topic_in).follow(spark, subscription)
-        if monitored:
-            newest = F.max(F.unix_micros("broker_time")).alias("newest")
-            messages = messages.observe(ARRIVAL_METRIC, newest)
-        writer = self.writer(messages).option("checkpointLocation", self.checkpoint_location)
+    def start(self, spark: SparkSession, *, once: bool = False) -> StreamingQuery:
+        """Start the job. With ``once`` it ends after the messages that are there now."""
+        _residents.set(residents := [])
+        streams = [topic.follow(spark, subscription) for topic, subscription in self.inputs()]
+        writer = self.writer(*streams).option("checkpointLocation", self.checkpoint_location)
         if once:
             writer = writer.trigger(availableNow=True)
         elif self.trigger_interval:
@@ -86,7 +96,10 @@ class StreamJob(ABC):
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with _STARTING, _overriding(spark, settings):
-            return writer.start()
+            query = writer.start()
+        for table in residents:
+            QueryWatcher(spark, query, on_end=table.release)
+        return query
 
     def run_once(self, spark: SparkSession) -> StreamingQuery:
         """Work off what has arrived since the last run, and return the finished query."""
@@ -96,6 +109,38 @@ class StreamJob(ABC):
         return query
 
 
+class QueryWatcher(StreamingQueryListener):
+    """Hands on one query's progress reports from now on, and tells when the query has ended."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        query: StreamingQuery,
+        on_progress: Callable[[StreamingQueryProgress], None] = lambda report: None,
+        on_end: Callable[[], None] = lambda: None,
+    ):
+        self._streams, self._run_id = spark.streams, query.runId
+        self._on_progress, self._on_end = on_progress, on_end
+        self._streams.addListener(self)
+        if not query.isActive:
+            self._finish()
+
+    def onQueryStarted(self, event) -> None:
+        """The query has started already."""
+
+    def onQueryProgress(self, event) -> None:
+        if str(event.progress.runId) == self._run_id:
+            self._on_progress(event.progress)
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self._run_id:
+            self._finish()
+
+    def _finish(self) -> None:
+        self._streams.removeListener(self)
+        self._on_end()
+
+
 @contextmanager
 def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop ``query`` on leaving the ``with`` block, however it is left."""

@@ -7,20 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatetally import schemas
-from gatetally.functions.times import duration_micros, hour_of_day, utc_date
+from gatetally.functions.times import from_epoch_seconds, hour_of_day, utc_date
 from gatetally.operators.codec import with_payload
-from gatetally.operators.logins import (
-    TEXT_FIELDS,
-    archive_at,
-    logins_from_archive,
-    logins_from_clean,
-    logins_from_raw,
-    without_copies,
-)
-from gatetally.operators.profiles import combine_profiles, profiles_of
-from gatetally.operators.windows import sightings, with_event_clock
+from gatetally.operators.logins import archive_at, as_archived, logins_from_raw
+from gatetally.operators.profiles import archived_profiles, combine_profiles, profiles_of
 from gatetally.settings import require_positive
-from gatetally.sources.tables import AppendTable, Batch, VersionedTable, read_folder
+from gatetally.sources.tables import Batch, VersionedTable, read_folder
 from gatetally.sources.topics import (
     ENVELOPE,
     ENVELOPE_SCHEMA,
@@ -48,6 +40,22 @@ class ArchiveTopic(StreamJob):
         return read_folder(spark, self.archive_location, ENVELOPE_SCHEMA).select(*ENVELOPE)
 
 
+@dataclass(frozen=True, kw_only=True)
+class ArchiveLogins(StreamJob):
+    """Store the raw topic as typed rows in folders by login date, exactly once.
+
+    However late a login comes, it lands under its own date, so a job for a range of dates reads
+    only those folders and parses nothing.
+    """
+
+    archive_location: str
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        login_date = utc_date(from_epoch_seconds(F.col("login_epoch")))
+        writer = as_archived(messages).withColumn("login_date", login_date).writeStream
+        return writer.format("parquet").partitionBy("login_date").option("path", self.archive_location)
+
+
 @dataclass(frozen=True, kw_only=True)
 class LoadCleanTable(StreamJob):
     """Store the clean topic as typed rows by login date, for consumers who do not read topics.
@@ -90,33 +98,6 @@ class LoadCleanTable(StreamJob):
         return read_folder(spark, self.table_location, schema).where(F.col("status") == status)
 
 
-@dataclass(frozen=True, kw_only=True)
-class DeduplicateLogins(StreamJob):
-    """Append each distinct login of the clean topic once, as soon as it is first seen.
-
-    Logins more than ``horizon`` older than the newest are forgotten, and ignored from then on.
-    """
-
-    table_location: str
-    horizon: str = "1 hour"
-
-    def __post_init__(self):
-        super().__post_init__()
-        duration_micros(self.horizon)
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        logins = with_event_clock(logins_from_clean(messages), self.horizon)
-        seen = sightings(logins.select(*TEXT_FIELDS, "login_time", "event_clock"))
-        new = seen.where("is_new").select(*TEXT_FIELDS, "login_time")
-        table = AppendTable(messages.sparkSession, self.table_location)
-        return for_each_batch(new, table.append).outputMode("update")
-
-    def logins(self, spark: SparkSession) -> DataFrame:
-        """The distinct logins so far."""
-        schema = ", ".join([*(f"{name} string" for name in TEXT_FIELDS), "login_time timestamp"])
-        return AppendTable(spark, self.table_location).read(schema)
-
-
 @dataclass(frozen=True, kw_only=True)
 class MergeUserProfiles(StreamJob):
     """Build user profiles from the archive once, then keep them current from the raw topic.
@@ -138,9 +119,7 @@ class MergeUserProfiles(StreamJob):
         spark = messages.sparkSession
         table = VersionedTable(spark, self.table_location)
         if not table.exists():
-            history = logins_from_archive(archive_at(spark, self.archive_location))
-            logins = without_copies(history, "user_id", "locale", "login_time")
-            table.replace(profiles_of(logins, origin="archive"))
+            table.replace(archived_profiles(archive_at(spark, self.archive_location)))
 
         def upsert(logins: DataFrame, batch: Batch) -> None:
             changes = profiles_of(logins, origin="topic")

@@ -3,6 +3,7 @@
 import pytest
 
 from gatetally.operators import joins
+from gatetally.plans.stored_run import STATE_PARTITIONS
 from gatetally.session import LOCAL_CHECKPOINT_SETTINGS, build_session
 from tests.parallel import STARTED, started_together
 from tests.support import Workspace
@@ -12,6 +13,7 @@ from tests.support import Workspace
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        STATE_PARTITIONS: "2",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

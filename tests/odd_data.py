@@ -9,9 +9,10 @@ import random
 from pathlib import Path
 
 from gatetally.functions.times import EARLIEST_SECOND, LATEST_SECOND
+from gatetally.operators.stats_feed import COUNTS
 from gatetally.sources import datasets
 from gatetally.sources.topics import ENVELOPE_SCHEMA
-from tests.support import START, archived, iso, message, write_rows
+from tests.support import START, TOPICS, archived, iso, message, micros, write_rows
 
 STATES = {"CA": "west", "NV": "west", "NY": "east", "TX": "south", "WY": "west"}
 
@@ -37,6 +38,8 @@ def write_odd_folder(folder: Path, seed: int = 1) -> str:
         datasets.CLEAN_TOPIC: _clean_messages(chance),
         datasets.STATS_TOPIC: _stats_messages(chance),
         datasets.ARCHIVE: _archive(chance),
+        datasets.ERASURE_REQUESTS: _erasure_requests(),
+        **_traced_topics(chance),
     }
     return write_folder(folder, **tables)
 
@@ -45,10 +48,13 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
     """A data folder with the given tables; the others, except the states, are empty."""
     states = [{"state_code": code, "area": area} for code, area in STATES.items()]
     write_rows(folder / f"{datasets.STATES}.parquet", states, datasets.STATES_SCHEMA)
-    for name in (datasets.RAW_TOPIC, datasets.CLEAN_TOPIC, datasets.STATS_TOPIC):
+    for name in TOPICS:
         write_rows(folder / f"{name}.parquet", tables.get(name, []), ENVELOPE_SCHEMA)
-    archive = tables.get(datasets.ARCHIVE, [])
-    write_rows(folder / f"{datasets.ARCHIVE}.parquet", archive, datasets.ARCHIVE_SCHEMA)
+    for name, schema in (
+        (datasets.ARCHIVE, datasets.ARCHIVE_SCHEMA),
+        (datasets.ERASURE_REQUESTS, datasets.REQUESTS_SCHEMA),
+    ):
+        write_rows(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
 
 
@@ -96,6 +102,7 @@ def _raw_messages(chance: random.Random) -> list[dict]:
         {"screen": None, "features": ["a", None, "a"], "experiments": {"x": "on", "y": None}},
     ]
     extras = [{"user_id": 7}, {"locale": True}, {"USER_ID": "x"}, {"key": "k"}, {"é.": 1.0}]
+    extras += [{"attempt": 2, "remember_me": False}, {"attempt": "2", "remember_me": 1}]
     odd = [{"timestamp": t} for t in odd_times] + [{"client": c} for c in clients] + extras
     messages = []
     for number, arrival in enumerate(_arrivals(chance, 400)):
@@ -147,6 +154,34 @@ def _stats_messages(chance: random.Random) -> list[dict]:
     return _with_dirt(chance, messages)
 
 
+def _traced_topics(chance: random.Random) -> dict[str, list[dict]]:
+    """A raw topic, and what two careless stages made of it."""
+    raw, clean, stats = [], [], []
+    for _ in range(500):
+        arrival = 5 * chance.randrange(-60, 60)
+        time, fields = arrival - chance.choice([0, 0, 5, 90]), _fields(chance) | {"device_type": "web"}
+        for retry in chance.choice([[0]] * 8 + [[0, 0], [0, 5, 65]]):
+            raw.append(message(fields | {"timestamp": START + time}, arrival + retry))
+        cleaned = fields | {"locale": fields["locale"] or "UNK", "timestamp": iso(time)}
+        for _ in range(chance.choice([1] * 8 + [0, 2])):
+            clean.append(message(cleaned, arrival + chance.choice([0, 0.0015, 1, 5, 60, 60.001, -1])))
+    for _ in range(150):
+        start = 10 * chance.randrange(-32, 25) + chance.choice([0] * 15 + [3])
+        counts = {name: chance.choice([0, 6, 9, 14, "9", None]) for name in COUNTS}
+        value = {"window": {"start": iso(start)}, "locale": chance.choice(LOCALES)} | counts
+        stats.append(message(value, start + chance.choice([20, 90, 90, 500])))
+    topics = {datasets.TRACED_RAW: raw, datasets.TRACED_CLEAN: clean, datasets.TRACED_STATS: stats}
+    return {name: sent + [message(value, 0) for value in BROKEN] for name, sent in topics.items()}
+
+
+def _erasure_requests() -> list[dict]:
+    accounts = ["u1", "u1", "u2", "U3", " u4", "", "é", "7", "x", "never seen", None]
+    return [
+        {"request_id": no, "user_id": account, "requested_at": micros(-no // 3)}
+        for no, account in enumerate(accounts)
+    ]
+
+
 def _archive(chance: random.Random) -> list[dict]:
     odd_epochs = [None, 0, -1, -(2**63), START * 1000, EARLIEST_SECOND, LATEST_SECOND]
     rows = []

@@ -19,13 +19,15 @@ from gatetally.sources.topics import ENVELOPE_SCHEMA
 # 2024-01-01T00:00:00Z, a Monday. Tests give times as seconds after it.
 START = 1_704_067_200
 
-TABLES = (
+TOPICS = (
     datasets.RAW_TOPIC,
     datasets.CLEAN_TOPIC,
     datasets.STATS_TOPIC,
-    datasets.ARCHIVE,
-    datasets.STATES,
+    datasets.TRACED_RAW,
+    datasets.TRACED_CLEAN,
+    datasets.TRACED_STATS,
 )
+TABLES = (*TOPICS, datasets.ARCHIVE, datasets.STATES, datasets.ERASURE_REQUESTS)
 
 WINDOW_SETTINGS = {
     "schema_location": schemas.CLEAN_LOGIN,

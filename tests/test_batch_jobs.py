@@ -71,15 +71,41 @@ def test_compaction_keeps_retries_and_a_second_one_removes_nothing(spark, work):
 
     again = CompactArchive(archive_location=job.output_location, output_location=work.path("twice"))
     assert tuples(again.run(spark), "rows_removed") == [(0,), (0,)]
-    with pytest.raises(Exception, match="already exists"):
-        replace(job, output_location=archive).run(spark)
+    with pytest.raises(ValueError, match="must lie outside"):
+        replace(job, output_location=archive)
+
+    written = set(Path(job.output_location).rglob("*.parquet"))
+    assert tuples(job.run(spark), "rows_read", "rows_written") == [(1, 1), (3, 2)]
+    assert set(Path(job.output_location).rglob("*.parquet")) == written
+
+
+def test_reconciling_finds_lost_doubled_added_and_changed_messages(spark):
+    kept, lost, doubled, added, changed = (archived("a", 0) for _ in range(5))
+    read = archive_of(spark, [kept, lost, doubled, changed])
+    written = archive_of(spark, [kept, doubled, doubled, added, changed | {"locale": None}])
+    assert tuples(reconcile(read, written), "not_once") == [(4,)]
 
 
-def test_reconciling_finds_lost_doubled_and_added_messages(spark):
-    kept, lost, doubled, added = (archived("a", 0) for _ in range(4))
-    read = archive_of(spark, [kept, lost, doubled])
-    written = archive_of(spark, [kept, doubled, doubled, added])
-    assert tuples(reconcile(read, written), "not_once") == [(3,)]
+def test_a_small_merge_of_versions_leaves_other_dates_alone(spark, work):
+    def seen(device, day, version, arrival=None):
+        return archived("u", day * DAY, arrival, device_id=device, app_version=version)
+
+    archive = work.archive(seen("a", 0, "1"), seen("a", 1, "2"), seen("b", 2, "1"), seen("b", 4, "1"))
+    job = TrackDeviceVersions(archive_location=archive, table_location=work.path("runs"))
+    first_day = [file for file in job.run(spark).inputFiles() if "2024-01-01" in file]
+    work.archive(seen("a", 5, "2"), seen("a", 6, "3"), seen("b", 3, "0", arrival=4 * DAY))
+    merged = job.run(spark)
+
+    assert tuples(merged, "device_id", "run_no", "app_version", "valid_to", "logins") == [
+        ("a", 1, "1", DAY, 1),
+        ("a", 2, "2", 6 * DAY, 2),
+        ("a", 3, "3", None, 1),
+        ("b", 1, "1", 3 * DAY, 1),
+        ("b", 2, "0", 4 * DAY, 1),
+        ("b", 3, "1", None, 1),
+    ]
+    assert first_day and set(first_day) < set(merged.inputFiles())
+    assert set(job.run(spark).inputFiles()) == set(merged.inputFiles())
 
 
 def test_merged_version_history_equals_one_built_at_once(spark, work, tiny_shards):
@@ -115,6 +141,31 @@ def test_a_second_repair_changes_nothing(spark, work):
     assert tuples(job.table(spark).read(), "unique_users") == [(1,)] * 3 + [(2,)] * 3
 
 
+def expire_messages(work):
+    for file in Path(work.broker, "in").iterdir():
+        file.unlink()
+
+
+def test_a_later_repair_needs_no_old_message_and_equals_one_from_scratch(spark, work):
+    earlier = [clean_login("a", 100), clean_login("a", 2 * DAY - 5), clean_login("b", 2 * DAY + 15)]
+    later = [clean_login("c", 2 * DAY + 5, arrival=3 * DAY), clean_login("d", 3 * DAY + 100)]
+    job = RepairLateWindows(bootstrap_server=work.broker, topic_in="in", table_location=work.path("t"))
+    work.send(*earlier)
+    assert job.run(spark).isEmpty()
+    untouched = job.table(spark).read({"2024-01-01"}).inputFiles()
+    expire_messages(work)
+    work.send(*later)
+
+    changes = tuples(job.run(spark), "window_start", "old_users", "new_users")
+    assert changes == [(2 * DAY - 20, 1, 2), (2 * DAY - 10, 2, 3), (2 * DAY, 1, 2)]
+    assert job.table(spark).read({"2024-01-01"}).inputFiles() == untouched
+    work.send(*earlier, *later, topic="all")
+    at_once = replace(job, topic_in="all", table_location=work.path("at once"))
+    at_once.run(spark)
+    columns = ("window_start", "locale", "unique_users", "distinct_devices")
+    assert tuples(job.table(spark).read(), *columns) == tuples(at_once.table(spark).read(), *columns)
+
+
 def test_late_messages_are_stored_with_their_bytes(spark, work):
     late = clean_login("b", 5, arrival=600)
     work.send(clean_login("a", 70), late)
@@ -126,15 +177,27 @@ def test_late_messages_are_stored_with_their_bytes(spark, work):
     )
     assert tuples(job.run(spark), "msg_value", "windows_missed") == [(late["msg_value"], 1)]
 
+    expire_messages(work)
+    work.send(clean_login("c", -1, arrival=601), clean_login("d", 500, arrival=602))
+    job.run(spark)
+    work.send(clean_login("e", 20, arrival=603), clean_login("f", 20, arrival=1200))
+    stored = tuples(job.run(spark), "msg_key", "watermark_time", "windows_missed")
+    assert stored == [(b"b", 10, 1), (b"c", 10, 2), (b"f", 440, 3)]
+
 
 def test_an_export_replaces_the_last_and_shows_neither_address_nor_salt(spark, work):
     # The salts are made up for the test.
     archive = work.archive(archived("a", 0, ip="192.0.2.1"))
     job = ExportPseudonymised(archive_location=archive, table_location=work.path("out"), salt="one")
     job.run(spark)
+    note = Path(job.table_location, "_README")
+    note.write_text("not the job's")
     job = replace(job, salt="pepper")
     [row] = records(job.run(spark))
     assert row["ip_hash"] == hashlib.sha256(b"pepper192.0.2.1").hexdigest()
+    assert tuples(spark.read.parquet(job.table_location), "ip_hash") == [(row["ip_hash"],)]
+    everything = spark.read.parquet(*map(str, Path(job.table_location).rglob("*.parquet")))
+    assert tuples(everything, "ip_hash") == [(row["ip_hash"],)] and note.exists()
     stored = b"".join(f.read_bytes() for f in Path(job.table_location).rglob("*") if f.is_file())
     assert b"pepper" not in stored and b"192.0.2.1" not in stored and "pepper" not in repr(job)
 

@@ -1,9 +1,11 @@
 """Settings files, the command line and supervision."""
 
 import json
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,11 +14,22 @@ from pyspark.errors import StreamingQueryException
 from gatetally import cli, schemas
 from gatetally.settings import SettingsError, load_job, read_sections
 from gatetally.sources.tables import VersionedTable
+from gatetally.sources.topics import ENVELOPE
 from gatetally.streaming.carry_over import UserSessions
 from gatetally.streaming.cleaning import CleanLogins
 from gatetally.streaming.health import HealthLog, Supervisor
 from gatetally.streaming.job import stopping
-from tests.support import WINDOW_SETTINGS, clean_login, message, raw_login, sample_folder, tuples
+from gatetally.streaming.latency import StageLatency
+from tests.support import (
+    WINDOW_SETTINGS,
+    bag,
+    clean_login,
+    message,
+    raw_login,
+    records,
+    sample_folder,
+    tuples,
+)
 
 EXAMPLE_SETTINGS = str(Path(__file__).parents[1] / "conf" / "settings.json")
 
@@ -39,8 +52,8 @@ def saved(work, sections) -> str:
 
 
 def test_the_example_settings_describe_every_job():
-    assert set(read_sections(EXAMPLE_SETTINGS)) == {*cli.JOBS, "health"}
-    cli.load_jobs(EXAMPLE_SETTINGS, list(cli.JOBS))
+    assert set(read_sections(EXAMPLE_SETTINGS)) == {*cli.JOBS, "health", "compact_login_archive"}
+    cli.load_jobs(EXAMPLE_SETTINGS, [*cli.JOBS, "compact_archive:compact_login_archive"])
     load_job(HealthLog, EXAMPLE_SETTINGS, "health")
 
 
@@ -141,6 +154,39 @@ def test_a_followed_topic_shows_old_and_new_messages(spark, work):
     assert tuples(spark.read.parquet(work.path("seen")), "key_text") == [("new",), ("old",)]
 
 
+def test_a_followed_topic_is_printed_whole_and_page_by_page(spark, work, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "PAGE_BYTES", 10_000)
+    work.send(*(raw_login(f"old{no}", 0) for no in range(300)))
+    with running(spark, "inspect", "--topic", "in", "--bootstrap-server", work.broker, "--follow"):
+        wait_for(lambda: spark.streams.active)
+        work.send(message("two\nlines", key="new"))
+        spark.streams.active[0].processAllAvailable()
+    keys = [line.split("\t")[3] for line in capsys.readouterr().out.splitlines()]
+    assert keys == [*(f"old{no}" for no in range(300)), "new"]
+
+
+def test_the_example_archive_jobs_fit_together_and_a_day_is_read_alone(spark, work, capsys):
+    example = Path(EXAMPLE_SETTINGS).read_text().replace("localhost:9092", work.broker)
+    path = saved(work, json.loads(example.replace("/data/gatetally", work.path("data"))))
+    days_late = raw_login("late", 0, arrival=9 * 86_400)
+    sent = [raw_login("a", 5, unknown=1), raw_login("b", 2 * 86_400), days_late, message(b"\xff")]
+    compactions = ["compact_archive", "compact_archive:compact_login_archive"]
+    for part in (sent[:2] + sent[:1], sent[2:]):
+        work.send(*part, topic="user-login")
+        for jobs in (["archive", "login_archive", "--once"], compactions):
+            assert cli.main(["run", *jobs, "--settings", path]) == 0
+    compacted = spark.read.parquet(work.path("data/archive_compacted"))
+    assert bag(records(compacted.select(*ENVELOPE))) == bag(sent)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    for job in cli.load_jobs(path, ["rebuild_stats", "daily_summaries"]).values():
+        one_day = replace(job, first_date="2024-01-01", last_date="2024-01-01").archive(session)
+        one_day.explain()
+        assert re.search(r"PartitionFilters: .* >= 2024-01-01.* <= 2024-01-01", capsys.readouterr().out)
+        assert set(tuples(one_day, "user_id")) == {("a",), ("late",)}
+
+
 def test_inspecting_a_topic_leaves_no_trace(spark, work, capsys):
     work.send(raw_login("a", 0), message(b"\xff"))
     before = set(work.folder.rglob("*"))
@@ -173,7 +219,7 @@ def cleaning(work, **settings):
 
 
 def test_a_job_that_is_slow_or_falls_behind_raises_an_alert(spark, work, caplog):
-    limits = {"max_backlog": 1, "max_batch_duration": "1 millisecond"}
+    limits = {"max_backlog": 2, "max_batch_duration": "1 millisecond"}
     health = HealthLog(table_location=work.path("health"), **limits)
     supervisor = Supervisor(spark, health)
     work.send(raw_login("a", 0))
@@ -185,8 +231,47 @@ def test_a_job_that_is_slow_or_falls_behind_raises_an_alert(spark, work, caplog)
     supervisor.record()
     supervisor.record()
     logged = tuples(health.read(spark), "batch_no", "backlog", "alert")
-    assert logged == [(0, 3, "slow"), (1, 2, "behind")]
-    assert "clean: behind: 2 messages are waiting" in caplog.text
+    assert logged == [(0, 3, "behind"), (1, 2, "slow")]
+    assert "clean: behind: 3 messages are waiting" in caplog.text
+
+
+def test_the_backlog_is_what_has_not_been_read_whatever_its_arrival_time(spark, work):
+    health = HealthLog(table_location=work.path("health"), max_backlog=10)
+    for _ in range(4):
+        work.send(*(raw_login("a", 0) for _ in range(1250)))
+    Supervisor(spark, health).run({"clean": cleaning(work, max_per_batch=1)}, once=True)
+    logged = [row[1:] for row in tuples(health.read(spark), "batch_no", "backlog", "alert")]
+    assert logged == [(3750, "behind"), (2500, "behind"), (1250, "behind"), (0, None)]
+
+
+def test_no_batch_is_missed_between_polls(spark, work):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", 3)
+    health = HealthLog(table_location=work.path("health"), poll_interval="1 hour")
+    for _ in range(12):
+        work.send(raw_login("a", 0))
+    Supervisor(session, health).run({"clean": cleaning(work, max_per_batch=1)}, once=True)
+    assert tuples(health.read(spark), "batch_no", "backlog") == [(no, 11 - no) for no in range(12)]
+
+
+def test_the_log_counts_quarantined_logins_and_follows_two_topics(spark, work):
+    health = HealthLog(table_location=work.path("health"))
+    latency = {"clean_topic": "in", "topic_in": "raw", "alerts_location": work.path("alerts")}
+    jobs = {
+        "sessions": work.job(UserSessions, table_location=work.path("sessions"), max_per_batch=1),
+        "timing": work.job(StageLatency, table_location=work.path("t"), max_per_batch=1, **latency),
+    }
+    work.send(raw_login("a", 0), topic="raw")
+    work.send(clean_login("a", 1000), clean_login("ahead", 9000, arrival=0))
+    time.sleep(0.05)
+    work.send(clean_login("b", 0), clean_login("c", 0))
+    Supervisor(spark, health).run(jobs, once=True)
+    assert tuples(health.read(spark), "job", "batch_no", "backlog", "late_rows") == [
+        ("sessions", 0, 2, 1),
+        ("sessions", 1, 0, 2),
+        ("timing", 0, 2, 0),
+        ("timing", 1, 0, 0),
+    ]
 
 
 def test_the_log_has_carried_state_and_no_backlog_from_before_joining(spark, work):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import datasource
 
 from gatetally import schemas
-from gatetally.sources.topics import ENVELOPE, FolderTopic, KafkaTopic, ReadPoint, open_topic
+from gatetally.sources.topics import ENVELOPE, FolderTopic, KafkaTopic, open_topic
 from gatetally.streaming.cleaning import CleanLogins
 from gatetally.streaming.job import stopping
 from tests.support import tuples
@@ -123,7 +123,7 @@ def test_backlog_is_the_distance_to_the_latest_offsets():
     progress = SimpleNamespace(
         endOffset='{"raw":{"0":10,"1":20}}', latestOffset='{"raw":{"0":15,"1":20,"2":3}}'
     )
-    assert KafkaTopic(SERVER, "raw").backlogs(None, [ReadPoint(progress, None)]) == [8]
+    assert KafkaTopic(SERVER, "raw").backlogs(None, None, [progress]) == [8]
 
 
 @pytest.mark.parametrize(

@@ -336,6 +336,11 @@ def test_every_named_login_is_scored_once(case):
     assert sum(row["unusual"] for row in case.rows) < 0.05 * len(case.rows)
 
 
+@on_the_sample("login_anomaly_scores")
+def test_some_logins_are_unusual(case):
+    assert sum(row["unusual"] for row in case.rows) > 0.0005 * len(case.rows)
+
+
 @on_both_folders("stream_health_log")
 def test_health_log_accounts_for_every_message(case):
     for job, table in (("clean", "login_messages"), ("stats", "clean_messages")):

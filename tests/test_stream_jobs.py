@@ -8,18 +8,16 @@ import pytest
 
 from gatetally import schemas
 from gatetally.operators.logins import archive_at, logins_from_clean
+from gatetally.operators.tuning import deliveries_by_horizon
 from gatetally.sources.quarantine import Quarantine
 from gatetally.sources.topics import ARRIVAL_ORDER, POSITION, FolderTopic
 from gatetally.streaming.alerts import AddressBurstAlerts, NewDeviceAlerts, ScoreLogins
-from gatetally.streaming.carry_over import StateHopAlerts, UserSessions
+from gatetally.streaming.carry_over import DeduplicateLogins, StateHopAlerts, UserSessions
 from gatetally.streaming.cleaning import CleanLogins, ValidateLogins
 from gatetally.streaming.dashboard import DashboardTotals, DecodeStatsFeed, UpsertStats
-from gatetally.streaming.lake import (
-    ArchiveTopic,
-    DeduplicateLogins,
-    LoadCleanTable,
-    MergeUserProfiles,
-)
+from gatetally.streaming.job import stopping
+from gatetally.streaming.lake import ArchiveTopic, LoadCleanTable, MergeUserProfiles
+from gatetally.streaming.latency import StageLatency
 from tests.support import (
     archived,
     bag,
@@ -101,6 +99,13 @@ def test_a_new_consumer_starts_at_the_end_and_a_restarted_one_where_it_was(spark
     assert tuples(job.records(spark), "unique_users") == [(2,), (3,)]
 
 
+def test_a_message_that_ties_with_the_end_at_joining_still_arrives(spark, work):
+    job = work.job(DecodeStatsFeed, table_location=work.path("records"))
+    work.feed(job, stats_record(0, 1) | {"partition_no": 1})
+    work.feed(job, stats_record(0, 2), stats_record(-50, 3))
+    assert tuples(job.records(spark), "unique_users") == [(2,), (3,)]
+
+
 def test_the_starting_position_means_nothing_to_a_consumer_that_has_run(spark, work):
     job = work.job(DecodeStatsFeed, table_location=work.path("records"), starting_offsets="latest")
     work.feed(replace(job, starting_offsets="earliest"), stats_record(0, 1))
@@ -167,10 +172,38 @@ def test_deduplication_remembers_across_restarts_up_to_its_horizon(spark, work):
     same_instant = clean_login("a", 0, timestamp="2023-12-31T19:00:00-05:00")
     work.feed(job, same_instant, clean_login(None, 0), clean_login("b", 0))
     work.crash_and_resume(job)
-    query = work.feed(job, clean_login("b", 0), clean_login("c", 100))
+    work.feed(job, clean_login("b", 0), clean_login("c", 100))
+
+    assert tuples(job.results(spark), "user_id") == [(None,), ("a",), ("b",), ("c",)]
+    assert tuples(job.stored_state(spark).read(), "user_id") == [("c",)]
+
+
+def test_deduplication_quarantines_what_it_cannot_judge_and_survives_a_bad_clock(spark, work):
+    job = work.job(DeduplicateLogins, table_location=work.path("logins"))
+    hours_late, year_ahead = clean_login("late", 100, 10_000), clean_login("ahead", 365 * DAY, 10_001)
+    work.feed(job, clean_login("a", 10_000))
+    work.feed(job, hours_late, year_ahead)
+    work.crash_and_resume(job)
+    work.feed(job, clean_login("b", 10_002), clean_login("a", 10_000))
+
+    assert tuples(job.results(spark), "user_id") == [("a",), ("b",)]
+    set_aside = [hours_late | {"reason": "late"}, year_ahead | {"reason": "future"}]
+    assert bag(records(job.quarantine(spark).read())) == bag(set_aside)
+
+
+def test_horizon_tuning_predicts_what_the_job_does(spark, work):
+    chance = random.Random(4)
+    job = work.job(DeduplicateLogins, table_location=work.path("logins"), horizon="1 minute")
+    for arrival in (30, 90, 150, 270):
+        times = (arrival - 30 * chance.randrange(-3, 9) for _ in range(25))
+        work.feed(job, *(clean_login(chance.choice("abc"), time, arrival) for time in times))
 
-    assert tuples(job.logins(spark), "user_id") == [(None,), ("a",), ("b",), ("c",)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    logins = logins_from_clean(job.topic("in").read(spark))
+    [predicted] = records(deliveries_by_horizon(logins, [60], "1 minute", job.max_clock_lead))
+    late = job.quarantine(spark).read().where("reason = 'late'").count()
+    assert predicted["logins_beyond"] > 0 and predicted["repeats_beyond"] > 0
+    assert predicted["logins"] - predicted["logins_beyond"] == job.results(spark).count()
+    assert predicted["logins_beyond"] + predicted["repeats_beyond"] == late
 
 
 def test_profiles_take_each_batch_once_and_never_reread_the_archive(spark, work):
@@ -204,6 +237,48 @@ def test_sessions_stay_open_across_restarts_and_are_released_when_finished(spark
     assert tuples(job.stored_state(spark).read(), "user_id", "logins") == [("a", 1), ("b", 2)]
 
 
+def test_a_late_login_joins_its_open_session_and_a_bad_clock_ends_none(spark, work):
+    job = work.job(UserSessions, table_location=work.path("sessions"))
+    work.feed(job, clean_login("a", 0), clean_login("other", 350), clean_login("x", 365 * DAY, 0))
+    work.feed(job, clean_login("a", 250, arrival=351), clean_login("other", 49), clean_login("y", 9))
+    work.feed(job, clean_login("a", 400), clean_login("other", 50), clean_login("z", 2000))
+
+    sessions = tuples(job.results(spark), "user_id", "first_login", "last_login", "logins")
+    assert sessions == [("a", 0, 400, 3), ("other", 50, 350, 2)]
+    set_aside = tuples(job.quarantine(spark).read(), "msg_key", "reason")
+    assert set_aside == [(b"other", "late"), (b"x", "future"), (b"y", "late")]
+
+
+def test_hops_survive_a_bad_clock_and_keep_late_logins(spark, work):
+    job = work.job(StateHopAlerts, table_location=work.path("alerts"))
+    work.feed(job, clean_login("a", 100), clean_login("x", 365 * DAY, 0))
+    work.feed(job, clean_login("a", 110, locale="TX"), clean_login("y", 0), clean_login("z", 999))
+    assert tuples(job.results(spark), "user_id", "to_state") == [("a", "TX")]
+    set_aside = tuples(job.quarantine(spark).read(), "msg_key", "reason")
+    assert set_aside == [(b"x", "future"), (b"y", "late")]
+
+
+def test_logins_wait_for_their_clean_message_across_restarts(spark, work):
+    locations = {"table_location": work.path("minutes"), "alerts_location": work.path("alerts")}
+    job = work.job(StageLatency, clean_topic="clean", **locations)
+    work.send(clean_login("quick", 0, arrival=1.0009), topic="clean")
+    work.feed(job, *(raw_login(user, 0) for user in ("quick", "slow", "lost")), raw_login("b", 60))
+    cleaned = [("slow", 0, 60), ("lost", 0, 60.001), ("b", 60, 62), ("c", 240, 240)]
+    work.send(*(clean_login(*login) for login in cleaned), topic="clean")
+    work.feed(job, raw_login("c", 240))
+    work.crash_and_resume(job)
+    first_minute = (0, 3, 1, 1000, 60_000, 60_000)
+    assert tuples(job.results(spark), *job.results(spark).columns) == [first_minute]
+
+    work.send(clean_login("d", 241), topic="clean")
+    work.feed(job, raw_login("d", 241), raw_login("too late", 59))
+    second_minute = (60, 1, 0, 2000, 2000, 2000)
+    assert tuples(job.results(spark), *job.results(spark).columns) == [first_minute, second_minute]
+    assert tuples(job.alerts(spark), "minute_start", "overdue") == [(0, 1)]
+    assert set(tuples(job.stored_state(spark).read(), "broker_time")) == {(240,), (241,)}
+    assert tuples(job.quarantine(spark).read(), "msg_key") == [(b"too late",)]
+
+
 def test_hops_follow_login_time_across_restarts_and_forget_idle_users(spark, work):
     job = work.job(StateHopAlerts, table_location=work.path("alerts"))
     work.feed(job, clean_login("a", 0), clean_login("a", 100, locale="TX"))
@@ -286,3 +361,25 @@ def test_a_takeover_stands_out_but_a_guest_on_a_new_device_does_not(spark, work,
 
     scores = tuples(job.scores(spark), "login_time", "known_logins", "unusual")
     assert scores == [(1, 20, False)] * 5 + [(2, 48, False), (3, 0, False), (DAY / 2, 20, True)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "setting"), [(NewDeviceAlerts, "history_location"), (ScoreLogins, "model_location")]
+)
+def test_a_second_batch_reads_no_history_again(spark, work, job_type, setting):
+    locations = {setting: work.path("history"), "table_location": work.path("out")}
+    job = work.job(job_type, archive_location=work.archive(archived("a", 0)), **locations)
+    work.send(clean_login("a", 1, device_id="x"))
+    with stopping(job.start(spark)) as query:
+        query.processAllAvailable()
+        stored = [f for name in locations.values() for f in Path(name).rglob("*.parquet")]
+        contents = [file.read_bytes() for file in stored]
+        # Made up for the test: any read of the history or of earlier results would now fail.
+        for file in stored:
+            file.write_bytes(b"spoilt")
+        work.send(clean_login("a", DAY, device_id="y"), clean_login("a", DAY, device_id="x"))
+        query.processAllAvailable()
+    for file, content in zip(stored, contents):
+        file.write_bytes(content)
+    found = job.scores(spark) if job_type is ScoreLogins else job.table(spark).read()
+    assert found.count() == (3 if job_type is ScoreLogins else 2)

@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gatetally.sources import files
+from gatetally.sources.folders import FolderTable
 from gatetally.sources.scratch import materialize, scratch_scope, shared_folder
 from gatetally.sources.tables import AppendTable, Batch, VersionedTable
 
@@ -78,6 +80,28 @@ def test_a_table_removes_only_what_it_wrote_itself(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_an_interrupted_exchange_of_partitions_is_completed(spark, tmp_path, monkeypatch):
+    def table():
+        return FolderTable(spark, str(tmp_path / "table"), "rest", "id bigint, rest int")
+
+    def numbers(*bounds):
+        return spark.range(*bounds).withColumn("rest", F.col("id") % 3)
+
+    def dying(session, draft, path):
+        if path.endswith("table/rest=1"):
+            raise OSError("the job died here")
+        publish(session, draft, path)
+
+    table().replace_partitions(numbers(6), lambda rest: True)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        publish = files.publish
+        patch.setattr(files, "publish", dying)
+        table().replace_partitions(numbers(6, 8), lambda rest: True)
+    assert ids(table().read()) == [6, 7]
+    [withdrawn] = table().unused_folders()
+    assert ids(spark.read.parquet(f"{withdrawn}/old")) == list(range(6))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
