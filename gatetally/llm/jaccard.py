@@ -209,24 +209,25 @@ def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _pairs_with_leaders(members: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Each member with its group's head, and each head with the leader of its prefix shingles.
+    """Each set with its group's head, and with the leaders of its prefix shingles.
 
-    A shingle's leader is the group in which it comes earliest: the one with the least of its own.
+    A shingle's leader heads the group in which it comes earliest: the one with the least of its
+    own. Members may all be similar to that leader and yet not to each other.
     """
     groups = store(members.groupBy("group", "size", "prefix").agg(F.min("set_id").alias("head")))
-    entries = groups.select("head", "size", F.inline("prefix"))
+    entries = groups.select("group", "head", "size", F.inline("prefix"))
     position = (F.col("size") - F.col("remaining")).alias("position")
     earliest = F.min(F.struct(position, "head", "size", "remaining")).alias("leader")
     leaders = entries.groupBy("shingle").agg(earliest, F.count("*").alias("groups"))
-    between_groups = (
+    partners = (
         entries.alias("entry")
         .join(store(leaders.where("groups > 1")), "shingle")
         .where(similarity.possible("entry", "leader"))
-        .select("entry.head", F.col("leader.head").alias("set_id"))
+        .select("group", "leader.head")
+        .union(groups.select("group", "head"))
     )
-    within_groups = members.join(groups, "group").select("head", "set_id")
     return (
-        between_groups.union(within_groups)
+        members.join(store(partners.distinct()), "group")
         .where("head != set_id")
         .select(F.least("head", "set_id").alias("a"), F.greatest("head", "set_id").alias("b"))
         .distinct()
