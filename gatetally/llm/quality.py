@@ -18,6 +18,7 @@ from gatetally.llm.storage import store, workspace
 REPEAT_WORDS = 8
 STATISTICS = [
     "n_words",
+    "n_distinct_words",
     "word_chars",
     "n_symbols",
     "n_capitals",
@@ -29,6 +30,7 @@ STATISTICS = [
 # For each transformed statistic, the spread that is harmless however uniform a source is.
 FLOORS = {
     "word_length": 0.05,
+    "variety": 0.05,
     "symbols": 0.03,
     "capitals": 0.04,
     "non_letters": 0.05,
@@ -50,6 +52,7 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     counts = {
         "n_words": F.size("words"),
+        "n_distinct_words": F.size(F.array_distinct("words")),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
@@ -97,6 +100,7 @@ def _features() -> dict[str, Column]:
 
     return {
         "word_length": F.log(F.col("word_chars") / F.greatest("n_words", F.lit(1))),
+        "variety": F.log1p("n_distinct_words") / F.log1p(F.greatest("n_words", F.lit(1))),
         "symbols": share("n_symbols", "word_chars"),
         "capitals": share("n_capitals", "word_chars"),
         "non_letters": share("n_non_letters", "word_chars"),
