@@ -146,7 +146,7 @@ def repeated_spans(docs: DataFrame, suspects: DataFrame, seeding: Seeding) -> Da
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` carried beside their ``text`` as bytes, their ``removed_spans`` and ``n_removed``."""
+    """``docs`` carried beside their ``text`` as bytes, ``removed_spans`` and ``n_removed``."""
     removed = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     total = F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
     joined = carry(docs, *key_columns()).join(spans, KEY, "left")
@@ -186,6 +186,8 @@ def _with_margins(seeds: DataFrame, docs: DataFrame, seeding: Seeding) -> DataFr
                 hulls = pa.array(_excerpts(units, starts, ends), pa.binary())
                 yield flat.append_column("units", hulls)
 
+    # Repeated rows have one key and equal seeds, which are added up lest a list outgrow its text.
+    seeds = seeds.groupBy(seeds.drop("copies").columns).agg(F.sum("copies").alias("copies"))
     wanted = store(seeds.groupBy(*KEY).agg(F.collect_list(F.struct("*")).alias("seeds")))
     texts = docs.select(*key_columns(), text_bytes()).join(wanted, KEY)
     first, start, end = F.col("first_window"), F.col("core_start"), F.col("core_end")
@@ -245,8 +247,7 @@ def _covered(steps: DataFrame, length: int) -> DataFrame:
     along = Window.partitionBy(*KEY).orderBy("start")
     opens_span = F.col("start") > F.lag("end", default=-1).over(along)
     return (
-        steps.repartition(*KEY)
-        .groupBy(*KEY, "start")
+        steps.groupBy(*KEY, "start")
         .agg(F.sum("step").alias("step"))
         .where("step != 0")
         .withColumn("end", F.lead("start").over(along) + length - 1)
