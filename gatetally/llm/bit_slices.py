@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from gatetally.llm.storage import store, workspace
 from gatetally.session import partitions_for
 
-_INDEX_SCHEMA = "block bigint, ids array<bigint>, lowest array<bigint>, digits bigint, slices binary"
+_INDEX_SCHEMA = (
+    "block bigint, ids array<bigint>, lowest array<bigint>, digits bigint, slices binary"
+)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -52,7 +54,9 @@ def build_index(quantised: DataFrame, block_rows: int = 8192) -> DataFrame:
         return keep(rows.groupBy("block").applyInArrow(_slice_block, _INDEX_SCHEMA))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 10, block_queries: int = 256) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int = 10, block_queries: int = 256
+) -> DataFrame:
     """For each quantised query, the ``k`` rows with the highest inner product, or all if fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and

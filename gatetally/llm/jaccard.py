@@ -57,7 +57,7 @@ class _Similarity:
 
 
 def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingles as sorted hashes. Fewer words than ``width`` are one shingle."""
+    """Each text's distinct shingles as sorted hashes. Fewer words than ``width`` make one."""
     words, bounds = word_names(texts, SPACED_LOWER)
     shingles = words
     for offset in range(1, width):
@@ -128,9 +128,11 @@ def _screened(docs: DataFrame, width: int, similarity: _Similarity) -> DataFrame
                 yield pa.record_batch(keys | summary)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), *key_columns(), text_bytes())
-    schema = f"{texts.drop('text').schema.toDDL()}, size bigint, digest binary, counted array<bigint>"
+    keys = texts.drop("text").schema.toDDL()
+    schema = f"{keys}, size bigint, digest binary, counted array<bigint>"
     # Empty sets are not copies of each other.
-    digest = F.when(F.col("size") > 0, F.col("digest")).otherwise(F.concat_ws(" ", *KEY).cast("binary"))
+    unique = F.concat_ws(" ", *KEY).cast("binary")
+    digest = F.when(F.col("size") > 0, F.col("digest")).otherwise(unique)
     with workspace(docs.sparkSession) as keep:
         summaries = store(texts.mapInArrow(summarise, schema).withColumn("digest", digest))
         distinct = summaries.dropDuplicates(["digest"])
@@ -267,9 +269,9 @@ def _pairs_across_labels(members: DataFrame, similarity: _Similarity) -> DataFra
         .select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other"))
         .distinct()
     )
-    member = F.struct("set_id", "label")
+    group, member = F.struct("group", "label"), F.struct("set_id", "label")
     for side in ("one", "other"):
-        of_side = members.select(F.struct("group", "label").alias(side), member.alias(f"{side}_set"))
+        of_side = members.select(group.alias(side), member.alias(f"{side}_set"))
         group_pairs = group_pairs.join(of_side, side)
     ordered = {"a": F.least("one_set", "other_set"), "b": F.greatest("one_set", "other_set")}
     return group_pairs.select(

@@ -62,7 +62,9 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
         )
 
     terms = F.sequence(F.lit(1), F.ceil(mean + 10 * F.sqrt(mean) + 20))
-    start = F.struct((-mean).alias("log_term"), F.lit(0.0).alias("reached"), F.lit(0).alias("count"))
+    start = F.struct(
+        (-mean).alias("log_term"), F.lit(0.0).alias("reached"), F.lit(0).alias("count")
+    )
     return F.when(mean > 0, F.aggregate(terms, start, add_term)["count"]).otherwise(0)
 
 

@@ -1,7 +1,7 @@
 """The corpus operators over a data folder: functions from ``(spark, data_dir)`` to a DataFrame.
 
-The folder holds ``documents``, ``labels`` and ``embeddings``, each as ``NAME.parquet``. Where DuckDB
-can state the same result, that statement stands beside the plan.
+The folder holds ``documents``, ``labels`` and ``embeddings``, each as ``NAME.parquet``. Where
+DuckDB can state the same result, that statement stands beside the plan.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,7 +103,7 @@ WITH RECURSIVE words AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS s
+        unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS s
     FROM words WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(s) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 shared AS (
@@ -148,10 +148,11 @@ WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w FROM documents),
 words AS (
     SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS place,
-           unnest([md5(array_to_string(w[i:i + 34], ' ')) FOR i IN range(1, len(w) - 33)]) AS passage
+        unnest([md5(array_to_string(w[i:i + 34], ' ')) FOR i IN range(1, len(w) - 33)]) AS passage
     FROM texts),
 starts AS (
-    SELECT *, passage IS NOT NULL AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM words),
+    SELECT *, passage IS NOT NULL AND count(*) OVER (PARTITION BY passage) > 1 AS repeats
+    FROM words),
 judged AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
     FROM starts)

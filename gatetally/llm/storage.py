@@ -37,7 +37,7 @@ def store(rows: DataFrame, path: str | None = None, by: str | None = None) -> Da
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the tables stored in the ``with`` block, but for one passed to the yielded function."""
+    """Remove the tables stored in the ``with`` block, except one given to the yielded function."""
     result = f"{scratch_folder(spark)}/rows"
     with scratch_scope():
         yield lambda rows: store(rows, result)

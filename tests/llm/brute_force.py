@@ -75,9 +75,10 @@ def statistics(text: str | None) -> dict:
     }
 
 
-def same_rows(found: list[dict], expected: list[dict]) -> bool:
-    """Whether both hold the same rows, in the columns that ``expected`` has."""
+def assert_same_rows(found: list[dict], expected: list[dict]) -> None:
+    """Fail unless both hold the same rows, in the columns that ``expected`` has."""
     names = list(expected[0])
-    left, right = (Counter(repr([row[n] for n in names]) for row in rows) for rows in (found, expected))
+    left, right = (
+        Counter(repr([row[name] for name in names]) for row in rows) for rows in (found, expected)
+    )
     assert [row[:400] for row in left - right] == [row[:400] for row in right - left] == []
-    return True

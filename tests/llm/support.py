@@ -51,7 +51,8 @@ def with_odd_rows(rows: list[dict]) -> list[dict]:
     nameless, namesake, repeated = documents(prose(chance, 90) for _ in range(3))
     nameless |= {"doc_id": None, "lang": None, "source": None}
     repeated |= {"doc_id": 2**62}
-    return [*rows, *odd, dict.fromkeys(DOCUMENT_SCHEMA.names), nameless, namesake, repeated, repeated]
+    nulls = dict.fromkeys(DOCUMENT_SCHEMA.names)
+    return [*rows, *odd, nulls, nameless, namesake, repeated, repeated]
 
 
 def stored(work, rows: list[dict], schema: pa.Schema, name: str | None = None):

@@ -50,6 +50,8 @@ def test_fewer_rows_than_places_are_all_returned(spark, work):
     assert neighbours(work, rows, 10) == [(0, 1, 1, -(2**20)), (0, 2, 2, -(2**20))]
 
 
-@pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0])]], ids=["empty", "alone", "no query"])
+@pytest.mark.parametrize(
+    "rows", [[], [(0, [1.0])], [(1, [1.0])]], ids=["empty", "alone", "no query"]
+)
 def test_nothing_to_find(spark, work, rows):
     assert neighbours(work, rows, 10) == []

@@ -6,7 +6,7 @@ import pytest
 
 from gatetally.llm import jaccard
 from gatetally.llm.jaccard import drop_near_duplicates, near_duplicate_components
-from tests.llm.brute_force import components, same_rows
+from tests.llm.brute_force import assert_same_rows, components
 from tests.llm.support import corpus, documents, prose, rows_of, with_odd_rows, words
 
 
@@ -37,7 +37,7 @@ def families(chance: random.Random) -> list[str]:
 def test_components_equal_those_of_all_pairs(spark, work, width, threshold):
     rows = with_odd_rows(documents(families(random.Random(width))))
     found = near_duplicate_components(corpus(work, rows, "component_id"), width, float(threshold))
-    assert same_rows(rows_of(found), components(rows, width, threshold))
+    assert_same_rows(rows_of(found), components(rows, width, threshold))
 
 
 def test_links_that_no_leader_has_are_found_among_few_frequent_words(spark, work):
@@ -46,11 +46,12 @@ def test_links_that_no_leader_has_are_found_among_few_frequent_words(spark, work
     rows = documents(map(" ".join, sets))
     expected = components(rows, 1, "0.7")
     assert 100 < len({row["component_id"] for row in expected}) < 280
-    assert same_rows(rows_of(near_duplicate_components(corpus(work, rows), 1, 0.7)), expected)
+    assert_same_rows(rows_of(near_duplicate_components(corpus(work, rows), 1, 0.7)), expected)
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark, work):
-    texts = [" ".join(f"{kind}{n}" for n in range(size)) for kind, size in zip("aabb", [17, 20, 16, 19])]
+    sizes = [("a", 17), ("a", 20), ("b", 16), ("b", 19)]
+    texts = [" ".join(f"{kind}{n}" for n in range(size)) for kind, size in sizes]
     found = rows_of(near_duplicate_components(corpus(work, documents(texts)), 1, 0.85))
     assert sorted(row["component_id"] for row in found) == [0, 0, 2, 3]
 
@@ -60,7 +61,7 @@ def test_one_row_of_each_component_stays(spark, work):
     base = prose(chance, 200)
     rows = with_odd_rows(documents([f"{base} end", prose(chance, 50), base, base.upper()]))
     expected = [row for row in rows[:-1] if row["doc_id"] != 2]
-    assert same_rows(rows_of(drop_near_duplicates(corpus(work, rows))), expected)
+    assert_same_rows(rows_of(drop_near_duplicates(corpus(work, rows))), expected)
 
 
 def test_an_empty_table_has_no_components(spark, work):

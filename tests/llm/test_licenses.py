@@ -17,14 +17,18 @@ def words_of(text):
 def misspelt(chance: random.Random, phrase: str) -> str:
     for _ in range(chance.randrange(5)):
         at = chance.choice([0, len(phrase), *range(len(phrase))])
-        phrase = phrase[:at] + chance.choice(["", "x", "é", " ", "e"]) + phrase[at + chance.randrange(2) :]
+        inserted = chance.choice(["", "x", "é", " ", "e"])
+        phrase = phrase[:at] + inserted + phrase[at + chance.randrange(2) :]
     return phrase
 
 
 @pytest.mark.parametrize("phrase", ["all rights reserved", "creative commons attribution"])
 def test_every_notice_within_the_allowed_edits_is_found_and_no_other(spark, work, phrase):
     chance, allowed = random.Random(1), int(0.12 * len(phrase))
-    texts = [f"{prose(chance, no % 3)} {misspelt(chance, phrase)} {prose(chance, no % 2)}" for no in range(400)]
+    texts = [
+        f"{prose(chance, no % 3)} {misspelt(chance, phrase)} {prose(chance, no % 2)}"
+        for no in range(400)
+    ]
     found = rows_of(scan_licenses(corpus(work, documents(texts)), [Notice("it", phrase)]))
     for row in found:
         words = words_of(row["text"])
@@ -49,7 +53,7 @@ def test_places_labels_and_odd_rows(spark, work):
     found = rows_of(scan_licenses(corpus(work, rows, "labels", "score")))
     assert len(found) == len(rows)
     assert all(row["n_words"] == len(words_of(row["text"])) for row in found)
-    noticed = {row["doc_id"]: row for row in found if row["notices"] or row["labels"] or row["score"]}
+    noticed = {r["doc_id"]: r for r in found if r["notices"] or r["labels"] or r["score"]}
     places = {
         doc_id: [(m["word"], row["text"][m["start"] : m["end"]]) for m in row["notices"]]
         for doc_id, row in noticed.items()
@@ -62,7 +66,8 @@ def test_places_labels_and_odd_rows(spark, work):
 
 
 def test_exact_places_may_overlap(spark, work):
-    [row] = rows_of(scan_licenses(corpus(work, documents(["mine mine mine"])), [Notice("m", "mine mine")]))
+    docs = corpus(work, documents(["mine mine mine"]))
+    [row] = rows_of(scan_licenses(docs, [Notice("m", "mine mine")]))
     assert [match["word"] for match in row["notices"]] == [0, 1]
 
 

@@ -18,15 +18,16 @@ def poisson(k: int, mean: float) -> float:
 
 def test_quantiles_equal_the_summed_distribution_also_for_large_means(spark, work):
     cases = product([1e-9, 0.2, 0.5, 0.9, 1 - 1e-6], [1e-3, 0.7, 1.0, 12.5, 2000.0])
-    table = small_table(spark, [{"p": p, "mean": mean} for p, mean in cases], "p double, mean double")
-    for p, mean, found in table.withColumn("k", poisson_quantile(F.col("p"), F.col("mean"))).collect():
+    table = small_table(spark, [{"p": p, "mean": m} for p, m in cases], "p double, mean double")
+    quantiles = table.withColumn("k", poisson_quantile(F.col("p"), F.col("mean")))
+    for p, mean, found in quantiles.collect():
         reached = accumulate(poisson(k, mean) for k in count())
         assert found == next(k for k, total in enumerate(reached) if total >= p)
 
 
 def test_sources_reach_their_weights_in_a_reproducible_shuffle(spark, work):
     sources = ["huge"] * 6 + ["small", None, "unwanted"]
-    rows = [row | {"source": sources[no % 9]} for no, row in enumerate(documents(["text"] * 18_000))]
+    rows = [row | {"source": sources[row["doc_id"] % 9]} for row in documents(["text"] * 18_000)]
     weights, docs = {"huge": 1, "small": 2, None: 1, "absent": 5}, corpus(work, rows, "copy_no")
     mixed = rows_of(mix_sources(docs, weights, epochs=2 / 3))
 
@@ -36,7 +37,8 @@ def test_sources_reach_their_weights_in_a_reproducible_shuffle(spark, work):
     assert all(abs(counts[k] / 2000 - poisson(k, 3)) < 0.03 for k in range(1, 12))
     assert len({(row["doc_id"], row["copy_no"]) for row in mixed}) == len(mixed)
     assert sum(a["doc_id"] == b["doc_id"] for a, b in pairwise(mixed)) < 12
-    assert sum(a["doc_id"] < b["doc_id"] for a, b in pairwise(mixed)) == pytest.approx(6000, rel=0.05)
+    rises = sum(a["doc_id"] < b["doc_id"] for a, b in pairwise(mixed))
+    assert rises == pytest.approx(6000, rel=0.05)
 
     assert rows_of(mix_sources(docs.repartition(7), weights, epochs=2 / 3)) == mixed
     assert rows_of(mix_sources(docs, weights, epochs=2 / 3, seed=1)) != mixed

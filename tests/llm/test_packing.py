@@ -30,7 +30,8 @@ def test_no_choice_of_boundaries_pads_less(n_buckets):
 def test_long_texts_get_the_ids_of_the_whole_and_endless_words_survive():
     tokenizer, chance = Tokenizer.from_file(), random.Random(1)
     encoding, ids = tokenizer.encoding(), tokenizer.encoder()
-    text = "".join(prose(chance, 5) + chance.choice(["  ", ".\n\n", " \n ", "'s "]) for _ in range(9000))
+    breaks = ["  ", ".\n\n", " \n ", "'s "]
+    text = "".join(prose(chance, 5) + chance.choice(breaks) for _ in range(9000))
     assert ids(text).tolist() == [*encoding.encode_ordinary(text), tokenizer.end_of_text]
     for odd in ("a" * 100_000, " " * 100_000, "<|endoftext|>", ""):
         assert encoding.decode(ids(odd).tolist()[:-1]) == odd
@@ -38,7 +39,8 @@ def test_long_texts_get_the_ids_of_the_whole_and_endless_words_survive():
 
 def test_batches_hold_every_token_once_within_their_budget(spark, work):
     tokenizer, chance = Tokenizer.from_file(), random.Random(2)
-    rows = with_odd_rows(documents(prose(chance, int(chance.paretovariate(0.9))) for _ in range(400)))
+    texts = (prose(chance, int(chance.paretovariate(0.9))) for _ in range(400))
+    rows = with_odd_rows(documents(texts))
     rows += [rows[0] | {"doc_id": 999, "text": prose(chance, 20_000)}] + [rows[1]] * 150
     docs = corpus(work, rows, "bucket", "slot", "n_tokens", "row_no")
     settings = {"max_length": 64, "n_buckets": 4, "token_budget": 200}

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from gatetally.llm.tokens import Tokenizer
-from tests.llm.brute_force import same_rows
+from tests.llm.brute_force import assert_same_rows
 from tests.llm.support import (
     DOCUMENT_SCHEMA,
     corpus,
@@ -41,19 +41,19 @@ def through(stage: str, work, rows=ROWS) -> list[dict]:
 
 def test_junk_and_texts_without_words_go(spark, work):
     expected = [row for row in ROWS if len(row["text"] or "") > 50 and row["text"] != JUNK]
-    assert same_rows(through("quality_rules", work), expected)
+    assert_same_rows(through("quality_rules", work), expected)
 
 
 def test_copies_go(spark, work):
     expected = [row for row in ROWS[:-1] if row["doc_id"] not in (61, 62)]
-    assert same_rows(through("ngram_jaccard_join", work), expected)
+    assert_same_rows(through("ngram_jaccard_join", work), expected)
 
 
 def test_passages_are_cut_and_emptied_documents_go(spark, work):
     rows = ROWS[2:]
     changes = {63 + no: {"text": own, "n_chars": len(own)} for no, own in enumerate(OWN_PARTS)}
     expected = [row | changes.get(row["doc_id"], {}) for row in rows[:-2] if row["text"] != PASSAGE]
-    assert same_rows(through("substring_dedup", work, rows), expected)
+    assert_same_rows(through("substring_dedup", work, rows), expected)
 
 
 def test_a_small_source_is_repeated(spark, work):

@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import zlib
+from itertools import compress
+from operator import not_
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gatetally.llm import plans
-from tests.llm.brute_force import covered, same_rows, spans_of, statistics
+from tests.llm.brute_force import assert_same_rows, covered, spans_of, statistics
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, stored
 from tests.support import sample_folder
 
@@ -38,14 +40,16 @@ def result(plan, work, folder=None) -> list[dict]:
     return plan(work.spark, folder or str(work.folder)).toArrow().to_pylist()
 
 
-@pytest.mark.parametrize("plan", [plans.near_duplicates, plans.repeated_passages, plans.nearest_vectors])
+@pytest.mark.parametrize(
+    "plan", [plans.near_duplicates, plans.repeated_passages, plans.nearest_vectors]
+)
 def test_plan_equals_its_statement(spark, work, plan):
     write_folder(work)
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings"):
             connection.read_parquet(work.path(f"{name}.parquet/*")).create_view(name)
         expected = pa.table(connection.sql(getattr(plans, f"{plan.__name__.upper()}_SQL")))
-    assert same_rows(result(plan, work), expected.to_pylist())
+    assert_same_rows(result(plan, work), expected.to_pylist())
 
 
 def test_repeated_bytes_equal_a_count_of_all_windows(spark, work):
@@ -57,19 +61,20 @@ def test_repeated_bytes_equal_a_count_of_all_windows(spark, work):
             "n_bytes": len(text),
             "n_removed": sum(marks),
             "n_spans": len(spans_of(marks)),
-            "kept_sha256": hashlib.sha256(bytes(b for b, m in zip(text, marks) if not m)).hexdigest(),
+            "kept_sha256": hashlib.sha256(bytes(compress(text, map(not_, marks)))).hexdigest(),
         }
         for row, text, marks in zip(rows, texts, covered(texts, 400))
     ]
-    assert same_rows(result(plans.repeated_bytes, work), expected)
+    assert_same_rows(result(plans.repeated_bytes, work), expected)
 
 
 def test_the_license_report_counts_exact_places(spark, work):
     rows = write_folder(work)
     found = {row["doc_id"]: row for row in result(plans.license_report, work)}
     assert len(found) == len(rows)
-    summaries = [tuple(found[doc_id].values())[1:-1] for doc_id in (5000, 5006)]
-    assert summaries == [(0, 0, None, None, "", "", 0), (105, 2, 0, 102, "cc-by,gpl", "cc-by,gpl", 1)]
+    textless, licensed = (tuple(found[doc_id].values())[1:-1] for doc_id in (5000, 5006))
+    assert textless == (0, 0, None, None, "", "", 0)
+    assert licensed == (105, 2, 0, 102, "cc-by,gpl", "cc-by,gpl", 1)
 
 
 def test_the_shard_manifest_describes_the_stored_texts(spark, work):
@@ -79,15 +84,16 @@ def test_the_shard_manifest_describes_the_stored_texts(spark, work):
         {"doc_id": doc_id, "size": len(text) + 8, "text_crc32": zlib.crc32(text), "law": "rows"}
         for doc_id, text in texts.items()
     ]
-    assert same_rows(found, expected)
+    assert_same_rows(found, expected)
     assert sorted(24 * row["slot"] + row["shard"] for row in found) == list(range(len(texts)))
 
 
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, work):
     found = result(plans.quality_verdicts, work, sample_folder())
     rows = sample_table("documents", "sf0.01").to_pylist()
-    assert same_rows(found, [{"doc_id": row["doc_id"]} | statistics(row["text"]) for row in rows])
-    quality = {row["doc_id"]: row["quality"] for row in sample_table("labels", "sf0.01").to_pylist()}
+    assert_same_rows(found, [{"doc_id": row["doc_id"]} | statistics(row["text"]) for row in rows])
+    labels = sample_table("labels", "sf0.01").to_pylist()
+    quality = {row["doc_id"]: row["quality"] for row in labels}
     judged = [row for row in found if not row["base_failed"]]
     junk, good = ([r["kept"] for r in judged if quality.get(r["doc_id"]) == q] for q in (0, 1))
     assert sum(good) >= 0.98 * len(good) and sum(junk) <= 0.05 * len(junk)

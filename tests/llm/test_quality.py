@@ -8,7 +8,7 @@ import pytest
 
 from gatetally.llm.quality import judge_quality
 from gatetally.llm.robust import MinimumCovarianceDeterminant, chi_square_cdf, chi_square_quantile
-from tests.llm.brute_force import same_rows, statistics
+from tests.llm.brute_force import assert_same_rows, statistics
 from tests.llm.support import corpus, documents, prose, rows_of, stored, with_odd_rows, words
 
 
@@ -58,7 +58,8 @@ def test_estimates_ignore_a_fifth_of_outliers_in_each_scope(spark, work):
         center, covariance = reweighted_estimate(clouds[fit.scope])
         assert center == pytest.approx([fit.scope, 0], abs=0.1)
         assert fit.center == pytest.approx(center, abs=0.02)
-        assert np.linalg.inv(np.reshape(fit.precision, (2, 2))) == pytest.approx(covariance, abs=0.03)
+        precision = np.reshape(fit.precision, (2, 2))
+        assert np.linalg.inv(precision) == pytest.approx(covariance, abs=0.03)
 
 
 def test_statistics_and_base_rules_equal_plain_python(spark, work):
@@ -75,7 +76,7 @@ def test_statistics_and_base_rules_equal_plain_python(spark, work):
     judged = judge_quality(corpus(work, rows, "kept", "n_words"))
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
     found = rows_of(judged)
-    assert same_rows(found, [row | statistics(row["text"]) for row in rows])
+    assert_same_rows(found, [row | statistics(row["text"]) for row in rows])
     # So few documents support no estimate.
     assert all(row["kept"] != row["base_failed"] and row["distance"] is None for row in found)
 
@@ -85,11 +86,16 @@ def test_documents_are_judged_by_their_own_source_whatever_is_copied(spark, work
 
     def text(kind: str) -> str:
         some = words(chance, chance.randrange(60, 400))
-        return {"prose": " ".join(some), "table": " | ".join(some), "shout": "!! ".join(some).upper()}[kind]
+        return {
+            "prose": " ".join(some),
+            "table": " | ".join(some),
+            "shout": "!! ".join(some).upper(),
+            "stutter": "".join(f"{word} " * 7 for word in list(dict.fromkeys(some))[:8]),
+        }[kind]
 
     planted = [
         *[("news", "prose", True)] * 120,
-        *[("news", "table", False), ("news", "shout", False)] * 10,
+        *[("news", "table", False), ("news", "shout", False), ("news", "stutter", False)] * 10,
         *[("sheets", "table", True)] * 40,
         *[("sheets", "prose", False)] * 3,
         (None, "prose", True),
@@ -100,7 +106,7 @@ def test_documents_are_judged_by_their_own_source_whatever_is_copied(spark, work
         for row, (source, _, kept) in zip(documents(text(kind) for _, kind, _ in planted), planted)
     ]
     rows += [rows[121] | {"doc_id": 1000 + no} for no in range(900)]
-    assert same_rows(rows_of(judge_quality(corpus(work, rows))), rows)
+    assert_same_rows(rows_of(judge_quality(corpus(work, rows))), rows)
 
 
 def test_an_empty_table_has_no_verdicts(spark, work):

@@ -17,7 +17,7 @@ from gatetally.llm.suffix_index import (
     remove_repeated_bytes,
 )
 from gatetally.llm.words import SPACED, word_names
-from tests.llm.brute_force import covered, same_rows, spans_of, words_of
+from tests.llm.brute_force import assert_same_rows, covered, spans_of, words_of
 from tests.llm.support import corpus, documents, prose, rows_of, with_odd_rows, words
 
 
@@ -107,10 +107,11 @@ def test_each_phase_shortens_the_text_and_a_name_stands_for_one_wording():
 @pytest.mark.parametrize("length", [35, 3])
 def test_passages_equal_a_count_of_all_windows(spark, work, length):
     rows = with_odd_rows(documents(tangled_texts(random.Random(length))))
+    rows += rows[1:60:9] * 3
     found = rows_of(remove_repeated_passages(corpus(work, rows, "n_removed"), length))
     assert {row["text"] for row in found if not row["n_removed"]} <= {row["text"] for row in rows}
     as_words = [row | {"text": words_of(row["text"])} for row in found]
-    assert same_rows(as_words, without_passages(rows, length))
+    assert_same_rows(as_words, without_passages(rows, length))
 
 
 def test_what_remains_keeps_its_layout(spark, work):
@@ -123,7 +124,7 @@ def test_what_remains_keeps_its_layout(spark, work):
 def test_byte_strings_equal_a_count_of_all_windows(spark, work, length, batches):
     rows = with_odd_rows(documents(tangled_texts(random.Random(length))))
     found = rows_of(remove_repeated_bytes(corpus(work, rows, "kept_bytes"), length, batches))
-    assert same_rows(found, without_strings(rows, length))
+    assert_same_rows(found, without_strings(rows, length))
 
 
 @pytest.mark.parametrize(
@@ -141,7 +142,8 @@ def test_a_very_long_text_is_searched_across_its_pieces(spark, work, remove, sep
 @pytest.mark.parametrize("seeding", [InteriorSymbols(35), SampledSuffixes(400, 64)], ids=repr)
 def test_seeds_are_few_even_in_periodic_text(spark, work, seeding):
     texts = [prose(random.Random(3), 20_000), "a " * 20_000, "a b c " * 7000]
-    counts = dict(find_seeds(corpus(work, documents(texts)), seeding).groupBy("doc_no").count().collect())
+    seeds = find_seeds(corpus(work, documents(texts)), seeding)
+    counts = dict(seeds.groupBy("doc_no").count().collect())
     assert counts[0] < 2500 and counts[1] < 10 and counts[2] < 100
 
 
@@ -163,7 +165,7 @@ def test_an_index_grows_like_a_binary_counter_and_can_be_reopened(spark, work):
     assert len(list(Path(work.path("index")).glob("level-*"))) == 4
 
     docs = corpus(work, rows)
-    assert same_rows(rows_of(cut_bytes(docs, index.spans(docs))), without_strings(rows, 100))
+    assert_same_rows(rows_of(cut_bytes(docs, index.spans(docs))), without_strings(rows, 100))
 
     (_, large), (_, small) = index.levels()
     scan = large.join(small.hint("merge"), "name", "left_semi")

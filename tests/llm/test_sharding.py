@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gatetally.llm.sharding import FeistelPermutation, assign_shards, write_shards
-from tests.llm.brute_force import same_rows
+from tests.llm.brute_force import assert_same_rows
 from tests.llm.support import corpus, documents, rows_of, with_odd_rows
 
 
@@ -35,7 +35,7 @@ def test_every_row_has_a_computable_slot_in_even_shards(spark, work):
     rows += [rows[7]] * 100
     docs = corpus(work, rows, "shard", "row_no")
     found = rows_of(write_shards(assign_shards(docs, 7, seed=5), work.path("shards")))
-    assert same_rows(found, rows)
+    assert_same_rows(found, rows)
 
     positions = [row["slot"] * 7 + row["shard"] for row in found]
     assert sorted(positions) == list(range(len(rows)))
@@ -43,11 +43,12 @@ def test_every_row_has_a_computable_slot_in_even_shards(spark, work):
     assert numbers.tolist() == [row["row_no"] for row in found]
     ids = [row["doc_id"] or 0 for row in sorted(found, key=lambda row: row["row_no"])]
     assert ids == sorted(ids)
-    assert same_rows(rows_of(assign_shards(docs.repartition(5), 7, seed=5)), found)
+    assert_same_rows(rows_of(assign_shards(docs.repartition(5), 7, seed=5)), found)
 
     for shard, size in Counter(row["shard"] for row in found).items():
         files = sorted(Path(work.path("shards"), f"shard={shard}").glob("*.parquet"))
-        assert [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(size)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(size))
 
 
 def test_an_empty_table_gives_no_shards(spark, work):

@@ -54,7 +54,8 @@ def test_a_later_model_leans_on_an_earlier_one_only_as_far_as_that_generalises(s
 
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, work):
-    docs, labels = (read_table(spark, sample_folder("sf0.1"), name) for name in ("documents", "labels"))
+    folder = sample_folder("sf0.1")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
     sample = labelled_sample(docs, labels.where(~held_out).select("doc_id", "toxic"))
     categories = [*toxicity.CATEGORY_CUES, toxicity.OTHER_ABUSE, "toxic"]
