@@ -148,18 +148,19 @@ class TrackDeviceVersions(BatchJob):
         logins = new = logins_from_archive(archive)
         if left_off:
             new = logins.where(arrival >= instant(self._first_unread(logins, left_off)))
-        newest = new.groupBy(F.unix_micros(arrival).alias("at")).count().orderBy(F.desc("at")).first()
+        arrivals = new.groupBy(F.unix_micros(arrival).alias("at")).count()
+        newest = next((row.asDict() for row in arrivals.orderBy(F.desc("at")).take(1)), {})
 
         if not left_off:
-            table.replace(_dated(devices.version_runs(logins)), **newest.asDict() if newest else {})
+            table.replace(_dated(devices.version_runs(logins)), **newest)
         elif newest and newest["at"] >= left_off["at"]:
             outdated, redone = devices.merge_version_runs(
-                table.read(), new, lambda oldest: logins_from_archive(dated_between(archive, oldest))
+                table.read(), new, lambda first: logins_from_archive(dated_between(archive, first))
             )
             dates = partitions_in(outdated.unionByName(_dated(redone)), "opened_on")
             kept = table.read(dates).join(outdated, ["device_id", "run_no"], "left_anti")
             merged = kept.unionByName(_dated(redone))
-            table.replace_partitions(merged, lambda day: day in dates, **newest.asDict())
+            table.replace_partitions(merged, lambda day: day in dates, **newest)
         return table.read().drop("opened_by", "closed_by", "opened_on")
 
     def _first_unread(self, logins: DataFrame, left_off: dict) -> int:

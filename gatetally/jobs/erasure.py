@@ -68,7 +68,8 @@ class Store:
         owned = self.with_owner(table.read(), accounts)
         before = materialize(owned.groupBy("owner", partition.alias("partition")).count())
         if touched := partitions_in(before.where(owner.isNotNull()), "partition"):
-            rest = owned.where(partition.cast("string").isin(*touched) & owner.isNull()).drop("owner")
+            stays = partition.cast("string").isin(*touched) & owner.isNull()
+            rest = owned.where(stays).drop("owner")
             table.replace_partitions(rest, lambda name: name in touched or not table.partition_by)
         table.discard_own_leftovers()
         return before.groupBy("owner").agg(F.sum("count").alias("count"))
@@ -107,7 +108,8 @@ class EraseAccounts(BatchJob):
 
     def run(self, spark: SparkSession) -> DataFrame:
         for location in (self.archive_location, self.raw_archive_location):
-            if not all("/arrival_date=" in file for file in spark.read.parquet(location).inputFiles()):
+            stored = spark.read.schema("msg_offset bigint").parquet(location).inputFiles()
+            if not all("/arrival_date=" in file for file in stored):
                 raise CheckFailed(f"{location} is not a compacted archive")
         return self.erase_from(spark, self.stores(spark))
 
@@ -135,7 +137,8 @@ class EraseAccounts(BatchJob):
 def _erased(store: Store, asked: DataFrame) -> DataFrame:
     accounts = broadcast_if_small(asked.select("owner"))
     lines = asked.union(small_table(asked.sparkSession, [{}], asked.schema))
-    for name, counts in (("rows_before", store.erase(accounts)), ("rows_after", store.tally(accounts))):
+    before = store.erase(accounts)
+    for name, counts in (("rows_before", before), ("rows_after", store.tally(accounts))):
         lines = join_null_safe(lines, counts.withColumnRenamed("count", name), ["owner"], "left")
     named = lines.fillna(0, ["rows_before", "rows_after"]).withColumnRenamed("owner", "user_id")
     return named.select(F.lit(store.name).alias("store"), "*")

@@ -7,7 +7,6 @@ the recipients' reach; see ``FolderTable``.
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatetally.jobs.job import BatchJob
 from gatetally.operators import privacy

@@ -129,8 +129,9 @@ class RepairLateWindows(LateDataJob):
 
 def _groups_of(logins: DataFrame, windowing: Windowing) -> DataFrame:
     ranges = with_window_range(logins, windowing).select("locale", "first_window", "last_window")
-    windows = ranges.distinct().select("locale", F.explode(F.sequence("first_window", "last_window")))
-    start = F.timestamp_micros(F.col("col") * windowing.slide_micros)
+    each_window = F.explode(F.sequence("first_window", "last_window"))
+    windows = ranges.distinct().withColumn("window_no", each_window)
+    start = F.timestamp_micros(F.col("window_no") * windowing.slide_micros)
     return windows.select(start.alias("window_start"), "locale").distinct()
 
 

@@ -63,7 +63,7 @@ def _features(as_of: int) -> list[Column]:
 
     age = F.when(F.col("day") < as_of, as_of - F.col("day"))
     days_away = F.min(age)
-    # The weights of the active days, over those of all days from the first to a week after the last.
+    # The weight of the active days over that of all days, from the first to a week after the last.
     days_spanned = _FADING_DAYS * (fading(days_away - 7) - fading(F.max(age)))
     days_per_week = 7 * F.round(F.sum(fading(age) ** 2) / days_spanned, 9)
     # How many active days the absence has cost, at the pace that the user kept before it.

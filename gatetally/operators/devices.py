@@ -65,7 +65,7 @@ def version_adoption(logins: DataFrame, active_days: int = 14) -> DataFrame:
 def version_runs(logins: DataFrame) -> DataFrame:
     """One row per run of a device's consecutive logins with the same app version.
 
-    ``opened_by`` and ``closed_by`` are the places of its first and last login in the device's order.
+    ``opened_by`` and ``closed_by`` are its first and last login's places in the device's order.
     """
     return _runs_after_kept(_single(_versioned(logins).withColumn("runs_kept", F.lit(0))))
 
@@ -102,8 +102,10 @@ def merge_version_runs(
         recent = _versioned(logins_since(oldest))
         again = recent.join(broadcast_if_small(late), device).where(place >= F.col("redo_from"))
         logins = logins.unionByName(again)
-    stand_ins = in_order.where("run is not null").select(
-        "device_id", "runs_kept", "run.opened_by.*", "run.closed_by", "run.app_version", "run.logins"
+    stand_ins = (
+        in_order.where("run is not null")
+        .select("device_id", "runs_kept", "run.*", "run.opened_by.*")
+        .drop("run_no", "opened_by")
     )
     redone = _runs_after_kept(_single(logins).unionByName(stand_ins))
     outdated = lookup_join(affected, cuts, device).where("run_no > runs_kept")

@@ -55,7 +55,7 @@ def late_logins(
 
 
 def batch_leaders(logins: DataFrame, batch_interval: str) -> DataFrame:
-    """One ``broker_time`` and the newest ``login_time`` per batch: all that watermarks depend on."""
+    """The newest ``broker_time`` and ``login_time`` per batch: all that watermarks depend on."""
     batch = period_no(F.col("broker_time"), duration_micros(batch_interval))
     times = (F.max(name).alias(name) for name in ("broker_time", "login_time"))
     return logins.groupBy(batch.alias("batch")).agg(*times).drop("batch")

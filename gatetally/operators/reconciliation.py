@@ -25,7 +25,9 @@ TOLERATED_PERCENT = 30
 _WINDOWS_PER_STRETCH_BITS = 12
 
 
-def findings(raw: DataFrame, cleaned: DataFrame, stats: DataFrame, windowing: Windowing) -> DataFrame:
+def findings(
+    raw: DataFrame, cleaned: DataFrame, stats: DataFrame, windowing: Windowing
+) -> DataFrame:
     """Every ``finding`` between the messages of the three topics, with ``expected`` and ``found``.
 
     A login is ``lost`` or ``surplus`` if the clean topic has it less or more often than cleaning

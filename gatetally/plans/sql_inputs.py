@@ -115,7 +115,8 @@ delivered AS (WITH {CLEAN_LOGINS.replace("clean_messages", "traced_clean")} FROM
 # Defines ``published``: the recorded stats topic as sent, where a window's start is readable.
 TRACED_RECORDS = f"""
 published AS (
-    WITH {STATS_RECORDS.replace("stats_messages", "traced_stats")} FROM sent WHERE ws IS NOT NULL)"""
+    WITH {STATS_RECORDS.replace("stats_messages", "traced_stats")}
+    FROM sent WHERE ws IS NOT NULL)"""
 
 ON_MAP = "coalesce(locale IN (SELECT state_code FROM map_states), false)"
 BOUNDS = "make_timestamp(ws) AS window_start, make_timestamp(we) AS window_end"

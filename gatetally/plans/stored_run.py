@@ -75,7 +75,7 @@ class StoredRun:
 
     def results_of(self, job_type: type[CarryOverJob], name: str, **settings) -> DataFrame:
         """What a job publishes for a stored topic that comes in one batch."""
-        job = self.job(job_type, self.input(name), table_location=self.output("results"), **settings)
+        job = self.job(job_type, self.input(name), table_location=self.output("rows"), **settings)
         job.run_once(self.spark)
         return job.results(self.spark)
 

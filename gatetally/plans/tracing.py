@@ -12,7 +12,7 @@ _LOGIN = "user_id, app_version, device_type, ip, locale, device_id"
 
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the logins that cleaning lost or doubled, and the windows that were published wrongly."""
+    """List the logins that cleaning lost or doubled, and the wrongly published windows."""
     run = StoredRun(spark, data_dir)
     job = ReconcileStages(
         bootstrap_server=run.folder,
@@ -47,7 +47,8 @@ checks AS (
 SELECT CASE WHEN count(*) FILTER (NOT is_due) < count(*) FILTER (is_due) THEN 'lost'
     ELSE 'surplus' END AS finding, make_timestamp(t) AS event_time, {_LOGIN},
     count(*) FILTER (is_due) AS expected, count(*) FILTER (NOT is_due) AS found
-FROM (SELECT t, {_LOGIN}, true AS is_due FROM due UNION ALL SELECT t, {_LOGIN}, false FROM delivered)
+FROM (
+    SELECT t, {_LOGIN}, true AS is_due FROM due UNION ALL SELECT t, {_LOGIN}, false FROM delivered)
 GROUP BY t, {_LOGIN} HAVING expected <> found
 UNION ALL BY NAME
 SELECT finding, make_timestamp(ws) AS event_time, locale, expected, found FROM checks

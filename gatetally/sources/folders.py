@@ -48,7 +48,9 @@ class FolderTable:
 
     def replace_whole(self, rows: DataFrame, partition: str) -> None:
         """Make ``rows``, even if there are none, the content of one partition."""
-        self._replace(lambda draft: rows.write.parquet(self._folder(draft, partition)), lambda _: False)
+        self._replace(
+            lambda draft: rows.write.parquet(self._folder(draft, partition)), lambda other: False
+        )
 
     def discard_own_leftovers(self) -> None:
         """There are none: this object's own partitions go as soon as they are replaced."""
@@ -56,7 +58,8 @@ class FolderTable:
     def unused_folders(self) -> list[str]:
         """Folders with withdrawn or unfinished rows, which are safe to remove while no job runs."""
         self._exchange()
-        folders = (f"{self._aside}/{n}" for n in files.matching_names(self.spark, f"{self._aside}/*"))
+        names = files.matching_names(self.spark, f"{self._aside}/*")
+        folders = (f"{self._aside}/{name}" for name in names)
         holding_rows = f"*/{{{self.partition_by}=*,_temporary}}"
         return [f for f in folders if files.matching_names(self.spark, f"{f}/{holding_rows}")]
 

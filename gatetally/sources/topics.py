@@ -249,11 +249,11 @@ def _outside(messages: DataFrame, file_ids: Iterable[str]) -> DataFrame:
     return messages.withColumn("file", _file_id()).where(f"file not in ({listed})").drop("file")
 
 
-def _files_taken(spark: SparkSession, subscription: Subscription, last_entry: int) -> dict[str, int]:
+def _files_taken(spark: SparkSession, subscription: Subscription, up_to: int) -> dict[str, int]:
     """Each file that a consumer has read, with the number of its entry in the source's log."""
     log = f"{subscription.checkpoint_location}/sources/{subscription.source_no}"
     taken_at = {}
-    for entry_no in range(last_entry, -1, -1):
+    for entry_no in range(up_to, -1, -1):
         holds_all = files.exists(spark, compacted := f"{log}/{entry_no}.compact")
         lines = files.read_text(spark, compacted if holds_all else f"{log}/{entry_no}").split("\n")
         for file in map(json.loads, lines[1:]):

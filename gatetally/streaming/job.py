@@ -71,7 +71,8 @@ class StreamJob(ABC):
     def inputs(self) -> list[tuple[Topic, Subscription]]:
         """The same as topics, each with how it is followed."""
         how = (self.checkpoint_location, self.starting_offsets, self.max_per_batch)
-        return [(self.topic(name), Subscription(*how, n)) for n, name in enumerate(self.topics_in())]
+        topics = map(self.topic, self.topics_in())
+        return [(topic, Subscription(*how, no)) for no, topic in enumerate(topics)]
 
     def resident(self, rows: DataFrame, key: Sequence[str]) -> ResidentTable:
         """For ``writer``: keep a static table at hand until the job ends."""

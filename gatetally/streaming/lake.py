@@ -52,8 +52,9 @@ class ArchiveLogins(StreamJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         login_date = utc_date(from_epoch_seconds(F.col("login_epoch")))
-        writer = as_archived(messages).withColumn("login_date", login_date).writeStream
-        return writer.format("parquet").partitionBy("login_date").option("path", self.archive_location)
+        rows = as_archived(messages).withColumn("login_date", login_date)
+        writer = rows.writeStream.format("parquet").partitionBy("login_date")
+        return writer.option("path", self.archive_location)
 
 
 @dataclass(frozen=True, kw_only=True)

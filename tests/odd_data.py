@@ -159,12 +159,14 @@ def _traced_topics(chance: random.Random) -> dict[str, list[dict]]:
     raw, clean, stats = [], [], []
     for _ in range(500):
         arrival = 5 * chance.randrange(-60, 60)
-        time, fields = arrival - chance.choice([0, 0, 5, 90]), _fields(chance) | {"device_type": "web"}
+        time = arrival - chance.choice([0, 0, 5, 90])
+        fields = _fields(chance) | {"device_type": "web"}
         for retry in chance.choice([[0]] * 8 + [[0, 0], [0, 5, 65]]):
             raw.append(message(fields | {"timestamp": START + time}, arrival + retry))
         cleaned = fields | {"locale": fields["locale"] or "UNK", "timestamp": iso(time)}
         for _ in range(chance.choice([1] * 8 + [0, 2])):
-            clean.append(message(cleaned, arrival + chance.choice([0, 0.0015, 1, 5, 60, 60.001, -1])))
+            latency = chance.choice([0, 0.0015, 1, 5, 60, 60.001, -1])
+            clean.append(message(cleaned, arrival + latency))
     for _ in range(150):
         start = 10 * chance.randrange(-32, 25) + chance.choice([0] * 15 + [3])
         counts = {name: chance.choice([0, 6, 9, 14, "9", None]) for name in COUNTS}

@@ -1,4 +1,4 @@
-"""Running tests side by side. A job over a few rows mostly waits, and would leave most cores idle."""
+"""Running tests side by side. A job over a few rows mostly waits, leaving most cores idle."""
 
 import inspect
 from concurrent.futures import Future, ThreadPoolExecutor

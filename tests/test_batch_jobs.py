@@ -90,7 +90,8 @@ def test_a_small_merge_of_versions_leaves_other_dates_alone(spark, work):
     def seen(device, day, version, arrival=None):
         return archived("u", day * DAY, arrival, device_id=device, app_version=version)
 
-    archive = work.archive(seen("a", 0, "1"), seen("a", 1, "2"), seen("b", 2, "1"), seen("b", 4, "1"))
+    work.archive(seen("a", 0, "1"), seen("a", 1, "2"))
+    archive = work.archive(seen("b", 2, "1"), seen("b", 4, "1"))
     job = TrackDeviceVersions(archive_location=archive, table_location=work.path("runs"))
     first_day = [file for file in job.run(spark).inputFiles() if "2024-01-01" in file]
     work.archive(seen("a", 5, "2"), seen("a", 6, "3"), seen("b", 3, "0", arrival=4 * DAY))
@@ -149,7 +150,9 @@ def expire_messages(work):
 def test_a_later_repair_needs_no_old_message_and_equals_one_from_scratch(spark, work):
     earlier = [clean_login("a", 100), clean_login("a", 2 * DAY - 5), clean_login("b", 2 * DAY + 15)]
     later = [clean_login("c", 2 * DAY + 5, arrival=3 * DAY), clean_login("d", 3 * DAY + 100)]
-    job = RepairLateWindows(bootstrap_server=work.broker, topic_in="in", table_location=work.path("t"))
+    job = RepairLateWindows(
+        bootstrap_server=work.broker, topic_in="in", table_location=work.path("counts")
+    )
     work.send(*earlier)
     assert job.run(spark).isEmpty()
     untouched = job.table(spark).read({"2024-01-01"}).inputFiles()
@@ -163,7 +166,8 @@ def test_a_later_repair_needs_no_old_message_and_equals_one_from_scratch(spark,
     at_once = replace(job, topic_in="all", table_location=work.path("at once"))
     at_once.run(spark)
     columns = ("window_start", "locale", "unique_users", "distinct_devices")
-    assert tuples(job.table(spark).read(), *columns) == tuples(at_once.table(spark).read(), *columns)
+    merged, built = (tuples(one.table(spark).read(), *columns) for one in (job, at_once))
+    assert merged == built
 
 
 def test_late_messages_are_stored_with_their_bytes(spark, work):

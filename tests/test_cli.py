@@ -183,7 +183,8 @@ def test_the_example_archive_jobs_fit_together_and_a_day_is_read_alone(spark, wo
     for job in cli.load_jobs(path, ["rebuild_stats", "daily_summaries"]).values():
         one_day = replace(job, first_date="2024-01-01", last_date="2024-01-01").archive(session)
         one_day.explain()
-        assert re.search(r"PartitionFilters: .* >= 2024-01-01.* <= 2024-01-01", capsys.readouterr().out)
+        plan = capsys.readouterr().out
+        assert re.search(r"PartitionFilters: .* >= 2024-01-01.* <= 2024-01-01", plan)
         assert set(tuples(one_day, "user_id")) == {("a",), ("late",)}
 
 

@@ -180,7 +180,8 @@ def test_deduplication_remembers_across_restarts_up_to_its_horizon(spark, work):
 
 def test_deduplication_quarantines_what_it_cannot_judge_and_survives_a_bad_clock(spark, work):
     job = work.job(DeduplicateLogins, table_location=work.path("logins"))
-    hours_late, year_ahead = clean_login("late", 100, 10_000), clean_login("ahead", 365 * DAY, 10_001)
+    hours_late = clean_login("late", 100, arrival=10_000)
+    year_ahead = clean_login("ahead", 365 * DAY, arrival=10_001)
     work.feed(job, clean_login("a", 10_000))
     work.feed(job, hours_late, year_ahead)
     work.crash_and_resume(job)
@@ -240,7 +241,7 @@ def test_sessions_stay_open_across_restarts_and_are_released_when_finished(spark
 def test_a_late_login_joins_its_open_session_and_a_bad_clock_ends_none(spark, work):
     job = work.job(UserSessions, table_location=work.path("sessions"))
     work.feed(job, clean_login("a", 0), clean_login("other", 350), clean_login("x", 365 * DAY, 0))
-    work.feed(job, clean_login("a", 250, arrival=351), clean_login("other", 49), clean_login("y", 9))
+    work.feed(job, clean_login("a", 250, 351), clean_login("other", 49), clean_login("y", 9))
     work.feed(job, clean_login("a", 400), clean_login("other", 50), clean_login("z", 2000))
 
     sessions = tuples(job.results(spark), "user_id", "first_login", "last_login", "logins")
@@ -364,7 +365,8 @@ def test_a_takeover_stands_out_but_a_guest_on_a_new_device_does_not(spark, work,
 
 
 @pytest.mark.parametrize(
-    ("job_type", "setting"), [(NewDeviceAlerts, "history_location"), (ScoreLogins, "model_location")]
+    ("job_type", "setting"),
+    [(NewDeviceAlerts, "history_location"), (ScoreLogins, "model_location")],
 )
 def test_a_second_batch_reads_no_history_again(spark, work, job_type, setting):
     locations = {setting: work.path("history"), "table_location": work.path("out")}
