@@ -179,8 +179,9 @@ def _to_bypass(edges: DataFrame, seed: int) -> DataFrame:
     end = F.struct("neighbour", "length")
     ends = F.array_distinct(F.array(F.min(end), F.max(end))).alias("ends")
     thin = edges.groupBy("node").agg(F.count("*").alias("edges"), ends).where("edges <= 2")
-    yielding = thin.select("node", F.inline("ends")).where(rank("node") < rank("neighbour"))
-    return thin.drop("edges").join(yielding.selectExpr("neighbour as node"), "node", "left_anti")
+    outranked = thin.select("node", F.inline("ends")).where(rank("node") < rank("neighbour"))
+    yielding = outranked.selectExpr("neighbour as node").distinct()
+    return thin.drop("edges").join(yielding, "node", "left_anti")
 
 
 def _remaining(edges: DataFrame, bypassed: DataFrame, spent: DataFrame) -> DataFrame:
