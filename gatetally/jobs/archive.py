@@ -58,7 +58,7 @@ class CompactArchive(BatchJob):
 
     The input may be a copy of a topic or typed rows; its columns are kept as they are, and it is
     left untouched. A later run adds the messages that the output lacks, so one run a day gives
-    each date few large files, and the input's older dates can be let expire.
+    each date few large files, and the input's older dates may then expire.
 
     Attributes:
         arrived_from: Look only at the arrivals from this date on.

@@ -18,6 +18,7 @@ from gatetally.operators.ordered import (
     with_previous,
     with_sums_before,
 )
+from gatetally.operators.reconciliation import latencies
 from gatetally.sources.tables import small_table
 from tests import brute_force
 from tests.support import bag, records
@@ -74,6 +75,17 @@ def test_hot_keys_are_looked_along_in_stretches(skewed, monkeypatch, rows_per_sh
     assert same(split, plainly_looking_back(skewed, ["key"]))
 
 
+def test_a_login_that_is_resent_endlessly_is_timed_in_stretches(spark, tiny_shards):
+    # One login: raw at every second, and clean at every tenth from 0 to 190.
+    seconds = spark.range(200).withColumn("is_raw", F.explode(F.lit([True, False])))
+    arrivals = seconds.where("is_raw or id % 10 = 0").selectExpr(
+        "struct(string(null)) as login", "timestamp(id) as broker_time", "is_raw", "1 as count"
+    )
+    timed = latencies(arrivals, deadline_micros=4_000_000).orderBy("broker_time")
+    every_ten = [0, None, None, None, None, None, 4000, 3000, 2000, 1000]
+    assert [row["latency_ms"] for row in timed.collect()] == every_ten * 19 + [0] + [None] * 9
+
+
 def test_stretches_stay_small_when_all_rows_share_a_time(spark):
     cut = cut_into_stretches(spark.range(10_000).withColumn("time", F.lit(0)), ["time", "id"])
     sizes = [row["count"] for row in cut.groupBy(STRETCH).count().collect()]
