@@ -126,7 +126,8 @@ class SuffixIndex:
         folder = self._write(_tied_together(suffixes).repartition(self._state["shards"], "name"))
         matches = self._new_folder("matches")
         with scratch_scope():
-            store(self._scan(suffixes, self._open(folder)), f"{self._location}/{matches}")
+            found = self._scan(suffixes, self._open(folder)).withColumn("name", F.xxhash64("name"))
+            store(found, f"{self._location}/{matches}")
 
         levels, batches, superseded = list(self._state["levels"]), 1, []
         while levels and levels[-1][0] == batches:
@@ -138,14 +139,13 @@ class SuffixIndex:
             self._own_folders.pop(name).remove()
 
     def matches(self) -> DataFrame:
-        """All indexed suffixes that have their first ``depth`` bytes in common with another."""
+        """All suffixes that share their first ``depth`` bytes with another, by a hash of these."""
         paths = [f"{self._location}/{folder}" for folder in self._state["matches"]]
-        return self._spark.read.schema(_SUFFIX_SCHEMA).parquet(*paths)
+        return self._spark.read.schema(f"name bigint, {SEED_FIELDS}").parquet(*paths)
 
     def spans(self, docs: DataFrame) -> DataFrame:
         """The exact spans that the matches extend to. ``docs`` are all that have been added."""
-        suspects = self.matches().withColumn("name", F.xxhash64("name"))
-        return repeated_spans(docs, suspects, self.seeding)
+        return repeated_spans(docs, self.matches(), self.seeding)
 
     def _scan(self, suffixes: DataFrame, array: DataFrame) -> DataFrame:
         """The batch's suffixes that have a match, and older ones that now have their first."""
@@ -223,16 +223,21 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, batches: int = 4)
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
+    with workspace(docs.sparkSession) as keep:
+        spans = keep(repeated_spans(docs, *_long_matches(docs, length, batches)))
+    return cut_bytes(docs, spans)
+
+
+def _long_matches(docs: DataFrame, length: int, batches: int) -> tuple[DataFrame, Seeding]:
+    """The matches of a temporary index, whose levels are gone before any text is shuffled."""
     spark = docs.sparkSession
     with workspace(spark) as keep:
         index = SuffixIndex(spark, scratch_folder(spark), length)
-        with scratch_scope():
-            suffixes = find_seeds(docs, index.seeding)
-            suffixes = store(suffixes.withColumn("batch", F.pmod("doc_hash", batches)), by="batch")
-            for batch in range(batches):
-                index.add_suffixes(suffixes.where(F.col("batch") == batch).drop("batch"))
-        spans = keep(index.spans(docs))
-    return cut_bytes(docs, spans)
+        suffixes = find_seeds(docs, index.seeding)
+        suffixes = store(suffixes.withColumn("batch", F.pmod("doc_hash", batches)), by="batch")
+        for batch in range(batches):
+            index.add_suffixes(suffixes.where(F.col("batch") == batch).drop("batch"))
+        return keep(index.matches()), index.seeding
 
 
 def cut_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
