@@ -24,6 +24,7 @@ from gatetally.llm.repeats import Cores, Seeding, find_seeds, repeated_spans, wi
 from gatetally.llm.rows import restore
 from gatetally.llm.storage import store, workspace
 from gatetally.llm.words import GOLDEN, SPACED, changes, mix, word_edges, word_names
+from gatetally.operators.codec import with_column_once
 
 
 class Symbols(NamedTuple):
@@ -152,7 +153,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
         return pa.array(rows, pa.struct({"n_words": pa.int64(), "kept": pa.binary()}))
 
     return restore(
-        with_spans(docs, spans).withColumn("cut", cut("text", "removed_spans")),
+        with_column_once(with_spans(docs, spans), "cut", cut("text", "removed_spans")),
         text=F.coalesce(F.col("cut.kept").cast("string"), "row.text"),
         n_words=F.col("cut.n_words"),
         n_removed=F.col("n_removed"),

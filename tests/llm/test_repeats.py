@@ -114,10 +114,11 @@ def test_passages_equal_a_count_of_all_windows(spark, work, length):
     assert_same_rows(as_words, without_passages(rows, length))
 
 
-def test_what_remains_keeps_its_layout(spark, work):
+def test_a_text_is_cut_once_and_keeps_its_layout(spark, work):
     rows = documents(["Title\n\na b\tc  end.\n", "a\nb c", "  x  y a b c \n"])
-    found = rows_of(remove_repeated_passages(corpus(work, rows), 3).orderBy("doc_id"))
-    assert [row["text"] for row in found] == ["Title\n\nend.\n", "", "  x  y"]
+    cut = remove_repeated_passages(corpus(work, rows), 3).where("n_words > 0").orderBy("doc_id")
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [row["text"] for row in rows_of(cut)] == ["Title\n\nend.\n", "", "  x  y"]
 
 
 @pytest.mark.parametrize(("length", "batches"), [(400, 4), (30, 1)])
