@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gatetally.llm.rows import long_array, numbered
 from gatetally.llm.storage import store
-from gatetally.llm.tokens import Tokenizer, token_sequences
+from gatetally.llm.tokens import Tokenizer, token_sequences, unpacked
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
@@ -64,7 +64,7 @@ def pack_batches(
     if n_buckets < 1 or not 1 <= max_length <= token_budget:
         raise ValueError("there must be a bucket, and room in a batch for the longest sequence")
     sequences = token_sequences(docs, tokenizer, max_length).withColumns(
-        {"sequence_id": F.monotonically_increasing_id(), "content": F.xxhash64("token_ids")}
+        {"sequence_id": F.monotonically_increasing_id(), "content": F.xxhash64("tokens")}
     )
     sequences = store(sequences)
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
@@ -84,22 +84,22 @@ def pack_batches(
 
     # The first numbering tells repeated rows apart, and the second shuffles each bucket. Both are
     # distributed sorts of a few numbers per sequence, so no bucket passes through one task.
-    told_apart, _ = numbered(sequences.drop("token_ids"), "content", "doc_id", "piece_no")
+    told_apart, _ = numbered(sequences.drop("tokens"), "content", "doc_id", "piece_no")
     bucket = F.size(F.filter(long_array(boundaries), lambda length: length < F.col("n_tokens")))
     bucketed = told_apart.select("sequence_id", "row_no", bucket.alias("bucket"))
     places, _ = numbered(bucketed, "bucket", F.xxhash64(F.lit(seed), "row_no"), "row_no")
     places = places.withColumns(
         {name: long_array(values)[F.col("bucket")] for name, values in of_bucket.items()}
     )
-    return sequences.join(places.hint("shuffle_hash"), "sequence_id").selectExpr(
+    return sequences.join(places.hint("shuffle_hash"), "sequence_id").select(
         "doc_id",
         "piece_no",
         "n_tokens",
         "bucket",
-        "int(padded_length) as padded_length",
-        "first_batch + (row_no - first_row) div capacity as batch_id",
-        "int((row_no - first_row) % capacity) as slot",
-        "token_ids",
+        F.col("padded_length").cast("int"),
+        F.expr("first_batch + (row_no - first_row) div capacity").alias("batch_id"),
+        F.expr("int((row_no - first_row) % capacity)").alias("slot"),
+        unpacked(F.col("tokens"), tokenizer).alias("token_ids"),
     )
 
 

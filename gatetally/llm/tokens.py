@@ -3,6 +3,7 @@
 import base64
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -10,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.llm.rows import text_bytes
@@ -43,25 +44,36 @@ class Tokenizer:
         """The first id that the vocabulary leaves free."""
         return max(map(int, self.ranks.split()[1::2])) + 1
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest type that holds every id."""
+        return np.min_scalar_type(self.end_of_text)
+
     def encoding(self) -> tiktoken.Encoding:
         """The vocabulary, loaded. It has no special tokens: their spellings are ordinary text."""
         lines = map(bytes.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         return tiktoken.Encoding("", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
+    def encoder(self) -> Callable[[str], array]:
         """A function from a text to its ids, which end with ``end_of_text``."""
-        encode, end = self.encoding().encode_to_numpy, [self.end_of_text]
+        encode, end, kind = self.encoding().encode_ordinary, self.end_of_text, self.id_type
 
-        def ids(text: str) -> np.ndarray:
-            parts = [encode(stretch, disallowed_special=()) for stretch in _STRETCH.findall(text)]
-            return np.concatenate([*parts, end], dtype=np.int32)
+        def ids(text: str) -> array:
+            tokens = array(kind.char)
+            for stretch in _STRETCH.findall(text):
+                tokens.fromlist(encode(stretch))
+            tokens.append(end)
+            return tokens
 
         return ids
 
 
 def token_sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFrame:
-    """Each document's ``token_ids`` in pieces of at most ``max_length``, by ``piece_no`` from 0."""
+    """Each document's ``tokens`` in pieces of at most ``max_length``, by ``piece_no`` from 0.
+
+    They are packed into bytes, which Spark stores and shuffles much faster than arrays.
+    """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = tokenizer.encoder()
@@ -79,9 +91,23 @@ def token_sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int) -> D
                         "doc_id": batch["doc_id"].take(list(rows)),
                         "piece_no": pa.array(numbers, pa.int32()),
                         "n_tokens": pa.array(map(len, sequences), pa.int32()),
-                        "token_ids": pa.array(sequences, pa.list_(pa.int32())),
+                        "tokens": pa.array(map(bytes, sequences), pa.binary()),
                     }
                 )
 
-    schema = "doc_id bigint, piece_no int, n_tokens int, token_ids array<int>"
+    schema = "doc_id bigint, piece_no int, n_tokens int, tokens binary"
     return docs.select(F.col("doc_id").cast("bigint"), text_bytes()).mapInArrow(tokenise, schema)
+
+
+def unpacked(tokens: Column, tokenizer: Tokenizer) -> Column:
+    """The ``tokens`` of :func:`token_sequences` as an array of ids."""
+    kind = tokenizer.id_type
+
+    @F.arrow_udf("array<int>")
+    def unpack(packed: pa.Array) -> pa.Array:
+        sequences = packed.to_pylist()
+        offsets = np.cumsum([0, *map(len, sequences)]) // kind.itemsize
+        ids = np.frombuffer(b"".join(sequences), kind)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+
+    return unpack(tokens)
