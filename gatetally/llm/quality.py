@@ -52,17 +52,19 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     counts = {
         "n_words": F.size("words"),
-        "n_distinct_words": F.size(F.array_distinct("words")),
+        "n_distinct_words": F.size(F.array_distinct("hashes")),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count("text", F.lit(rf"[^a-z{_SPACE}\p{{L}}\p{{M}}]")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("hashes")),
     }
-    return texts.withColumns({"words": words, "lines": lines}).select(
-        *others, *(counts[name].cast("bigint").alias(name) for name in STATISTICS)
+    return (
+        texts.withColumns({"words": words, "lines": lines})
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .select(*others, *(counts[name].cast("bigint").alias(name) for name in STATISTICS))
     )
 
 
@@ -72,9 +74,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
+    """From the hashes of a text's words. Only a text that has a repeat needs its windows sorted."""
+
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
-            return window["text"].isin(*(F.get(ordered, i + step)["text"] for step in (-1, 1)))
+            return window["hash"].isin(*(F.get(ordered, i + step)["hash"] for step in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, has_twin)["at"])
 
@@ -83,12 +87,12 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WORDS)))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+        placed = F.transform(windows, lambda one, at: F.struct(one.alias("hash"), at.alias("at")))
         repeated = _once(_once(F.sort_array(placed), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WORDS + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WORDS)))
+    windows = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, REPEAT_WORDS)))
     return F.when(F.size(words) > REPEAT_WORDS, _once(windows, count)).otherwise(0)
 
 
