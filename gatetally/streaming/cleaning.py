@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -39,6 +39,11 @@ class CleanLogins(StreamJob):
         if self.max_clock_lead:
             duration_micros(self.max_clock_lead)
 
+    def set_aside(self, spark: SparkSession, batch: Batch) -> int:
+        if self.quarantine_location is None:
+            return 0
+        return Quarantine(spark, self.quarantine_location).count(batch)
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         schema = load_schema(self.schema_location)
         output = self.topic(self.topic_out)

@@ -10,6 +10,7 @@ from gatetally import schemas
 from gatetally.operators.logins import archive_at, logins_from_clean
 from gatetally.operators.tuning import deliveries_by_horizon
 from gatetally.sources.quarantine import Quarantine
+from gatetally.sources.tables import Batch
 from gatetally.sources.topics import ARRIVAL_ORDER, POSITION, FolderTopic
 from gatetally.streaming.alerts import AddressBurstAlerts, NewDeviceAlerts, ScoreLogins
 from gatetally.streaming.carry_over import DeduplicateLogins, StateHopAlerts, UserSessions
@@ -54,7 +55,8 @@ def test_future_dated_logins_are_quarantined_with_their_bytes(spark, work):
     job = work.job(CleanLogins, **guard, **CLEANING)
     future = raw_login("future", 61, arrival=0)
     work.feed(job, raw_login("ahead", 60, arrival=0), future, message(None))
-    work.crash_and_resume(job)
+    query = work.crash_and_resume(job)
+    assert job.set_aside(spark, Batch(query.id, 0)) == 1
 
     published = job.topic("out").read(spark)
     assert published.count() == 2
