@@ -149,11 +149,20 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` carried beside their ``text`` as bytes, ``removed_spans`` and ``n_removed``."""
     removed = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     total = F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
-    joined = carry(docs, *key_columns()).join(spans, KEY, "left")
+    joined = carry(docs, *key_columns()).join(_as_lookup(spans), KEY, "left")
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     return joined.withColumns({"text": text, "removed_spans": removed, "n_removed": total})
 
 
+def _as_lookup(findings: DataFrame) -> DataFrame:
+    """Have texts joined to their findings by a hash table per partition.
+
+    The texts then need no sort, and the findings, which grow with the corpus and are many times
+    larger in memory than in their files, are never broadcast.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def _block_sizes(reach: int) -> list[int]:
     sizes = [1]
     while sizes[-1] * _FAN_OUT < reach:
@@ -189,7 +198,7 @@ def _with_margins(seeds: DataFrame, docs: DataFrame, seeding: Seeding) -> DataFr
     # Repeated rows have one key and equal seeds, which are added up lest a list outgrow its text.
     seeds = seeds.groupBy(seeds.drop("copies").columns).agg(F.sum("copies").alias("copies"))
     wanted = store(seeds.groupBy(*KEY).agg(F.collect_list(F.struct("*")).alias("seeds")))
-    texts = docs.select(*key_columns(), text_bytes()).join(wanted, KEY)
+    texts = docs.select(*key_columns(), text_bytes()).join(_as_lookup(wanted), KEY)
     first, start, end = F.col("first_window"), F.col("core_start"), F.col("core_end")
     hull_end = F.col("last_window") + seeding.length
     core = _cut("units", "first_window", start, end, seeding)
