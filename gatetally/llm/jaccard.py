@@ -28,6 +28,7 @@ from gatetally.llm.rows import KEY, carry, key_columns, restore, text_bytes
 from gatetally.llm.storage import releasing_shuffles, store, workspace
 from gatetally.llm.words import SPACED_LOWER, chunks, hash_lists, mix, sorted_set, word_names
 from gatetally.operators.graph import connected_components
+from gatetally.operators.joins import HotKeys, lookup_join
 
 # The screening counts this many times the share of shingles that a partner may lack.
 _SCREENING_MARGIN = 1.7
@@ -281,10 +282,15 @@ def _pairs_across_labels(members: DataFrame, similarity: _Similarity) -> DataFra
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The ``pairs`` whose sets ``a`` and ``b`` are similar."""
-    both = pairs
+    """The stored ``pairs`` whose sets ``a`` and ``b`` are similar.
+
+    A family's leader is in a pair with every member. The pairs are so narrow before they get their
+    shingles that adaptive execution would see no skew, so they are split by their count.
+    """
+    both, hot = pairs, HotKeys.of_each(pairs, [["a"], ["b"]])
     for side in ("a", "b"):
-        both = both.join(sets.toDF(side, f"{side}_size", f"{side}_shingles"), side)
+        of_side = sets.toDF(side, f"{side}_size", f"{side}_shingles")
+        both = lookup_join(both, of_side, [side], hot=hot)
     overlap = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("bigint")
     similar = similarity.holds(overlap, F.col("a_size"), F.col("b_size"))
     return both.where(similar).select(*pairs.columns)

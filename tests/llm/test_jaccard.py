@@ -1,11 +1,14 @@
 """The grouped prefix join against comparing all pairs."""
 
 import random
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatetally.llm import jaccard
 from gatetally.llm.jaccard import drop_near_duplicates, near_duplicate_components
+from gatetally.llm.storage import store
 from tests.llm.brute_force import assert_same_rows, components
 from tests.llm.support import corpus, documents, prose, rows_of, with_odd_rows, words
 
@@ -83,3 +86,15 @@ def test_a_large_family_of_near_copies_takes_few_comparisons(spark, work, monkey
     found = rows_of(near_duplicate_components(corpus(work, rows)))
     assert {row["component_id"] for row in found} == {0}
     assert 0 < sum(compared) < 5 * len(rows)
+
+
+@pytest.mark.parametrize("pair", [("0L as a", "id as b"), ("id as a", "0L as b")])
+def test_the_comparisons_with_one_leader_are_spread_over_tasks(spark, work, pair):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ids = spark.range(400_000)
+    sets = ids.selectExpr("id as set_id", "2L as size", "array(-1L, id) as shingles")
+    pairs = store(ids.selectExpr(*pair))
+    links = jaccard._verified(pairs, sets, jaccard._Similarity(Fraction(1, 3)))
+    per_task = [row["count"] for row in links.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400_000 and max(per_task) < 150_000
