@@ -6,17 +6,18 @@ together, so they are collapsed into a group, pairs of groups are filtered, and
 remain are expanded into members and verified (Bouros, Ge and Mamoulis, "Spatio-Textual Similarity
 Joins", 2012).
 
-The join is exact, but it looks for components and never lists the pairs within one. Equal sets
-take part once. The others are first compared with a few leaders only, which connects a large family
-of near copies at one comparison per member, and then with every candidate that is still in another
-component. What remains quadratic is a crowd of sets that pass the filters and yet are not similar.
-Shingles are compared by 64-bit hashes.
+The join is exact, and equal sets take part once. Components need no list of the pairs within them:
+sets are first compared with a few leaders only, which connects a large family of near copies at one
+comparison per member, and then with every candidate that is still in another component. What
+remains quadratic is a crowd of sets that pass the filters and yet are not similar. Whoever needs
+the links themselves gets them from :func:`similarity_join`. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from gatetally.functions.measures import or_zero
 from gatetally.llm.rows import KEY, carry, key_columns, restore, text_bytes
 from gatetally.llm.storage import releasing_shuffles, store, workspace
 from gatetally.llm.words import SPACED_LOWER, chunks, hash_lists, mix, sorted_set, word_names
 from gatetally.operators.graph import connected_components
 from gatetally.operators.joins import HotKeys, lookup_join
+from gatetally.sources.scratch import scratch_folder
 
 # The screening counts this many times the share of shingles that a partner may lack.
 _SCREENING_MARGIN = 1.7
 # The groups with one shingle in their prefix are joined in tiles of about this size.
 GROUPS_PER_TILE = 256
+# When all links are wanted, a larger group is expanded in parts of about this size.
+SETS_PER_PART = 64
+
+
+class SimilarityJoin(NamedTuple):
+    """All links of a corpus, told by classes of documents that have equal sets.
+
+    Attributes:
+        members: The documents with ``n_shingles``, ``class_id`` and ``n_links``, the number of
+            other rows that each is similar to, its copies included.
+        links: One row for each two similar classes: ``class_a`` and ``class_b`` in ascending order,
+            the ``overlap`` of their sets and their ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
 
 
 @dataclass(frozen=True)
@@ -42,6 +61,13 @@ class _Similarity:
 
     least: Fraction
 
+    @classmethod
+    def of(cls, threshold: float) -> "_Similarity":
+        """The fraction that ``threshold`` stands for, so that a tie is not lost to rounding."""
+        if not 0 < threshold <= 1:
+            raise ValueError("a threshold is above 0 and up to 1")
+        return cls(Fraction(threshold).limit_denominator(10**6))
+
     def allows(self, overlap: Column, size: Column) -> Column:
         """Whether a set that shares ``overlap`` of its shingles can be similar to any other."""
         return overlap * self.least.denominator >= size * self.least.numerator
@@ -91,11 +117,49 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return restore(carry(docs, *key_columns()).dropDuplicates(KEY).join(staying, KEY, "left_semi"))
 
 
+def similarity_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> SimilarityJoin:
+    """Every link of :func:`near_duplicate_components`, to audit it or to choose a threshold.
+
+    Copies are one class and are never paired. A family of n different near copies does have n^2 / 2
+    links, which are spread over many tasks; to drop duplicates, components are far cheaper. A class
+    goes by its least id, and by null if it has none, so different texts with one id are classes of
+    the same name. A document without words is a class of its own with no link.
+    """
+    similarity, spark = _Similarity.of(threshold), docs.sparkSession
+    members_path = f"{scratch_folder(spark)}/rows"
+    with workspace(spark) as keep, releasing_shuffles(spark):
+        screened = _screened(docs, width, similarity)
+        sets = store(_whole_sets(docs, screened.where("to_join"), width))
+        candidates = store(_all_candidates(_grouped(sets, similarity), similarity))
+        links = store(_verified(candidates, sets, similarity))
+        least_id, rows = F.min("doc_id").alias("class_id"), F.sum("count").alias("rows")
+        classes = store(screened.groupBy("set_id").agg(least_id, rows))
+        for side in ("a", "b"):
+            links = links.join(classes.toDF(side, f"{side}_class", f"{side}_rows"), side)
+        links = keep(links)
+        members = screened.join(store(_with_link_counts(classes, links)), "set_id")
+        members = store(members.select(*KEY, "size", "class_id", "n_links"), members_path)
+
+    n_links = F.when(F.col("size") > 0, F.col("n_links")).otherwise(0)
+    joined = carry(docs, *key_columns()).join(members, KEY)
+    ends = F.sort_array(F.array("a_class", "b_class"))
+    return SimilarityJoin(
+        restore(joined, n_shingles=F.col("size"), class_id=F.col("class_id"), n_links=n_links),
+        links.select(ends[0].alias("class_a"), ends[1].alias("class_b"), "overlap", "similarity"),
+    )
+
+
+def _with_link_counts(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """A row is linked with the other rows of its class and with all rows of similar classes."""
+    both_ends = F.stack(F.lit(2), "a", "b_rows", "b", "a_rows").alias("set_id", "partners")
+    partners = links.select(both_ends).groupBy("set_id").agg(F.sum("partners").alias("partners"))
+    n_links = F.col("rows") - 1 + or_zero(F.col("partners"))
+    return classes.join(partners, "set_id", "left").withColumn("n_links", n_links)
+
+
 def _members(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """For each ``KEY``: the ``size`` of its set and the ``least`` document of its component."""
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle has at least one word, and a threshold is above 0 and up to 1")
-    similarity = _Similarity(Fraction(threshold).limit_denominator(10**6))
+    similarity = _Similarity.of(threshold)
     with workspace(docs.sparkSession) as keep, releasing_shuffles(docs.sparkSession):
         screened = _screened(docs, width, similarity)
         sets = store(_whole_sets(docs, screened.where("to_join"), width))
@@ -107,12 +171,14 @@ def _members(docs: DataFrame, width: int, threshold: float) -> DataFrame:
 
 
 def _screened(docs: DataFrame, width: int, similarity: _Similarity) -> DataFrame:
-    """Each document's ``set_id``. ``to_join`` marks one document of each set that may have links.
+    """Each ``KEY`` with the ``count`` of its rows, its ``set_id`` and whether it is ``to_join``.
 
     Most sets have so many shingles of their own that their whole prefix could match nothing. It
     takes only the shingles in one range of hashes, counted over all sets, to prove that. A set for
-    which the proof fails goes into the join, so no link is lost.
+    which the proof fails sends one of its documents into the join, so no link is lost.
     """
+    if width < 1:
+        raise ValueError("a shingle has at least one word")
     share = float(_SCREENING_MARGIN * (1 - similarity.least))
     greatest_counted = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
@@ -151,7 +217,7 @@ def _screened(docs: DataFrame, width: int, similarity: _Similarity) -> DataFrame
         sets = distinct.join(own, "set_id", "left").select("digest", "set_id", stand_in.alias("by"))
         members = summaries.drop("counted").join(store(sets), "digest")
         to_join = F.col("by").eqNullSafe(F.struct(*KEY)).alias("to_join")
-        return keep(members.select("doc_id", *KEY, "size", "set_id", to_join).distinct())
+        return keep(members.groupBy("doc_id", *KEY, "size", "set_id", to_join).count())
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -237,6 +303,16 @@ def _pairs_with_leaders(members: DataFrame, similarity: _Similarity) -> DataFram
     )
 
 
+def _all_candidates(members: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Each pair of sets whose groups pass the filters, once. No group is expanded in one task."""
+    sizes = store(members.groupBy("group").count())
+    part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("count") / SETS_PER_PART))
+    parts = store(members.join(sizes, "group").withColumn("label", F.xxhash64("group", part)))
+    one, other = (parts.select("label", F.col("set_id").alias(side)) for side in ("a", "b"))
+    within = one.join(other, "label").where("a < b").select("a", "b")
+    return within.union(_pairs_across_labels(parts, similarity).select("a", "b"))
+
+
 def _pairs_across_labels(members: DataFrame, similarity: _Similarity) -> DataFrame:
     """All pairs of sets with different labels whose groups pass the filters.
 
@@ -282,7 +358,7 @@ def _pairs_across_labels(members: DataFrame, similarity: _Similarity) -> DataFra
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The stored ``pairs`` whose sets ``a`` and ``b`` are similar.
+    """The stored ``pairs`` whose sets ``a`` and ``b`` are similar, and how similar they are.
 
     A family's leader is in a pair with every member. The pairs are so narrow before they get their
     shingles that adaptive execution would see no skew, so they are split by their count.
@@ -292,5 +368,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: _Similarity) -> Dat
         of_side = sets.toDF(side, f"{side}_size", f"{side}_shingles")
         both = lookup_join(both, of_side, [side], hot=hot)
     overlap = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("bigint")
-    similar = similarity.holds(overlap, F.col("a_size"), F.col("b_size"))
-    return both.where(similar).select(*pairs.columns)
+    a_size, b_size = F.col("a_size"), F.col("b_size")
+    share = overlap / (a_size + b_size - overlap)
+    similar = both.where(similarity.holds(overlap, a_size, b_size))
+    return similar.select(*pairs.columns, overlap.alias("overlap"), share.alias("similarity"))

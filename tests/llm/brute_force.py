@@ -52,6 +52,31 @@ def components(rows: list[dict], width: int, threshold: str) -> list[dict]:
     ]
 
 
+def similarity_join(rows: list[dict], width: int, threshold: str) -> tuple[list[dict], list[dict]]:
+    """The rows with their classes and numbers of links, and the links between classes."""
+
+    def similar(a: frozenset, b: frozenset) -> bool:
+        return bool(shared := len(a & b)) and shared >= least * (len(a) + len(b) - shared)
+
+    least, sets = Fraction(threshold), [frozenset(shingles(row["text"], width)) for row in rows]
+    ids = {one: {row["doc_id"] for row, its in zip(rows, sets) if its == one} for one in sets if one}
+    names = {one: min(known - {None}, default=None) for one, known in ids.items()}
+    members = [
+        row
+        | {"n_shingles": len(one), "class_id": names.get(one, row["doc_id"])}
+        | {"n_links": sum(similar(one, other) for other in sets) - bool(one)}
+        for row, one in zip(rows, sets)
+    ]
+    ordered = sorted(names, key=lambda one: (names[one] is not None, names[one] or 0))
+    links = [
+        {"class_a": names[a], "class_b": names[b]}
+        | {"overlap": len(a & b), "similarity": len(a & b) / len(a | b)}
+        for a, b in combinations(ordered, 2)
+        if similar(a, b)
+    ]
+    return members, links
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatetally.llm import jaccard
-from gatetally.llm.jaccard import drop_near_duplicates, near_duplicate_components
+from gatetally.llm.jaccard import drop_near_duplicates, near_duplicate_components, similarity_join
 from gatetally.llm.storage import store
+from tests.llm import brute_force
 from tests.llm.brute_force import assert_same_rows, components
 from tests.llm.support import corpus, documents, prose, rows_of, with_odd_rows, words
 
@@ -52,6 +53,23 @@ def test_links_that_no_leader_has_are_found_among_few_frequent_words(spark, work
     assert_same_rows(rows_of(near_duplicate_components(corpus(work, rows), 1, 0.7)), expected)
 
 
+def test_listed_links_and_their_counts_equal_those_of_all_pairs(spark, work):
+    chance = random.Random(9)
+    texts, base = families(chance), prose(chance, 120)
+    one_large_group = [f"{base} ending{no}" for no in range(2 * jaccard.SETS_PER_PART + 20)]
+    rows = with_odd_rows(documents(texts + texts[:40] + one_large_group))
+    rows.append(rows[0] | {"doc_id": None, "text": base})
+    members, links = similarity_join(corpus(work, rows, "class_id", "n_links"))
+    expected_members, expected_links = brute_force.similarity_join(rows, 5, "0.8")
+    assert_same_rows(rows_of(members), expected_members)
+    assert_same_rows(links.toArrow().to_pylist(), expected_links)
+
+
+def test_an_empty_table_has_no_links(spark, work):
+    members, links = similarity_join(corpus(work, []))
+    assert rows_of(members) == links.collect() == []
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark, work):
     sizes = [("a", 17), ("a", 20), ("b", 16), ("b", 19)]
     texts = [" ".join(f"{kind}{n}" for n in range(size)) for kind, size in sizes]
