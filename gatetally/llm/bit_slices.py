@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.llm.storage import store, workspace
-from gatetally.session import partitions_for
+from gatetally.session import partitions_for, shuffle_partitions
 
 _INDEX_SCHEMA = (
     "block bigint, ids array<bigint>, lowest array<bigint>, digits bigint, slices binary"
 )
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# With fewer queries, sending a block to a task would cost about as much as searching it.
+_LEAST_BATCH = 256
 
 
 def quantise(vectors: DataFrame, scale: float = 1024) -> DataFrame:
@@ -50,24 +52,28 @@ def build_index(quantised: DataFrame, block_rows: int = 8192) -> DataFrame:
     ``slices`` of what the components have above that, in so many binary ``digits``.
     """
     with workspace(quantised.sparkSession) as keep:
-        rows, _ = _in_blocks(quantised, block_rows, "block")
+        rows = store(quantised)
+        rows = rows.withColumn("block", _dealt(max(1, math.ceil(rows.count() / block_rows))))
         return keep(rows.groupBy("block").applyInArrow(_slice_block, _INDEX_SCHEMA))
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 10, block_queries: int = 256
+    index: DataFrame, queries: DataFrame, k: int = 10, block_queries: int = 8192
 ) -> DataFrame:
     """For each quantised query, the ``k`` rows with the highest inner product, or all if fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and
     the row with the query's own id is left out. A shorter vector counts as padded with zeros.
+    A task holds one block and up to about ``block_queries`` queries at a time.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, n_batches = _in_blocks(queries, block_queries, "batch")
+    spark, queries = index.sparkSession, store(queries)
     n_blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
+    n_batches = batch_count(queries.count(), n_blocks, shuffle_partitions(spark), block_queries)
+    queries = queries.withColumn("batch", _dealt(n_batches))
     # The work is in the arithmetic, so tiles must not be merged into few tasks for being small.
-    tasks = partitions_for(index.sparkSession, n_blocks * n_batches)
+    tasks = partitions_for(spark, n_blocks * n_batches)
     blocks, batches = (
         side.withColumn(other, _each_below(count)).repartition(tasks, "block", "batch")
         for side, other, count in ((index, "batch", n_batches), (queries, "block", n_blocks))
@@ -81,10 +87,18 @@ def search(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    vectors = store(vectors)
-    count = max(1, math.ceil(vectors.count() / size))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), count)), count
+def batch_count(n_queries: int, n_blocks: int, tasks: int, block_queries: int) -> int:
+    """Into how many batches to deal the queries.
+
+    Each batch costs a copy of the index in the shuffle, so there are only as many as a task's
+    memory demands, or as give every task two tiles if the index has few blocks.
+    """
+    for_tasks = min(math.ceil(2 * tasks / n_blocks), math.ceil(n_queries / _LEAST_BATCH))
+    return max(1, math.ceil(n_queries / block_queries), for_tasks)
+
+
+def _dealt(count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), count)
 
 
 def _each_below(count: int) -> Column:
@@ -118,8 +132,8 @@ def _search_tile(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         ids, lowest, digits = block["ids"], block["lowest"], block["digits"]
         slices = np.frombuffer(block["slices"], np.uint64).reshape(len(lowest), digits, -1)
         row_of = {vec_id: row for row, vec_id in enumerate(ids)}
-        for query_id, values in zip(queries["vec_id"].to_pylist(), queries["values"].to_pylist()):
-            weights = values[: len(lowest)]
+        for query_id, values in zip(queries["vec_id"].to_pylist(), queries["values"]):
+            weights = values.as_py()[: len(lowest)]
             total = weighted_sum(slices, np.array(weights, np.int64))
             # What the sliced sum leaves out is the same for all rows of the block.
             base = sum(w * (low + (w < 0) * (2**digits - 1)) for w, low in zip(weights, lowest))

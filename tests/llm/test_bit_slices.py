@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gatetally.llm.bit_slices import build_index, quantise, search
+from gatetally.llm.bit_slices import batch_count, build_index, quantise, search
 from tests.llm.support import stored
 
 SCHEMA = pa.schema(
@@ -55,3 +55,10 @@ def test_fewer_rows_than_places_are_all_returned(spark, work):
 )
 def test_nothing_to_find(spark, work, rows):
     assert neighbours(work, rows, 10) == []
+
+
+def test_the_index_is_copied_only_as_often_as_memory_or_idle_tasks_demand():
+    assert batch_count(100_000, n_blocks=50_000, tasks=4000, block_queries=8192) == 13
+    assert batch_count(100_000, n_blocks=100, tasks=4000, block_queries=8192) == 80
+    assert batch_count(300, n_blocks=1, tasks=4000, block_queries=8192) == 2
+    assert batch_count(0, n_blocks=1, tasks=4000, block_queries=8192) == 1
