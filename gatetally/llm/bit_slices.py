@@ -2,7 +2,7 @@
 
 For a block of quantised vectors, the index keeps one bitmap per component and binary digit, with a
 bit for each row. A query's scores for the whole block are a sum of shifted slices, which adders
-made of AND, OR and XOR work out for 64 rows per machine word. The sum is sliced too, and its best
+made of AND, OR and XOR work out for all of its rows at once. The sum is sliced too, and its best
 rows are selected from the most significant slice downward, without any other row's score ever
 being read (Rinfret, O'Neil and O'Neil, "Bit-Sliced Index Arithmetic", 2001).
 
@@ -10,8 +10,10 @@ Each task meets one block of rows with one block of queries, so neither side has
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,13 @@ _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int
 _LEAST_BATCH = 256
 
 
+class Component(NamedTuple):
+    """One component's bitmaps for a block, least significant first, and their complements."""
+
+    slices: list[int]
+    inverted: list[int]
+
+
 def quantise(vectors: DataFrame, scale: float = 1024) -> DataFrame:
     """``vec_id`` and the ``values`` floor(scale * x) of each ``embedding`` that can take part.
 
@@ -126,17 +135,24 @@ def _slice_block(rows: pa.Table) -> pa.Table:
     )
 
 
+def _components(block: dict) -> Iterator[Component]:
+    every_row = (1 << len(block["ids"])) - 1
+    stored = np.frombuffer(block["slices"], np.uint8)
+    for bitmaps in stored.reshape(len(block["lowest"]), block["digits"], -1):
+        slices = [int.from_bytes(bitmap.tobytes(), "little") for bitmap in bitmaps]
+        yield Component(slices, [bitmap ^ every_row for bitmap in slices])
+
+
 def _search_tile(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     hits = []
     for block in blocks.to_pylist():
-        ids, lowest, digits = block["ids"], block["lowest"], block["digits"]
-        slices = np.frombuffer(block["slices"], np.uint64).reshape(len(lowest), digits, -1)
+        ids, components = block["ids"], list(_components(block))
         row_of = {vec_id: row for row, vec_id in enumerate(ids)}
         for query_id, values in zip(queries["vec_id"].to_pylist(), queries["values"]):
-            weights = values.as_py()[: len(lowest)]
-            total = weighted_sum(slices, np.array(weights, np.int64))
-            # What the sliced sum leaves out is the same for all rows of the block.
-            base = sum(w * (low + (w < 0) * (2**digits - 1)) for w, low in zip(weights, lowest))
+            weights = values.as_py()
+            total, excess = weighted_sum(components, weights)
+            # What the sliced sum is off by is the same for all rows of the block.
+            base = sum(weight * low for weight, low in zip(weights, block["lowest"])) - excess
             own = 1 << row_of[query_id] if query_id in row_of else 0
             for row in top_rows(total, ((1 << len(ids)) - 1) ^ own, k):
                 score = base + sum((bits >> row & 1) << digit for digit, bits in enumerate(total))
@@ -144,39 +160,38 @@ def _search_tile(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     return pa.Table.from_pylist(hits, _HITS)
 
 
-def weighted_sum(slices: np.ndarray, weights: np.ndarray) -> list[int]:
-    """The bitmaps, least significant first, of each row's sum of |weight| times component.
+def weighted_sum(components: Sequence[Component], weights: Sequence[int]) -> tuple[list[int], int]:
+    """The slices of each row's sum of weight times component, and by how much all are too great.
 
-    ``slices`` has the axes component, digit and word. Under a negative weight a component's slices
-    are inverted, which negates it up to a constant.
+    A component is subtracted by adding its inverted slices, which negates it up to a constant.
     """
-    _, digits, words = slices.shape
-    sizes = np.abs(weights)
-    width = (int(sizes.sum()) * (2**digits - 1)).bit_length()
-    # One term for each set bit of a weight, and two of zero so that there are always two to add.
-    component, shift = np.nonzero(sizes[:, None] >> np.arange(33) & 1)
-    inversion = -(weights[component] < 0).astype(np.int64)
-    terms = np.zeros((len(component) + 2, width, words), np.uint64)
-    terms[np.arange(len(component))[:, None], shift[:, None] + np.arange(digits)] = (
-        slices[component] ^ inversion.view(np.uint64)[:, None, None]
-    )
-
-    # Carry-save adders turn three terms into two, in place, with no carry running along the digits.
-    while third := len(terms) // 3:
-        a, b, c = terms[:third], terms[third : 2 * third], terms[2 * third : 3 * third]
-        carries = a & b
-        a ^= b
-        carries |= a & c
-        c ^= a
-        b[:, :1], b[:, 1:] = 0, carries[:, :-1]
-        terms = terms[third:]
-
-    total, carry = [], 0
-    for pair in zip(*terms):
-        a, b = (int.from_bytes(bitmap.tobytes(), "little") for bitmap in pair)
-        total.append(a ^ b ^ carry)
-        carry = a & b | carry & (a ^ b)
-    return total
+    addends, excess = defaultdict(list), 0
+    for (slices, inverted), weight in zip(components, weights):
+        for shift, is_negative in _signed_digits(weight):
+            for digit, bitmap in enumerate(inverted if is_negative else slices, shift):
+                addends[digit].append(bitmap)
+            if is_negative:
+                excess += (2 ** len(slices) - 1) << shift
+
+    total, carries = [], []
+    while addends or carries:
+        bitmaps, carries = addends.pop(len(total), []) + carries, []
+        running = bitmaps.pop() if len(bitmaps) % 2 else 0
+        for a, b in zip(bitmaps[::2], bitmaps[1::2]):
+            either = a ^ b
+            carries.append(a & b | running & either)
+            running ^= either
+        total.append(running)
+    return total, excess
+
+
+def _signed_digits(weight: int) -> Iterator[tuple[int, bool]]:
+    """The fewest powers of two that make up ``weight``, each with whether it is subtracted."""
+    while weight:
+        lowest = weight & -weight
+        is_negative = bool(weight & lowest << 1)
+        yield lowest.bit_length() - 1, is_negative
+        weight += lowest if is_negative else -lowest
 
 
 def top_rows(total: list[int], candidates: int, k: int) -> list[int]:
