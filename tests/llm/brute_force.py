@@ -59,8 +59,8 @@ def similarity_join(rows: list[dict], width: int, threshold: str) -> tuple[list[
         return bool(shared := len(a & b)) and shared >= least * (len(a) + len(b) - shared)
 
     least, sets = Fraction(threshold), [frozenset(shingles(row["text"], width)) for row in rows]
-    ids = {one: {row["doc_id"] for row, its in zip(rows, sets) if its == one} for one in sets if one}
-    names = {one: min(known - {None}, default=None) for one, known in ids.items()}
+    ids = {one: {row["doc_id"] for row, its in zip(rows, sets) if its == one} for one in sets}
+    names = {one: min(known - {None}, default=None) for one, known in ids.items() if one}
     members = [
         row
         | {"n_shingles": len(one), "class_id": names.get(one, row["doc_id"])}
