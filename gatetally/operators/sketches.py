@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.fields import DEVICE_TYPES
@@ -25,7 +25,11 @@ from gatetally.functions.times import (
 from gatetally.operators.logins import without_copies
 from gatetally.operators.reshape import as_rows
 from gatetally.operators.windows import Windowing, assign_windows
+from gatetally.sources.scratch import materialize
+from gatetally.sources.topics import POSITION
 
+# So many hashes for each value that can dominate: rare values alone then hardly fill one.
+_HASHES_PER_PLACE = 16
 # Standard errors of 0.8% in 16 KB, and of 0.4% in 64 KB where estimates are subtracted.
 _DAILY_PRECISION_BITS = 14
 _OVERLAP_PRECISION_BITS = 16
@@ -101,18 +105,34 @@ def dominant_values(
 ) -> DataFrame:
     """The values that fill at least one in ``one_in`` of a field's non-null rows, counted exactly.
 
-    A dominant value shrinks to one row per task before the shuffle, so finding it is not skewed.
+    The first pass counts rows by a small hash of each value, and shuffles no text. A dominant value
+    makes its hash dominant too, which at most ``one_in`` hashes of a field can be. The second pass
+    counts just the values with those hashes, so the many rare ones never leave their tasks.
     """
-    values = without_copies(archive, *fields).unpivot([], list(fields), "field_name", "field_value")
-    counts = (
-        values.where(F.col("field_value").isNotNull())
-        .groupBy("field_name", "field_value")
-        .agg(F.count("*").alias("logins"))
+
+    def small_hash(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.pmod(F.hash(name), _HASHES_PER_PLACE * one_in))
+
+    logins = F.count("*").alias("logins")
+    is_dominant = F.col("logins") * one_in >= F.col("field_rows")
+    dominant_hashes = (
+        without_copies(archive, *(small_hash(field).alias(field) for field in fields))
+        .unpivot([], list(fields), "field_name", "hash")
+        .dropna()
+        .groupBy("field_name", "hash")
+        .agg(logins)
+        .withColumn("field_rows", F.sum("logins").over(Window.partitionBy("field_name")))
+        .where(is_dominant)
+        .drop("logins")
     )
-    one_row_per_field = counts.groupBy("field_name").agg(F.sum("logins").alias("field_rows"))
-    return counts.join(F.broadcast(one_row_per_field), "field_name").where(
-        F.col("logins") * one_in >= F.col("field_rows")
+    suspects = (
+        archive.unpivot(list(POSITION), list(fields), "field_name", "field_value")
+        .withColumn("hash", small_hash("field_value"))
+        .join(F.broadcast(materialize(dominant_hashes)), ["field_name", "hash"])
     )
+    value = ["field_name", "field_value"]
+    counts = without_copies(suspects, *value, "field_rows").groupBy(*value)
+    return counts.agg(logins, F.max("field_rows").alias("field_rows")).where(is_dominant)
 
 
 def delay_percentiles(logins: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.times import floor_div
-from gatetally.operators import graph, joins
+from gatetally.operators import graph, joins, sketches
 from gatetally.operators.joins import HotKeys, broadcast_if_small, lookup_join
 from gatetally.operators.ordered import (
     STRETCH,
@@ -21,7 +21,7 @@ from gatetally.operators.ordered import (
 from gatetally.operators.reconciliation import latencies
 from gatetally.sources.tables import small_table
 from tests import brute_force
-from tests.support import bag, records
+from tests.support import archive_of, archived, bag, records, tuples
 
 PLACE, VALUE = "place", "value"
 
@@ -191,3 +191,16 @@ def test_risk_is_right_after_odd_and_even_steps(spark, tiny_shards, steps):
     found = graph.spread_risk(link_table(spark, links), flag_table(spark, flagged), steps)
     risks = {row["user_id"]: row["risk"] for row in records(found)}
     assert risks == pytest.approx(brute_force.risk(links, flagged, steps))
+
+
+def test_dominant_values_are_told_from_rare_ones_with_the_same_hash(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_HASHES_PER_PLACE", 1)
+    users = ["guest"] * 30 + ["tied"] * 10 + ["short"] * 9 + [f"u{no}" for no in range(51)]
+    rows = [archived(user, 0) for user in users + [None] * 40]
+    stored_again = [rows[40], rows[50]] * 20
+    found = sketches.dominant_values(archive_of(spark, rows + stored_again), one_in=10)
+    assert sorted(tuples(found, "field_name", "field_value", "logins", "field_rows")) == [
+        ("device_id", "d", 140, 140),
+        ("user_id", "guest", 30, 100),
+        ("user_id", "tied", 10, 100),
+    ]
