@@ -14,6 +14,7 @@ from gatetally.sources.scratch import materialize
 _BLOCKS = 6
 _SHARES = (*(f"block_{block}_share" for block in range(_BLOCKS)), "weekend_share")
 _PROFILES_PER_TASK = 200_000
+_LEAST_TASKS = 8
 
 
 def habit_profiles(logins: DataFrame) -> DataFrame:
@@ -46,8 +47,9 @@ def _centres(profiles: DataFrame, segments: int, seed: int) -> list[list[float]]
     if not profiles_differ:
         return [[0.0] * len(_SHARES)]
     # The random start depends on which task holds which rows, so the data alone decides that.
+    tasks = max(math.ceil(users / _PROFILES_PER_TASK), _LEAST_TASKS)
     points = (
-        profiles.repartition(math.ceil(users / _PROFILES_PER_TASK), "user_id")
+        profiles.repartition(tasks, "user_id")
         .sortWithinPartitions("user_id")
         .select(array_to_vector(profile).alias("features"))
     )
