@@ -4,6 +4,7 @@ Logins are first reduced to one row per user and day or week. A window over a us
 more rows than the calendar has days, however many logins a shared account has.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -24,6 +25,8 @@ from gatetally.operators.windows import LOGINS, USERS, Counting, count_groups
 
 _WEEK_DAYS = 7
 _MONTH_DAYS = 28
+# Pairs of an id and a cell of the cube that one task makes distinct, at some 250 bytes each.
+_MEMBERS_PER_TASK = 2_000_000
 
 
 def user_days(logins: DataFrame) -> DataFrame:
@@ -148,6 +151,7 @@ def cube(
     """Exact logins, users and devices for every subset of ``dimensions``.
 
     A column ``by_NAME`` tells a dimension that is not grouped by from one whose value is null.
+    The call counts ``logins``, to give each task a bounded share of their ids.
     """
     flags = [f"by_{name}" for name in dimensions]
     cell = [*flags, *dimensions]
@@ -161,9 +165,14 @@ def cube(
     finest = without_copies(logins, *dimensions).groupBy(*dimensions).count()
     # An id has at most one row per finest cell. Once those rows are together, its cells in all
     # subsets are made distinct in place, so the cube's fan-out is never shuffled.
-    ids = F.posexplode(F.array("user_id", "device_id")).alias("kind", "id")
+    kinds = ("user_id", "device_id")
+    ids = F.posexplode(F.array(*kinds)).alias("kind", "id")
     reduced = logins.select(*dimensions, ids).where(F.col("id").isNotNull()).distinct()
-    members = in_every_subset(reduced.repartition("kind", "id")).distinct()
+    # Spark would size these tasks by the compressed bytes they read, not by the fan-out they hold.
+    most_members = logins.count() * len(kinds) * 2 ** len(dimensions)
+    cores = logins.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(most_members / _MEMBERS_PER_TASK), cores)
+    members = in_every_subset(reduced.repartition(tasks, "kind", "id")).distinct()
     both = members.unionByName(in_every_subset(finest), allowMissingColumns=True)
     return both.groupBy(*cell).agg(
         F.sum("count").alias("logins"),

@@ -6,7 +6,7 @@ import pytest
 
 from gatetally import schemas
 from gatetally.jobs.archive import RebuildWindowStats
-from gatetally.operators import codec, privacy
+from gatetally.operators import codec, engagement, privacy
 from gatetally.operators.logins import clean, logins_from_clean, with_user
 from gatetally.plans import audience, dashboard, estimates
 from gatetally.plans.stored_run import archived_logins
@@ -73,6 +73,18 @@ def test_the_cube_shuffles_no_ids_after_its_fan_out(session, explained):
     assert not any({"id", "by_locale"} <= keys for keys in shuffles)
 
 
+@pytest.mark.parametrize("logins", [5_000_000, 50_000_000])
+@pytest.mark.parametrize("dimensions", ["abc", "abcde"])
+def test_a_task_holds_a_bounded_share_of_the_cubes_fan_out(session, explained, logins, dimensions):
+    fields = ("partition_no", "msg_offset", "user_id", "device_id", *dimensions)
+    rows = session.range(logins).selectExpr(*(f"id as {name}" for name in fields))
+    plan = explained(engagement.cube(rows, list(dimensions)))
+    [(tasks, origin)] = re.findall(r"hashpartitioning\(kind#\w+, id#\w+, (\d+)\), (\w+)", plan)
+    assert 2 * logins * 2 ** len(dimensions) / int(tasks) <= 2_000_000
+    # Adaptive execution merges the partitions of every other kind of shuffle.
+    assert origin == "REPARTITION_BY_NUM"
+
+
 @pytest.mark.parametrize("plan", [dashboard.state_visit_totals, estimates.device_audience_overlap])
 def test_totals_and_sketches_take_one_keyed_shuffle(session, explained, plan):
     assert len(shuffle_keys(explained(plan(session, sample_folder())))) == 1
